@@ -172,7 +172,9 @@ class Preprocessor:
             rows = join_lookup(rows, indexes, [name]).fillna({feature: self.spare_indexes[name]})
         return rows
 
-    def assemble(self, rows: DataFrame, features: Sequence[str], name: str = "features") -> DataFrame:
+    def assemble(
+        self, rows: DataFrame, features: Sequence[str], name: str = "features"
+    ) -> DataFrame:
         """Add a vector of the features to transformed rows, with the indexes marked as categories."""
         attributes = {
             feature: {"ml_attr": {"type": "nominal", "num_vals": self.spare_indexes[column] + 1}}
@@ -195,7 +197,9 @@ def model_inputs(
 ) -> DataFrame:
     """The training and test rows as the models see them, with their ``split``."""
     preprocessor = Preprocessor.fit(temporal_split(features, train_through, test_year)[0])
-    rows = labelled_rows(features, missing).withColumn("split", split_name(train_through, test_year))
+    rows = labelled_rows(features, missing).withColumn(
+        "split", split_name(train_through, test_year)
+    )
     return preprocessor.transform(rows.where(F.col("split") != UNUSED))
 
 

@@ -72,7 +72,10 @@ def top_airports(
     worst = rank_rows(airports.where(_is_large(min_flights)), [F.desc(metric), "airport_code"], k)
     value = F.round(metric, 1)
     return worst.select(
-        "rank", "airport_code", value.alias("value"), band(value, RANKING_CUTS[metric]).alias("band")
+        "rank",
+        "airport_code",
+        value.alias("value"),
+        band(value, RANKING_CUTS[metric]).alias("band"),
     )
 
 

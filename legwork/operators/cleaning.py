@@ -56,7 +56,9 @@ def project_text(
 
 def project_flight_columns(raw: DataFrame) -> DataFrame:
     """The 23 source columns that the jobs use."""
-    return project_text(raw, "flight input", schemas.FLIGHT_COLUMNS, schemas.REQUIRED_FLIGHT_COLUMNS)
+    return project_text(
+        raw, "flight input", schemas.FLIGHT_COLUMNS, schemas.REQUIRED_FLIGHT_COLUMNS
+    )
 
 
 def cast_flight_types(flights: DataFrame) -> DataFrame:
@@ -141,7 +143,9 @@ def clean_code_sentinels(weather: DataFrame, column: str = "wxcodes") -> DataFra
 def typed_weather(raw: DataFrame) -> DataFrame:
     """Every observation with typed columns, unusable ones included."""
     return (
-        project_text(raw, "weather input", schemas.WEATHER_COLUMNS, schemas.REQUIRED_WEATHER_COLUMNS)
+        project_text(
+            raw, "weather input", schemas.WEATHER_COLUMNS, schemas.REQUIRED_WEATHER_COLUMNS
+        )
         .withColumn("station", parsing.non_empty(F.col("station")))
         .withColumnRenamed("station", "iata_code")
         .transform(parse_observation_time)

@@ -59,7 +59,10 @@ def distinct_aircraft(flights: DataFrame) -> DataFrame:
         .groupBy("Origin", "Year")
         .agg(
             F.count("*").alias("flights"),
-            *(F.hll_sketch_agg(item, SKETCH_PRECISION).alias(name) for name, item in counted.items()),
+            *(
+                F.hll_sketch_agg(item, SKETCH_PRECISION).alias(name)
+                for name, item in counted.items()
+            ),
         )
     )
     period = F.explode(F.array(F.col("Year").cast("string"), F.lit("ALL")))

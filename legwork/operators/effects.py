@@ -61,7 +61,9 @@ def _fit_effects(cells: DataFrame, penalty: float, max_direct_levels: int) -> Da
     if not squared_labels:
         return small_table(spark, [], schema)
 
-    encoder = CountVectorizer(inputCol="levels", outputCol="features", vocabSize=_ALL_LEVELS).fit(cells)
+    encoder = CountVectorizer(
+        inputCol="levels", outputCol="features", vocabSize=_ALL_LEVELS
+    ).fit(cells)
     keys = encoder.vocabulary
     direct = len(keys) <= max_direct_levels
     # MLlib averages the squared errors and divides its penalty by the label's standard deviation,

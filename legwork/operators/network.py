@@ -32,7 +32,9 @@ def ripple_centrality(legs: DataFrame, damping: float = 0.85, tolerance: float =
     mentioned = materialize(totals.agg(F.sum("weight").alias("weight")))
     links = mentioned.where(F.col("target").isNotNull())
     scores = page_rank(mentioned.select("airport_code").distinct(), links, damping, tolerance)
-    passed_on = links.groupBy(F.col("target").alias("airport_code")).agg(F.sum("weight").alias("total"))
+    passed_on = links.groupBy(F.col("target").alias("airport_code")).agg(
+        F.sum("weight").alias("total")
+    )
     return scores.join(passed_on, "airport_code", "left").select(
         "airport_code", F.coalesce("total", nothing).alias("passed_on_min"), "score"
     )

@@ -26,6 +26,9 @@ def page_report(
     leading = F.desc_nulls_last(by) if descending else F.asc_nulls_last(by)
     rows_before = F.col("position") - 1
     paged = number_rows(report, [leading, *key]).withColumns(
-        {"page": F.floor(rows_before / size) + 1, "row_on_page": (rows_before % size + 1).cast("int")}
+        {
+            "page": F.floor(rows_before / size) + 1,
+            "row_on_page": (rows_before % size + 1).cast("int"),
+        }
     )
     return paged if page is None else paged.where(F.col("page") == page)

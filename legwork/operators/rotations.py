@@ -94,7 +94,9 @@ def trace_rotation(flights: DataFrame, min_legs: int = 4, n: int = 1) -> DataFra
 def delay_by_leg(legs: DataFrame) -> DataFrame:
     """Per carrier and leg number: how delay builds up. Takes rows with rotation features."""
     after_late = is_late("prev_arr_delay")
-    groups = legs.where(has_tail()).groupBy(F.col("Reporting_Airline").alias("airline"), "flight_leg")
+    groups = legs.where(has_tail()).groupBy(
+        F.col("Reporting_Airline").alias("airline"), "flight_leg"
+    )
     return groups.agg(
         F.count("*").alias("flights"),
         rounded_mean("ArrDelay").alias("avg_arr_delay_min"),

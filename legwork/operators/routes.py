@@ -53,7 +53,8 @@ def lookup_routes(lookups: DataFrame, routes: DataFrame) -> DataFrame:
     ``not_found`` or ``found``.
     """
     asked = lookups.select(
-        "lookup_id", *(non_empty(airport_code(F.col(end.lower()))).alias(end) for end in ROUTE_COLUMNS)
+        "lookup_id",
+        *(non_empty(airport_code(F.col(end.lower()))).alias(end) for end in ROUTE_COLUMNS),
     )
     origin, dest = F.col("Origin"), F.col("Dest")
     answers = join_lookup(asked, broadcast_if_small(routes.where(origin != dest)), ROUTE_COLUMNS)

@@ -53,7 +53,9 @@ def store_features(
 ) -> DataFrame:
     """Replace the feature table from the checkpoint, verify it and report its coverage."""
     path = f"{processed}/{layout.FEATURES}"
-    counts = tables.month_counts(tables.read_partitioned(spark, f"{processed}/{layout.FLIGHTS_CLEAN}"))
+    counts = tables.month_counts(
+        tables.read_partitioned(spark, f"{processed}/{layout.FLIGHTS_CLEAN}")
+    )
     checkpoint = tables.read_partitioned(spark, f"{processed}/{layout.FLIGHTS_WITH_WEATHER}")
     features = complete_features(checkpoint, through_year)
     tables.write_partitioned(features, path)

@@ -122,7 +122,9 @@ def refresh_features(
             return []
     tables.replace_months(attach_history(rows, through_year, flights), path)
     record_history_basis(spark, path, basis)
-    tables.verify_written(spark, path, tables.read_partitioned(spark, path).schema, sum(counts.values()))
+    tables.verify_written(
+        spark, path, tables.read_partitioned(spark, path).schema, sum(counts.values())
+    )
     log.info("rebuilt %d of the %d months of %s", len(stale), len(counts), path)
     return stale
 

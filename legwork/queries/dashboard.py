@@ -64,7 +64,11 @@ def top_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five worst airports for each volume floor and delay measure."""
     report = materialize(airport_report(spark, data_dir).drop("city"))
     return union_all(
-        labelled(airports.top_airports(report, metric, min_flights=floor), min_flights=floor, metric=metric)
+        labelled(
+            airports.top_airports(report, metric, min_flights=floor),
+            min_flights=floor,
+            metric=metric,
+        )
         for floor in VOLUME_FLOORS
         for metric in airports.RANKING_CUTS
     )
@@ -104,7 +108,9 @@ def page_report(
         )
         paged = paging.page_report(rows, "sort_value", key, size=size, page=page)
         pages.append(labelled(paged, report=name).drop(*key))
-    return union_all(pages).select("report", "position", "page", "row_on_page", "item", "sort_value")
+    return union_all(pages).select(
+        "report", "position", "page", "row_on_page", "item", "sort_value"
+    )
 
 
 def airport_codes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,7 +92,10 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     feeds = {
         "flights": (cleaning.typed_flights(inputs.table("raw_flights")), cleaning.flight_filters()),
-        "weather": (cleaning.typed_weather(inputs.table("raw_weather")), cleaning.weather_filters()),
+        "weather": (
+            cleaning.typed_weather(inputs.table("raw_weather")),
+            cleaning.weather_filters(),
+        ),
     }
     return union_all(
         labelled(quality.cleaning_funnel(*feed), dataset=name) for name, feed in feeds.items()
@@ -125,7 +128,9 @@ def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows got airport names, weather and rotations; warns of gaps at the hubs."""
     inputs = Inputs(spark, data_dir)
-    stations = quality.enrichment_coverage(inputs.weather(with_airports=True), quality.airport_checks())
+    stations = quality.enrichment_coverage(
+        inputs.weather(with_airports=True), quality.airport_checks()
+    )
     flights = quality.enrichment_coverage(inputs.features(), quality.feature_checks())
     coverage = materialize(stations.unionByName(flights))
     report_coverage(coverage.collect())
@@ -138,6 +143,8 @@ def _store_clean_tables(inputs: Inputs, with_airports: bool = True) -> str:
         layout.FLIGHTS_CLEAN: inputs.flights(),
         layout.WEATHER_CLEAN: inputs.weather(with_airports),
     }
-    writes = (partial(tables.write_partitioned, df, f"{processed}/{name}") for name, df in clean.items())
+    writes = (
+        partial(tables.write_partitioned, df, f"{processed}/{name}") for name, df in clean.items()
+    )
     run_concurrently(inputs.spark, *writes)
     return processed

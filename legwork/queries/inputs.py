@@ -46,7 +46,9 @@ class Inputs:
     def coordinates(self) -> DataFrame:
         """The map coordinates by airport code."""
         files = self.table("coordinate_files")
-        return airports.parse_airport_coords(files.where(F.col("file_name") == airports.COORDINATES_FILE))
+        return airports.parse_airport_coords(
+            files.where(F.col("file_name") == airports.COORDINATES_FILE)
+        )
 
     def lookups(self, kind: str) -> DataFrame:
         """The dashboard's lookups of one kind."""

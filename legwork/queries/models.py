@@ -127,12 +127,16 @@ def model_errors_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pre-departure classifier's quality in 2022, 2023 and 2024, trained only on the past."""
-    return validation.yearly_backtest(read_features(spark, Inputs(spark, data_dir).store_features()))
+    return validation.yearly_backtest(
+        read_features(spark, Inputs(spark, data_dir).store_features())
+    )
 
 
 def tune_delay_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pre-departure classifier's depth and step size, chosen on the year 2023."""
-    return validation.tune_classifier(read_features(spark, Inputs(spark, data_dir).store_features()))
+    return validation.tune_classifier(
+        read_features(spark, Inputs(spark, data_dir).store_features())
+    )
 
 
 def rebuild_all(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,14 +182,18 @@ def saved_models(
 
 
 def _train(inputs: Inputs, variant: Variant) -> DataFrame:
-    return training.train_models(inputs.spark, inputs.store_features(), _project_folder(inputs), [variant])
+    return training.train_models(
+        inputs.spark, inputs.store_features(), _project_folder(inputs), [variant]
+    )
 
 
 def _score(inputs: Inputs, variant: Variant) -> DataFrame:
     spark, models = inputs.spark, saved_models(inputs, [variant])
     results = publish_documents(spark, inputs.folder, "routes")
     store = ServingStore(spark, scratch_folder(spark, "store"))
-    return scoring.score_request_table(inputs.table("score_requests"), variant.name, models, results, store)
+    return scoring.score_request_table(
+        inputs.table("score_requests"), variant.name, models, results, store
+    )
 
 
 def _project_folder(inputs: Inputs) -> str:

@@ -50,7 +50,9 @@ def parse_airport_coords(files: DataFrame) -> DataFrame:
 
     If a code comes twice, the last wins. Text that is no JSON object gives no rows.
     """
-    members = files.select(F.posexplode(_members(F.col("body"))).alias("at", "airport_code", "point"))
+    members = files.select(
+        F.posexplode(_members(F.col("body"))).alias("at", "airport_code", "point")
+    )
     points = members.groupBy("airport_code").agg(_members(F.max_by("point", "at")).alias("point"))
     axes = (to_number(F.col("point")[axis]).alias(axis) for axis in ("lat", "lon"))
     return points.select("airport_code", *axes)
@@ -61,7 +63,9 @@ def read_airport_coords(spark: SparkSession, path: str) -> DataFrame:
     if not Storage(spark).exists(path):
         log.warning("%s does not exist, so airports have no coordinates", path)
         return parse_airport_coords(small_table(spark, [], "body string"))
-    return parse_airport_coords(spark.read.text(without_wildcards(path), wholetext=True).toDF("body"))
+    return parse_airport_coords(
+        spark.read.text(without_wildcards(path), wholetext=True).toDF("body")
+    )
 
 
 def read_hub_zones(spark: SparkSession, path: str | None = None) -> DataFrame:

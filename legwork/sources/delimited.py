@@ -29,7 +29,7 @@ WEATHER_COMMENT = "#"
 
 _FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 _LINE_END = r"\r?\n"
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def text_schema(columns: Sequence[str]) -> StructType:
@@ -132,7 +132,9 @@ def parse_lines(blocks: DataFrame, source: str, columns: Sequence[str]) -> DataF
         .hint("rebalance")
     )
     picked = F.transform("positions", lambda at: non_empty(_unquoted(F.get("fields", at))))
-    split = lines.select(source, "positions", F.explode(F.array(_fields(F.col("line")))).alias("fields"))
+    split = lines.select(
+        source, "positions", F.explode(F.array(_fields(F.col("line")))).alias("fields")
+    )
     values = split.select(source, picked.alias("values"))
     return values.select(source, *(F.col("values")[i].alias(n) for i, n in enumerate(columns)))
 
@@ -140,7 +142,9 @@ def parse_lines(blocks: DataFrame, source: str, columns: Sequence[str]) -> DataF
 def report_missing_columns(files: DataFrame, source: str, columns: Sequence[str]) -> dict[str, int]:
     """Log and return how many files, given as ``source`` and ``header``, lack each column."""
     header = F.transform(_fields(F.col("header")), _unquoted)
-    lacked = files.select(source, F.explode(F.array_except(F.lit(list(columns)), header)).alias("name"))
+    lacked = files.select(
+        source, F.explode(F.array_except(F.lit(list(columns)), header)).alias("name")
+    )
     summary = lacked.groupBy("name").agg(F.count("*"), F.min(source)).collect()
     for name, count, example in sorted(summary):
         log.warning("%d file(s) lack the column %s, such as %s", count, name, example)

@@ -146,7 +146,9 @@ def present_documents(spark: SparkSession, folder: str, names: Sequence[str]) ->
     return [name for name in names if f"{name}.json" in files]
 
 
-def read_entries(spark: SparkSession, folder: str, names: Sequence[str] = REPORT_NAMES) -> DataFrame:
+def read_entries(
+    spark: SparkSession, folder: str, names: Sequence[str] = REPORT_NAMES
+) -> DataFrame:
     """The entries of the named documents, however they are indented; bad JSON is an error."""
     if not names:
         return small_table(spark, [], ENTRY_SCHEMA)
@@ -168,7 +170,9 @@ def read_entries(spark: SparkSession, folder: str, names: Sequence[str] = REPORT
         "name", "section", F.posexplode(F.from_json(as_array, "array<string>", strict))
     )
     position = (F.col("pos") + 1).cast("long")
-    return entries.select("name", "section", position.alias("position"), F.col("col").alias("entry"))
+    return entries.select(
+        "name", "section", position.alias("position"), F.col("col").alias("entry")
+    )
 
 
 def typed_entries(entries: DataFrame, layout: Layout) -> DataFrame:

@@ -87,7 +87,9 @@ def unpack(archives: Batches, folder: str) -> Iterator[pa.RecordBatch]:
         for name, body in _archives(batch):
             target = f"{directory}/{csv_file_name(name)}"
             outcome = _inspect(body)
-            if outcome.status == UNPACKED and system.get_file_info(target).size != outcome.csv_bytes:
+            if outcome.status == UNPACKED and system.get_file_info(
+                target
+            ).size != outcome.csv_bytes:
                 outcome = _verify(body)
                 if outcome.status == UNPACKED:
                     _extract(body, system, f"{directory}/_unfinished-{uuid.uuid4().hex}", target)

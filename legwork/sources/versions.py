@@ -28,7 +28,9 @@ class Versions:
 
     def committed(self) -> list[int]:
         """The committed numbers, in rising order."""
-        stems = (name.removesuffix(".json") for name in self._storage.names(f"{self.path}/_commits"))
+        stems = (
+            name.removesuffix(".json") for name in self._storage.names(f"{self.path}/_commits")
+        )
         return sorted(int(stem) for stem in stems if stem.isdigit())
 
     def latest(self) -> int | None:
@@ -113,7 +115,9 @@ class KeyedTable:
         columns = StructType.fromJson(note["schema"]).names
         stored = (
             self.spark.read.option("basePath", self.versions.path)
-            .schema(StructType.fromJson(note["schema"]).add(_VERSION, "long").add(_PERIOD, "integer"))
+            .schema(
+                StructType.fromJson(note["schema"]).add(_VERSION, "long").add(_PERIOD, "integer")
+            )
             .parquet(*(self.versions.folder(number) for number in note["live"]))
         )
         if matching is not None:

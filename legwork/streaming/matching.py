@@ -50,7 +50,9 @@ def stream_flight_weather(
 
     departures = weather.departure_utc(clean_flights(raw_flights), zones)
     flight_events = departures.select(F.struct(*LEG_COLUMNS, *UTC_COLUMNS).alias("flight"))
-    hour_events = weather.hourly_weather(clean_weather(raw_weather)).select(F.struct("*").alias("hour"))
+    hour_events = weather.hourly_weather(clean_weather(raw_weather)).select(
+        F.struct("*").alias("hour")
+    )
     events = flight_events.unionByName(hour_events, allowMissingColumns=True)
     return start_batches(events, apply, path, every)
 

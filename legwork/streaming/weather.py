@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from legwork.operators.cleaning import clean_weather
-from legwork.operators.spells import MAX_PAUSE_MINUTES, SPELL_KEY, is_adverse, merge_spells, spell_fragments
+from legwork.operators.spells import (
+    MAX_PAUSE_MINUTES,
+    SPELL_KEY,
+    is_adverse,
+    merge_spells,
+    spell_fragments,
+)
 from legwork.operators.weather import HOUR_KEY, hourly_weather
 from legwork.sources.versions import KeyedTable
 from legwork.streaming.common import start_batches, start_upserts
@@ -35,14 +41,22 @@ def stream_adverse_weather(
 
     def apply(batch: DataFrame, number: int) -> None:
         arrived = spell_fragments(batch, max_pause_minutes)
-        known = arrived.limit(0) if table.is_empty() else _live(table.read(batch.select("iata_code")))
+        known = arrived.limit(0) if table.is_empty() else _live(
+            table.read(batch.select("iata_code"))
+        )
         merged = merge_spells(arrived.unionByName(known), max_pause_minutes)
         before = known.select(*SPELL_KEY, F.col("observations").alias("before"))
-        compared = merged.join(before, list(SPELL_KEY), "full").fillna(0, ["observations", "before"])
-        table.upsert(compared.where(F.col("observations") != F.col("before")).drop("before"), number)
+        compared = merged.join(before, list(SPELL_KEY), "full").fillna(
+            0, ["observations", "before"]
+        )
+        table.upsert(
+            compared.where(F.col("observations") != F.col("before")).drop("before"), number
+        )
 
     adverse = clean_weather(raw).where(is_adverse())
-    return start_batches(adverse.select("iata_code", "obs_time", "vsby", "sknt", "wxcodes"), apply, path, every)
+    return start_batches(
+        adverse.select("iata_code", "obs_time", "vsby", "sknt", "wxcodes"), apply, path, every
+    )
 
 
 def read_spells(spark: SparkSession, path: str) -> DataFrame:

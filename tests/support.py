@@ -72,7 +72,9 @@ def observations(spark: SparkSession, *rows: Mapping) -> DataFrame:
 
 def requests(spark: SparkSession, *sent: Mapping) -> DataFrame:
     """Requests numbered from 1 that differ from the usual one in the given values."""
-    numbered = (USUAL_REQUEST | {"request_id": n} | dict(row) for n, row in enumerate(sent, start=1))
+    numbered = (
+        USUAL_REQUEST | {"request_id": n} | dict(row) for n, row in enumerate(sent, start=1)
+    )
     return small_table(spark, (row.values() for row in numbered), REQUEST_SCHEMA)
 
 
