@@ -24,18 +24,27 @@ def is_late(delay: str = "ArrDelay") -> Column:
     return F.col(delay) > ON_TIME_MINUTES
 
 
-def exact_mean(value: Column | str) -> Column:
-    """Aggregate: the mean of the non-null values, free of summation error.
+def exact_total(value: Column | str) -> Column:
+    """Aggregate: the sum of the values in millionths, free of summation error.
 
     Adding doubles such as 0.1 drifts by an amount that depends on row order, which can tip a
-    mean across a rounding tie or a threshold. Values of up to six decimals are therefore added
-    as whole millionths, which is exact and far cheaper than decimal arithmetic.
+    mean across a rounding tie or a threshold. Values of up to six decimals are whole numbers of
+    millionths, and adding those is exact and far cheaper than decimal arithmetic.
     """
     value = F.col(value) if isinstance(value, str) else value
     scaled = value * _MILLION
     whole = F.rint(scaled)
-    millionths = F.when(whole / _MILLION == value, whole).otherwise(scaled)
-    return F.try_divide(F.sum(millionths), F.count(value) * _MILLION)
+    return F.sum(F.when(whole / _MILLION == value, whole).otherwise(scaled))
+
+
+def mean_of(total: Column, count: Column) -> Column:
+    """The mean that an :func:`exact_total` of ``count`` values stands for; null for none."""
+    return F.try_divide(total, count * _MILLION)
+
+
+def exact_mean(value: Column | str) -> Column:
+    """Aggregate: the mean of the non-null values, the same in any row order."""
+    return mean_of(exact_total(value), F.count(value))
 
 
 def rounded_mean(value: Column | str, digits: int = 2) -> Column:

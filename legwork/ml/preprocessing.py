@@ -175,7 +175,7 @@ class Preprocessor:
     def assemble(
         self, rows: DataFrame, features: Sequence[str], name: str = "features"
     ) -> DataFrame:
-        """Add a vector of the features to transformed rows, with the indexes marked as categories."""
+        """Add the feature vector to transformed rows, with the indexes marked as categories."""
         attributes = {
             feature: {"ml_attr": {"type": "nominal", "num_vals": self.spare_indexes[column] + 1}}
             for column, feature in CATEGORY_FEATURES.items()

@@ -6,6 +6,7 @@ of the feed and works on streams as well. Repeated rows are kept: neither feed h
 
 import logging
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,9 +64,7 @@ def project_flight_columns(raw: DataFrame) -> DataFrame:
 
 def cast_flight_types(flights: DataFrame) -> DataFrame:
     """Convert the source columns from text; empty or unreadable values become null."""
-    return flights.withColumns(
-        {name: _PARSERS[kind](F.col(name)) for name, kind in schemas.FLIGHT_TYPES.items()}
-    )
+    return flights.withColumns(_flight_conversions())
 
 
 def typed_flights(raw: DataFrame) -> DataFrame:
@@ -216,3 +215,9 @@ def clean_weather(
 ) -> DataFrame:
     """Raw text observations to the 17-column UTC table. ``airports`` has one row per code."""
     return usable_weather(typed_weather(raw), airports, start, end)
+
+
+@cache
+def _flight_conversions() -> dict[str, Column]:
+    """Built once, because that takes about a thousand calls into the JVM."""
+    return {name: _PARSERS[kind](F.col(name)) for name, kind in schemas.FLIGHT_TYPES.items()}

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from legwork.operators.history import attach_history
+from legwork.operators.months import MonthCounts
 from legwork.operators.rotations import rotation_features
 from legwork.operators.weather import flights_with_weather
 from legwork.schemas import FEATURE_COLUMNS, LAST_TRAINING_YEAR
@@ -19,7 +20,11 @@ def build_features(
     return attach_history(enriched, through_year, flights).select(*FEATURE_COLUMNS)
 
 
-def complete_features(with_weather: DataFrame, through_year: int = LAST_TRAINING_YEAR) -> DataFrame:
-    """The same table from flights that already have their weather."""
-    legs = rotation_features(with_weather)
+def complete_features(
+    with_weather: DataFrame,
+    through_year: int = LAST_TRAINING_YEAR,
+    by_month: MonthCounts | None = None,
+) -> DataFrame:
+    """The same table from flights that have their weather; for ``by_month`` see the rotations."""
+    legs = rotation_features(with_weather, by_month)
     return attach_history(legs, through_year, with_weather).select(*FEATURE_COLUMNS)

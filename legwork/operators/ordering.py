@@ -5,8 +5,9 @@ into consecutive blocks by range partitioning instead. Every block is windowed o
 shifted by a carry, a one-row summary of the blocks before it. The result is the same.
 """
 
+import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -15,7 +16,8 @@ from legwork.operators.joins import broadcast_if_small
 from legwork.workspace import materialize
 
 GROUP_LIMIT_SETTING = "spark.legwork.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 50_000
+DEFAULT_MAX_GROUP_ROWS = 20_000
+MAX_BLOCK_ROWS = 2_000_000
 
 _GROUP, _BLOCK, _COPY, _SEQUENCE, _CARRY = "_group", "_block", "_copy", "_sequence", "_carry"
 
@@ -27,61 +29,68 @@ class OrderedScan:
     """What each row learns about the rows that precede it in its group.
 
     ``totals`` names sums over all earlier rows, 0 for the first. ``previous`` names values of
-    the row just before, null for the first. Null is a key like any other.
+    the row just before, null for the first. Null is a key like any other. Small groups that agree
+    in ``placed_by``, a part of the keys, end up in the same partition.
     """
 
     keys: Sequence[str]
     order: Order
     totals: Mapping[str, Column] = field(default_factory=dict)
     previous: Mapping[str, Column] = field(default_factory=dict)
+    placed_by: Sequence[str] = ()
 
     def apply(self, df: DataFrame) -> DataFrame:
         """Scan groups that are mostly small: one window for those, blocks for the hot ones.
 
         Runs a job over the key columns to find the hot groups.
         """
-        setting = df.sparkSession.conf.get(GROUP_LIMIT_SETTING, None)
-        group = F.xxhash64(*self.keys).alias(_GROUP)
-        sizes = df.groupBy(group).count()
-        hot = sizes.where(F.col("count") > int(setting or DEFAULT_MAX_GROUP_ROWS)).select(_GROUP)
-        hot = materialize(hot)
-        if hot.isEmpty():
+        spark, group = df.sparkSession, F.xxhash64(*self.keys).alias(_GROUP)
+        limit = int(spark.conf.get(GROUP_LIMIT_SETTING, None) or DEFAULT_MAX_GROUP_ROWS)
+        hot = materialize(df.groupBy(group).count().where(F.col("count") > limit))
+        if not (hot_count := hot.agg(F.sum("count")).first()[0]):
             return self.in_windows(df)
 
-        hot, rows = broadcast_if_small(hot), df.select("*", group)
+        hot, rows = broadcast_if_small(hot.select(_GROUP)), df.select("*", group)
+        small_groups = self.in_windows(rows.join(hot, _GROUP, "anti").select(*df.columns))
         # Range partitioning cannot part equal rows, so copies are numbered. The numbers are
         # stored before the shuffle, or a recomputed task could send its rows elsewhere.
         hot_rows = rows.join(hot, _GROUP, "semi").select(*df.columns)
-        hot_rows = materialize(hot_rows.withColumn(_COPY, F.monotonically_increasing_id()))
-        by_copy = OrderedScan(self.keys, [*self.order, _COPY], self.totals, self.previous)
-        small_groups = self.in_windows(rows.join(hot, _GROUP, "anti").select(*df.columns))
-        return small_groups.unionByName(by_copy.in_blocks(hot_rows).drop(_COPY))
+        numbered = materialize(hot_rows.withColumn(_COPY, F.monotonically_increasing_id()))
+        blocks = max(spark.sparkContext.defaultParallelism, math.ceil(hot_count / MAX_BLOCK_ROWS))
+        hot_groups = replace(self, order=[*self.order, _COPY]).in_blocks(numbered, blocks)
+        return small_groups.unionByName(hot_groups.drop(_COPY))
 
     def in_windows(self, df: DataFrame) -> DataFrame:
         """Scan groups that are known to be small, lazily and with one shuffle."""
-        return df.withColumns(self._over(Window.partitionBy(*self.keys).orderBy(*self.order)))
-
-    def in_blocks(self, df: DataFrame) -> DataFrame:
-        """Scan groups of any size. Sorts ``df`` now, since block borders are found by chance."""
-        blocks = materialize(
-            df.orderBy(*self.keys, *self.order).withColumns(
-                {
-                    _GROUP: F.struct(*self.keys),
-                    _BLOCK: F.spark_partition_id(),
-                    _SEQUENCE: F.monotonically_increasing_id(),
-                }
-            )
-        )
-        block = Window.partitionBy(_GROUP, _BLOCK).orderBy(_SEQUENCE)
+        placed = df.repartition(*self.placed_by) if self.placed_by else df
+        return placed.withColumns(self._over(Window.partitionBy(*self.keys).orderBy(*self.order)))
+
+    def in_blocks(self, df: DataFrame, count: int | None = None) -> DataFrame:
+        """Scan groups of any size. Sorts ``df`` now, since block borders are found by chance.
+
+        By default Spark sizes the blocks by their compressed bytes. Copies of a row compress to
+        almost nothing, so where there may be many, ``count`` fixes the number of blocks.
+        """
+        order = [*self.keys, *self.order]
+        ranges = df.repartitionByRange(count, *order) if count else df.repartitionByRange(*order)
+        places = {
+            _GROUP: F.struct(*self.keys),
+            _BLOCK: F.spark_partition_id(),
+            _SEQUENCE: F.monotonically_increasing_id(),
+        }
+        blocks = materialize(ranges.sortWithinPartitions(*order).withColumns(places))
+        # Only a group that crosses a block border has a carry: fewer rows than there are blocks.
+        carried = blocks.join(F.broadcast(self._carries(blocks)), [_GROUP, _BLOCK], "left")
+        if count:
+            carried = carried.repartitionById(count, _BLOCK)
+
+        block = Window.partitionBy(_BLOCK, _GROUP).orderBy(_SEQUENCE)
         within, carry = self._over(block), F.col(_CARRY)
         opens_block = F.row_number().over(block) == 1
         shifted = {name: within[name] + F.coalesce(carry[name], F.lit(0)) for name in self.totals}
         for name in self.previous:
             shifted[name] = F.when(opens_block, carry[name]).otherwise(within[name])
-        # Only a group that crosses a block border has a carry: fewer rows than there are blocks.
-        carries = F.broadcast(self._carries(blocks))
-        scanned = blocks.join(carries, [_GROUP, _BLOCK], "left").withColumns(shifted)
-        return scanned.drop(_GROUP, _BLOCK, _SEQUENCE, _CARRY)
+        return carried.withColumns(shifted).select(*df.columns, *shifted)
 
     def _over(self, window: WindowSpec) -> dict[str, Column]:
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)

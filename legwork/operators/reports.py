@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from legwork.functions import clock
 from legwork.functions.figures import (
     band,
+    exact_total,
     is_late,
     is_on_time,
+    mean_of,
     percent,
     percent_where,
     rounded_mean,
@@ -63,13 +65,20 @@ def carrier_report(flights: DataFrame) -> DataFrame:
 
 def airport_report(flights: DataFrame) -> DataFrame:
     """Per origin: the delays and late rates of the flights that left it, and its city."""
-    return flights.groupBy(F.col("Origin").alias("airport_code")).agg(
-        F.count("*").alias("total_departures"),
-        rounded_mean("DepDelay").alias("avg_dep_delay_min"),
-        percent_where(is_late("DepDelay")).alias("dep_delay_rate_pct"),
-        rounded_mean("ArrDelay").alias("avg_arr_delay_min"),
-        percent_where(is_late("ArrDelay")).alias("arr_delay_rate_pct"),
-        F.min("OriginCityName").alias("city"),
+    # A minimum over text would make Spark sort all flights, so it is taken over city totals.
+    delays = {"dep": "DepDelay", "arr": "ArrDelay"}
+    cities = flights.groupBy("Origin", "OriginCityName").agg(
+        F.count("*").alias("flights"),
+        *(exact_total(delay).alias(f"{end}_total") for end, delay in delays.items()),
+        *(F.count_if(is_late(delay)).alias(f"{end}_late") for end, delay in delays.items()),
+    )
+    departures, figures = F.sum("flights"), []
+    for end in delays:
+        mean = F.round(mean_of(F.sum(f"{end}_total"), departures), 2)
+        late = percent(F.sum(f"{end}_late"), departures)
+        figures += [mean.alias(f"avg_{end}_delay_min"), late.alias(f"{end}_delay_rate_pct")]
+    return cities.groupBy(F.col("Origin").alias("airport_code")).agg(
+        departures.alias("total_departures"), *figures, F.min("OriginCityName").alias("city")
     )
 
 

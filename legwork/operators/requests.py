@@ -4,6 +4,7 @@ Apart from dropping redeliveries and looking up distances these are plain projec
 it works on streams as well.
 """
 
+import json
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -50,12 +51,7 @@ REQUEST_SCHEMA = "request_id bigint, received_at timestamp, endpoint string, " +
     f"{name.lower()} string" for name in FIELDS
 )
 
-_READERS = {
-    "text": lambda text: text,
-    "airport": lambda text: F.when(text.rlike(r"\A[A-Za-z]{3}\z"), F.upper(text)),
-    "whole": parsing.to_whole_number,
-    "number": parsing.to_number,
-}
+_AIRPORT_CODE = r"\A[A-Za-z]{3}\z"
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
@@ -75,30 +71,33 @@ def normalize_requests(requests: DataFrame) -> DataFrame:
     sent = {name: present.get(name.lower(), F.lit(None).cast("string")) for name in FIELDS}
     endpoint = F.col("endpoint")
     sent["DepDelay"] = F.when(endpoint == POST, sent["DepDelay"])
-    stripped = requests.select(
+
+    # The fields are read as arrays. Thirty separate conversions would be compiled into one
+    # method too large for the JVM to optimise.
+    numeric = [name for name, field in FIELDS.items() if field.kind in ("whole", "number")]
+    numbers = F.transform(F.array(*(sent[name] for name in numeric)), parsing.to_number)
+    faults = F.zip_with(F.array(*sent.values()), _field_rules(), _fault)
+    wrong_endpoint = F.when(endpoint.isin(PRE, POST), None).otherwise("endpoint")
+    read = requests.select(
         *ENVELOPE,
-        sent["Reporting_Airline"].alias("_carrier_as_sent"),
-        *(parsing.non_empty(parsing.strip(text)).alias(f"_{name}") for name, text in sent.items()),
-    )
-    read = stripped.withColumns(
-        {name: _READERS[field.kind](F.col(f"_{name}")) for name, field in FIELDS.items()}
+        F.concat_ws(",", wrong_endpoint, faults).alias("errors"),
+        sent["Reporting_Airline"].alias("Reporting_Airline"),
+        *(parsing.airport_code(sent[end]).alias(end) for end in ROUTE_COLUMNS),
+        numbers.alias("numbers"),
     )
 
-    faults = [F.when(~endpoint.isin(PRE, POST) | endpoint.isNull(), "endpoint")]
-    faults += [F.when(_is_faulty(name, field), name.lower()) for name, field in FIELDS.items()]
-    values = {name: F.coalesce(name, F.lit(field.default)) for name, field in FIELDS.items()}
-    values["Reporting_Airline"] = F.col("_carrier_as_sent")
-    values["CRSDepTime"] = F.coalesce("CRSDepTime", F.try_multiply("DepHour", F.lit(100)))
+    values = {}
+    for index, name in enumerate(numeric):
+        value = F.coalesce(F.get("numbers", index), F.lit(FIELDS[name].default))
+        values[name] = value.try_cast("int") if FIELDS[name].kind == "whole" else value
+    on_the_hour = F.try_multiply(values["DepHour"], F.lit(100))
+    values["CRSDepTime"] = F.coalesce(values["CRSDepTime"], on_the_hour)
     values["DepDelay"] = F.when(endpoint == POST, values["DepDelay"])
-    return read.select(
-        *ENVELOPE,
-        F.concat_ws(",", *faults).alias("errors"),
-        *(value.alias(name) for name, value in values.items()),
-    )
+    return read.withColumns(values).drop("numbers")
 
 
 def resolve_distance(requests: DataFrame, distances: DataFrame) -> DataFrame:
-    """Replace the sent ``Distance`` by the route's, and add each normalized request's ``status``."""
+    """Replace the sent ``Distance`` by the route's, and add each request's ``status``."""
     located = join_lookup(requests.drop("Distance"), distances, ROUTE_COLUMNS)
     status = (
         F.when(F.col("errors") != "", INVALID)
@@ -120,6 +119,19 @@ def prepare_requests(requests: DataFrame, distances: DataFrame) -> DataFrame:
     return resolved.select(*ENVELOPE, "status", "errors", *inputs)
 
 
-def _is_faulty(name: str, field: Field) -> Column:
-    unreadable = F.col(name).isNull()
-    return unreadable if field.required else unreadable & F.col(f"_{name}").isNotNull()
+def _field_rules() -> Column:
+    rules = [{"name": name.lower(), **field._asdict()} for name, field in FIELDS.items()]
+    schema = "array<struct<name: string, kind: string, required: boolean>>"
+    return F.from_json(F.lit(json.dumps(rules)), schema)
+
+
+def _fault(sent: Column, rule: Column) -> Column:
+    """The field's name if its text breaks its rule, else null."""
+    text = parsing.strip(sent)
+    faulty = (
+        F.when(parsing.non_empty(text).isNull(), rule["required"])
+        .when(rule["kind"] == "airport", ~text.rlike(_AIRPORT_CODE))
+        .when(rule["kind"] == "whole", parsing.to_whole_number(sent).isNull())
+        .when(rule["kind"] == "number", parsing.to_number(sent).isNull())
+    )
+    return F.when(faulty, rule["name"])

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from legwork.functions.figures import is_late, is_on_time, percent, rounded_mean
 from legwork.operators.joins import broadcast_if_small
+from legwork.operators.months import MonthCounts, month_shard
 from legwork.operators.ordering import OrderedScan
-from legwork.schemas import FLIGHT_COLUMNS, LEG_COLUMNS
+from legwork.schemas import FLIGHT_COLUMNS, LEG_COLUMNS, MONTH_COLUMNS
 
 ROTATION_KEY = ("Tail_Number", "FlightDate")
 
@@ -23,7 +24,7 @@ LEG_ORDER = ("CRSDepTime", "Flight_Number_Reporting_Airline", "Origin", "Dest",
 # The narrowest set of flight columns that puts legs in the same order as the whole row does.
 ROTATION_INPUTS = (*LEG_COLUMNS, "ArrDelay")
 
-_SPREAD = "_spread"
+_SPREAD, _SHARD = "_spread", "_shard"
 
 
 def has_tail() -> Column:
@@ -31,7 +32,7 @@ def has_tail() -> Column:
     return F.col("Tail_Number").isNotNull() & (F.col("Tail_Number") != "")
 
 
-def rotation_features(flights: DataFrame) -> DataFrame:
+def rotation_features(flights: DataFrame, by_month: MonthCounts | None = None) -> DataFrame:
     """Add each leg's place in its rotation and the delay it inherits, accumulates and recovers.
 
     ``flight_leg``
@@ -48,11 +49,15 @@ def rotation_features(flights: DataFrame) -> DataFrame:
     ``cumulative_delay`` and ``delay_recovery`` contain the leg's own outcome, so they are for
     analysis and not for prediction. Legs without a tail number stay: their prior delay is 0 and
     the other seven columns are null.
+
+    Given the months' sizes as ``by_month``, the shuffle also gathers the rows by month, so that
+    the result can be written as a partitioned table without another one.
     """
     scanned = _scan_rotations(
         flights,
         totals={"_legs_before": F.lit(1), "_delay_before": F.col("ArrDelay")},
         previous={"_delay": F.col("ArrDelay"), "_origin": F.col("Origin"), "_dest": F.col("Dest")},
+        by_month=by_month,
     )
     own, previous, prior = F.col("ArrDelay"), F.col("_delay"), F.col("_delay_before")
     features = {
@@ -172,11 +177,18 @@ def aircraft_days(flights: DataFrame) -> DataFrame:
 
 
 def _scan_rotations(
-    flights: DataFrame, totals: Mapping[str, Column], previous: Mapping[str, Column] | None = None
+    flights: DataFrame,
+    totals: Mapping[str, Column],
+    previous: Mapping[str, Column] | None = None,
+    by_month: MonthCounts | None = None,
 ) -> DataFrame:
     decided = (*ROTATION_KEY, *LEG_ORDER)
     remaining = [name for name in FLIGHT_COLUMNS if name in flights.columns and name not in decided]
     # A day's legs without a tail are no rotation; salting keeps them from being sorted as one.
     spread = F.when(has_tail(), 0).otherwise(F.hash("Origin", "Dest", "CRSDepTime"))
-    scan = OrderedScan([*ROTATION_KEY, _SPREAD], [*LEG_ORDER, *remaining], totals, previous or {})
-    return scan.apply(flights.withColumn(_SPREAD, spread))
+    rows, keys, placed_by = flights.withColumn(_SPREAD, spread), [*ROTATION_KEY, _SPREAD], []
+    if by_month is not None:
+        shard = month_shard(by_month, F.xxhash64(*keys))
+        rows, placed_by = rows.withColumn(_SHARD, F.xxhash64(*MONTH_COLUMNS, shard)), [_SHARD]
+    order = [*LEG_ORDER, *remaining]
+    return OrderedScan([*keys, *placed_by], order, totals, previous or {}, placed_by).apply(rows)

@@ -1,12 +1,13 @@
 """The feature job: the two clean tables to the stored 57-column feature table."""
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from legwork.operators import quality
 from legwork.operators.features import complete_features
+from legwork.operators.months import MonthCounts, month_counts
 from legwork.operators.weather import flights_with_weather
 from legwork.plans import layout
 from legwork.schemas import LAST_TRAINING_YEAR
@@ -34,16 +35,17 @@ def store_flights_with_weather(spark: SparkSession, processed: str, zones: DataF
     stopped after it does not repeat the join.
     """
     storage, path = Storage(spark), f"{processed}/{layout.FLIGHTS_WITH_WEATHER}"
-    flights = tables.read_partitioned(spark, f"{processed}/{layout.FLIGHTS_CLEAN}")
-    weather = tables.read_partitioned(spark, f"{processed}/{layout.WEATHER_CLEAN}")
+    sources = [f"{processed}/{name}" for name in (layout.FLIGHTS_CLEAN, layout.WEATHER_CLEAN)]
+    flights, weather = (tables.read_partitioned(spark, source) for source in sources)
     inputs = {
-        "tables": tables.file_fingerprint(flights, weather),
+        "tables": tables.file_fingerprint(spark, *sources),
         "zones": tables.content_fingerprint(zones),
     }
     if storage.read_note(f"{path}/{_INPUTS_NOTE}") == inputs:
         log.info("resuming from the checkpoint %s", path)
     else:
-        tables.write_partitioned(flights_with_weather(flights, weather, zones), path)
+        matched = flights_with_weather(flights, weather, zones)
+        tables.write_partitioned(matched, path, month_counts(flights))
         storage.write_note(f"{path}/{_INPUTS_NOTE}", inputs)
     return tables.read_partitioned(spark, path)
 
@@ -53,12 +55,10 @@ def store_features(
 ) -> DataFrame:
     """Replace the feature table from the checkpoint, verify it and report its coverage."""
     path = f"{processed}/{layout.FEATURES}"
-    counts = tables.month_counts(
-        tables.read_partitioned(spark, f"{processed}/{layout.FLIGHTS_CLEAN}")
-    )
+    counts = month_counts(tables.read_partitioned(spark, f"{processed}/{layout.FLIGHTS_CLEAN}"))
     checkpoint = tables.read_partitioned(spark, f"{processed}/{layout.FLIGHTS_WITH_WEATHER}")
-    features = complete_features(checkpoint, through_year)
-    tables.write_partitioned(features, path)
+    features = complete_features(checkpoint, through_year, by_month=counts)
+    tables.write_partitioned(features, path, by_month=True)
     record_history_basis(spark, path, history_basis(counts, through_year))
     stored = tables.verify_written(spark, path, features.schema, sum(counts.values()))
     report_coverage(quality.enrichment_coverage(stored, quality.feature_checks()).collect())
@@ -71,7 +71,7 @@ def read_features(spark: SparkSession, processed: str, years: list[int] | None =
 
 
 def report_coverage(coverage: Iterable[Row]) -> bool:
-    """Log coverage checks, warn if too few hub flights have weather, and return whether enough do."""
+    """Log coverage checks, and return whether enough hub flights have weather; warn if not."""
     healthy = True
     for name, total, matched, share in coverage:
         log.info("%s: %d of %d rows (%s%%)", name, matched, total, share)
@@ -81,7 +81,7 @@ def report_coverage(coverage: Iterable[Row]) -> bool:
     return healthy
 
 
-def history_basis(counts: Mapping[tables.Month, int], through_year: int) -> dict[str, int]:
+def history_basis(counts: MonthCounts, through_year: int) -> dict[str, int]:
     """What history columns depend on, given that flights are only ever added."""
     flights = sum(rows for (year, _), rows in counts.items() if year <= through_year)
     return {"through_year": through_year, "flights": flights}

@@ -1,7 +1,7 @@
 """Take in newly delivered files without rebuilding what they do not change."""
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +9,14 @@ from legwork.errors import LegworkError
 from legwork.operators.cleaning import clean_flights
 from legwork.operators.history import attach_history
 from legwork.operators.joins import broadcast_if_small, join_lookup
+from legwork.operators.months import (
+    Month,
+    MonthCounts,
+    flights_per_month,
+    in_months,
+    month_counts,
+    with_neighbours,
+)
 from legwork.operators.rotations import rotation_features
 from legwork.operators.weather import flights_with_weather
 from legwork.plans import layout
@@ -16,13 +24,10 @@ from legwork.plans.features import history_basis, read_history_basis, record_his
 from legwork.schemas import FEATURE_COLUMNS, HISTORY_COLUMNS, LAST_TRAINING_YEAR
 from legwork.sources import delimited, tables
 from legwork.sources.files import Storage
-from legwork.sources.tables import Month
 from legwork.sources.versions import Versions
 
 log = logging.getLogger(__name__)
 
-_FILE_SCHEMA = "source_file string"
-
 
 class FlightLoads:
     """The loads that made up the clean flight table, and the files that each brought.
@@ -37,14 +42,20 @@ class FlightLoads:
         self._table = f"{processed}/{layout.FLIGHTS_CLEAN}"
         self._loads = Versions(spark, f"{self._table}/_loads")
 
-    def loaded_files(self) -> DataFrame:
-        """The ``source_file`` names that the table holds."""
+    def new_files(self, offered: DataFrame) -> DataFrame:
+        """The offered rows whose ``source_file`` the table does not hold yet."""
+        self._finish_last()
         folders = [f"{self._loads.folder(number)}/files" for number in self._loads.committed()]
         if folders:
-            return self._spark.read.schema(_FILE_SCHEMA).parquet(*folders)
-        if tables.is_complete(self._spark, self._table):
+            loaded = self._spark.read.schema("source_file string").parquet(*folders)
+            return offered.join(loaded, "source_file", "anti")
+        if self.has_table():
             raise LegworkError(f"{self._table} does not record which files it was made from")
-        return tables.small_table(self._spark, [], _FILE_SCHEMA)
+        return offered
+
+    def has_table(self) -> bool:
+        """Whether there is a table to read, be it an empty one."""
+        return tables.is_complete(self._spark, self._table)
 
     def record(self, files: DataFrame, months: Iterable[Month] = ()) -> None:
         """Commit the next load as having brought these files."""
@@ -53,18 +64,19 @@ class FlightLoads:
         names.write.parquet(f"{self._loads.folder(number)}/files", mode="overwrite")
         self._loads.commit(number, {"months": sorted(months)})
 
-    def add(self, files: DataFrame, raw: DataFrame) -> dict[Month, int]:
+    def add(
+        self, files: DataFrame, raw: DataFrame, sizes: MonthCounts | None = None
+    ) -> dict[Month, int]:
         """Clean and add the rows of new files, and return how many each month gained."""
-        self.finish_last()
         staged = f"{self._loads.folder(self._loads.following())}/rows"
-        tables.write_partitioned(clean_flights(raw), staged)
-        added = tables.month_counts(tables.read_partitioned(self._spark, staged))
+        tables.write_partitioned(clean_flights(raw), staged, sizes)
+        added = month_counts(tables.read_partitioned(self._spark, staged))
         self.record(files, added)
-        self.finish_last()
+        self._finish_last()
         log.info("added %d rows to %d months of %s", sum(added.values()), len(added), self._table)
         return added
 
-    def finish_last(self) -> None:
+    def _finish_last(self) -> None:
         """Move into the table whatever the last committed load has not moved yet."""
         if (number := self._loads.latest()) is None:
             return
@@ -72,7 +84,7 @@ class FlightLoads:
         for year, month in self._loads.note(number)["months"]:
             for file in self._storage.data_files(f"{staged}/Year={year}/Month={month}"):
                 self._storage.move(file.path, self._table + file.path.removeprefix(staged))
-        if not tables.is_complete(self._spark, self._table):
+        if not self.has_table():
             tables.record_schema(tables.read_partitioned(self._spark, staged), self._table)
 
 
@@ -82,17 +94,17 @@ def load_new_months(raw: DataFrame, processed: str) -> dict[Month, int]:
     A late row joins the month of its own date. Existing data files are never rewritten.
     """
     loads = FlightLoads(raw.sparkSession, processed)
-    loads.finish_last()
-    offered = raw.select("source_file").distinct()
-    new = broadcast_if_small(offered.join(loads.loaded_files(), "source_file", "anti"))
-    return {} if new.isEmpty() else loads.add(new, join_lookup(raw, new, ["source_file"], "semi"))
+    new = broadcast_if_small(loads.new_files(raw.select("source_file").distinct()))
+    if new.isEmpty() and loads.has_table():
+        return {}
+    rows = join_lookup(raw, new, ["source_file"], "semi")
+    return loads.add(new, rows, flights_per_month(rows))
 
 
 def load_new_files(spark: SparkSession, folder: str, processed: str) -> dict[Month, int]:
     """:func:`load_new_months` for a folder of CSV files; those already loaded are not opened."""
     loads = FlightLoads(spark, processed)
-    loads.finish_last()
-    new = delimited.list_csv_files(spark, folder).join(loads.loaded_files(), "source_file", "anti")
+    new = loads.new_files(delimited.list_csv_files(spark, folder))
     return {} if new.isEmpty() else loads.add(new, delimited.read_flight_csv(new))
 
 
@@ -108,19 +120,19 @@ def refresh_features(
     """
     path = f"{processed}/{layout.FEATURES}"
     flights = tables.read_partitioned(spark, f"{processed}/{layout.FLIGHTS_CLEAN}")
-    counts = tables.month_counts(flights)
+    counts = month_counts(flights)
     with_weather = _refresh_weather_match(flights, counts, processed, zones)
 
     stale, basis = _stale_months(spark, path, counts), history_basis(counts, through_year)
     base_columns = [name for name in FEATURE_COLUMNS if name not in HISTORY_COLUMNS]
-    rows = rotation_features(with_weather.where(tables.in_months(stale))).select(*base_columns)
+    rows = rotation_features(with_weather.where(in_months(stale))).select(*base_columns)
     if tables.is_complete(spark, path):
         if read_history_basis(spark, path) != basis:
-            others = tables.read_partitioned(spark, path).where(~tables.in_months(stale))
+            others = tables.read_partitioned(spark, path).where(~in_months(stale))
             rows = rows.unionByName(others.select(*base_columns))
         elif not stale:
             return []
-    tables.replace_months(attach_history(rows, through_year, flights), path)
+    tables.replace_months(attach_history(rows, through_year, flights), path, counts)
     record_history_basis(spark, path, basis)
     tables.verify_written(
         spark, path, tables.read_partitioned(spark, path).schema, sum(counts.values())
@@ -130,25 +142,20 @@ def refresh_features(
 
 
 def _refresh_weather_match(
-    flights: DataFrame, counts: dict[Month, int], processed: str, zones: DataFrame
+    flights: DataFrame, counts: MonthCounts, processed: str, zones: DataFrame
 ) -> DataFrame:
     spark, path = flights.sparkSession, f"{processed}/{layout.FLIGHTS_WITH_WEATHER}"
     stale = _stale_months(spark, path, counts)
     if stale or not tables.is_complete(spark, path):
         weather = tables.read_partitioned(spark, f"{processed}/{layout.WEATHER_CLEAN}")
-        nearby = weather.where(tables.in_months(_with_neighbours(stale)))
-        changed = flights.where(tables.in_months(stale))
-        tables.replace_months(flights_with_weather(changed, nearby, zones), path)
+        # A local date at the edge of a month can lie in the next or the last one in UTC.
+        nearby = weather.where(in_months(with_neighbours(stale)))
+        changed = flights.where(in_months(stale))
+        tables.replace_months(flights_with_weather(changed, nearby, zones), path, counts)
     return tables.read_partitioned(spark, path)
 
 
-def _stale_months(spark: SparkSession, path: str, expected: dict[Month, int]) -> list[Month]:
+def _stale_months(spark: SparkSession, path: str, expected: MonthCounts) -> list[Month]:
     exists = tables.is_complete(spark, path)
-    stored = tables.month_counts(tables.read_partitioned(spark, path)) if exists else {}
+    stored = month_counts(tables.read_partitioned(spark, path)) if exists else {}
     return sorted(month for month, rows in expected.items() if stored.get(month) != rows)
-
-
-def _with_neighbours(months: Sequence[Month]) -> set[Month]:
-    """A local date at a month's edge can lie in the month before or after in UTC."""
-    serials = {year * 12 + month - 1 + step for year, month in months for step in (-1, 0, 1)}
-    return {(serial // 12, serial % 12 + 1) for serial in serials}

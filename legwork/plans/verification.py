@@ -1,5 +1,7 @@
 """The validation job: confirm that the stored tables exist, and report what they hold."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,22 +9,29 @@ from legwork.errors import MissingInputError, VerificationError
 from legwork.operators.joins import union_all
 from legwork.operators.quality import table_summary
 from legwork.plans.layout import DATE_COLUMNS
-from legwork.sources.tables import read_data_files
+from legwork.sources import tables
+
+log = logging.getLogger(__name__)
 
 
-def verify_tables(spark: SparkSession, processed: str) -> DataFrame:
+def verify_tables(spark: SparkSession, processed: str, allow_empty: bool = False) -> DataFrame:
     """One row per stored table with its rows, columns, months and date range.
 
     Columns are counted in the data files themselves. Fails, naming all of them, if any table is
-    missing or has no data files.
+    missing or has no data files. With ``allow_empty``, a table that was written without rows is
+    logged as an error and listed, but does not fail the job.
     """
     summaries, failures = [], []
     for name, date_column in DATE_COLUMNS.items():
+        path = f"{processed}/{name}"
         try:
-            table = read_data_files(spark, f"{processed}/{name}")
+            table = tables.read_data_files(spark, path)
         except MissingInputError as error:
-            failures.append(str(error))
-            continue
+            log.error("%s", error)
+            if not (allow_empty and tables.is_complete(spark, path)):
+                failures.append(str(error))
+                continue
+            table = tables.read_partitioned(spark, path)
         summary = table_summary(table, date_column)
         summaries.append(summary.select(F.lit(name).alias("table_name"), "*"))
     if failures:

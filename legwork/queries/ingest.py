@@ -1,11 +1,10 @@
 """Reading deliveries, cleaning them, and checking the load."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from legwork.operators import cleaning, quality
 from legwork.operators.joins import union_all
+from legwork.operators.months import MonthCounts, flights_per_month, observations_per_month
 from legwork.plans import etl, layout, verification
 from legwork.plans.features import report_coverage, run_feature_job
 from legwork.queries.inputs import Inputs, labelled
@@ -78,7 +77,7 @@ def verify_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     processed = _store_clean_tables(inputs)
     run_feature_job(spark, processed, inputs.zones())
-    return verification.verify_tables(spark, processed)
+    return verification.verify_tables(spark, processed, allow_empty=True)
 
 
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,12 +138,15 @@ def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _store_clean_tables(inputs: Inputs, with_airports: bool = True) -> str:
     processed = scratch_folder(inputs.spark, "processed")
-    clean = {
-        layout.FLIGHTS_CLEAN: inputs.flights(),
-        layout.WEATHER_CLEAN: inputs.weather(with_airports),
-    }
-    writes = (
-        partial(tables.write_partitioned, df, f"{processed}/{name}") for name, df in clean.items()
+
+    def store(name: str, clean: DataFrame, sizes: MonthCounts) -> None:
+        tables.write_partitioned(clean, f"{processed}/{name}", sizes)
+
+    flights, weather = inputs.table("raw_flights"), inputs.table("raw_weather")
+    observations = inputs.weather(with_airports)
+    run_concurrently(
+        inputs.spark,
+        lambda: store(layout.FLIGHTS_CLEAN, inputs.flights(), flights_per_month(flights)),
+        lambda: store(layout.WEATHER_CLEAN, observations, observations_per_month(weather)),
     )
-    run_concurrently(inputs.spark, *writes)
     return processed

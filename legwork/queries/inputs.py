@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legwork.operators import cleaning, features, rotations, weather
+from legwork.operators.months import month_counts
 from legwork.plans import layout
 from legwork.sources import airports, tables
 from legwork.workspace import scratch_folder, stash
@@ -67,16 +68,17 @@ class Inputs:
         chosen = self.flights() if flights is None else flights
         return rotations.rotation_features(chosen.select(*rotations.ROTATION_INPUTS))
 
-    def features(self, flights: DataFrame | None = None) -> DataFrame:
+    def features(self) -> DataFrame:
         """The feature table, computed as it is read."""
-        chosen = self.flights() if flights is None else flights
-        return features.build_features(chosen, self.weather(), self.zones())
+        return features.build_features(self.flights(), self.weather(), self.zones())
 
     def store_features(self) -> str:
         """Store the feature table in a new processed folder, for the jobs that read it there."""
         processed = scratch_folder(self.spark, "processed")
-        table = self.features(stash(self.flights(), "flights"))
-        tables.write_partitioned(table, f"{processed}/{layout.FEATURES}")
+        flights = stash(self.flights(), "flights")
+        sizes = month_counts(flights)
+        table = features.build_features(flights, self.weather(), self.zones())
+        tables.write_partitioned(table, f"{processed}/{layout.FEATURES}", sizes)
         return processed
 
 

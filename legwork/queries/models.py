@@ -54,7 +54,7 @@ def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well the departure delay alone, and the inherited delay alone, foretell a late arrival."""
+    """How well the departure delay and the inherited delay each foretell a late arrival."""
     inputs = Inputs(spark, data_dir)
     _, test = preprocessing.temporal_split(inputs.flights())
     baselines = {
@@ -198,7 +198,5 @@ def _score(inputs: Inputs, variant: Variant) -> DataFrame:
 
 def _project_folder(inputs: Inputs) -> str:
     """A folder in this application's shared one, named after the training data's files."""
-    listing = inputs.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = listing.load([inputs.path(name) for name in _TRAINING_SOURCES])
-    digest = tables.content_fingerprint(files.select("path", "length", "modificationTime"))
+    digest = tables.file_fingerprint(inputs.spark, *map(inputs.path, _TRAINING_SOURCES))
     return f"{shared_folder(inputs.spark)}/models-{digest}"

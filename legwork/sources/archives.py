@@ -19,6 +19,8 @@ from legwork.workspace import materialize, stash
 
 log = logging.getLogger(__name__)
 
+_ROW_GROUP_BYTES = 2 << 20
+
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The ``.zip`` files in a folder, each named by its path within that folder."""
@@ -44,16 +46,19 @@ def unpack_archives(archives: DataFrame, folder: str) -> DataFrame:
 def read_zipped_csv(archives: DataFrame) -> DataFrame:
     """``archive_name`` and the 23 source columns, as text, of every line of every member.
 
-    Members are inflated once, into blocks of lines in shared storage. The reports on bad archives
-    and missing columns, and the rows themselves, are all read from those.
+    A member can only be inflated from its start, so that step just stores blocks of lines. Any
+    number of tasks can then parse one large member, and the reports on bad archives and missing
+    columns need not open the archives again.
     """
     schema = from_arrow_schema(task_io.BLOCK_SCHEMA)
-    blocks = stash(_deliveries(archives).mapInArrow(task_io.inflate, schema), "inflated")
-    openings = blocks.where(F.col("lines").isNull())
+    inflated = _deliveries(archives).mapInArrow(task_io.inflate, schema)
+    blocks = stash(inflated, "inflated", _ROW_GROUP_BYTES)
+    openings = blocks.where(F.col("status").isNotNull())
     if not _report_outcomes(openings):
         raise MissingInputError("there are no flight archives")
     delimited.report_missing_columns(openings, "archive_name", FLIGHT_COLUMNS)
-    lines = blocks.withColumn("lines", delimited.split_lines(F.col("lines")))
+    split = blocks.withColumn("lines", delimited.split_lines(F.col("lines")))
+    lines = delimited.data_lines(split, "archive_name", FLIGHT_COLUMNS)
     return delimited.parse_lines(lines, "archive_name", FLIGHT_COLUMNS)
 
 

@@ -109,7 +109,9 @@ def parse_weather_files(files: DataFrame) -> DataFrame:
         F.slice("lines", 2, F.size("lines")).alias("lines"),
     )
     report_missing_columns(headed, "file_name", schemas.WEATHER_COLUMNS)
-    return parse_lines(headed, "file_name", schemas.WEATHER_COLUMNS)
+    # Lines are dealt out before they are split, so that one large file is not one task's work.
+    lines = data_lines(headed, "file_name", schemas.WEATHER_COLUMNS).hint("rebalance")
+    return parse_lines(lines, "file_name", schemas.WEATHER_COLUMNS)
 
 
 def split_lines(text: Column) -> Column:
@@ -117,40 +119,41 @@ def split_lines(text: Column) -> Column:
     return F.array_remove(F.split(text, _LINE_END), "")
 
 
-def parse_lines(blocks: DataFrame, source: str, columns: Sequence[str]) -> DataFrame:
-    """Turn a ``header`` and an array of ``lines`` into rows of ``source`` and the named columns.
-
-    The lines are dealt out over the cluster before they are split, so that one large file is not
-    parsed by one task.
-    """
-    header = F.transform(_fields(F.col("header")), _unquoted)
+def data_lines(blocks: DataFrame, source: str, columns: Sequence[str]) -> DataFrame:
+    """One row per entry of ``lines``, with the ``positions`` of the columns in its ``header``."""
     positions = F.transform(F.lit(list(columns)), lambda name: F.array_position("names", name) - 1)
-    lines = (
-        blocks.select(source, F.explode(F.array(header)).alias("names"), "lines")
-        .select(source, positions.cast("array<int>").alias("positions"), "lines")
-        .select(source, "positions", F.explode("lines").alias("line"))
-        .hint("rebalance")
-    )
+    named = blocks.withColumn("names", _evaluated_once(_header_names()))
+    located = named.select(source, positions.cast("array<int>").alias("positions"), "lines")
+    return located.select(source, "positions", F.explode("lines").alias("line"))
+
+
+def parse_lines(lines: DataFrame, source: str, columns: Sequence[str]) -> DataFrame:
+    """Split :func:`data_lines` into ``source`` and the named columns; empty fields are null."""
     picked = F.transform("positions", lambda at: non_empty(_unquoted(F.get("fields", at))))
-    split = lines.select(
-        source, "positions", F.explode(F.array(_fields(F.col("line")))).alias("fields")
-    )
+    split = lines.withColumn("fields", _evaluated_once(_fields(F.col("line"))))
     values = split.select(source, picked.alias("values"))
     return values.select(source, *(F.col("values")[i].alias(n) for i, n in enumerate(columns)))
 
 
 def report_missing_columns(files: DataFrame, source: str, columns: Sequence[str]) -> dict[str, int]:
     """Log and return how many files, given as ``source`` and ``header``, lack each column."""
-    header = F.transform(_fields(F.col("header")), _unquoted)
-    lacked = files.select(
-        source, F.explode(F.array_except(F.lit(list(columns)), header)).alias("name")
-    )
+    absent = F.array_except(F.lit(list(columns)), _header_names())
+    lacked = files.select(source, F.explode(absent).alias("name"))
     summary = lacked.groupBy("name").agg(F.count("*"), F.min(source)).collect()
     for name, count, example in sorted(summary):
         log.warning("%d file(s) lack the column %s, such as %s", count, name, example)
     return {name: count for name, count, _ in summary}
 
 
+def _evaluated_once(value: Column) -> Column:
+    """The value as a one-row generator, which Spark cannot inline into a per-element lambda."""
+    return F.explode(F.array(value))
+
+
+def _header_names() -> Column:
+    return F.transform(_fields(F.col("header")), _unquoted)
+
+
 def _fields(line: Column) -> Column:
     return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
 

@@ -134,7 +134,7 @@ def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     if Storage(spark).exists(folder):
         reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
         files = reader.option("pathGlobFilter", pattern).load(without_wildcards(folder))
-        if files.inputFiles():
+        if not files.isEmpty():
             return files
     raise MissingInputError(f"no {pattern} files in {folder}")
 

@@ -1,16 +1,16 @@
 """Parquet tables partitioned by ``Year`` and ``Month``."""
 
-import hashlib
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from legwork.errors import MissingInputError, VerificationError
+from legwork.operators.months import MonthCounts, month_shard
 from legwork.schemas import MONTH_COLUMNS
 from legwork.sources.files import Storage
 
@@ -18,19 +18,22 @@ from legwork.sources.files import Storage
 # be read, and tells a finished table from a half-written one.
 SCHEMA_FILE = "_schema.json"
 
-Month = tuple[int, int]
 
+def write_partitioned(
+    df: DataFrame, path: str, sizes: MonthCounts | None = None, by_month: bool = False
+) -> None:
+    """Write a table in place of whatever was at ``path``.
 
-def write_partitioned(df: DataFrame, path: str, by: Sequence[str] = MONTH_COLUMNS) -> None:
-    """Write a table in place of whatever was at ``path``."""
-    _write(df, path, by, "static")
-    record_schema(df, path)
+    Rows are first gathered by month, so that each gets few large files, unless they are arranged
+    ``by_month`` already. Spark shares a month among tasks by its compressed size. With the months'
+    approximate ``sizes`` that is done by rows, which also splits a month full of copies.
+    """
+    _write(df if by_month else _gathered(df, sizes), path, "static")
 
 
-def replace_months(df: DataFrame, path: str) -> None:
+def replace_months(df: DataFrame, path: str, sizes: MonthCounts | None = None) -> None:
     """Replace the months that ``df`` has rows for, and leave the others untouched."""
-    _write(df, path, MONTH_COLUMNS, "dynamic")
-    record_schema(df, path)
+    _write(_gathered(df, sizes), path, "dynamic")
 
 
 def record_schema(df: DataFrame, path: str) -> None:
@@ -87,21 +90,10 @@ def verify_written(spark: SparkSession, path: str, schema: StructType, rows: int
     return table
 
 
-def in_months(months: Iterable[Month]) -> Column:
-    """A condition on the partition columns that keeps the given years' months."""
-    return (F.col("Year") * 100 + F.col("Month")).isin([y * 100 + m for y, m in months])
-
-
-def month_counts(table: DataFrame) -> dict[Month, int]:
-    """The number of rows in each month."""
-    counts = table.groupBy(*MONTH_COLUMNS).count().collect()
-    return {(year, month): rows for year, month, rows in counts}
-
-
-def file_fingerprint(*tables: DataFrame) -> str:
-    """A digest of the tables' file names, which Spark makes anew for every write."""
-    names = sorted(name for table in tables for name in table.inputFiles())
-    return hashlib.sha256("\n".join(names).encode()).hexdigest()
+def file_fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A digest of the names, sizes and ages of the data files under some paths."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    return content_fingerprint(files.select("path", "length", "modificationTime"))
 
 
 def content_fingerprint(df: DataFrame) -> str:
@@ -116,7 +108,12 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def _write(df: DataFrame, path: str, by: Sequence[str], overwrite: str) -> None:
-    # Rebalancing gives a month few large files, and shares a very large month among tasks.
-    writer = df.hint("rebalance", *by).write.partitionBy(*by)
-    writer.mode("overwrite").option("partitionOverwriteMode", overwrite).parquet(path)
+def _gathered(df: DataFrame, sizes: MonthCounts | None) -> DataFrame:
+    sharded = df.withColumn("_shard", month_shard(sizes or {}, F.spark_partition_id()))
+    return sharded.hint("rebalance", *MONTH_COLUMNS, "_shard").drop("_shard")
+
+
+def _write(df: DataFrame, path: str, overwrite: str) -> None:
+    writer = df.write.partitionBy(*MONTH_COLUMNS).option("partitionOverwriteMode", overwrite)
+    writer.parquet(path, mode="overwrite")
+    record_schema(df, path)

@@ -25,7 +25,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 UNPACKED, NO_CSV, BAD_ARCHIVE = "unpacked", "no_csv", "bad_archive"
 
-BLOCK_BYTES = 1 << 20
+COPY_BYTES = 1 << 20
+BLOCK_BYTES = 64 << 10
 MAX_NAME_LENGTH = 200
 
 # How the zipfile module reports damaged, encrypted and unsupported archives.
@@ -85,34 +86,26 @@ def unpack(archives: Batches, folder: str) -> Iterator[pa.RecordBatch]:
     for batch in archives:
         rows = []
         for name, body in _archives(batch):
-            target = f"{directory}/{csv_file_name(name)}"
-            outcome = _inspect(body)
-            if outcome.status == UNPACKED and system.get_file_info(
-                target
-            ).size != outcome.csv_bytes:
-                outcome = _verify(body)
-                if outcome.status == UNPACKED:
-                    _extract(body, system, f"{directory}/_unfinished-{uuid.uuid4().hex}", target)
+            outcome, target = _inspect(body), f"{directory}/{csv_file_name(name)}"
+            if outcome.member and system.get_file_info(target).size != outcome.csv_bytes:
+                unfinished = f"{directory}/_unfinished-{uuid.uuid4().hex}"
+                with system.open_output_stream(unfinished) as output:
+                    intact = _copy_member(body, output)
+                if intact:
+                    system.move(unfinished, target)
+                else:
+                    system.delete_file(unfinished)
+                    outcome = Outcome(BAD_ARCHIVE)
             rows.append({"archive_name": name, **outcome._asdict()})
         yield pa.RecordBatch.from_pylist(rows, OUTCOME_SCHEMA)
 
 
 def inflate(archives: Batches) -> Iterator[pa.RecordBatch]:
-    """Each archive's CSV text in blocks of whole lines, after one row with no lines at all."""
+    """One row per archive with its ``status``, then its CSV text in blocks of whole ``lines``."""
     for batch in archives:
         for name, body in _archives(batch):
-            known = {"archive_name": name, "status": _verify(body).status}
-            if known["status"] != UNPACKED:
-                yield pa.RecordBatch.from_pylist([known], BLOCK_SCHEMA)
-                continue
-            with _open_member(body) as member:
-                known["header"] = _decode_header(member.readline())
-                while known["header"] == "" and member.peek(1):
-                    known["header"] = _decode_header(member.readline())
-                yield pa.RecordBatch.from_pylist([known], BLOCK_SCHEMA)
-                while block := member.read(BLOCK_BYTES):
-                    lines = (block + member.readline()).decode(errors="replace")
-                    yield pa.RecordBatch.from_pylist([{**known, "lines": lines}], BLOCK_SCHEMA)
+            for block in _blocks(body):
+                yield pa.RecordBatch.from_pylist([{"archive_name": name, **block}], BLOCK_SCHEMA)
 
 
 def read_headers(files: Batches, comment: str | None) -> Iterator[pa.RecordBatch]:
@@ -153,25 +146,39 @@ def _inspect(body: bytes) -> Outcome:
     return Outcome(UNPACKED, info.filename, info.file_size, info.CRC) if info else Outcome(NO_CSV)
 
 
-def _verify(body: bytes) -> Outcome:
-    """Inflate the member to its end, where damage first shows, before any of it is passed on."""
-    outcome, size = _inspect(body), 0
-    if outcome.status != UNPACKED:
-        return outcome
+def _copy_member(body: bytes, output: IO[bytes] | None) -> bool:
+    """Inflate the member into ``output``, if any, and return whether it was intact."""
+    for chunk in _chunks(body):
+        if chunk is None:
+            return False
+        if output is not None:
+            output.write(chunk)
+    return True
+
+
+def _chunks(body: bytes) -> Iterator[bytes | None]:
+    """The member's bytes, then None if it is damaged. Storage errors cannot pass for damage."""
     try:
         with _open_member(body) as member:
-            while block := member.read(BLOCK_BYTES):
-                size += len(block)
+            while chunk := member.read(COPY_BYTES):
+                yield chunk
     except _ZIP_ERRORS:
-        return Outcome(BAD_ARCHIVE)
-    return outcome._replace(csv_bytes=size)
-
-
-def _extract(body: bytes, system: fs.FileSystem, unfinished: str, target: str) -> None:
-    with _open_member(body) as member, system.open_output_stream(unfinished) as output:
+        yield None
+
+
+def _blocks(body: bytes) -> Iterator[dict[str, str]]:
+    status = _inspect(body).status
+    # Damage may show only at the member's end, so it is checked before any line is passed on.
+    if status == UNPACKED and not _copy_member(body, None):
+        status = BAD_ARCHIVE
+    if status != UNPACKED:
+        yield {"status": status}
+        return
+    with _open_member(body) as member:
+        header = next(filter(None, map(_decode_header, member)), "")
+        yield {"status": status, "header": header}
         while block := member.read(BLOCK_BYTES):
-            output.write(block)
-    system.move(unfinished, target)
+            yield {"header": header, "lines": (block + member.readline()).decode(errors="replace")}
 
 
 def _decode_header(line: bytes) -> str:

@@ -96,7 +96,7 @@ class KeyedTable:
             rows, live = upsert_results(self.read(), rows, self.key), []
         writer = rows.write
         if self.dated_by:
-            periods = rows.withColumn(_PERIOD, F.year(self.dated_by)).hint("rebalance", _PERIOD)
+            periods = rows.withColumn(_PERIOD, F.year(self.dated_by)).hint("rebalance")
             writer = periods.sortWithinPartitions(_PERIOD, self.dated_by).write.partitionBy(_PERIOD)
         writer.option("partitionOverwriteMode", "static").parquet(
             self.versions.folder(version), mode="overwrite"
@@ -131,9 +131,12 @@ class KeyedTable:
 
     def _restrict(self, stored: DataFrame, matching: DataFrame) -> DataFrame:
         if self.dated_by in matching.columns:
-            days = [day for (day,) in matching.select(self.dated_by).dropna().distinct().collect()]
-            years = {day.year for day in days}
-            stored = stored.where(F.col(_PERIOD).isin(years) & F.col(self.dated_by).isin(days))
+            day = F.col(self.dated_by)
+            years, *span = matching.agg(
+                F.collect_set(F.year(day)), F.unix_date(F.min(day)), F.unix_date(F.max(day))
+            ).first()
+            first, last = (F.date_from_unix_date(F.lit(end).cast("int")) for end in span)
+            stored = stored.where(F.col(_PERIOD).isin(years) & day.between(first, last))
         return join_lookup(stored, matching, matching.columns, "semi")
 
 

@@ -1,4 +1,4 @@
-"""Preprocessing, metrics and the model jobs. The models here have few trees, to keep tests short."""
+"""Preprocessing, metrics and the model jobs. Few trees keep these tests short."""
 
 import json
 import random
@@ -63,7 +63,8 @@ def test_variants_have_their_settings_and_no_leaking_feature():
     assert set(POST_DEPARTURE.features) - set(PRE_DEPARTURE.features) == {"DepDelay"}
     assert not {"ArrDelay", "cumulative_delay", "delay_recovery"} & set(POST_DEPARTURE.features)
     standard = Boosting(trees=150, step=0.05, depth=6, bins=512, seed=42)
-    assert POST_DEPARTURE.classifier == PRE_DEPARTURE.classifier == PRE_DEPARTURE.regressor == standard
+    assert PRE_DEPARTURE.classifier == PRE_DEPARTURE.regressor == standard
+    assert POST_DEPARTURE.classifier == standard
     assert POST_DEPARTURE.regressor == replace(standard, trees=50, step=0.1)
 
 

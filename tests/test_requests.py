@@ -1,6 +1,7 @@
 import pytest
 
 from legwork.operators.requests import FIELDS, prepare_requests, validate_requests
+from legwork.schemas import WEATHER_MEASURES
 from legwork.sources.tables import small_table
 from tests.support import requests, rows
 
@@ -36,10 +37,9 @@ def test_defaults_and_the_routes_distance(spark, distances):
         spark, {"reporting_airline": " aa", "origin": "jfk ", "distance": "1", "depdelay": "9"}
     )
     prepared = prepare_requests(sent.drop("humidity"), distances).first()
-    unknown = "DepDelay temperature dewpoint humidity wind_direction wind_speed visibility precipitation"
     assert {name: prepared[name] for name in FIELDS} == {
         **dict.fromkeys(FIELDS, 0),
-        **dict.fromkeys(unknown.split()),
+        **dict.fromkeys(["DepDelay", *WEATHER_MEASURES.values()]),
         "Reporting_Airline": " aa",
         "Origin": "JFK",
         "Dest": "LAX",

@@ -159,7 +159,8 @@ def test_weather_bodies_skip_comments_wherever_they_stand(spark):
 def test_the_least_ident_wins_a_shared_airport_code(spark, tmp_path):
     path = tmp_path / "airports.csv"
     path.write_text(
-        'ident,iata_code,name,latitude_deg,longitude_deg\nB,JFK,Late,1,2\nA,JFK,"X, ""Y""",north,4\nC,,None,5,6\n'
+        "ident,iata_code,name,latitude_deg,longitude_deg\n"
+        'B,JFK,Late,1,2\nA,JFK,"X, ""Y""",north,4\nC,,None,5,6\n'
     )
     assert values(airports.read_airport_dim(spark, str(path))) == [("JFK", 'X, "Y"', None, 4.0)]
 
@@ -168,7 +169,8 @@ def test_the_least_ident_wins_a_shared_airport_code(spark, tmp_path):
     ("text", "expected"),
     [
         (
-            '{"A": {"lat": 1}, "b": {"lat": "x", "lon": 2}, "A": {"lat": 3, "lon": 4, "z": []}, "C": null}',
+            '{"A": {"lat": 1}, "b": {"lat": "x", "lon": 2},'
+            ' "A": {"lat": 3, "lon": 4, "z": []}, "C": null}',
             [("A", 3.0, 4.0), ("C", None, None), ("b", None, 2.0)],
         ),
         ('[{"A": {"lat": 1}}]', []),
