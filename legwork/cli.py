@@ -208,11 +208,18 @@ def tune(spark: SparkSession, processed: str, year: int = LAST_TRAINING_YEAR) ->
 
 @job
 def score(
-    spark: SparkSession, model: Model, requests: str, models: str, results: str, store: str
+    spark: SparkSession,
+    model: Model,
+    requests: str,
+    models: str,
+    results: str,
+    store: str,
+    history_from: str | None = None,
 ) -> DataFrame:
-    """Score a Parquet table of prediction requests and log the predictions."""
+    """Score and log a Parquet table of requests, optionally with a processed folder's history."""
     received, serving = spark.read.parquet(requests), ServingStore(spark, store)
-    return scoring.score_request_table(received, model, models, results, serving)
+    recorded = features.read_features(spark, history_from) if history_from else None
+    return scoring.score_request_table(received, model, models, results, serving, recorded)
 
 
 @job

@@ -20,6 +20,11 @@ def clock_hour(hhmm: Column) -> Column:
     return (hhmm / 100).cast("int")
 
 
+def minute_of_day(hhmm: Column) -> Column:
+    """Minutes after midnight, 0 to 1440; null unless ``hhmm`` is a time from 0000 to 2400."""
+    return F.when(hhmm.between(0, 2400) & (hhmm % 100 <= 59), clock_hour(hhmm) * 60 + hhmm % 100)
+
+
 def local_to_instant(day: Column, hhmm: Column, zone: Column) -> Column:
     """The instant at which clocks in ``zone`` show ``hhmm`` on ``day``.
 

@@ -62,8 +62,8 @@ def to_date(text: Column) -> Column:
 def to_utc_instant(text: Column) -> Column:
     """A UTC time such as ``2019/1/1 0:51`` or ``2019-01-01 00:51:00``, in any session zone."""
     dashed = F.replace(_matching(text, _DATE_AND_TIME), F.lit("/"), F.lit("-"))
-    with_seconds = F.substring_index(F.concat(dashed, F.lit(":00")), ":", 3)
-    return F.concat(with_seconds, F.lit("Z")).try_cast("timestamp")
+    since_epoch = dashed.try_cast("timestamp_ntz") - F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_seconds(since_epoch.cast("long"))
 
 
 def _matching(text: Column, pattern: str) -> Column:

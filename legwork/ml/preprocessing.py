@@ -182,7 +182,7 @@ class Preprocessor:
         }
         inputs = [f"_{feature}" for feature in features]
         doubles = (
-            F.col(feature).cast("double").alias(alias, metadata=attributes.get(feature, {}))
+            _as_number(feature).alias(alias, metadata=attributes.get(feature, {}))
             for feature, alias in zip(features, inputs)
         )
         assembler = VectorAssembler(inputCols=inputs, outputCol=name)
@@ -203,6 +203,11 @@ def model_inputs(
     return preprocessor.transform(rows.where(F.col("split") != UNUSED))
 
 
+def _as_number(feature: str) -> Column:
+    """A null that is left, such as a request's impossible clock time, counts as 0."""
+    return F.coalesce(F.col(feature).cast("double"), F.lit(0.0))
+
+
 def _fill_value(value: Column) -> Column:
     return F.coalesce(F.avg(value), F.lit(0.0))
 

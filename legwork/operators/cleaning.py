@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from legwork import schemas
 from legwork.errors import MissingColumnsError
 from legwork.functions import clock, parsing
+from legwork.functions.once import with_columns_once
 
 log = logging.getLogger(__name__)
 
@@ -21,6 +22,7 @@ log = logging.getLogger(__name__)
 TRACE = "T"
 MISSING_MARKERS = ("M", "#NAME?", "#NAME!", "")
 
+_PARSED_FOR_FILTERS = ("FlightDate", "CRSDepTime", "DepDelay", "ArrDelay", "Cancelled", "Diverted")
 _PARSERS = {
     "string": parsing.non_empty,
     "date": parsing.to_date,
@@ -29,30 +31,21 @@ _PARSERS = {
 }
 
 
-def check_columns(
-    source: str, present: Sequence[str], wanted: Sequence[str], required: Sequence[str] = ()
-) -> list[str]:
-    """Log and return the wanted columns that a source lacks; fail if one is required.
+def project_text(
+    raw: DataFrame, source: str, wanted: Sequence[str], required: Sequence[str] = ()
+) -> DataFrame:
+    """The wanted columns as text, in order, matched without regard to case.
 
-    Names are compared without regard to case, as Spark compares them.
+    An absent column is logged and left null, unless it is required, which is an error.
     """
-    known = {name.lower() for name in present}
-    missing = [name for name in wanted if name.lower() not in known]
+    present = {name.lower(): name for name in raw.columns}
+    missing = [name for name in wanted if name.lower() not in present]
     if essential := [name for name in missing if name in required]:
         raise MissingColumnsError(f"{source} lacks required columns: {', '.join(essential)}")
     if missing:
         log.warning("%s lacks columns, which stay null: %s", source, ", ".join(missing))
-    return missing
-
-
-def project_text(
-    raw: DataFrame, source: str, wanted: Sequence[str], required: Sequence[str] = ()
-) -> DataFrame:
-    """The wanted columns as text, in order; optional ones that are absent are null."""
-    missing = check_columns(source, raw.columns, wanted, required)
-    spelling = {name.lower(): name for name in raw.columns}
-    values = (F.lit(None) if name in missing else F.col(spelling[name.lower()]) for name in wanted)
-    return raw.select(*(value.cast("string").alias(name) for name, value in zip(wanted, values)))
+    values = (F.lit(None) if name in missing else F.col(present[name.lower()]) for name in wanted)
+    return raw.select(*(value.cast("string") for value in values)).toDF(*wanted)
 
 
 def project_flight_columns(raw: DataFrame) -> DataFrame:
@@ -64,7 +57,9 @@ def project_flight_columns(raw: DataFrame) -> DataFrame:
 
 def cast_flight_types(flights: DataFrame) -> DataFrame:
     """Convert the source columns from text; empty or unreadable values become null."""
-    return flights.withColumns(_flight_conversions())
+    conversions = dict(_flight_conversions())
+    filtered = {name: conversions.pop(name) for name in _PARSED_FOR_FILTERS}
+    return with_columns_once(flights, filtered).withColumns(conversions)
 
 
 def typed_flights(raw: DataFrame) -> DataFrame:
@@ -117,7 +112,7 @@ def clean_flights(raw: DataFrame) -> DataFrame:
 
 def parse_observation_time(weather: DataFrame) -> DataFrame:
     """Replace the text in ``valid`` by the UTC instant ``obs_time``, null if unreadable."""
-    parsed = weather.withColumn("valid", parsing.to_utc_instant(F.col("valid")))
+    parsed = with_columns_once(weather, {"valid": parsing.to_utc_instant(F.col("valid"))})
     return parsed.withColumnRenamed("valid", "obs_time")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from legwork.functions import parsing
+from legwork.operators.history import attach_history
 from legwork.operators.joins import join_lookup
 from legwork.schemas import HISTORY_COLUMNS, ROUTE_COLUMNS, WEATHER_FLAGS, WEATHER_MEASURES
 
@@ -119,6 +120,17 @@ def prepare_requests(requests: DataFrame, distances: DataFrame) -> DataFrame:
     return resolved.select(*ENVELOPE, "status", "errors", *inputs)
 
 
+def with_recorded_history(prepared: DataFrame, flights: DataFrame, through_year: int) -> DataFrame:
+    """Replace the history fields of prepared requests by those that the models were trained on.
+
+    Few callers know these figures, and their default of 0 describes a carrier that is never on
+    time. An unseen route, carrier or origin gets nulls, which scoring fills as training did.
+    """
+    recorded = attach_history(prepared.drop(*HISTORY_COLUMNS), through_year, flights)
+    as_sent = {name: F.col(name).cast("double") for name in HISTORY_COLUMNS}
+    return recorded.withColumns(as_sent).select(*prepared.columns)
+
+
 def _field_rules() -> Column:
     rules = [{"name": name.lower(), **field._asdict()} for name, field in FIELDS.items()]
     schema = "array<struct<name: string, kind: string, required: boolean>>"

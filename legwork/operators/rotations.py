@@ -5,11 +5,12 @@ of rows, but a placeholder tail or a row delivered countless times can make one
 through :class:`~legwork.operators.ordering.OrderedScan`, which splits such groups.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from legwork.functions.clock import minute_of_day
 from legwork.functions.figures import is_late, is_on_time, percent, rounded_mean
 from legwork.operators.joins import broadcast_if_small
 from legwork.operators.months import MonthCounts, month_shard
@@ -24,6 +25,9 @@ LEG_ORDER = ("CRSDepTime", "Flight_Number_Reporting_Airline", "Origin", "Dest",
 # The narrowest set of flight columns that puts legs in the same order as the whole row does.
 ROTATION_INPUTS = (*LEG_COLUMNS, "ArrDelay")
 
+# Scheduled minutes on the ground at which the bands of the turnaround report begin.
+TURN_CUTS = (0, 30, 45, 60, 90, 120)
+
 _SPREAD, _SHARD = "_spread", "_shard"
 
 
@@ -137,6 +141,39 @@ def delay_chains(flights: DataFrame) -> DataFrame:
     return runs.where(F.col("legs") >= 2).drop(_SPREAD, "run")
 
 
+def turnaround_absorption(flights: DataFrame, cuts: Sequence[int] = TURN_CUTS) -> DataFrame:
+    """Per carrier and scheduled ground time: how much of a late arrival the next departure keeps.
+
+    A turn is two consecutive legs that meet at one airport, so both clock times are local to it.
+    ``turn_from_min`` is the greatest of the ``cuts`` that its scheduled length reaches. Legs that
+    are due to leave before the previous one is due to arrive are no turn.
+    """
+    scanned = _scan_rotations(
+        flights.where(has_tail()),
+        totals={},
+        previous={
+            "inbound_delay": F.col("ArrDelay"),
+            "inbound_dest": F.col("Dest"),
+            "inbound_due": minute_of_day(F.col("CRSArrTime")),
+        },
+    )
+    ground_time = minute_of_day(F.col("CRSDepTime")) - F.col("inbound_due")
+    length = F.array_max(F.array(*(F.when(ground_time >= cut, cut) for cut in cuts)))
+    turns = scanned.where((F.col("inbound_dest") == F.col("Origin")) & (ground_time >= min(cuts)))
+    came_late = is_late("inbound_delay")
+    return turns.groupBy(
+        F.col("Reporting_Airline").alias("airline"), length.alias("turn_from_min")
+    ).agg(
+        F.count("*").alias("turns"),
+        F.count_if(came_late).alias("late_inbound"),
+        rounded_mean(F.when(came_late, F.col("inbound_delay"))).alias("avg_inbound_delay_min"),
+        rounded_mean(F.when(came_late, F.col("DepDelay"))).alias("avg_outbound_delay_min"),
+        percent(F.count_if(came_late & is_on_time("DepDelay")), F.count_if(came_late)).alias(
+            "absorbed_pct"
+        ),
+    )
+
+
 def rotation_audit(legs: DataFrame) -> DataFrame:
     """Per carrier and year: legs without a tail, reported twice, or not starting where the last
     one ended. Takes rows with rotation features.

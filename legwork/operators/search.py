@@ -8,13 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from legwork.functions.parsing import airport_code
-from legwork.operators.joins import join_lookup
+from legwork.operators.joins import broadcast_if_small, join_lookup
 from legwork.operators.ordering import rank_rows
 from legwork.workspace import materialize
 
 # Long enough for a whole route label, so most terms are found without any false candidates.
 GRAM_LENGTH = 8
 
+_GRAM, _ROW, _TERM = "_gram", "_row", "_term"
+
 
 def search_airports(searches: DataFrame, airports: DataFrame) -> DataFrame:
     """Each distinct ``term`` with the airports whose code or city contains it, in any case."""
@@ -44,13 +46,12 @@ def search_routes(searches: DataFrame, routes: DataFrame) -> DataFrame:
 
 def match_airport_prefix(lookups: DataFrame, codes: DataFrame, k: int = 8) -> DataFrame:
     """For each lookup, the first ``k`` codes that start with its upper-cased ``term``."""
-    code = F.col("airport_code")
-    starts = F.transform(
-        F.sequence(F.lit(1), F.length(code)), lambda length: F.substring(code, 1, length)
-    )
-    index = codes.where(code != "").select(code, F.explode(starts).alias("typed"))
-    suggestions = rank_rows(index, [code], k, within=["typed"])
-    asked = lookups.select("lookup_id", F.upper("term").alias("typed"))
+    code, typed = F.col("airport_code"), F.col("typed")
+    asked = lookups.select("lookup_id", F.upper("term").alias("typed")).where(typed != "")
+    terms = asked.select(typed).distinct().withColumn(_GRAM, F.substring(typed, 1, GRAM_LENGTH))
+    index = codes.select(code, F.explode(_beginnings(code)).alias(_GRAM))
+    matches = terms.join(index, _GRAM).where(code.startswith(typed)).drop(_GRAM)
+    suggestions = broadcast_if_small(rank_rows(matches, [code], k, within=["typed"]))
     return join_lookup(asked, suggestions, ["typed"], "inner").select("lookup_id", "rank", code)
 
 
@@ -61,22 +62,25 @@ def match_substrings(
 
     A needle of up to ``GRAM_LENGTH`` characters is looked up as it is. A longer one is looked up
     by its rarest substring of that length, which any text that contains it must have too. The
-    empty needle matches every row.
+    empty needle matches every row. Only numbers travel with the substrings, so the work stays
+    linear in the length of texts and terms.
     """
-    searched = materialize(rows.withColumn("_texts", F.array_compact(F.array(*texts))))
-    grams = F.array_distinct(F.flatten(F.transform("_texts", _short_substrings)))
-    index = searched.withColumn("_gram", F.explode(grams))
-
-    needles = terms.withColumn("_needle", needle)
-    width = F.least(F.length("_needle"), F.lit(GRAM_LENGTH))
-    probes = needles.withColumn("_gram", F.explode(_substrings(F.col("_needle"), width)))
-    anchors = (
-        join_lookup(probes, index.groupBy("_gram").count(), ["_gram"])
-        .groupBy(*needles.columns)
-        .agg(F.min(F.struct("count", "_gram"))["_gram"].alias("_gram"))
+    number = F.monotonically_increasing_id()
+    present = F.array_compact(F.array(*texts))
+    searched = materialize(rows.withColumns({_ROW: number, "_texts": present}))
+    needles = materialize(terms.withColumns({_TERM: number, "_needle": needle}))
+
+    index = searched.select(_ROW, F.explode(_short_substrings(F.col("_texts"))).alias(_GRAM))
+    whole = F.col("_needle")
+    grams = F.when(F.length(whole) <= GRAM_LENGTH, F.array(whole)).otherwise(
+        _windows(whole, GRAM_LENGTH)
     )
-    candidates = anchors.join(index, "_gram")
-    matches = candidates.where(F.exists("_texts", lambda text: text.contains(F.col("_needle"))))
+    probes = needles.select(_TERM, F.explode(grams).alias(_GRAM))
+    counted = join_lookup(probes, index.groupBy(_GRAM).count(), [_GRAM])
+    rarest = counted.groupBy(_TERM).agg(F.min(F.struct("count", _GRAM))[_GRAM].alias(_GRAM))
+
+    candidates = rarest.join(index, _GRAM).join(needles, _TERM).join(searched, _ROW)
+    matches = candidates.where(F.exists("_texts", lambda text: text.contains(whole)))
     return matches.select(*terms.columns, *rows.columns)
 
 
@@ -85,12 +89,18 @@ def _distinct_terms(searches: DataFrame) -> DataFrame:
     return searches.groupBy(term).agg(F.count("*").alias("lookups"))
 
 
-def _substrings(text: Column, width: Column) -> Column:
-    """The distinct substrings of one width, which must not exceed the text's length."""
-    starts = F.sequence(F.lit(1), F.length(text) - width + 1)
-    return F.array_distinct(F.transform(starts, lambda start: F.substring(text, start, width)))
+def _windows(text: Column, shortest: int) -> Column:
+    """The next ``GRAM_LENGTH`` characters at each position that has at least ``shortest`` left."""
+    pattern = f"(?s)(?=(.{{{shortest},{GRAM_LENGTH}}}))."
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), 1))
 
 
-def _short_substrings(text: Column) -> Column:
+def _beginnings(text: Column) -> Column:
     widths = F.sequence(F.lit(0), F.least(F.length(text), F.lit(GRAM_LENGTH)))
-    return F.flatten(F.transform(widths, lambda width: _substrings(text, width)))
+    return F.transform(widths, lambda width: F.substring(text, 1, width))
+
+
+def _short_substrings(texts: Column) -> Column:
+    """Every substring of up to ``GRAM_LENGTH`` characters, the empty one included, once."""
+    windows = F.flatten(F.transform(texts, lambda text: _windows(text, 1)))
+    return F.array_union(F.flatten(F.transform(windows, _beginnings)), F.array(F.lit("")))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from legwork.functions import clock
 from legwork.functions.figures import exact_mean, is_late, percent_where, rounded_mean
+from legwork.functions.once import with_columns_once
 from legwork.functions.parsing import non_empty
 from legwork.operators.joins import join_lookup
 from legwork.schemas import HOURLY_COLUMNS, WEATHER_MEASURES
@@ -38,8 +39,8 @@ def departure_utc(flights: DataFrame, zones: DataFrame) -> DataFrame:
     known = F.array_contains(_zone_names(flights.sparkSession), zone)
     vetted = zones.select("origin_iata", zone, F.when(known, zone).alias("_valid_tz"))
     instant = clock.local_to_instant(F.col("FlightDate"), F.col("CRSDepTime"), F.col("_valid_tz"))
-    timed = attach_timezone(flights, vetted).withColumn("dep_utc_ts", instant).drop("_valid_tz")
-    return timed.withColumns(
+    timed = with_columns_once(attach_timezone(flights, vetted), {"dep_utc_ts": instant})
+    return timed.drop("_valid_tz").withColumns(
         {
             "dep_utc_date": clock.utc_date(F.col("dep_utc_ts")),
             "dep_utc_hour": clock.utc_hour(F.col("dep_utc_ts")),

@@ -45,7 +45,7 @@ class FlightLoads:
     def new_files(self, offered: DataFrame) -> DataFrame:
         """The offered rows whose ``source_file`` the table does not hold yet."""
         self._finish_last()
-        folders = [f"{self._loads.folder(number)}/files" for number in self._loads.committed()]
+        folders = [f"{self._loads.folder(n)}/files" for n in range(1, self._loads.following())]
         if folders:
             loaded = self._spark.read.schema("source_file string").parquet(*folders)
             return offered.join(loaded, "source_file", "anti")

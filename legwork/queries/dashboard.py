@@ -29,6 +29,11 @@ def rank_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _named(ranked, data_dir)
 
 
+def carrier_profile(spark: SparkSession, data_dir: str, airline: str | None = None) -> DataFrame:
+    """The frequency, severity and recovery of each carrier's delays, or of one's."""
+    return carriers.carrier_profile(carrier_report(spark, data_dir), airline)
+
+
 def carrier_quadrants(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and how badly each carrier is late, against its peers."""
     return carriers.carrier_quadrants(carrier_report(spark, data_dir))

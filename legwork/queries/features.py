@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from legwork.operators import history, network, rotations, spells, weather
 from legwork.queries.inputs import Inputs
 from legwork.schemas import LEG_COLUMNS, UTC_COLUMNS
-from legwork.workspace import stash
 
 
 def departure_utc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,9 +19,7 @@ def hourly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flights_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flight with the weather at its origin in the hour it was due to leave."""
-    inputs = Inputs(spark, data_dir)
-    flights = stash(inputs.flights(), "flights")
-    return weather.flights_with_weather(flights, inputs.weather(), inputs.zones())
+    return Inputs(spark, data_dir).flights_with_weather()
 
 
 def weather_before_departure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +55,11 @@ def trace_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
     return rotations.trace_rotation(Inputs(spark, data_dir).flights())
 
 
+def aircraft_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each aircraft's day began and ended, and the delay that it gathered."""
+    return rotations.aircraft_days(Inputs(spark, data_dir).flights())
+
+
 def delay_by_leg(spark: SparkSession, data_dir: str) -> DataFrame:
     """How delay builds up through the day, per carrier and leg number."""
     return rotations.delay_by_leg(Inputs(spark, data_dir).legs())
@@ -68,6 +70,11 @@ def delay_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return rotations.delay_chains(Inputs(spark, data_dir).flights())
 
 
+def turnaround_absorption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much ground time each carrier needs to keep a late arrival from spreading."""
+    return rotations.turnaround_absorption(Inputs(spark, data_dir).flights())
+
+
 def rotation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flaws that distort rotation features, per carrier and year."""
     return rotations.rotation_audit(Inputs(spark, data_dir).legs())

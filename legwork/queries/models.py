@@ -161,6 +161,12 @@ def prepare_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepared.drop("received_at", "errors")
 
 
+def requests_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prepared requests with the recorded history of their route, carrier and origin."""
+    prepared, flights = prepare_requests(spark, data_dir), Inputs(spark, data_dir).flights()
+    return requests.with_recorded_history(prepared, flights, LAST_TRAINING_YEAR)
+
+
 def score_pre_departure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved pre-departure models' answer to each request made before departure."""
     return _score(Inputs(spark, data_dir), PRE_DEPARTURE)

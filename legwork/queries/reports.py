@@ -47,6 +47,21 @@ def top_delayed_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_delayed_origins(Inputs(spark, data_dir).flights())
 
 
+def delay_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seasonal pattern: delay and punctuality per calendar month."""
+    return reports.delay_by_month(Inputs(spark, data_dir).flights())
+
+
+def delay_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly pattern: delay and punctuality per weekday."""
+    return reports.delay_by_weekday(Inputs(spark, data_dir).flights())
+
+
+def delay_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily pattern as it is charted: mean delays per scheduled hour, without hour 24."""
+    return reports.delay_by_hour(Inputs(spark, data_dir).flights(), drop_24=True)
+
+
 def temporal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delay by month, weekday and scheduled hour."""
     return reports.temporal_profile(Inputs(spark, data_dir).flights())

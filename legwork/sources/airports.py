@@ -79,4 +79,7 @@ def read_hub_zones(spark: SparkSession, path: str | None = None) -> DataFrame:
 
 def _members(text: Column) -> Column:
     """A JSON object's members as text, so that one malformed value cannot void the others."""
-    return F.from_json(text, "map<string, string>")
+    # Spark would overlook junk after the object; inside brackets it cannot.
+    wrapped = F.concat(F.lit("["), text, F.lit("]"))
+    objects = F.from_json(wrapped, "array<map<string, string>>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(objects) == 1, objects[0])

@@ -17,8 +17,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from legwork import schemas
 from legwork.errors import MissingInputError
+from legwork.functions.once import with_columns_once
 from legwork.functions.parsing import non_empty
-from legwork.operators.cleaning import check_columns
+from legwork.operators.cleaning import project_text
 from legwork.operators.joins import union_all
 from legwork.sources import task_io
 from legwork.sources.files import list_files, without_wildcards
@@ -67,22 +68,18 @@ def read_csv_files(
 
     scans = []
     for header, paths in sorted(paths_by_header.items()):
-        names = [name.lower() for name in next(csv.reader([header]))]
-        missing = check_columns(f"{paths[0]} (1 of {len(paths)} such)", names, columns, required)
+        names = _field_names(header, columns)
         fields = files.sparkSession.read.csv(
-            [without_wildcards(file) for file in paths],
-            schema=text_schema([f"field_{number}" for number in range(len(names))]),
+            [without_wildcards(path) for path in paths],
+            schema=text_schema(names),
             header=True,
             escape='"',
             comment=comment,
             multiLine=multi_line,
         )
-        values = {
-            name: F.lit(None) if name in missing else non_empty(fields[names.index(name.lower())])
-            for name in columns
-        }
-        scans.append(fields.select(*(v.cast("string").alias(n) for n, v in values.items())))
-    return union_all(scans)
+        source = f"the header of {len(paths)} file(s), such as {paths[0]},"
+        scans.append(project_text(fields, source, columns, required))
+    return union_all(scans).withColumns({name: non_empty(F.col(name)) for name in columns})
 
 
 def read_flight_csv(files: DataFrame, multi_line: bool = False) -> DataFrame:
@@ -122,7 +119,7 @@ def split_lines(text: Column) -> Column:
 def data_lines(blocks: DataFrame, source: str, columns: Sequence[str]) -> DataFrame:
     """One row per entry of ``lines``, with the ``positions`` of the columns in its ``header``."""
     positions = F.transform(F.lit(list(columns)), lambda name: F.array_position("names", name) - 1)
-    named = blocks.withColumn("names", _evaluated_once(_header_names()))
+    named = with_columns_once(blocks, {"names": _header_names()})
     located = named.select(source, positions.cast("array<int>").alias("positions"), "lines")
     return located.select(source, "positions", F.explode("lines").alias("line"))
 
@@ -130,7 +127,7 @@ def data_lines(blocks: DataFrame, source: str, columns: Sequence[str]) -> DataFr
 def parse_lines(lines: DataFrame, source: str, columns: Sequence[str]) -> DataFrame:
     """Split :func:`data_lines` into ``source`` and the named columns; empty fields are null."""
     picked = F.transform("positions", lambda at: non_empty(_unquoted(F.get("fields", at))))
-    split = lines.withColumn("fields", _evaluated_once(_fields(F.col("line"))))
+    split = with_columns_once(lines, {"fields": _fields(F.col("line"))})
     values = split.select(source, picked.alias("values"))
     return values.select(source, *(F.col("values")[i].alias(n) for i, n in enumerate(columns)))
 
@@ -145,9 +142,11 @@ def report_missing_columns(files: DataFrame, source: str, columns: Sequence[str]
     return {name: count for name, count, _ in summary}
 
 
-def _evaluated_once(value: Column) -> Column:
-    """The value as a one-row generator, which Spark cannot inline into a per-element lambda."""
-    return F.explode(F.array(value))
+def _field_names(header: str, columns: Sequence[str]) -> list[str]:
+    """The wanted columns where the header first has them, and placeholders for other fields."""
+    unseen = {name.lower(): name for name in columns}
+    names = next(csv.reader([header]))
+    return [unseen.pop(name.lower(), f"_field_{number}") for number, name in enumerate(names)]
 
 
 def _header_names() -> Column:

@@ -20,22 +20,21 @@ _VERSION, _PERIOD = "version", "period"
 
 
 class Versions:
-    """Numbered folders under one path, each visible once it is committed."""
+    """Consecutively numbered folders under one path, each visible once it is committed."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
-        self._storage = Storage(spark)
-
-    def committed(self) -> list[int]:
-        """The committed numbers, in rising order."""
-        stems = (
-            name.removesuffix(".json") for name in self._storage.names(f"{self.path}/_commits")
-        )
-        return sorted(int(stem) for stem in stems if stem.isdigit())
+        self._storage, self._commits = Storage(spark), f"{path}/_commits"
+        self._latest: int | None = None
 
     def latest(self) -> int | None:
-        """The highest committed number, if any."""
-        return max(self.committed(), default=None)
+        """The highest committed number, if any. Only the first call lists all commits."""
+        if self._latest is None:
+            stems = (name.removesuffix(".json") for name in self._storage.names(self._commits))
+            self._latest = max((int(stem) for stem in stems if stem.isdigit()), default=None)
+        while self._latest is not None and self.note(self._latest + 1) is not None:
+            self._latest += 1
+        return self._latest
 
     def following(self) -> int:
         """The number for the next update, from 1."""
@@ -47,11 +46,11 @@ class Versions:
 
     def note(self, number: int) -> Any:
         """What a version was committed with, or None if it was not."""
-        return self._storage.read_note(f"{self.path}/_commits/{number}.json")
+        return self._storage.read_note(f"{self._commits}/{number}.json")
 
     def commit(self, number: int, note: dict[str, Any]) -> None:
         """Make a version visible."""
-        self._storage.write_note(f"{self.path}/_commits/{number}.json", note)
+        self._storage.write_note(f"{self._commits}/{number}.json", note)
 
 
 class KeyedTable:
@@ -77,11 +76,7 @@ class KeyedTable:
 
     def is_empty(self) -> bool:
         """Whether nothing was ever upserted."""
-        return not self.versions.committed()
-
-    def has_version(self, version: int) -> bool:
-        """Whether that upsert is already part of the table."""
-        return self.versions.note(version) is not None
+        return self.versions.latest() is None
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Replace or insert rows, at most one per key.
@@ -89,7 +84,7 @@ class KeyedTable:
         A stream passes its batch number as ``version``, which makes a replayed batch harmless.
         """
         version = self.versions.following() if version is None else version
-        if self.has_version(version):
+        if self.versions.note(version) is not None:
             return
         live = self._live_versions()
         if len(live) >= self._compact_every:

@@ -21,7 +21,7 @@ from legwork.sources.tables import small_table
 from legwork.streaming.common import request_stream
 from legwork.streaming.scoring import stream_score_requests
 from legwork.workspace import materialize
-from tests.support import assert_same_rows, data_dir, flights, observations, rows, values
+from tests.support import assert_same_rows, data_dir, flights, observations, requests, rows, values
 
 FEW_TREES = Boosting(trees=3, step=0.3, depth=3)
 POST, PRE = (replace(v, classifier=FEW_TREES, regressor=FEW_TREES) for v in VARIANTS)
@@ -201,6 +201,28 @@ def test_tables_and_streams_of_requests_get_the_same_scores_once(spark, inputs,
     )
 
 
+def test_unusual_requests_are_scored_and_ignored_fields_change_nothing(spark, root, tmp_path):
+    features = read_features(spark, f"{root}/processed")
+    route = dict(
+        zip(("origin", "dest"), rows(features.dropna(subset="Distance"), "Origin", "Dest")[0])
+    )
+    sent = requests(
+        spark,
+        route,
+        {
+            "origin": route["origin"].lower(),
+            "dest": f" {route['dest']}",
+            "depdelay": "500",
+            "distance": "1",
+        },
+        route | {"route_on_time_rate": "0.9", "carrier_avg_delay": "80"},
+        route | {"reporting_airline": "unseen", "dephour": "2000000000"},
+    )
+    folders = (f"{root}/models", f"{root}/results", ServingStore(spark, str(tmp_path)))
+    scores = [row[1:] for row in rows(score_request_table(sent, PRE.name, *folders, features))]
+    assert scores[0] == scores[1] == scores[2] and None not in scores[3]
+
+
 def test_knowing_the_departure_delay_helps_on_the_held_out_year(spark, root, tmp_path):
     predictions = training.score_test_year(spark, f"{root}/processed", str(tmp_path), (PRE, POST))
     predicted = predictions.dropna(

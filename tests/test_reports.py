@@ -143,7 +143,11 @@ def test_one_page_of_a_chosen_order(spark):
 
 def test_substring_search_matches_brute_force(spark):
     draw = random.Random(4)
-    cities = [None, "", *("".join(draw.choices("abÖ %", k=draw.randrange(40))) for _ in range(30))]
+    cities = [
+        None,
+        "",
+        *("".join(draw.choices("abÖ %\n😀", k=draw.randrange(40))) for _ in range(30)),
+    ]
     table = [(f"C{n}", city, 1) for n, city in enumerate(cities)]
     cut = [city[draw.randrange(5) : draw.randrange(40)].swapcase() for city in cities if city]
     terms = {"", "_", "(", "c1", "ab" * 30, *cut, *(term + "b" for term in cut)}

@@ -53,6 +53,23 @@ def test_aircraft_days_pass_on_all_but_the_last_delay(spark):
     assert values(state) == [(3, "JFK", "SEA", 7, 22, 20)]
 
 
+def test_turns_need_connecting_airports_and_valid_times(spark):
+    def leg(due, arrives, origin, dest, dep_delay, arr_delay):
+        names = ("CRSDepTime", "CRSArrTime", "Origin", "Dest", "DepDelay", "ArrDelay")
+        return dict(zip(names, (due, arrives, origin, dest, dep_delay, arr_delay)))
+
+    legs = flights(
+        spark,
+        leg(600, 750, "A", "B", 0, 40),
+        leg(820, 1000, "B", "C", 35, 30),
+        leg(1200, 1300, "C", "D", 0, 20),
+        leg(1400, 1575, "X", "E", 0, 20),
+        leg(1700, 1800, "E", "F", 0, 0),
+    )
+    expected = [("AA", 30, 1, 1, 40, 35, 0), ("AA", 120, 1, 1, 30, 0, 100)]
+    assert rows(rotations.turnaround_absorption(legs)) == expected
+
+
 def test_history_ignores_later_years_and_leaves_unseen_keys_null(spark):
     later = {"FlightDate": "2024-01-01", "ArrDelay": 500, "DepDelay": 500}
     unseen = later | {"Origin": "BOS", "Reporting_Airline": "ZZ"}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from legwork.operators import features, history, reports, rotations, routes, search, weather
 from legwork.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_if_small, join_lookup
+from legwork.operators.months import month_counts
 from legwork.operators.ordering import GROUP_LIMIT_SETTING, OrderedScan, number_rows
 from legwork.queries.inputs import Inputs
 from legwork.sources.tables import read_partitioned, small_table, write_partitioned
@@ -125,6 +126,35 @@ def test_history_adds_no_shuffle_to_the_rotations(spark, zones, stored):
     assert not re.search("Python|Cartesian|NestedLoop", text)
 
 
+def test_a_hot_month_is_written_by_several_tasks_and_the_others_by_one(spark, tmp_path):
+    copies = spark.range(0, 200_000, 1, 8).selectExpr(
+        "'same' AS text", "2023 AS Year", "int(if(id % 100 < 98, 1, 2 + id % 2)) AS Month"
+    )
+    with settings(spark, MANY_BLOCKS):
+        write_partitioned(copies, str(tmp_path), month_counts(copies))
+    files = [len(list(tmp_path.glob(f"*/Month={month}/*.parquet"))) for month in (1, 2, 3)]
+    assert files[0] > 2 and files[1:] == [1, 1]
+
+
+def test_the_rotation_shuffle_can_gather_months_too(spark, stored):
+    clean = read_partitioned(spark, stored)
+    with settings(spark, MANY_BLOCKS):
+        legs = rotations.rotation_features(clean, month_counts(clean))
+        assert len(re.findall(r"^\(\d+\) Exchange", plan(legs), re.MULTILINE)) == 1
+        places = set(rows(legs.withColumn("task", F.spark_partition_id()), "Year", "Month", "task"))
+        assert len(places) == len(month_counts(clean))
+    assert_same_rows(legs, rotations.rotation_features(clean))
+
+
+def test_a_very_long_text_is_searched_to_its_end(spark):
+    city = "".join(random.Random(8).choices("abcdefgh", k=50_000))
+    report = small_table(
+        spark, [("X", city, 1)], "airport_code string, city string, total_departures int"
+    )
+    terms = small_table(spark, [[city[-30_000:]], [city[:30_000] + "!"]], "term string")
+    assert rows(search.search_airports(terms, report), "term") == [city[-30_000:]]
+
+
 def test_searches_are_equi_joins(spark, stored):
     terms = small_table(spark, [["Q"], [""]], "term string")
     found = search.search_routes(terms, reports.route_report(read_partitioned(spark, stored)))

@@ -175,6 +175,7 @@ def test_the_least_ident_wins_a_shared_airport_code(spark, tmp_path):
         ),
         ('[{"A": {"lat": 1}}]', []),
         ('{"A": {"lat": 1}', []),
+        ('{"A": {"lat": 1}} junk', []),
         (None, []),
     ],
 )
