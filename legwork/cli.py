@@ -27,7 +27,7 @@ from legwork.plans import (
 from legwork.schemas import LAST_TRAINING_YEAR, TEST_YEAR
 from legwork.session import build_session
 from legwork.sources import archives
-from legwork.sources.airports import read_hub_zones
+from legwork.sources.airports import read_airport_dim, read_hub_zones
 from legwork.sources.store import ServingStore
 from legwork.streaming import common, flights, matching, weather
 from legwork.streaming.scoring import stream_score_requests
@@ -83,7 +83,16 @@ def run_etl(spark: SparkSession, raw: str, processed: str, multi_line: bool = Fa
 @job
 def load_new_months(spark: SparkSession, csv_folder: str, processed: str) -> None:
     """Add the flight files that are not loaded yet to flights_clean."""
-    incremental.load_new_files(spark, csv_folder, processed)
+    incremental.load_flight_files(spark, csv_folder, processed)
+
+
+@job
+def load_new_weather(
+    spark: SparkSession, csv_folder: str, processed: str, airports: str | None = None
+) -> None:
+    """Add the weather files that are not loaded yet to weather_clean."""
+    details = read_airport_dim(spark, airports) if airports else None
+    incremental.load_weather_files(spark, csv_folder, details, processed)
 
 
 @job
@@ -105,7 +114,7 @@ def refresh_features(
     through_year: int = LAST_TRAINING_YEAR,
 ) -> None:
     """Bring the feature table up to date with newly loaded flights."""
-    incremental.refresh_features(spark, processed, read_hub_zones(spark, zones), through_year)
+    features.refresh_features(spark, processed, read_hub_zones(spark, zones), through_year)
 
 
 @job

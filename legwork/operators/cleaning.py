@@ -31,21 +31,25 @@ _PARSERS = {
 }
 
 
-def project_text(
-    raw: DataFrame, source: str, wanted: Sequence[str], required: Sequence[str] = ()
-) -> DataFrame:
-    """The wanted columns as text, in order, matched without regard to case.
-
-    An absent column is logged and left null, unless it is required, which is an error.
-    """
-    present = {name.lower(): name for name in raw.columns}
-    missing = [name for name in wanted if name.lower() not in present]
+def check_columns(
+    source: str, present: Sequence[str], wanted: Sequence[str], required: Sequence[str] = ()
+) -> None:
+    """Log the wanted columns that a source lacks, ignoring case, and fail if one is required."""
+    known = {name.lower() for name in present}
+    missing = [name for name in wanted if name.lower() not in known]
     if essential := [name for name in missing if name in required]:
         raise MissingColumnsError(f"{source} lacks required columns: {', '.join(essential)}")
     if missing:
         log.warning("%s lacks columns, which stay null: %s", source, ", ".join(missing))
-    values = (F.lit(None) if name in missing else F.col(present[name.lower()]) for name in wanted)
-    return raw.select(*(value.cast("string") for value in values)).toDF(*wanted)
+
+
+def project_text(
+    raw: DataFrame, source: str, wanted: Sequence[str], required: Sequence[str] = ()
+) -> DataFrame:
+    """The wanted columns as text, in order; optional ones that are absent are null."""
+    check_columns(source, raw.columns, wanted, required)
+    present = {name.lower(): f"`{name}`" for name in raw.columns}
+    return raw.selectExpr(*(f"string({present.get(n.lower(), 'NULL')}) AS `{n}`" for n in wanted))
 
 
 def project_flight_columns(raw: DataFrame) -> DataFrame:

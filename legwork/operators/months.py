@@ -1,10 +1,11 @@
 """Select, count and subdivide the months by which tables are partitioned."""
 
+import json
 import math
 import statistics
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legwork.functions import clock, parsing
@@ -13,9 +14,13 @@ from legwork.schemas import MONTH_COLUMNS
 Month = tuple[int, int]
 MonthCounts = Mapping[Month, int]
 
-# A shard becomes one task's work and one data file.
+# A shard becomes one data file. Small shards share a task.
 MIN_SHARD_ROWS = 25_000
 MAX_SHARD_ROWS = 2_000_000
+MIN_TASK_ROWS = 100_000
+
+# Stray dates can make the typical month tiny; that alone must not give more shards than this.
+_AMPLE_SHARDS = 1000
 
 
 def in_months(months: Iterable[Month]) -> Column:
@@ -40,19 +45,27 @@ def observations_per_month(raw: DataFrame) -> dict[Month, int]:
     return _by_month(dated.groupBy(*MONTH_COLUMNS).sum("count"))
 
 
-def month_shard(counts: MonthCounts, spread: Column) -> Column:
-    """Cut months into shards of similar size, and number each row's shard by ``spread``.
+def month_shards(spark: SparkSession, counts: MonthCounts, spread: Column) -> tuple[int, Column]:
+    """Cut months into shards of similar size; return how many partitions to use, and each row's.
 
-    A shard holds up to twice the rows of a typical month, so ordinary months of a small table
-    stay whole while a hot month, or every month of a huge table, is shared among tasks.
+    A shard holds up to twice the rows of a typical month. Ordinary months of a modest table
+    therefore stay whole, while a hot month, or every month of a huge table, is divided by the
+    number ``spread``. Shards are dealt out in turn, where hashing would pile several onto one task.
     """
     typical = statistics.median(counts.values()) if counts else 0
-    size = min(max(2 * typical, MIN_SHARD_ROWS), MAX_SHARD_ROWS)
-    large = {y * 100 + m: math.ceil(rows / size) for (y, m), rows in counts.items() if rows > size}
-    if not large:
-        return F.lit(0)
-    shards = F.create_map(*(F.lit(part) for pair in large.items() for part in pair))
-    return F.pmod(spread, F.coalesce(shards[_month_number()], F.lit(1)))
+    total = sum(counts.values())
+    size = min(max(2 * typical, total / _AMPLE_SHARDS, MIN_SHARD_ROWS), MAX_SHARD_ROWS)
+    layout, shards = [], 0
+    for (year, month), rows in sorted(counts.items()):
+        pieces = math.ceil(rows / size)
+        layout.append({"month": year * 100 + month, "own": {"first": shards, "pieces": pieces}})
+        shards += pieces
+
+    schema = "array<struct<month: int, own: struct<first: int, pieces: int>>>"
+    own = F.map_from_entries(F.from_json(F.lit(json.dumps(layout)), schema))[_month_number()]
+    shard = F.coalesce(own["first"] + F.pmod(spread, own["pieces"]).cast("int"), F.lit(0))
+    useful_tasks = max(spark.sparkContext.defaultParallelism, total // MIN_TASK_ROWS)
+    return max(min(shards, useful_tasks), 1), shard
 
 
 def with_neighbours(months: Iterable[Month]) -> set[Month]:

@@ -29,15 +29,15 @@ class OrderedScan:
     """What each row learns about the rows that precede it in its group.
 
     ``totals`` names sums over all earlier rows, 0 for the first. ``previous`` names values of
-    the row just before, null for the first. Null is a key like any other. Small groups that agree
-    in ``placed_by``, a part of the keys, end up in the same partition.
+    the row just before, null for the first. Null is a key like any other. A ``placement`` is a
+    number of partitions and the key column that says to which of them a small group goes.
     """
 
     keys: Sequence[str]
     order: Order
     totals: Mapping[str, Column] = field(default_factory=dict)
     previous: Mapping[str, Column] = field(default_factory=dict)
-    placed_by: Sequence[str] = ()
+    placement: tuple[int, str] | None = None
 
     def apply(self, df: DataFrame) -> DataFrame:
         """Scan groups that are mostly small: one window for those, blocks for the hot ones.
@@ -62,7 +62,7 @@ class OrderedScan:
 
     def in_windows(self, df: DataFrame) -> DataFrame:
         """Scan groups that are known to be small, lazily and with one shuffle."""
-        placed = df.repartition(*self.placed_by) if self.placed_by else df
+        placed = df.repartitionById(*self.placement) if self.placement else df
         return placed.withColumns(self._over(Window.partitionBy(*self.keys).orderBy(*self.order)))
 
     def in_blocks(self, df: DataFrame, count: int | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ through :class:`~legwork.operators.ordering.OrderedScan`, which splits such grou
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +14,9 @@ from pyspark.sql import functions as F
 from legwork.functions.clock import minute_of_day
 from legwork.functions.figures import is_late, is_on_time, percent, rounded_mean
 from legwork.operators.joins import broadcast_if_small
-from legwork.operators.months import MonthCounts, month_shard
+from legwork.operators.months import MonthCounts, month_shards
 from legwork.operators.ordering import OrderedScan
-from legwork.schemas import FLIGHT_COLUMNS, LEG_COLUMNS, MONTH_COLUMNS
+from legwork.schemas import FLIGHT_COLUMNS, LEG_COLUMNS
 
 ROTATION_KEY = ("Tail_Number", "FlightDate")
 
@@ -223,9 +224,10 @@ def _scan_rotations(
     remaining = [name for name in FLIGHT_COLUMNS if name in flights.columns and name not in decided]
     # A day's legs without a tail are no rotation; salting keeps them from being sorted as one.
     spread = F.when(has_tail(), 0).otherwise(F.hash("Origin", "Dest", "CRSDepTime"))
-    rows, keys, placed_by = flights.withColumn(_SPREAD, spread), [*ROTATION_KEY, _SPREAD], []
-    if by_month is not None:
-        shard = month_shard(by_month, F.xxhash64(*keys))
-        rows, placed_by = rows.withColumn(_SHARD, F.xxhash64(*MONTH_COLUMNS, shard)), [_SHARD]
-    order = [*LEG_ORDER, *remaining]
-    return OrderedScan([*keys, *placed_by], order, totals, previous or {}, placed_by).apply(rows)
+    rows = flights.withColumn(_SPREAD, spread)
+    scan = OrderedScan([*ROTATION_KEY, _SPREAD], [*LEG_ORDER, *remaining], totals, previous or {})
+    if by_month is None:
+        return scan.apply(rows)
+    partitions, shard = month_shards(flights.sparkSession, by_month, F.xxhash64(*scan.keys))
+    placed = replace(scan, keys=[*scan.keys, _SHARD], placement=(partitions, _SHARD))
+    return placed.apply(rows.withColumn(_SHARD, shard))

@@ -1,4 +1,8 @@
-"""The feature job: the two clean tables to the stored 57-column feature table."""
+"""The feature jobs: build the stored 57-column table from the clean ones, or bring it up to date.
+
+Both tables that these jobs write carry a note of their basis: for each month, a digest of the
+files it was made from. Comparing that with the files as they are now shows what is out of date.
+"""
 
 import logging
 from collections.abc import Iterable
@@ -7,17 +11,27 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from legwork.operators import quality
 from legwork.operators.features import complete_features
-from legwork.operators.months import MonthCounts, month_counts
+from legwork.operators.history import attach_history
+from legwork.operators.months import Month, MonthCounts, in_months, month_counts, with_neighbours
+from legwork.operators.rotations import rotation_features
 from legwork.operators.weather import flights_with_weather
 from legwork.plans import layout
-from legwork.schemas import LAST_TRAINING_YEAR
+from legwork.schemas import FEATURE_COLUMNS, HISTORY_COLUMNS, LAST_TRAINING_YEAR
+from legwork.session import run_concurrently
 from legwork.sources import tables
 from legwork.sources.files import Storage
 
 log = logging.getLogger(__name__)
 
-_INPUTS_NOTE = "_inputs.json"
-_HISTORY_NOTE = "_history.json"
+# Per month of flights: the digests of its flights, of the weather around it, and of the zones.
+Basis = dict[Month, dict[str, str]]
+
+_BASIS_NOTE = "_basis.json"
+
+
+def read_features(spark: SparkSession, processed: str, years: list[int] | None = None) -> DataFrame:
+    """The stored feature table, or some of its years."""
+    return tables.read_partitioned(spark, f"{processed}/{layout.FEATURES}", years)
 
 
 def run_feature_job(
@@ -34,19 +48,15 @@ def store_flights_with_weather(spark: SparkSession, processed: str, zones: DataF
     A complete checkpoint that was made from the same tables and zones is kept, so a job that
     stopped after it does not repeat the join.
     """
-    storage, path = Storage(spark), f"{processed}/{layout.FLIGHTS_WITH_WEATHER}"
-    sources = [f"{processed}/{name}" for name in (layout.FLIGHTS_CLEAN, layout.WEATHER_CLEAN)]
-    flights, weather = (tables.read_partitioned(spark, source) for source in sources)
-    inputs = {
-        "tables": tables.file_fingerprint(spark, *sources),
-        "zones": tables.content_fingerprint(zones),
-    }
-    if storage.read_note(f"{path}/{_INPUTS_NOTE}") == inputs:
+    path = f"{processed}/{layout.FLIGHTS_WITH_WEATHER}"
+    flights, weather = _clean_tables(spark, processed)
+    basis = _current_basis(spark, processed, zones)
+    if tables.is_complete(spark, path) and _read_basis(spark, path)[0] == basis:
         log.info("resuming from the checkpoint %s", path)
     else:
         matched = flights_with_weather(flights, weather, zones)
         tables.write_partitioned(matched, path, month_counts(flights))
-        storage.write_note(f"{path}/{_INPUTS_NOTE}", inputs)
+        _record_basis(spark, path, basis)
     return tables.read_partitioned(spark, path)
 
 
@@ -54,20 +64,52 @@ def store_features(
     spark: SparkSession, processed: str, through_year: int = LAST_TRAINING_YEAR
 ) -> DataFrame:
     """Replace the feature table from the checkpoint, verify it and report its coverage."""
-    path = f"{processed}/{layout.FEATURES}"
+    source, path = f"{processed}/{layout.FLIGHTS_WITH_WEATHER}", f"{processed}/{layout.FEATURES}"
     counts = month_counts(tables.read_partitioned(spark, f"{processed}/{layout.FLIGHTS_CLEAN}"))
-    checkpoint = tables.read_partitioned(spark, f"{processed}/{layout.FLIGHTS_WITH_WEATHER}")
-    features = complete_features(checkpoint, through_year, by_month=counts)
+    features = complete_features(tables.read_partitioned(spark, source), through_year, counts)
     tables.write_partitioned(features, path, by_month=True)
-    record_history_basis(spark, path, history_basis(counts, through_year))
     stored = tables.verify_written(spark, path, features.schema, sum(counts.values()))
+    _record_basis(spark, path, _read_basis(spark, source)[0], through_year)
     report_coverage(quality.enrichment_coverage(stored, quality.feature_checks()).collect())
     return stored
 
 
-def read_features(spark: SparkSession, processed: str, years: list[int] | None = None) -> DataFrame:
-    """The stored feature table, or some of its years."""
-    return tables.read_partitioned(spark, f"{processed}/{layout.FEATURES}", years)
+def refresh_features(
+    spark: SparkSession, processed: str, zones: DataFrame, through_year: int = LAST_TRAINING_YEAR
+) -> list[Month]:
+    """Bring the feature table up to date after a load, and return the months that were rebuilt.
+
+    Rotations never cross a date, so only months with new flights or weather are joined and sorted
+    again. If the training years gained flights, the other months get new history columns and
+    nothing else. The basis is recorded last, so repeating a stopped refresh completes it.
+    """
+    source, path = f"{processed}/{layout.FLIGHTS_WITH_WEATHER}", f"{processed}/{layout.FEATURES}"
+    flights, weather = _clean_tables(spark, processed)
+    basis, counts = _current_basis(spark, processed, zones), month_counts(flights)
+
+    stale = _stale_months(spark, source, basis, counts)
+    if stale or not tables.is_complete(spark, source):
+        nearby = weather.where(in_months(with_neighbours(stale)))
+        matched = flights_with_weather(flights.where(in_months(stale)), nearby, zones)
+        tables.replace_months(matched, source, counts)
+        _record_basis(spark, source, basis)
+
+    stale = _stale_months(spark, path, basis, counts)
+    kept_columns = [name for name in FEATURE_COLUMNS if name not in HISTORY_COLUMNS]
+    changed = tables.read_partitioned(spark, source).where(in_months(stale))
+    rows = rotation_features(changed).select(*kept_columns)
+    if tables.is_complete(spark, path):
+        if _history_inputs(*_read_basis(spark, path)) != _history_inputs(basis, through_year):
+            others = tables.read_partitioned(spark, path).where(~in_months(stale))
+            rows = rows.unionByName(others.select(*kept_columns))
+        elif not stale:
+            return []
+    features = attach_history(rows, through_year, flights)
+    tables.replace_months(features, path, counts)
+    tables.verify_written(spark, path, features.schema, sum(counts.values()))
+    _record_basis(spark, path, basis, through_year)
+    log.info("rebuilt %d of the %d months of %s", len(stale), len(counts), path)
+    return stale
 
 
 def report_coverage(coverage: Iterable[Row]) -> bool:
@@ -81,17 +123,48 @@ def report_coverage(coverage: Iterable[Row]) -> bool:
     return healthy
 
 
-def history_basis(counts: MonthCounts, through_year: int) -> dict[str, int]:
-    """What history columns depend on, given that flights are only ever added."""
-    flights = sum(rows for (year, _), rows in counts.items() if year <= through_year)
-    return {"through_year": through_year, "flights": flights}
+def _clean_tables(spark: SparkSession, processed: str) -> list[DataFrame]:
+    names = (layout.FLIGHTS_CLEAN, layout.WEATHER_CLEAN)
+    return [tables.read_partitioned(spark, f"{processed}/{name}") for name in names]
+
+
+def _current_basis(spark: SparkSession, processed: str, zones: DataFrame) -> Basis:
+    flights, weather, zone_digest = run_concurrently(
+        spark,
+        lambda: tables.month_fingerprints(spark, f"{processed}/{layout.FLIGHTS_CLEAN}"),
+        lambda: tables.month_fingerprints(spark, f"{processed}/{layout.WEATHER_CLEAN}"),
+        lambda: tables.content_fingerprint(zones),
+    )
+    basis = {}
+    for month, digest in flights.items():
+        # A local date at the edge of a month can lie in the month before or after in UTC.
+        around = ",".join(weather.get(near, "") for near in sorted(with_neighbours([month])))
+        basis[month] = {"flights": digest, "weather": around, "zones": zone_digest}
+    return basis
+
+
+def _stale_months(spark: SparkSession, path: str, basis: Basis, counts: MonthCounts) -> list[Month]:
+    """The months made from other inputs, and any that a stopped write left with too few rows."""
+    if not tables.is_complete(spark, path):
+        return sorted(counts)
+    recorded, _ = _read_basis(spark, path)
+    stored = month_counts(tables.read_partitioned(spark, path))
+    return [m for m in sorted(counts) if (recorded.get(m), stored.get(m)) != (basis[m], counts[m])]
+
+
+def _history_inputs(basis: Basis, through_year: int | None) -> dict[Month, str]:
+    training = (month for month in basis if through_year and month[0] <= through_year)
+    return {month: basis[month]["flights"] for month in training}
 
 
-def read_history_basis(spark: SparkSession, path: str) -> dict[str, int] | None:
-    """The basis on which the stored feature table's history was learnt, if that is known."""
-    return Storage(spark).read_note(f"{path}/{_HISTORY_NOTE}")
+def _read_basis(spark: SparkSession, path: str) -> tuple[Basis, int | None]:
+    note = Storage(spark).read_note(f"{path}/{_BASIS_NOTE}") or {}
+    basis = {tuple(month): digests for month, digests in note.get("months", [])}
+    return basis, note.get("through_year")
 
 
-def record_history_basis(spark: SparkSession, path: str, basis: dict[str, int]) -> None:
-    """Note the basis once every month of the stored feature table reflects it."""
-    Storage(spark).write_note(f"{path}/{_HISTORY_NOTE}", basis)
+def _record_basis(
+    spark: SparkSession, path: str, basis: Basis, through_year: int | None = None
+) -> None:
+    note = {"through_year": through_year, "months": sorted(basis.items())}
+    Storage(spark).write_note(f"{path}/{_BASIS_NOTE}", note)

@@ -1,161 +1,60 @@
-"""Take in newly delivered files without rebuilding what they do not change."""
+"""Take newly delivered files into the clean tables without rebuilding them.
 
-import logging
-from collections.abc import Iterable
+A file is known by its name and loaded once. A late row joins the month of its own date. Every job
+returns how many rows each month gained.
+"""
+
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from legwork.errors import LegworkError
-from legwork.operators.cleaning import clean_flights
-from legwork.operators.history import attach_history
+from legwork.operators.cleaning import clean_flights, clean_weather
 from legwork.operators.joins import broadcast_if_small, join_lookup
-from legwork.operators.months import (
-    Month,
-    MonthCounts,
-    flights_per_month,
-    in_months,
-    month_counts,
-    with_neighbours,
-)
-from legwork.operators.rotations import rotation_features
-from legwork.operators.weather import flights_with_weather
+from legwork.operators.months import MonthCounts, flights_per_month, observations_per_month
 from legwork.plans import layout
-from legwork.plans.features import history_basis, read_history_basis, record_history_basis
-from legwork.schemas import FEATURE_COLUMNS, HISTORY_COLUMNS, LAST_TRAINING_YEAR
-from legwork.sources import delimited, tables
-from legwork.sources.files import Storage
-from legwork.sources.versions import Versions
-
-log = logging.getLogger(__name__)
-
+from legwork.sources import delimited
+from legwork.sources.loads import TableLoads
 
-class FlightLoads:
-    """The loads that made up the clean flight table, and the files that each brought.
 
-    A load is first written beside the table, then committed, and only then are its data files
-    moved in. One that stopped before its commit left no trace in the table. One that stopped after
-    it is finished by the next load. So no row is lost or doubled.
-    """
+def load_new_months(raw: DataFrame, processed: str) -> MonthCounts:
+    """Clean and add the raw legs whose ``source_file`` is not loaded yet."""
+    return _load_rows(raw, f"{processed}/{layout.FLIGHTS_CLEAN}", clean_flights, flights_per_month)
 
-    def __init__(self, spark: SparkSession, processed: str) -> None:
-        self._spark, self._storage = spark, Storage(spark)
-        self._table = f"{processed}/{layout.FLIGHTS_CLEAN}"
-        self._loads = Versions(spark, f"{self._table}/_loads")
 
-    def new_files(self, offered: DataFrame) -> DataFrame:
-        """The offered rows whose ``source_file`` the table does not hold yet."""
-        self._finish_last()
-        folders = [f"{self._loads.folder(n)}/files" for n in range(1, self._loads.following())]
-        if folders:
-            loaded = self._spark.read.schema("source_file string").parquet(*folders)
-            return offered.join(loaded, "source_file", "anti")
-        if self.has_table():
-            raise LegworkError(f"{self._table} does not record which files it was made from")
-        return offered
+def load_new_weather(raw: DataFrame, airports: DataFrame | None, processed: str) -> MonthCounts:
+    """Clean and add the raw observations whose ``source_file`` is not loaded yet."""
+    clean = partial(clean_weather, airports=airports)
+    return _load_rows(raw, f"{processed}/{layout.WEATHER_CLEAN}", clean, observations_per_month)
 
-    def has_table(self) -> bool:
-        """Whether there is a table to read, be it an empty one."""
-        return tables.is_complete(self._spark, self._table)
 
-    def record(self, files: DataFrame, months: Iterable[Month] = ()) -> None:
-        """Commit the next load as having brought these files."""
-        number = self._loads.following()
-        names = files.select("source_file").hint("rebalance")
-        names.write.parquet(f"{self._loads.folder(number)}/files", mode="overwrite")
-        self._loads.commit(number, {"months": sorted(months)})
-
-    def add(
-        self, files: DataFrame, raw: DataFrame, sizes: MonthCounts | None = None
-    ) -> dict[Month, int]:
-        """Clean and add the rows of new files, and return how many each month gained."""
-        staged = f"{self._loads.folder(self._loads.following())}/rows"
-        tables.write_partitioned(clean_flights(raw), staged, sizes)
-        added = month_counts(tables.read_partitioned(self._spark, staged))
-        self.record(files, added)
-        self._finish_last()
-        log.info("added %d rows to %d months of %s", sum(added.values()), len(added), self._table)
-        return added
+def load_flight_files(spark: SparkSession, folder: str, processed: str) -> MonthCounts:
+    """:func:`load_new_months` for a folder of CSV files; those already loaded are not opened."""
+    loads = TableLoads(spark, f"{processed}/{layout.FLIGHTS_CLEAN}")
+    new = loads.new_files(delimited.list_csv_files(spark, folder))
+    return {} if new.isEmpty() else loads.add(new, clean_flights(delimited.read_flight_csv(new)))
 
-    def _finish_last(self) -> None:
-        """Move into the table whatever the last committed load has not moved yet."""
-        if (number := self._loads.latest()) is None:
-            return
-        staged = f"{self._loads.folder(number)}/rows"
-        for year, month in self._loads.note(number)["months"]:
-            for file in self._storage.data_files(f"{staged}/Year={year}/Month={month}"):
-                self._storage.move(file.path, self._table + file.path.removeprefix(staged))
-        if not self.has_table():
-            tables.record_schema(tables.read_partitioned(self._spark, staged), self._table)
 
+def load_weather_files(
+    spark: SparkSession, folder: str, airports: DataFrame | None, processed: str
+) -> MonthCounts:
+    """:func:`load_new_weather` for a folder of CSV files; those already loaded are not opened."""
+    loads = TableLoads(spark, f"{processed}/{layout.WEATHER_CLEAN}")
+    new = loads.new_files(delimited.list_csv_files(spark, folder))
+    if new.isEmpty():
+        return {}
+    return loads.add(new, clean_weather(delimited.read_weather_csv(new), airports))
 
-def load_new_months(raw: DataFrame, processed: str) -> dict[Month, int]:
-    """Add the raw rows whose ``source_file`` is not loaded yet; return each month's gain.
 
-    A late row joins the month of its own date. Existing data files are never rewritten.
-    """
-    loads = FlightLoads(raw.sparkSession, processed)
+def _load_rows(
+    raw: DataFrame,
+    table: str,
+    clean: Callable[[DataFrame], DataFrame],
+    measure: Callable[[DataFrame], MonthCounts],
+) -> MonthCounts:
+    loads = TableLoads(raw.sparkSession, table)
     new = broadcast_if_small(loads.new_files(raw.select("source_file").distinct()))
     if new.isEmpty() and loads.has_table():
         return {}
     rows = join_lookup(raw, new, ["source_file"], "semi")
-    return loads.add(new, rows, flights_per_month(rows))
-
-
-def load_new_files(spark: SparkSession, folder: str, processed: str) -> dict[Month, int]:
-    """:func:`load_new_months` for a folder of CSV files; those already loaded are not opened."""
-    loads = FlightLoads(spark, processed)
-    new = loads.new_files(delimited.list_csv_files(spark, folder))
-    return {} if new.isEmpty() else loads.add(new, delimited.read_flight_csv(new))
-
-
-def refresh_features(
-    spark: SparkSession, processed: str, zones: DataFrame, through_year: int = LAST_TRAINING_YEAR
-) -> list[Month]:
-    """Bring the feature table up to date with added flights, and return the months rebuilt.
-
-    Loads only ever add rows, so a month is out of date exactly if its row count differs from the
-    clean table's. Only those months are matched with weather and sorted into rotations again. If
-    the training years gained rows, the other months get new history columns and nothing else.
-    A stopped refresh leaves differing counts behind, so repeating it completes it.
-    """
-    path = f"{processed}/{layout.FEATURES}"
-    flights = tables.read_partitioned(spark, f"{processed}/{layout.FLIGHTS_CLEAN}")
-    counts = month_counts(flights)
-    with_weather = _refresh_weather_match(flights, counts, processed, zones)
-
-    stale, basis = _stale_months(spark, path, counts), history_basis(counts, through_year)
-    base_columns = [name for name in FEATURE_COLUMNS if name not in HISTORY_COLUMNS]
-    rows = rotation_features(with_weather.where(in_months(stale))).select(*base_columns)
-    if tables.is_complete(spark, path):
-        if read_history_basis(spark, path) != basis:
-            others = tables.read_partitioned(spark, path).where(~in_months(stale))
-            rows = rows.unionByName(others.select(*base_columns))
-        elif not stale:
-            return []
-    tables.replace_months(attach_history(rows, through_year, flights), path, counts)
-    record_history_basis(spark, path, basis)
-    tables.verify_written(
-        spark, path, tables.read_partitioned(spark, path).schema, sum(counts.values())
-    )
-    log.info("rebuilt %d of the %d months of %s", len(stale), len(counts), path)
-    return stale
-
-
-def _refresh_weather_match(
-    flights: DataFrame, counts: MonthCounts, processed: str, zones: DataFrame
-) -> DataFrame:
-    spark, path = flights.sparkSession, f"{processed}/{layout.FLIGHTS_WITH_WEATHER}"
-    stale = _stale_months(spark, path, counts)
-    if stale or not tables.is_complete(spark, path):
-        weather = tables.read_partitioned(spark, f"{processed}/{layout.WEATHER_CLEAN}")
-        # A local date at the edge of a month can lie in the next or the last one in UTC.
-        nearby = weather.where(in_months(with_neighbours(stale)))
-        changed = flights.where(in_months(stale))
-        tables.replace_months(flights_with_weather(changed, nearby, zones), path, counts)
-    return tables.read_partitioned(spark, path)
-
-
-def _stale_months(spark: SparkSession, path: str, expected: MonthCounts) -> list[Month]:
-    exists = tables.is_complete(spark, path)
-    stored = month_counts(tables.read_partitioned(spark, path)) if exists else {}
-    return sorted(month for month, rows in expected.items() if stored.get(month) != rows)
+    return loads.add(new, clean(rows), measure(rows))

@@ -142,9 +142,8 @@ def tune_delay_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebuild_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild everything in two attempts, the first of which stops after the weather checkpoint."""
     inputs, root = Inputs(spark, data_dir), scratch_folder(spark, "rebuild")
-    raw = rebuild.RawData(
-        inputs.table("raw_flights"), inputs.table("raw_weather"), inputs.zones(), inputs.airports()
-    )
+    feeds = inputs.table("raw_flights"), inputs.table("raw_weather")
+    raw = rebuild.RawData(_data_version(inputs), *feeds, inputs.zones(), inputs.airports())
     rebuild.rebuild_all(raw, root, stop_after=layout.FLIGHTS_WITH_WEATHER)
     return rebuild.rebuild_all(raw, root)
 
@@ -204,5 +203,8 @@ def _score(inputs: Inputs, variant: Variant) -> DataFrame:
 
 def _project_folder(inputs: Inputs) -> str:
     """A folder in this application's shared one, named after the training data's files."""
-    digest = tables.file_fingerprint(inputs.spark, *map(inputs.path, _TRAINING_SOURCES))
-    return f"{shared_folder(inputs.spark)}/models-{digest}"
+    return f"{shared_folder(inputs.spark)}/models-{_data_version(inputs)}"
+
+
+def _data_version(inputs: Inputs) -> str:
+    return tables.file_fingerprint(inputs.spark, *map(inputs.path, _TRAINING_SOURCES))

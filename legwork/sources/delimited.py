@@ -1,8 +1,9 @@
 """Headed CSV as text columns, matched by name against each file's own header.
 
 Spark applies the first file's header to all files of a scan, so a delivery with reordered columns
-would silently swap values. Files on storage are therefore grouped by header, each group getting a
-native, splittable scan. CSV text that arrives inside a table is split with column expressions.
+would silently swap values. Files on storage are therefore grouped by header, and the most common
+headers each get a native scan. All other files, and CSV text that arrives inside a table, are read
+as lines and split with column expressions.
 """
 
 import csv
@@ -11,7 +12,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -19,16 +20,21 @@ from legwork import schemas
 from legwork.errors import MissingInputError
 from legwork.functions.once import with_columns_once
 from legwork.functions.parsing import non_empty
-from legwork.operators.cleaning import project_text
-from legwork.operators.joins import union_all
+from legwork.operators.cleaning import check_columns
+from legwork.operators.joins import broadcast_if_small
 from legwork.sources import task_io
 from legwork.sources.files import list_files, without_wildcards
+from legwork.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
 WEATHER_COMMENT = "#"
+MAX_NATIVE_SCANS = 4
+
+HeaderGroups = list[tuple[str, list[Row]]]
 
 _FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
+_HEADER_SCHEMA = "path string, uri string, header string"
 _LINE_END = r"\r?\n"
 _BYTE_ORDER_MARK = "\ufeff"
 
@@ -39,9 +45,10 @@ def text_schema(columns: Sequence[str]) -> StructType:
 
 
 def list_csv_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``path`` and, as ``source_file``, the name of a CSV file or of all those in a folder."""
-    name = F.substring_index("path", "/", -1)
-    return list_files(spark, path, "*.csv").select("path", name.alias("source_file"))
+    """The ``path``, ``uri`` and name (``source_file``) of a CSV file, or of all in a folder."""
+    uri, name = F.col("_metadata.file_path"), F.substring_index("path", "/", -1)
+    files = list_files(spark, path, "*.csv")
+    return files.select("path", uri.alias("uri"), name.alias("source_file"))
 
 
 def read_csv_files(
@@ -57,29 +64,27 @@ def read_csv_files(
     ``required`` column. ``multi_line`` allows line breaks within quoted fields, at the price of
     reading each file in one task.
     """
-    find_headers = partial(task_io.read_headers, comment=comment)
-    headers = files.select("path").mapInArrow(find_headers, "path string, header string")
-    paths_by_header = defaultdict(list)
-    # One row per file: no more than the listing that Spark keeps for any file scan.
-    for file in headers.dropna().collect():
-        paths_by_header[file.header].append(file.path)
-    if not paths_by_header:
-        raise MissingInputError("none of the CSV files has a header")
-
-    scans = []
-    for header, paths in sorted(paths_by_header.items()):
-        names = _field_names(header, columns)
-        fields = files.sparkSession.read.csv(
-            [without_wildcards(path) for path in paths],
-            schema=text_schema(names),
+    spark, groups = files.sparkSession, _group_by_header(files, comment)
+    for header, group in groups:
+        source = f"the header of {len(group)} file(s), such as {group[0].path},"
+        check_columns(source, _field_names(header, columns), columns, required)
+
+    common = len(groups) if multi_line else MAX_NATIVE_SCANS
+    table = small_table(spark, [], text_schema(columns).toDDL())
+    for header, group in groups[:common]:
+        scan = spark.read.csv(
+            [without_wildcards(file.path) for file in group],
+            schema=text_schema(_field_names(header, columns)),
             header=True,
             escape='"',
             comment=comment,
             multiLine=multi_line,
         )
-        source = f"the header of {len(paths)} file(s), such as {paths[0]},"
-        scans.append(project_text(fields, source, columns, required))
-    return union_all(scans).withColumns({name: non_empty(F.col(name)) for name in columns})
+        found = (non_empty(F.col(name)).alias(name) for name in columns if name in scan.columns)
+        table = table.unionByName(scan.select(*found), allowMissingColumns=True)
+    if rare := groups[common:]:
+        table = table.unionByName(_read_by_line(spark, rare, columns, comment))
+    return table
 
 
 def read_flight_csv(files: DataFrame, multi_line: bool = False) -> DataFrame:
@@ -142,6 +147,40 @@ def report_missing_columns(files: DataFrame, source: str, columns: Sequence[str]
     return {name: count for name, count, _ in summary}
 
 
+def _group_by_header(files: DataFrame, comment: str | None) -> HeaderGroups:
+    """Each header with its files, the most common first."""
+    find_headers = partial(task_io.read_headers, comment=comment)
+    headers = files.select("path", "uri").mapInArrow(find_headers, _HEADER_SCHEMA).dropna()
+    groups = defaultdict(list)
+    # One row per file: no more than the listing that Spark keeps for any file scan.
+    for file in headers.collect():
+        groups[file.header].append(file)
+    if not groups:
+        raise MissingInputError("none of the CSV files has a header")
+    return sorted(groups.items(), key=lambda group: (-len(group[1]), group[0]))
+
+
+def _read_by_line(
+    spark: SparkSession, groups: HeaderGroups, columns: Sequence[str], comment: str | None
+) -> DataFrame:
+    """One splittable scan over files with any number of different headers."""
+    paths, layouts = [], []
+    for header, files in groups:
+        names = _field_names(header, columns)
+        positions = [names.index(name) if name in names else -1 for name in columns]
+        paths += [without_wildcards(file.path) for file in files]
+        layouts += [(file.uri, header, positions) for file in files]
+    by_file = small_table(spark, layouts, "uri string, header string, positions array<int>")
+    text = F.ltrim(F.col("value"), F.lit(_BYTE_ORDER_MARK))
+    lines = spark.read.text(paths).select("_metadata.file_path", text).toDF("uri", "line")
+    line = F.col("line")
+    is_data = (F.trim(line) != "") & (line != F.col("header"))
+    if comment:
+        is_data &= ~line.startswith(comment)
+    located = lines.join(broadcast_if_small(by_file), "uri").where(is_data)
+    return parse_lines(located, "uri", columns).drop("uri")
+
+
 def _field_names(header: str, columns: Sequence[str]) -> list[str]:
     """The wanted columns where the header first has them, and placeholders for other fields."""
     unseen = {name.lower(): name for name in columns}

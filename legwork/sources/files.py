@@ -11,6 +11,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
 from typing import Any, NamedTuple
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import DataFrame, SparkSession
 
 from legwork.errors import MissingInputError
@@ -76,6 +77,9 @@ class Storage:
     def assemble(self, path: str, pieces: Iterable[str | FileSlice]) -> None:
         """Stream texts and file slices into one file, which appears whole or not at all."""
         system, target = self._resolve(path)
+        if is_instance_of(self._gateway, system, "org.apache.hadoop.fs.ChecksumFileSystem"):
+            # A local checksum file could not be renamed in the same step as the file itself.
+            system = system.getRawFileSystem()
         unfinished = self._path(target.getParent(), f"_unfinished-{uuid.uuid4().hex}")
         with closing(system.create(unfinished, False)) as output:
             for piece in pieces:

@@ -4,13 +4,13 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from legwork.errors import MissingInputError, VerificationError
-from legwork.operators.months import MonthCounts, month_shard
+from legwork.operators.months import Month, MonthCounts, month_shards
 from legwork.schemas import MONTH_COLUMNS
 from legwork.sources.files import Storage
 
@@ -18,6 +18,8 @@ from legwork.sources.files import Storage
 # be read, and tells a finished table from a half-written one.
 SCHEMA_FILE = "_schema.json"
 
+_FILE_IDENTITY = ("path", "length", "modificationTime")
+
 
 def write_partitioned(
     df: DataFrame, path: str, sizes: MonthCounts | None = None, by_month: bool = False
@@ -93,12 +95,21 @@ def verify_written(spark: SparkSession, path: str, schema: StructType, rows: int
 def file_fingerprint(spark: SparkSession, *paths: str) -> str:
     """A digest of the names, sizes and ages of the data files under some paths."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
-    return content_fingerprint(files.select("path", "length", "modificationTime"))
+    return content_fingerprint(files.select(*_FILE_IDENTITY))
+
+
+def month_fingerprints(spark: SparkSession, path: str) -> dict[Month, str]:
+    """Such a digest for each month of a table. No data file is opened."""
+    files = spark.read.format("binaryFile").load(path)
+    if not set(MONTH_COLUMNS) <= set(files.columns):
+        return {}
+    digests = files.groupBy(*MONTH_COLUMNS).agg(_digest(_FILE_IDENTITY)).collect()
+    return {(year, month): digest for year, month, digest in digests}
 
 
 def content_fingerprint(df: DataFrame) -> str:
     """A digest of a table's rows that does not depend on their order."""
-    return str(df.agg(F.sum(F.xxhash64(*df.columns).cast("decimal(20, 0)"))).first()[0])
+    return df.agg(_digest(df.columns)).first()[0] or ""
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
@@ -108,9 +119,15 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def _digest(columns: Sequence[str]) -> Column:
+    return F.sum(F.xxhash64(*columns).cast("decimal(20, 0)")).cast("string")
+
+
 def _gathered(df: DataFrame, sizes: MonthCounts | None) -> DataFrame:
-    sharded = df.withColumn("_shard", month_shard(sizes or {}, F.spark_partition_id()))
-    return sharded.hint("rebalance", *MONTH_COLUMNS, "_shard").drop("_shard")
+    if sizes is None:
+        return df.hint("rebalance", *MONTH_COLUMNS)
+    partitions, shard = month_shards(df.sparkSession, sizes, F.spark_partition_id())
+    return df.withColumn("_shard", shard).repartitionById(partitions, "_shard").drop("_shard")
 
 
 def _write(df: DataFrame, path: str, overwrite: str) -> None:

@@ -56,7 +56,6 @@ OUTCOME_SCHEMA = pa.schema(
 BLOCK_SCHEMA = pa.schema(
     [(name, pa.string()) for name in ("archive_name", "status", "header", "lines")]
 )
-HEADER_SCHEMA = pa.schema([("path", pa.string()), ("header", pa.string())])
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -109,16 +108,19 @@ def inflate(archives: Batches) -> Iterator[pa.RecordBatch]:
 
 
 def read_headers(files: Batches, comment: str | None) -> Iterator[pa.RecordBatch]:
-    """Each file's first line that is neither blank nor a comment; the rest is not read."""
+    """Add each ``path``'s first line that is neither blank nor a comment; the rest is not read."""
     for batch in files:
-        rows = []
-        for path in batch.column("path").to_pylist():
-            system, location = _file_system(path)
-            with io.BufferedReader(system.open_input_stream(location)) as stream:
-                lines = (line for line in map(_decode_header, stream) if line.strip())
-                header = next((x for x in lines if not (comment and x.startswith(comment))), None)
-            rows.append({"path": path, "header": header})
-        yield pa.RecordBatch.from_pylist(rows, HEADER_SCHEMA)
+        headers = [_read_header(path, comment) for path in batch.column("path").to_pylist()]
+        yield batch.append_column("header", pa.array(headers, pa.string()))
+
+
+def _read_header(path: str, comment: str | None) -> str | None:
+    system, location = _file_system(path)
+    with io.BufferedReader(system.open_input_stream(location)) as stream:
+        for line in map(_decode_header, stream):
+            if line.strip() and not (comment and line.startswith(comment)):
+                return line
+    return None
 
 
 def _archives(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:

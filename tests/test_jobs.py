@@ -3,15 +3,17 @@
 import csv
 
 import pytest
+from pyspark.sql import functions as F
 
 from legwork import cli
 from legwork.errors import LegworkError, VerificationError
 from legwork.operators.cleaning import clean_flights
 from legwork.operators.features import build_features
-from legwork.plans import etl, features, incremental, verification
+from legwork.plans import etl, features, incremental, rebuild, verification
 from legwork.sources import tables
 from legwork.sources.files import Storage
-from tests.support import USUAL_LEG, assert_same_rows, observations, raw_flights, rows
+from legwork.sources.loads import TableLoads
+from tests.support import USUAL_LEG, assert_same_rows, observations, raw_flights, raw_weather, rows
 
 JUNE = {"FlightDate": "2023-06-30", "CRSDepTime": 2300, "source_file": "june.csv"}
 JULY = {"source_file": "july.csv"}
@@ -55,6 +57,7 @@ def test_from_raw_files_to_a_served_report(spark, tmp_path, capsys):
     write_legs(tmp_path / "raw/flights/january.csv", JANUARY)
     for command in (
         ["load-new-months", f"{raw}/flights", processed],
+        ["load-new-weather", f"{raw}/weather", processed],
         ["build-features", processed],
         ["verify-tables", processed],
         ["publish-reports", processed, results],
@@ -67,6 +70,21 @@ def test_from_raw_files_to_a_served_report(spark, tmp_path, capsys):
     assert "Näs, XX" in printed and "2 legs at 71.0" in printed
 
 
+def test_a_rebuild_starts_over_only_if_the_raw_files_changed(spark, tmp_path):
+    def attempt():
+        raw = rebuild.RawData.from_folder(spark, str(tmp_path / "raw"))
+        return rows(rebuild.rebuild_all(raw, str(tmp_path), "flights_clean"), "attempt", "records")
+
+    write_legs(tmp_path / "raw/flights/july.csv", JULY)
+    (tmp_path / "raw/weather").mkdir()
+    (tmp_path / "raw/weather/east.csv").write_text("station,valid\n")
+    assert attempt() == attempt() == [(1, 1)]
+    write_legs(tmp_path / "raw/flights/june.csv", JUNE)
+    assert attempt() == [(2, 2)]
+    folders = (f"{tmp_path}/raw/flights", f"{tmp_path}/processed")
+    assert incremental.load_flight_files(spark, *folders) == {}
+
+
 def test_cleaning_reports_its_funnel_and_replaces_the_table(spark, tmp_path):
     first = etl.store_clean_flights(
         raw_flights(spark, JUNE, {"Diverted": 1}, {"Dest": ""}), str(tmp_path)
@@ -95,7 +113,7 @@ def test_the_weather_checkpoint_is_reused_only_for_the_same_inputs(spark, zones,
     ) == [70]
 
 
-@pytest.mark.parametrize("stopped_in", [(incremental.FlightLoads, "record"), (Storage, "move")])
+@pytest.mark.parametrize("stopped_in", [(TableLoads, "record"), (Storage, "move")])
 def test_a_stopped_load_can_be_repeated(spark, tmp_path, monkeypatch, stopped_in):
     incremental.load_new_months(raw_flights(spark, JUNE, JULY), str(tmp_path))
     before = data_files(tmp_path / "flights_clean")
@@ -120,14 +138,27 @@ def test_a_refresh_equals_a_full_build_and_rewrites_little(spark, zones, tmp_pat
 
     incremental.load_new_months(raw_flights(spark, LATE_JUNE, JANUARY), processed)
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(incremental, "attach_history", stop)
-        incremental.refresh_features(spark, processed, zones)
-    assert incremental.refresh_features(spark, processed, zones) == [(2023, 6), (2024, 1)]
+        patch.setattr(features, "attach_history", stop)
+        features.refresh_features(spark, processed, zones)
+    assert features.refresh_features(spark, processed, zones) == [(2023, 6), (2024, 1)]
 
     before = data_files(tmp_path / "features")
     incremental.load_new_months(raw_flights(spark, FEBRUARY), processed)
-    assert incremental.refresh_features(spark, processed, zones) == [(2024, 2)]
-    assert incremental.refresh_features(spark, processed, zones) == []
+    assert features.refresh_features(spark, processed, zones) == [(2024, 2)]
+    assert features.refresh_features(spark, processed, zones) == []
     assert before.items() < data_files(tmp_path / "features").items()
     whole = clean_flights(raw_flights(spark, JUNE, JULY, LATE_JUNE, JANUARY, FEBRUARY))
     assert_same_rows(features.read_features(spark, processed), build_features(whole, seen, zones))
+
+
+def test_late_weather_refreshes_the_months_around_it(spark, zones, tmp_path):
+    def deliver(name, observation):
+        raw = raw_weather(spark, observation).withColumn("source_file", F.lit(name))
+        return incremental.load_new_weather(raw, None, str(tmp_path))
+
+    incremental.load_new_months(raw_flights(spark, JUNE, JANUARY), str(tmp_path))
+    deliver("first.csv", {"valid": "2024-01-05 17:00", "tmpf": 20})
+    assert features.refresh_features(spark, str(tmp_path), zones) == [(2023, 6), (2024, 1)]
+    assert deliver("second.csv", {"valid": "2023-07-01 3:30", "tmpf": 80}) == {(2023, 7): 1}
+    assert features.refresh_features(spark, str(tmp_path), zones) == [(2023, 6)]
+    assert rows(features.read_features(spark, str(tmp_path)), "temperature") == [20, 80]

@@ -34,7 +34,8 @@ def inputs(spark):
 
 @pytest.fixture(scope="module")
 def raw(inputs):
-    return rebuild.RawData(inputs.table("raw_flights"), inputs.table("raw_weather"), inputs.zones())
+    feeds = inputs.table("raw_flights"), inputs.table("raw_weather")
+    return rebuild.RawData("first delivery", *feeds, inputs.zones())
 
 
 @pytest.fixture(scope="module")

@@ -112,7 +112,9 @@ def test_delivered_archives_read_as_pythons_csv_module_reads_them(spark):
     assert dict(values(outcomes.dropna(), "archive_name", "csv_bytes")) == sizes
 
 
-def test_csv_files_with_different_headers(spark, tmp_path):
+@pytest.mark.parametrize("native_scans", [0, 1, 2])
+def test_csv_files_with_different_headers(spark, tmp_path, monkeypatch, native_scans):
+    monkeypatch.setattr(delimited, "MAX_NATIVE_SCANS", native_scans)
     (tmp_path / "a [1].csv").write_text(
         '\ufeff# note\nstation,valid,tmpf,\n" J,""K",1,#NAME?,\n# note\nBOS\n', "utf-8"
     )
