@@ -15,6 +15,7 @@ from legwork import schemas
 from legwork.errors import MissingColumnsError
 from legwork.functions import clock, parsing
 from legwork.functions.once import with_columns_once
+from legwork.operators.joins import join_lookup
 
 log = logging.getLogger(__name__)
 
@@ -184,7 +185,7 @@ def attach_airport_metadata(weather: DataFrame, airports: DataFrame | None = Non
             {name: F.lit(None).cast(kind) for name, kind in schemas.AIRPORT_DETAIL_TYPES.items()}
         )
     details = airports.select("iata_code", *schemas.AIRPORT_DETAIL_TYPES)
-    return weather.join(details, "iata_code", "left")
+    return join_lookup(weather, details, ["iata_code"])
 
 
 def usable_weather(

@@ -14,10 +14,12 @@ def build_features(
 ) -> DataFrame:
     """Clean flights and weather to the 57-column table; no row is added or dropped.
 
-    Rotations come first, so that their shuffle does not carry the weather columns.
+    Rotations come first, so that their shuffle does not carry the weather columns. They are
+    sorted by every flight column given, so leave out of ``flights`` those that are not needed.
     """
-    enriched = flights_with_weather(rotation_features(flights), weather, zones)
-    return attach_history(enriched, through_year, flights).select(*FEATURE_COLUMNS)
+    with_weather = flights_with_weather(rotation_features(flights), weather, zones)
+    features = attach_history(with_weather, through_year, flights)
+    return features.select(*(name for name in FEATURE_COLUMNS if name in features.columns))
 
 
 def complete_features(

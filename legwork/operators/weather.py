@@ -24,9 +24,7 @@ _HOUR = "_epoch_hour"
 
 def attach_timezone(flights: DataFrame, zones: DataFrame) -> DataFrame:
     """Add the other columns of ``zones`` by ``origin_iata``; null for an origin that is no hub."""
-    by_origin = zones.withColumnRenamed("origin_iata", "Origin")
-    added = by_origin.drop("Origin").columns
-    return flights.join(by_origin, "Origin", "left").select(*flights.columns, *added)
+    return join_lookup(flights, zones.withColumnRenamed("origin_iata", "Origin"), ["Origin"])
 
 
 def departure_utc(flights: DataFrame, zones: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
 """What the dashboard shows and answers on its carrier, airport and route pages."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legwork.operators import airports, carriers, paging, routes, search
 from legwork.operators.joins import union_all
-from legwork.queries.inputs import Inputs, labelled
+from legwork.queries.inputs import Inputs, labelled, labelled_parts
 from legwork.queries.reports import airport_report, carrier_report, route_report
 from legwork.schemas import ROUTE_COLUMNS
 from legwork.workspace import materialize
@@ -99,23 +101,27 @@ def worst_routes_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_report(
-    spark: SparkSession, data_dir: str, size: int = 20, page: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    airports_by: str = "avg_dep_delay_min",
+    routes_by: str = "total_flights",
+    size: int = 20,
+    page: int | None = None,
 ) -> DataFrame:
-    """The airport and route tables in their default orders, cut into pages."""
-    shown = (
-        ("airports", airport_report, "avg_dep_delay_min", ["airport_code"], "airport_code"),
-        ("routes", route_report, "total_flights", ROUTE_COLUMNS, "route"),
-    )
-    pages = []
-    for name, report, by, key, item in shown:
-        rows = report(spark, data_dir).select(
-            *key, F.col(item).alias("item"), F.col(by).cast("double").alias("sort_value")
-        )
+    """The airport and route tables, each sorted by a figure from high to low, cut into pages."""
+
+    def pages(report: DataFrame, by: str, key: Sequence[str], item: str) -> DataFrame:
+        shown = F.col(item).alias("item"), F.col(by).cast("double").alias("sort_value")
+        rows = report.select(*key, *shown)
         paged = paging.page_report(rows, "sort_value", key, size=size, page=page)
-        pages.append(labelled(paged, report=name).drop(*key))
-    return union_all(pages).select(
-        "report", "position", "page", "row_on_page", "item", "sort_value"
-    )
+        return paged.select("position", "page", "row_on_page", "item", "sort_value")
+
+    by_airport, by_route = airport_report(spark, data_dir), route_report(spark, data_dir)
+    reports = {
+        "airports": lambda: pages(by_airport, airports_by, ["airport_code"], "airport_code"),
+        "routes": lambda: pages(by_route, routes_by, ROUTE_COLUMNS, "route"),
+    }
+    return labelled_parts(spark, "report", reports)
 
 
 def airport_codes(spark: SparkSession, data_dir: str) -> DataFrame:

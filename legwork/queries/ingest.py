@@ -7,7 +7,7 @@ from legwork.operators.joins import union_all
 from legwork.operators.months import MonthCounts, flights_per_month, observations_per_month
 from legwork.plans import etl, layout, verification
 from legwork.plans.features import report_coverage, run_feature_job
-from legwork.queries.inputs import Inputs, labelled
+from legwork.queries.inputs import Inputs, labelled, labelled_parts
 from legwork.schemas import WEATHER_READINGS
 from legwork.session import run_concurrently
 from legwork.sources import archives, delimited, tables
@@ -116,12 +116,13 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The largest carriers, observations per station, and flights with and without weather."""
     inputs = Inputs(spark, data_dir)
-    counts = {
-        "carrier": quality.value_counts(inputs.flights(), "Reporting_Airline", etl.TOP_VALUES),
-        "station": quality.value_counts(inputs.weather(), "iata_code"),
-        "has_weather_data": quality.value_counts(inputs.flights_with_weather(), "has_weather_data"),
+    count = quality.value_counts
+    subjects = {
+        "carrier": lambda: count(inputs.flights(), "Reporting_Airline", etl.TOP_VALUES),
+        "station": lambda: count(inputs.weather(), "iata_code"),
+        "has_weather_data": lambda: count(inputs.flights_with_weather(), "has_weather_data"),
     }
-    return union_all(labelled(rows, subject=name) for name, rows in counts.items())
+    return labelled_parts(spark, "subject", subjects)
 
 
 def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +131,7 @@ def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     stations = quality.enrichment_coverage(
         inputs.weather(with_airports=True), quality.airport_checks()
     )
-    flights = quality.enrichment_coverage(inputs.features(), quality.feature_checks())
+    flights = quality.enrichment_coverage(inputs.derived_features(), quality.feature_checks())
     coverage = materialize(stations.unionByName(flights))
     report_coverage(coverage.collect())
     return coverage

@@ -1,13 +1,17 @@
 """The source tables that the queries read, and the clean tables derived from them."""
 
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legwork.operators import cleaning, features, rotations, weather
+from legwork.operators.joins import union_all
 from legwork.operators.months import month_counts
 from legwork.plans import layout
+from legwork.schemas import CALENDAR_COLUMNS
+from legwork.session import run_concurrently
 from legwork.sources import airports, tables
 from legwork.workspace import scratch_folder, stash
 
@@ -72,6 +76,11 @@ class Inputs:
         """The feature table, computed as it is read."""
         return features.build_features(self.flights(), self.weather(), self.zones())
 
+    def derived_features(self) -> DataFrame:
+        """The same without the flight columns that no feature or model uses, for summaries."""
+        used = (*rotations.ROTATION_INPUTS, "DepDelay", "Distance", *CALENDAR_COLUMNS)
+        return features.build_features(self.flights().select(*used), self.weather(), self.zones())
+
     def store_features(self) -> str:
         """Store the feature table in a new processed folder, for the jobs that read it there."""
         processed = scratch_folder(self.spark, "processed")
@@ -85,3 +94,11 @@ class Inputs:
 def labelled(df: DataFrame, **labels: object) -> DataFrame:
     """Put constant columns in front of a result, so that several can be listed together."""
     return df.select(*(F.lit(value).alias(name) for name, value in labels.items()), "*")
+
+
+def labelled_parts(
+    spark: SparkSession, label: str, parts: Mapping[str, Callable[[], DataFrame]]
+) -> DataFrame:
+    """Build results that each run jobs of their own at the same time, and list them by name."""
+    built = run_concurrently(spark, *parts.values())
+    return union_all(labelled(df, **{label: name}) for name, df in zip(parts, built))

@@ -5,6 +5,7 @@ application trained on the same data files, and train them first if there are no
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from legwork.operators import history, requests
 from legwork.operators.joins import broadcast_if_small, join_lookup, union_all
 from legwork.plans import layout, rebuild, scoring, training
 from legwork.plans.features import read_features
-from legwork.queries.inputs import Inputs, labelled
+from legwork.queries.inputs import Inputs, labelled, labelled_parts
 from legwork.queries.reports import publish_documents, route_distances
 from legwork.schemas import LAST_TRAINING_YEAR, MONTH_COLUMNS, ON_TIME_MINUTES, TEST_YEAR
 from legwork.sources import tables
@@ -31,12 +32,12 @@ _PREDICTIONS_NOTE = "latest_predictions.json"
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and labels of each split, and how many of its rows the models can use."""
-    return preprocessing.split_summary(Inputs(spark, data_dir).features())
+    return preprocessing.split_summary(Inputs(spark, data_dir).derived_features())
 
 
 def impute_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training means that fill missing values, and how many values each fills."""
-    return preprocessing.impute_means(Inputs(spark, data_dir).features())
+    return preprocessing.impute_means(Inputs(spark, data_dir).derived_features())
 
 
 def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,14 +58,13 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the departure delay and the inherited delay each foretell a late arrival."""
     inputs = Inputs(spark, data_dir)
     _, test = preprocessing.temporal_split(inputs.flights())
+    measure = partial(metrics.classification_metrics, late_above=ON_TIME_MINUTES)
+    inherited = F.coalesce("inherited_delay", F.lit(0.0))
     baselines = {
-        "dep_delay": (test, F.col("DepDelay")),
-        "inherited_delay": (inputs.legs(test), F.coalesce("inherited_delay", F.lit(0.0))),
+        "dep_delay": lambda: measure(test, F.col("DepDelay")),
+        "inherited_delay": lambda: measure(inputs.legs(test), inherited),
     }
-    return union_all(
-        labelled(metrics.classification_metrics(rows, score, ON_TIME_MINUTES), baseline=name)
-        for name, (rows, score) in baselines.items()
-    )
+    return labelled_parts(spark, "baseline", baselines)
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

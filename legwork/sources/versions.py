@@ -107,17 +107,12 @@ class KeyedTable:
         if latest is None:
             raise MissingInputError(f"nothing has been written to {self.versions.path}")
         note = self.versions.note(latest)
-        columns = StructType.fromJson(note["schema"]).names
-        stored = (
-            self.spark.read.option("basePath", self.versions.path)
-            .schema(
-                StructType.fromJson(note["schema"]).add(_VERSION, "long").add(_PERIOD, "integer")
-            )
-            .parquet(*(self.versions.folder(number) for number in note["live"]))
-        )
+        schema = StructType.fromJson(note["schema"]).add(_VERSION, "long").add(_PERIOD, "integer")
+        reader = self.spark.read.schema(schema).option("basePath", self.versions.path)
+        stored = reader.parquet(*map(self.versions.folder, note["live"]))
         if matching is not None:
             stored = self._restrict(stored, broadcast_if_small(matching.distinct()))
-        versioned = stored.select(*columns, _VERSION)
+        versioned = stored.drop(_PERIOD)
         return _newest(versioned, self.key) if len(note["live"]) > 1 else versioned.drop(_VERSION)
 
     def _live_versions(self) -> list[int]:

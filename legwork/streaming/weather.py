@@ -41,22 +41,13 @@ def stream_adverse_weather(
 
     def apply(batch: DataFrame, number: int) -> None:
         arrived = spell_fragments(batch, max_pause_minutes)
-        known = arrived.limit(0) if table.is_empty() else _live(
-            table.read(batch.select("iata_code"))
-        )
+        stations = batch.select("iata_code")
+        known = arrived.limit(0) if table.is_empty() else _live(table.read(stations))
         merged = merge_spells(arrived.unionByName(known), max_pause_minutes)
-        before = known.select(*SPELL_KEY, F.col("observations").alias("before"))
-        compared = merged.join(before, list(SPELL_KEY), "full").fillna(
-            0, ["observations", "before"]
-        )
-        table.upsert(
-            compared.where(F.col("observations") != F.col("before")).drop("before"), number
-        )
+        table.upsert(_changes(known, merged), number)
 
-    adverse = clean_weather(raw).where(is_adverse())
-    return start_batches(
-        adverse.select("iata_code", "obs_time", "vsby", "sknt", "wxcodes"), apply, path, every
-    )
+    readings = clean_weather(raw).select("iata_code", "obs_time", "vsby", "sknt", "wxcodes")
+    return start_batches(readings.where(is_adverse()), apply, path, every)
 
 
 def read_spells(spark: SparkSession, path: str) -> DataFrame:
@@ -64,5 +55,12 @@ def read_spells(spark: SparkSession, path: str) -> DataFrame:
     return _live(KeyedTable(spark, path, SPELL_KEY).read())
 
 
+def _changes(known: DataFrame, merged: DataFrame) -> DataFrame:
+    """The spells that are new or have grown, and with a count of 0 those that are gone."""
+    before = known.select(*SPELL_KEY, F.col("observations").alias("before"))
+    both = merged.join(before, list(SPELL_KEY), "full").fillna(0, ["observations", "before"])
+    return both.where(F.col("observations") != F.col("before")).drop("before")
+
+
 def _live(spells: DataFrame) -> DataFrame:
     return spells.where(F.col("observations") > 0)

@@ -3,17 +3,26 @@
 import csv
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from legwork import cli
 from legwork.errors import LegworkError, VerificationError
 from legwork.operators.cleaning import clean_flights
 from legwork.operators.features import build_features
-from legwork.plans import etl, features, incremental, rebuild, verification
+from legwork.plans import etl, features, incremental, layout, rebuild, verification
 from legwork.sources import tables
 from legwork.sources.files import Storage
 from legwork.sources.loads import TableLoads
-from tests.support import USUAL_LEG, assert_same_rows, observations, raw_flights, raw_weather, rows
+from tests.support import (
+    USUAL_LEG,
+    assert_same_rows,
+    flights,
+    observations,
+    raw_flights,
+    raw_weather,
+    rows,
+)
 
 JUNE = {"FlightDate": "2023-06-30", "CRSDepTime": 2300, "source_file": "june.csv"}
 JULY = {"source_file": "july.csv"}
@@ -98,6 +107,22 @@ def test_cleaning_reports_its_funnel_and_replaces_the_table(spark, tmp_path):
         incremental.load_new_months(raw_flights(spark, JULY), str(tmp_path))
 
 
+def test_counts_inflated_by_a_redone_task_are_taken_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Observation, "get", {"raw": 4, "completed": 2, "required_values": 2})
+    result = etl.store_clean_flights(raw_flights(spark, JUNE, {"Diverted": 1}), str(tmp_path))
+    assert result.rows_left == {"raw": 2, "completed": 1, "required_values": 1}
+
+
+def test_a_table_without_data_files_fails_verification(spark, tmp_path):
+    for name in layout.DATE_COLUMNS:
+        table = observations(spark) if name == layout.WEATHER_CLEAN else flights(spark, JUNE)
+        tables.write_partitioned(table, f"{tmp_path}/{name}")
+    with pytest.raises(VerificationError, match="weather_clean has no data files"):
+        verification.verify_tables(spark, str(tmp_path))
+    listed = rows(verification.verify_tables(spark, str(tmp_path), allow_empty=True))
+    assert listed[-1] == ("weather_clean", 0, 17, 0, None, None)
+
+
 def test_the_weather_checkpoint_is_reused_only_for_the_same_inputs(spark, zones, tmp_path, caplog):
     tables.write_partitioned(clean_flights(raw_flights(spark, JULY)), f"{tmp_path}/flights_clean")
     tables.write_partitioned(observations(spark), f"{tmp_path}/weather_clean")
