@@ -15,7 +15,8 @@ WITH scored (baseline, score, late) AS (
            count(*) FILTER (late AND score > 15) AS tp,
            count(*) FILTER (NOT late AND score <= 15) AS tn,
            (sum(mid_rank) FILTER (late) - p * (p + 1) / 2) / nullif(p * n, 0) AS auc,
-           p * 2 * tp / greatest(p + tp + n - tn, 1) + n * 2 * tn / greatest(n + tn + p - tp, 1) AS f1
+           p * 2 * tp / greatest(p + tp + n - tn, 1) + n * 2 * tn / greatest(n + tn + p - tp, 1)
+               AS f1
     FROM (VALUES ('dep_delay'), ('inherited_delay')) AS baselines (baseline)
     LEFT JOIN ranked USING (baseline)
     GROUP BY baseline

@@ -2,7 +2,8 @@
 WITH steps (dataset, step_no, step, rows_left) AS (
     SELECT 'flights', 0, 'raw', count(*) FROM raw_flights
     UNION ALL
-    SELECT 'flights', 1, 'completed', count(*) FROM typed_flights WHERE Cancelled = 0 AND Diverted = 0
+    SELECT 'flights', 1, 'completed', count(*)
+    FROM typed_flights WHERE Cancelled = 0 AND Diverted = 0
     UNION ALL
     SELECT 'flights', 2, 'required_values', count(*) FROM clean_flights
     UNION ALL

@@ -7,5 +7,6 @@ WITH counts AS (
 )
 SELECT *,
        least(row_number() OVER (PARTITION BY column_name ORDER BY train_rows DESC, value) - 1,
-             count(*) FILTER (train_rows > 0) OVER (PARTITION BY column_name))::INT AS category_index
+             count(*) FILTER (train_rows > 0) OVER (PARTITION BY column_name))::INT
+                 AS category_index
 FROM counts

@@ -1,8 +1,10 @@
 -- uses: route_report
 WITH asked AS (
     SELECT lookup_id,
-           upper(regexp_replace(coalesce(origin, ''), '^[ \t-\r]+|[ \t-\r]+$', '', 'g')) AS first_code,
-           upper(regexp_replace(coalesce(dest, ''), '^[ \t-\r]+|[ \t-\r]+$', '', 'g')) AS second_code
+           upper(regexp_replace(coalesce(origin, ''), '^[ \t-\r]+|[ \t-\r]+$', '', 'g'))
+               AS first_code,
+           upper(regexp_replace(coalesce(dest, ''), '^[ \t-\r]+|[ \t-\r]+$', '', 'g'))
+               AS second_code
     FROM dashboard_lookups
     WHERE kind = 'route'
 )

@@ -19,7 +19,8 @@ WITH counts (dataset, column_name, total_rows, filled) AS (
 )
 SELECT dataset, column_name, total_rows, total_rows - filled AS null_rows,
        CASE column_name
-           WHEN 'obs_time' THEN round((100 * null_rows / nullif(total_rows, 0))::DECIMAL(30, 9), 2)::DOUBLE
+           WHEN 'obs_time'
+               THEN round((100 * null_rows / nullif(total_rows, 0))::DECIMAL(30, 9), 2)::DOUBLE
            ELSE round((100 * null_rows / nullif(total_rows, 0))::DECIMAL(30, 9), 1)::DOUBLE
        END AS null_pct
 FROM counts

@@ -4,7 +4,8 @@ WITH numbered (report, position, item, sort_value) AS (
            airport_code, avg_dep_delay_min
     FROM airport_report
     UNION ALL
-    SELECT 'routes', row_number() OVER (ORDER BY total_flights DESC, Origin, Dest), route, total_flights
+    SELECT 'routes', row_number()
+        OVER (ORDER BY total_flights DESC, Origin, Dest), route, total_flights
     FROM route_report
 )
 SELECT report, position, (position + 19) // 20 AS page,

@@ -12,7 +12,8 @@ WITH entries AS (
     UNION ALL
     SELECT 'attribution', 'causes', cause, rank, to_json(r) FROM cause_attribution AS r
     UNION ALL
-    SELECT 'ripple', section, airline, -propagation_rate_pct, to_json(r) FROM propagation_report AS r
+    SELECT 'ripple', section, airline, -propagation_rate_pct, to_json(r)
+    FROM propagation_report AS r
     UNION ALL
     SELECT 'routes', 'rows', route, -total_flights, to_json(r) FROM route_report AS r
     UNION ALL

@@ -1,5 +1,6 @@
 -- uses: clean_flights, observations
-SELECT 'flights_clean' AS table_name, FlightDate AS day, Origin AS airport_code, count(*) AS row_count
+SELECT 'flights_clean' AS table_name, FlightDate AS day, Origin AS airport_code, count(*)
+    AS row_count
 FROM clean_flights
 WHERE Year = 2022
 GROUP BY ALL

@@ -1,6 +1,7 @@
 WITH files AS (
     SELECT file_name,
-           list_filter(regexp_split_to_array(body, '\r?\n'), lambda l: l <> '' AND l[1] <> '#') AS lines
+           list_filter(regexp_split_to_array(body, '\r?\n'), lambda l: l <> '' AND l[1] <> '#')
+               AS lines
     FROM weather_files
 ), records AS (
     SELECT file_name,

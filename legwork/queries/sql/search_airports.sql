@@ -7,4 +7,5 @@ WITH terms AS (
 )
 SELECT term, airport_code, city, total_departures, lookups
 FROM terms
-JOIN airport_report ON contains(lower(airport_code), lower(term)) OR contains(lower(city), lower(term))
+JOIN airport_report
+  ON contains(lower(airport_code), lower(term)) OR contains(lower(city), lower(term))

@@ -8,7 +8,8 @@ WITH measured AS (
     JOIN (VALUES (10000), (100)) AS floors (min_flights) ON total_departures >= min_flights
 )
 SELECT min_flights, metric,
-       (row_number() OVER (PARTITION BY min_flights, metric ORDER BY figure DESC, airport_code))::INT
+       (row_number()
+           OVER (PARTITION BY min_flights, metric ORDER BY figure DESC, airport_code))::INT
            AS rank,
        airport_code, round(figure::DECIMAL(30, 9), 1)::DOUBLE AS value,
        (value >= lower_cut)::INT + (value >= upper_cut)::INT AS band

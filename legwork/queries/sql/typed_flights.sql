@@ -3,7 +3,7 @@ WITH numbers AS (
            cancellationcode,
            list_filter(
                [try_cast(regexp_extract(
-                   COLUMNS('^(flight_number.*|(crs)?(dep|arr)time|.*delay|cancelled|diverted|distance)$'),
+                   COLUMNS('^(flight_n.*|.*(dep|arr)time|.*delay|cancelled|diverted|distance)$'),
                    '^[ \t-\r]*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)[ \t-\r]*$', 1) AS DOUBLE)],
                lambda x: isfinite(x))[1] AS "\0"
     FROM raw_flights

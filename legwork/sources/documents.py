@@ -15,6 +15,7 @@ from pyspark.sql.types import DoubleType, LongType, StructType
 
 from legwork.errors import MissingInputError
 from legwork.functions.parsing import strip
+from legwork.operators.ordering import number_rows
 from legwork.operators.routes import route_distances
 from legwork.sources.files import FileSlice, Storage, without_wildcards
 from legwork.sources.tables import small_table
@@ -25,7 +26,11 @@ ENTRY_SCHEMA = "name string, section string, position bigint, entry string"
 # The section name of documents that have no named sections.
 UNNAMED = "rows"
 
+# Above this size, a document that has one entry per line is read by several tasks.
+MAX_UNSPLIT_BYTES = 4 << 20
+
 _SEPARATOR = ",\n"
+_STRICT = {"mode": "FAILFAST"}
 
 
 @dataclass(frozen=True)
@@ -150,29 +155,14 @@ def read_entries(
     spark: SparkSession, folder: str, names: Sequence[str] = REPORT_NAMES
 ) -> DataFrame:
     """The entries of the named documents, however they are indented; bad JSON is an error."""
-    if not names:
-        return small_table(spark, [], ENTRY_SCHEMA)
-    paths = [without_wildcards(document_path(folder, name)) for name in names]
-    name = F.substring_index(F.col("_metadata.file_name"), ".", 1)
-    documents = spark.read.text(paths, wholetext=True).select(name.alias("name"), "value")
-
-    strict = {"mode": "FAILFAST"}
-    sectioned = [name for name, layout in LAYOUTS.items() if layout.sections != (UNNAMED,)]
-    members = F.when(
-        F.col("name").isin(sectioned), F.from_json("value", "map<string, string>", strict)
-    ).otherwise(F.create_map(F.lit(UNNAMED), strip(F.col("value"))))
-    known = sorted({section for layout in LAYOUTS.values() for section in layout.sections})
-    sections = documents.select("name", F.explode(members).alias("section", "text"))
-
-    text = F.col("text")
-    as_array = F.when(text.startswith("{"), F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
-    entries = sections.where(F.col("section").isin(known)).select(
-        "name", "section", F.posexplode(F.from_json(as_array, "array<string>", strict))
-    )
-    position = (F.col("pos") + 1).cast("long")
-    return entries.select(
-        "name", "section", position.alias("position"), F.col("col").alias("entry")
-    )
+    large = {name: _entry_lines(spark, document_path(folder, name)) for name in names}
+    entries = _parse_whole(spark, folder, [name for name in names if large[name] is None])
+    for name, lines in large.items():
+        if lines is not None:
+            numbered = number_rows(lines, ["offset", "line_no"]).select("position", "entry")
+            labels = {"name": F.lit(name), "section": F.lit(UNNAMED)}
+            entries = entries.unionByName(numbered.withColumns(labels))
+    return entries
 
 
 def typed_entries(entries: DataFrame, layout: Layout) -> DataFrame:
@@ -209,8 +199,52 @@ def read_route_distances(spark: SparkSession, folder: str) -> DataFrame:
     path = document_path(folder, "routes")
     if not Storage(spark).exists(path):
         raise MissingInputError(f"the route distance lookup is unavailable: there is no {path}")
-    reader = spark.read.schema(LAYOUTS["routes"].schema)
-    return route_distances(reader.json(without_wildcards(path), multiLine=True, mode="FAILFAST"))
+    schema, lines = LAYOUTS["routes"].schema, _entry_lines(spark, path)
+    if lines is None:
+        routes = spark.read.json(without_wildcards(path), schema, multiLine=True, **_STRICT)
+    else:
+        routes = lines.select(
+            F.from_json("entry", schema, _STRICT).alias("route")
+        ).select("route.*")
+    return route_distances(routes)
+
+
+def _entry_lines(spark: SparkSession, path: str) -> DataFrame | None:
+    """A large array with one entry per line, read by many tasks; None for any other document."""
+    if Storage(spark).size(path) <= MAX_UNSPLIT_BYTES:
+        return None
+    lines = spark.read.text(without_wildcards(path)).select(
+        F.col("_metadata.file_block_start").alias("offset"),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.rtrim(F.col("value"), F.lit(",")).alias("entry"),
+    )
+    entry = F.col("entry")
+    is_entry = F.json_array_length(F.concat(F.lit("["), entry, F.lit("]"))).eqNullSafe(1)
+    is_entry &= entry.startswith("{")
+    others = lines.where(~is_entry).select(entry).take(3)
+    return lines.where(is_entry) if sorted(row.entry for row in others) == ["[", "]"] else None
+
+
+def _parse_whole(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
+    if not names:
+        return small_table(spark, [], ENTRY_SCHEMA)
+    paths = [without_wildcards(document_path(folder, name)) for name in names]
+    name = F.substring_index(F.col("_metadata.file_name"), ".", 1)
+    documents = spark.read.text(paths, wholetext=True).select(name.alias("name"), "value")
+
+    sectioned = [name for name, layout in LAYOUTS.items() if layout.sections != (UNNAMED,)]
+    members = F.when(
+        F.col("name").isin(sectioned), F.from_json("value", "map<string, string>", _STRICT)
+    ).otherwise(F.create_map(F.lit(UNNAMED), strip(F.col("value"))))
+    known = sorted({section for layout in LAYOUTS.values() for section in layout.sections})
+    sections = documents.select("name", F.explode(members).alias("section", "text"))
+
+    text = F.col("text")
+    as_array = F.when(text.startswith("{"), F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
+    numbered = F.posexplode(F.from_json(as_array, "array<string>", _STRICT)).alias("index", "entry")
+    entries = sections.where(F.col("section").isin(known)).select("name", "section", numbered)
+    position = (F.col("index") + 1).cast("long").alias("position")
+    return entries.select("name", "section", position, "entry")
 
 
 def _rendered(rows: DataFrame, layout: Layout) -> DataFrame:

@@ -62,6 +62,11 @@ class Storage:
                 parts[order] = FileSlice(f"{folder}/{name}", status.getLen())
         return [parts[order] for order in sorted(parts)]
 
+    def size(self, path: str) -> int:
+        """A file's length in bytes."""
+        system, target = self._resolve(path)
+        return system.getFileStatus(target).getLen()
+
     def read_note(self, path: str) -> Any:
         """A small JSON file such as a commit marker, or None if there is none."""
         system, target = self._resolve(path)

@@ -16,6 +16,8 @@ from legwork.errors import MissingInputError
 from legwork.operators.joins import broadcast_if_small, join_lookup
 from legwork.sources.files import Storage
 
+MERGE_WIDTH = 8
+
 _VERSION, _PERIOD = "version", "period"
 
 
@@ -56,23 +58,18 @@ class Versions:
 class KeyedTable:
     """A stored table with one row per key, updated by upserts.
 
-    An upsert writes only the changed rows, and a read takes each key's newest. Every
-    ``compact_every`` upserts the whole table is written out, after which older versions are no
-    longer read. With ``dated_by``, a date column that is fixed per key, files are partitioned by
-    year and sorted by date, so that reading a few dates skips the rest.
+    An upsert writes only the changed rows, and a read takes each key's newest. Every eighth upsert
+    absorbs the seven before it, every 64th the last 63, and so on. Reads therefore open few
+    versions, while a row is rewritten only a few times in the table's life. With ``dated_by``, a
+    date column that is fixed per key, files are partitioned by year and sorted by date, so that
+    reading a few dates skips the rest.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: Sequence[str],
-        dated_by: str | None = None,
-        compact_every: int = 32,
+        self, spark: SparkSession, path: str, key: Sequence[str], dated_by: str | None = None
     ) -> None:
         self.spark, self.key, self.dated_by = spark, list(key), dated_by
         self.versions = Versions(spark, path)
-        self._compact_every = compact_every
 
     def is_empty(self) -> bool:
         """Whether nothing was ever upserted."""
@@ -86,38 +83,40 @@ class KeyedTable:
         version = self.versions.following() if version is None else version
         if self.versions.note(version) is not None:
             return
-        live = self._live_versions()
-        if len(live) >= self._compact_every:
-            rows, live = upsert_results(self.read(), rows, self.key), []
+        live = [] if self.is_empty() else self._last_note()["live"]
+        if absorbed := [number for number in live if number > version - _span(version)]:
+            rows = upsert_results(_newest(self._scan(absorbed), self.key), rows, self.key)
         writer = rows.write
         if self.dated_by:
             periods = rows.withColumn(_PERIOD, F.year(self.dated_by)).hint("rebalance")
             writer = periods.sortWithinPartitions(_PERIOD, self.dated_by).write.partitionBy(_PERIOD)
-        writer.option("partitionOverwriteMode", "static").parquet(
-            self.versions.folder(version), mode="overwrite"
-        )
-        self.versions.commit(version, {"live": [*live, version], "schema": rows.schema.jsonValue()})
+        writer = writer.option("partitionOverwriteMode", "static")
+        writer.parquet(self.versions.folder(version), mode="overwrite")
+        kept = [number for number in live if number not in absorbed]
+        self.versions.commit(version, {"live": [*kept, version], "schema": rows.schema.jsonValue()})
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those equal to a row of ``matching`` in all of its columns.
 
         The columns of ``matching`` must be ones that never change for a key.
         """
-        latest = self.versions.latest()
-        if latest is None:
+        live = self._last_note()["live"]
+        stored = self._scan(live, matching)
+        return _newest(stored, self.key) if len(live) > 1 else stored.drop(_VERSION)
+
+    def _last_note(self) -> dict[str, Any]:
+        if (latest := self.versions.latest()) is None:
             raise MissingInputError(f"nothing has been written to {self.versions.path}")
-        note = self.versions.note(latest)
-        schema = StructType.fromJson(note["schema"]).add(_VERSION, "long").add(_PERIOD, "integer")
-        reader = self.spark.read.schema(schema).option("basePath", self.versions.path)
-        stored = reader.parquet(*map(self.versions.folder, note["live"]))
+        return self.versions.note(latest)
+
+    def _scan(self, versions: Sequence[int], matching: DataFrame | None = None) -> DataFrame:
+        columns = StructType.fromJson(self._last_note()["schema"])
+        reader = self.spark.read.schema(columns.add(_VERSION, "long").add(_PERIOD, "integer"))
+        reader = reader.option("basePath", self.versions.path)
+        stored = reader.parquet(*map(self.versions.folder, versions))
         if matching is not None:
             stored = self._restrict(stored, broadcast_if_small(matching.distinct()))
-        versioned = stored.drop(_PERIOD)
-        return _newest(versioned, self.key) if len(note["live"]) > 1 else versioned.drop(_VERSION)
-
-    def _live_versions(self) -> list[int]:
-        latest = self.versions.latest()
-        return [] if latest is None else self.versions.note(latest)["live"]
+        return stored.drop(_PERIOD)
 
     def _restrict(self, stored: DataFrame, matching: DataFrame) -> DataFrame:
         if self.dated_by in matching.columns:
@@ -136,6 +135,14 @@ def upsert_results(current: DataFrame, updates: DataFrame, key: Sequence[str]) -
     return _newest(new.unionByName(old), key)
 
 
+def _span(version: int) -> int:
+    """How many upserts a version holds: the highest power of the merge width that ends with it."""
+    span = 1
+    while (version + 1) % (span * MERGE_WIDTH) == 0:
+        span *= MERGE_WIDTH
+    return span
+
+
 def _newest(versioned: DataFrame, key: Sequence[str]) -> DataFrame:
     row = F.struct(*versioned.drop(_VERSION).columns)
     return versioned.groupBy(*key).agg(F.max_by(row, _VERSION).alias("row")).select("row.*")

@@ -8,7 +8,7 @@ from legwork.operators.reports import carrier_report
 from legwork.plans import publishing
 from legwork.sources import documents
 from legwork.sources.store import ServingStore
-from tests.support import assert_same_rows, flights, rows, settings, values
+from tests.support import assert_same_rows, flights, plan, rows, settings, values
 
 LEGS = [
     {"Origin": "jfk", "Distance": 1},
@@ -58,6 +58,19 @@ def test_the_most_flown_spelling_gives_the_distance(spark, results, tmp_path):
         documents.read_route_distances(spark, str(tmp_path))
 
 
+def test_large_documents_are_read_in_pieces_with_the_same_result(spark, results, monkeypatch):
+    def read():
+        entries = documents.read_entries(spark, str(results), ["overview", "ripple", "routes"])
+        return entries, documents.read_route_distances(spark, str(results))
+
+    expected = [rows(table) for table in read()]
+    monkeypatch.setattr(documents, "MAX_UNSPLIT_BYTES", 0)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 150}):
+        entries, distances = read()
+        assert "line_no" in plan(entries) and "Scan json" not in plan(distances)
+        assert [rows(entries), rows(distances)] == expected
+
+
 def test_imports_replace_whole_documents_and_skip_absent_ones(spark, results, tmp_path):
     store, at = ServingStore(spark, str(tmp_path / "store")), datetime(
         2025, 1, 2, tzinfo=timezone.utc

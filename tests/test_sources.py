@@ -205,8 +205,9 @@ def test_reading_some_months_opens_no_other_file(spark, tmp_path):
     ) == [date(2023, 7, 1)]
 
 
-def test_upserts_survive_replays_stops_and_compaction(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], dated_by="day", compact_every=2)
+def test_upserts_survive_replays_stops_and_compaction(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("legwork.sources.versions.MERGE_WIDTH", 2)
+    table = KeyedTable(spark, str(tmp_path), ["key"], dated_by="day")
 
     def batch(**changes):
         dated = [(key, date(2020 + len(key), 1, 1), value) for key, value in changes.items()]
@@ -219,6 +220,7 @@ def test_upserts_survive_replays_stops_and_compaction(spark, tmp_path):
     table.upsert(batch(a=99), 1)
     assert rows(table.read(batch(a=0).select("day")), "key", "value") == [("a", 2)]
     table.upsert(batch(c=3), 2)
+    assert table.versions.note(2)["live"] == [1, 2]
     table.upsert(batch(), 3)
     assert rows(table.read(), "key", "value") == [("a", 2), ("bb", 1), ("c", 3)]
-    assert all("version=2" in file for file in table.read().inputFiles())
+    assert all("version=3" in file for file in table.read().inputFiles())
