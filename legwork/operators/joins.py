@@ -21,13 +21,13 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 
     The planner takes an aggregate of a huge table to be huge, and by the time adaptive execution
     knows better, the other side of the join has been shuffled. Measuring first saves that shuffle.
-    A lookup above the limit is returned unmarked and gets an ordinary shuffled join.
+    A lookup above the limit gets a sort-merge join, whatever the planner estimates.
     """
     setting = lookup.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, None)
     limit = int(setting or DEFAULT_BROADCAST_LIMIT_BYTES)
     computed = materialize(lookup)
     size = computed.agg(F.sum(_row_bytes(computed))).first()[0] or 0
-    return F.broadcast(computed) if size <= limit else computed
+    return F.broadcast(computed) if size <= limit else computed.hint("merge")
 
 
 def join_lookup(

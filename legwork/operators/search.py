@@ -50,7 +50,7 @@ def match_airport_prefix(lookups: DataFrame, codes: DataFrame, k: int = 8) -> Da
     asked = lookups.select("lookup_id", F.upper("term").alias("typed")).where(typed != "")
     terms = asked.select(typed).distinct().withColumn(_GRAM, F.substring(typed, 1, GRAM_LENGTH))
     index = codes.select(code, F.explode(_beginnings(code)).alias(_GRAM))
-    matches = terms.join(index, _GRAM).where(code.startswith(typed)).drop(_GRAM)
+    matches = index.join(broadcast_if_small(terms), _GRAM).where(code.startswith(typed)).drop(_GRAM)
     suggestions = broadcast_if_small(rank_rows(matches, [code], k, within=["typed"]))
     return join_lookup(asked, suggestions, ["typed"], "inner").select("lookup_id", "rank", code)
 
@@ -67,19 +67,22 @@ def match_substrings(
     """
     number = F.monotonically_increasing_id()
     present = F.array_compact(F.array(*texts))
-    searched = materialize(rows.withColumns({_ROW: number, "_texts": present}))
+    spread = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    searched = materialize(spread.withColumns({_ROW: number, "_texts": present}))
     needles = materialize(terms.withColumns({_TERM: number, "_needle": needle}))
 
-    index = searched.select(_ROW, F.explode(_short_substrings(F.col("_texts"))).alias(_GRAM))
     whole = F.col("_needle")
-    grams = F.when(F.length(whole) <= GRAM_LENGTH, F.array(whole)).otherwise(
-        _windows(whole, GRAM_LENGTH)
-    )
+    is_short = F.length(whole) <= GRAM_LENGTH
+    grams = F.when(is_short, F.array(whole)).otherwise(_windows(whole, GRAM_LENGTH))
     probes = needles.select(_TERM, F.explode(grams).alias(_GRAM))
+    occurrences = searched.select(_ROW, F.explode(_short_substrings(F.col("_texts"))).alias(_GRAM))
+    asked_for = broadcast_if_small(probes.select(_GRAM).distinct())
+    index = materialize(join_lookup(occurrences, asked_for, [_GRAM], "semi"))
+
     counted = join_lookup(probes, index.groupBy(_GRAM).count(), [_GRAM])
     rarest = counted.groupBy(_TERM).agg(F.min(F.struct("count", _GRAM))[_GRAM].alias(_GRAM))
-
-    candidates = rarest.join(index, _GRAM).join(needles, _TERM).join(searched, _ROW)
+    anchored = broadcast_if_small(needles.join(rarest, _TERM))
+    candidates = index.join(anchored, _GRAM).join(searched.hint("merge"), _ROW)
     matches = candidates.where(F.exists("_texts", lambda text: text.contains(whole)))
     return matches.select(*terms.columns, *rows.columns)
 

@@ -42,7 +42,7 @@ WITH received AS (
     WHERE is_valid
 )
 SELECT request_id, endpoint,
-       CASE WHEN NOT is_valid THEN 'invalid' WHEN Distance IS NULL THEN 'unknown_route' ELSE 'ok' END
-           AS status,
+       CASE WHEN NOT is_valid THEN 'invalid'
+            WHEN Distance IS NULL THEN 'unknown_route' ELSE 'ok' END AS status,
        accepted.* EXCLUDE (request_id)
 FROM received LEFT JOIN accepted USING (request_id)

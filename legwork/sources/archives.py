@@ -56,10 +56,10 @@ def read_zipped_csv(archives: DataFrame) -> DataFrame:
     openings = blocks.where(F.col("status").isNotNull())
     if not _report_outcomes(openings):
         raise MissingInputError("there are no flight archives")
-    delimited.report_missing_columns(openings, "archive_name", FLIGHT_COLUMNS)
+    width = delimited.inspect_headers(openings, "archive_name", FLIGHT_COLUMNS)
     split = blocks.withColumn("lines", delimited.split_lines(F.col("lines")))
     lines = delimited.data_lines(split, "archive_name", FLIGHT_COLUMNS)
-    return delimited.parse_lines(lines, "archive_name", FLIGHT_COLUMNS)
+    return delimited.parse_lines(lines, "archive_name", FLIGHT_COLUMNS, width)
 
 
 def _deliveries(archives: DataFrame) -> DataFrame:

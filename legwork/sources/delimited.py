@@ -3,7 +3,7 @@
 Spark applies the first file's header to all files of a scan, so a delivery with reordered columns
 would silently swap values. Files on storage are therefore grouped by header, and the most common
 headers each get a native scan. All other files, and CSV text that arrives inside a table, are read
-as lines and split with column expressions.
+as lines, whose fields are then picked by their places in that file's header.
 """
 
 import csv
@@ -35,7 +35,6 @@ HeaderGroups = list[tuple[str, list[Row]]]
 
 _FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 _HEADER_SCHEMA = "path string, uri string, header string"
-_LINE_END = r"\r?\n"
 _BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -110,41 +109,47 @@ def parse_weather_files(files: DataFrame) -> DataFrame:
         F.get("lines", 0).alias("header"),
         F.slice("lines", 2, F.size("lines")).alias("lines"),
     )
-    report_missing_columns(headed, "file_name", schemas.WEATHER_COLUMNS)
+    columns = schemas.WEATHER_COLUMNS
+    width = inspect_headers(headed, "file_name", columns)
     # Lines are dealt out before they are split, so that one large file is not one task's work.
-    lines = data_lines(headed, "file_name", schemas.WEATHER_COLUMNS).hint("rebalance")
-    return parse_lines(lines, "file_name", schemas.WEATHER_COLUMNS)
+    lines = data_lines(headed, "file_name", columns).hint("rebalance")
+    return parse_lines(lines, "file_name", columns, width)
 
 
 def split_lines(text: Column) -> Column:
     """The non-empty lines of a text with LF or CRLF line ends."""
-    return F.array_remove(F.split(text, _LINE_END), "")
+    unix = F.replace(text, F.lit("\r\n"), F.lit("\n"))
+    return F.array_remove(F.split(unix, "\n"), "")
+
+
+def inspect_headers(files: DataFrame, source: str, columns: Sequence[str]) -> int:
+    """Log how many files lack each column, and return how many fields hold all the others."""
+    headers = _with_positions(files.select(source, "header").dropna(), columns)
+    found = headers.select(source, F.posexplode("positions").alias("column", "at"))
+    lacking = F.when(F.col("at") < 0, F.col(source))
+    summary = found.groupBy("column").agg(F.count(lacking), F.min(lacking), F.max("at")).collect()
+    for column, count, example, _ in sorted(summary):
+        if count:
+            log.warning(
+                "%d file(s) lack the column %s, such as %s", count, columns[column], example
+            )
+    return max([0, *(last for *_, last in summary)]) + 1
 
 
 def data_lines(blocks: DataFrame, source: str, columns: Sequence[str]) -> DataFrame:
     """One row per entry of ``lines``, with the ``positions`` of the columns in its ``header``."""
-    positions = F.transform(F.lit(list(columns)), lambda name: F.array_position("names", name) - 1)
-    named = with_columns_once(blocks, {"names": _header_names()})
-    located = named.select(source, positions.cast("array<int>").alias("positions"), "lines")
+    located = _with_positions(blocks, columns)
     return located.select(source, "positions", F.explode("lines").alias("line"))
 
 
-def parse_lines(lines: DataFrame, source: str, columns: Sequence[str]) -> DataFrame:
-    """Split :func:`data_lines` into ``source`` and the named columns; empty fields are null."""
-    picked = F.transform("positions", lambda at: non_empty(_unquoted(F.get("fields", at))))
-    split = with_columns_once(lines, {"fields": _fields(F.col("line"))})
-    values = split.select(source, picked.alias("values"))
-    return values.select(source, *(F.col("values")[i].alias(n) for i, n in enumerate(columns)))
-
-
-def report_missing_columns(files: DataFrame, source: str, columns: Sequence[str]) -> dict[str, int]:
-    """Log and return how many files, given as ``source`` and ``header``, lack each column."""
-    absent = F.array_except(F.lit(list(columns)), _header_names())
-    lacked = files.select(source, F.explode(absent).alias("name"))
-    summary = lacked.groupBy("name").agg(F.count("*"), F.min(source)).collect()
-    for name, count, example in sorted(summary):
-        log.warning("%d file(s) lack the column %s, such as %s", count, name, example)
-    return {name: count for name, count, _ in summary}
+def parse_lines(lines: DataFrame, source: str, columns: Sequence[str], width: int) -> DataFrame:
+    """Pick the columns from the first ``width`` fields of each line; empty fields are null."""
+    schema = text_schema([f"field_{number}" for number in range(width)]).toDDL()
+    split = with_columns_once(lines, {"fields": F.from_csv("line", schema, {"escape": '"'})})
+    indexed = with_columns_once(split, {"fields": F.array("fields.*")})
+    picked = F.transform("positions", lambda at: non_empty(F.get("fields", at)))
+    values = indexed.select(source, picked.alias("values"))
+    return values.select(source, *(F.get("values", i).alias(n) for i, n in enumerate(columns)))
 
 
 def _group_by_header(files: DataFrame, comment: str | None) -> HeaderGroups:
@@ -178,7 +183,8 @@ def _read_by_line(
     if comment:
         is_data &= ~line.startswith(comment)
     located = lines.join(broadcast_if_small(by_file), "uri").where(is_data)
-    return parse_lines(located, "uri", columns).drop("uri")
+    width = max(max(0, *positions) for *_, positions in layouts) + 1
+    return parse_lines(located, "uri", columns, width).drop("uri")
 
 
 def _field_names(header: str, columns: Sequence[str]) -> list[str]:
@@ -188,15 +194,10 @@ def _field_names(header: str, columns: Sequence[str]) -> list[str]:
     return [unseen.pop(name.lower(), f"_field_{number}") for number, name in enumerate(names)]
 
 
-def _header_names() -> Column:
-    return F.transform(_fields(F.col("header")), _unquoted)
-
-
-def _fields(line: Column) -> Column:
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
-
-
-def _unquoted(field: Column) -> Column:
-    is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def _with_positions(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add each column's place in the ``header``, from 0, or -1 if it is not there."""
+    fields = F.regexp_extract_all(F.concat("header", F.lit(",")), F.lit(_FIELD), 1)
+    unquoted = F.transform(fields, lambda field: F.btrim(field, F.lit('"')))
+    positions = F.transform(F.lit(list(columns)), lambda name: F.array_position("names", name) - 1)
+    named = with_columns_once(files, {"names": unquoted})
+    return named.withColumn("positions", positions.cast("array<int>")).drop("names")
