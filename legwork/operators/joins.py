@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from legwork.workspace import materialize
 
@@ -17,7 +17,7 @@ _KEY_HASH = "_key_hash"
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Compute a flat lookup once, measure it, and mark it for broadcast only if it is small.
+    """Compute a lookup once, measure it, and mark it for broadcast only if it is small.
 
     The planner takes an aggregate of a huge table to be huge, and by the time adaptive execution
     knows better, the other side of the join has been shuffled. Measuring first saves that shuffle.
@@ -53,5 +53,17 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def _row_bytes(df: DataFrame) -> Column:
-    texts = [field.name for field in df.schema if isinstance(field.dataType, StringType)]
-    return F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_FIELD * len(df.columns)
+    return sum(_bytes(df[field.name], field.dataType) for field in df.schema)
+
+
+def _bytes(value: Column, kind: DataType) -> Column:
+    nothing = F.lit(0).cast("long")
+    if isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, nothing, lambda n, item: n + _bytes(item, kind.elementType))
+    elif isinstance(kind, StructType):
+        content = sum((_bytes(value[field.name], field.dataType) for field in kind), nothing)
+    else:
+        content = nothing
+    return F.coalesce(content, nothing) + _BYTES_PER_FIELD

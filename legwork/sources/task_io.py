@@ -1,6 +1,6 @@
 """File access from inside tasks: inflating ZIP members and reading CSV headers.
 
-Spark has no reader for either, so this is the only Python that runs on executors. It moves bytes;
+Spark has no reader for either, so this is the only Python that flight jobs run in tasks. It moves bytes;
 splitting and typing the rows is left to the JVM. The module is sent along with the tasks, so the
 executors need no copy of the library.
 """
@@ -80,7 +80,7 @@ def csv_file_name(archive_name: str) -> str:
 
 def unpack(archives: Batches, folder: str) -> Iterator[pa.RecordBatch]:
     """Write each archive's CSV member into ``folder`` unless it is there, and report on it."""
-    system, directory = _file_system(folder)
+    system, directory = file_system(folder)
     system.create_dir(directory)
     for batch in archives:
         rows = []
@@ -115,7 +115,7 @@ def read_headers(files: Batches, comment: str | None) -> Iterator[pa.RecordBatch
 
 
 def _read_header(path: str, comment: str | None) -> str | None:
-    system, location = _file_system(path)
+    system, location = file_system(path)
     with io.BufferedReader(system.open_input_stream(location)) as stream:
         for line in map(_decode_header, stream):
             if line.strip() and not (comment and line.startswith(comment)):
@@ -187,7 +187,7 @@ def _decode_header(line: bytes) -> str:
     return line.decode("utf-8-sig", errors="replace").rstrip("\r\n")
 
 
-def _file_system(path: str) -> tuple[fs.FileSystem, str]:
+def file_system(path: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system and path for a qualified Hadoop path, which is not percent-encoded."""
     scheme, _, rest = path.partition(":")
     return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")

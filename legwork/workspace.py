@@ -36,8 +36,10 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stash(df: DataFrame, purpose: str, row_group_bytes: int = 128 << 20) -> DataFrame:
+def stash(
+    df: DataFrame, purpose: str, row_group_bytes: int = 128 << 20, compression: str | None = None
+) -> DataFrame:
     """Like :func:`materialize`, but as Parquet, for wide tables that are read by column."""
     path = scratch_folder(df.sparkSession, purpose)
-    df.write.option("parquet.block.size", row_group_bytes).parquet(path)
+    df.write.option("parquet.block.size", row_group_bytes).parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
