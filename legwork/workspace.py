@@ -2,13 +2,22 @@
 
 import re
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from legwork.errors import LegworkError
+from legwork.sources.files import Storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_CHOOSING_FOLDER = threading.Lock()
+_TEMPORARY_FOLDER: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -17,17 +26,18 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise LegworkError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="legwork-"))
-    return context.getCheckpointDir()
+    with _CHOOSING_FOLDER:
+        if context.getCheckpointDir() is None:
+            configured = spark.conf.get(CHECKPOINT_SETTING, None)
+            if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
+                raise LegworkError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="legwork-"))
+        return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing else has used."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_TEMPORARY_FOLDER.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -43,3 +53,21 @@ def stash(
     path = scratch_folder(df.sparkSession, purpose)
     df.write.option("parquet.block.size", row_group_bytes).parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """Free the disk that the steps in this block use, instead of holding it until the end.
+
+    What the block stashes is removed on leaving it, so its outcome must be materialized. Shuffle
+    files go as soon as their query ends, where Spark would wait for a garbage collection.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    with Storage(spark).staging(shared_folder(spark)) as folder:
+        outer = _TEMPORARY_FOLDER.set(folder)
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+        try:
+            yield
+        finally:
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+            _TEMPORARY_FOLDER.reset(outer)

@@ -10,6 +10,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from legwork.operators.cleaning import clean_flights, clean_weather
@@ -49,6 +50,8 @@ USUAL_REQUEST = {
 
 def data_dir(scale: str) -> str:
     """The folder of source tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

@@ -5,6 +5,7 @@ from unittest.mock import Mock
 import pytest
 
 from legwork.errors import LegworkError
+from legwork.sources.files import Storage
 from legwork.workspace import CHECKPOINT_SETTING, scratch_folder, shared_folder
 
 
@@ -35,3 +36,13 @@ def test_a_single_machine_needs_no_setting():
 def test_scratch_folders_are_new_and_shared(spark):
     first, second = scratch_folder(spark, "x"), scratch_folder(spark, "x")
     assert first != second and first.startswith(spark.sparkContext.getCheckpointDir())
+
+
+def test_temporary_results_are_removed_and_others_stay(spark):
+    lasting = workspace.stash(spark.range(3), "lasting")
+    with workspace.temporary_results(spark):
+        passing = workspace.stash(lasting.where("id > 0"), "passing")
+        outcome = workspace.materialize(passing)
+    assert not any(map(Storage(spark).exists, passing.inputFiles()))
+    assert (lasting.count(), outcome.count()) == (3, 2)
+    assert spark.conf.get(workspace.SHUFFLE_CLEANUP_SETTING) == "false"
