@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from legwork.errors import MissingInputError
+from legwork.operators.joins import broadcast_if_small
 from legwork.schemas import FLIGHT_COLUMNS
 from legwork.sources import delimited, task_io
 from legwork.sources.files import Storage, list_files
@@ -53,17 +54,21 @@ def read_zipped_csv(archives: DataFrame) -> DataFrame:
     schema = from_arrow_schema(task_io.BLOCK_SCHEMA)
     inflated = _deliveries(archives).mapInArrow(task_io.inflate, schema)
     blocks = stash(inflated, "inflated", _ROW_GROUP_BYTES)
-    openings = blocks.where(F.col("status").isNotNull())
-    if not _report_outcomes(openings):
+    outcomes = blocks.where(F.col("status").isNotNull())
+    if not _report_outcomes(outcomes):
         raise MissingInputError("there are no flight archives")
-    width = delimited.inspect_headers(openings, "archive_name", FLIGHT_COLUMNS)
-    split = blocks.withColumn("lines", delimited.split_lines(F.col("lines")))
+    width = delimited.inspect_headers(outcomes, "archive_name", FLIGHT_COLUMNS)
+    damaged = outcomes.where(F.col("status") == task_io.BAD_ARCHIVE).select("archive_name")
+    intact = blocks.join(broadcast_if_small(damaged), "archive_name", "anti")
+    split = intact.withColumn("lines", delimited.split_lines(F.col("lines")))
     lines = delimited.data_lines(split, "archive_name", FLIGHT_COLUMNS)
     return delimited.parse_lines(lines, "archive_name", FLIGHT_COLUMNS, width)
 
 
 def _deliveries(archives: DataFrame) -> DataFrame:
-    return archives.select("archive_name", "body")
+    """The archives dealt out by name, since their compressed size understates their work."""
+    partitions = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return archives.select("archive_name", "body").repartition(partitions, "archive_name")
 
 
 def _report_outcomes(outcomes: DataFrame) -> dict[str, int]:

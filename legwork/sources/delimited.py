@@ -1,40 +1,34 @@
 """Headed CSV as text columns, matched by name against each file's own header.
 
 Spark applies the first file's header to all files of a scan, so a delivery with reordered columns
-would silently swap values. Files on storage are therefore grouped by header, and the most common
-headers each get a native scan. All other files, and CSV text that arrives inside a table, are read
-as lines, whose fields are then picked by their places in that file's header.
+would silently swap values. Fields are therefore read by their place alone, and the wanted ones are
+then picked by their places in that file's own header. A file gives the same rows whatever other
+files are read with it.
 """
 
-import csv
 import logging
-from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from legwork import schemas
-from legwork.errors import MissingInputError
+from legwork.errors import MissingColumnsError, MissingInputError
 from legwork.functions.once import with_columns_once
 from legwork.functions.parsing import non_empty
-from legwork.operators.cleaning import check_columns
 from legwork.operators.joins import broadcast_if_small
 from legwork.sources import task_io
 from legwork.sources.files import list_files, without_wildcards
-from legwork.sources.tables import small_table
+from legwork.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 WEATHER_COMMENT = "#"
-MAX_NATIVE_SCANS = 4
-
-HeaderGroups = list[tuple[str, list[Row]]]
 
 _FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
-_HEADER_SCHEMA = "path string, uri string, header string"
+_HEADER_SCHEMA = "path string, uri string, positions array<int>"
 _BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -60,30 +54,29 @@ def read_csv_files(
     """The named columns of all files in a listing, as untrimmed text.
 
     Empty fields and columns that a file lacks are null. It is an error if a file lacks a
-    ``required`` column. ``multi_line`` allows line breaks within quoted fields, at the price of
-    reading each file in one task.
+    ``required`` column. The header is a file's first line that is neither blank nor a comment.
+    ``multi_line`` allows line breaks within quoted fields, at the price of reading each file in
+    one task. Without it, records that such a break has torn apart are counted and logged.
     """
-    spark, groups = files.sparkSession, _group_by_header(files, comment)
-    for header, group in groups:
-        source = f"the header of {len(group)} file(s), such as {group[0].path},"
-        check_columns(source, _field_names(header, columns), columns, required)
-
-    common = len(groups) if multi_line else MAX_NATIVE_SCANS
-    table = small_table(spark, [], text_schema(columns).toDDL())
-    for header, group in groups[:common]:
-        scan = spark.read.csv(
-            [without_wildcards(file.path) for file in group],
-            schema=text_schema(_field_names(header, columns)),
-            header=True,
-            escape='"',
-            comment=comment,
-            multiLine=multi_line,
-        )
-        found = (non_empty(F.col(name)).alias(name) for name in columns if name in scan.columns)
-        table = table.unionByName(scan.select(*found), allowMissingColumns=True)
-    if rare := groups[common:]:
-        table = table.unionByName(_read_by_line(spark, rare, columns, comment))
-    return table
+    spark = files.sparkSession
+    locate = partial(task_io.locate_columns, columns=columns, comment=comment)
+    layouts = materialize(files.select("path", "uri").mapInArrow(locate, _HEADER_SCHEMA).dropna())
+    # One name per file: no more than the listing that Spark keeps for any file scan.
+    if not (paths := [without_wildcards(file.path) for file in layouts.select("path").collect()]):
+        raise MissingInputError("none of the CSV files has a header")
+    used = _used_positions(layouts, "path", columns, required)
+    if not multi_line:
+        _report_torn_records(spark, paths, comment)
+
+    names = [f"field_{number}" for number in range(max(used, default=0) + 1)]
+    scan = spark.read.csv(
+        paths, text_schema(names), header=True, escape='"', comment=comment, multiLine=multi_line
+    )
+    fields = F.array(*(name if at in used else F.lit(None) for at, name in enumerate(names)))
+    records = with_columns_once(scan, {"uri": F.col("_metadata.file_path"), "fields": fields})
+    located = records.join(broadcast_if_small(layouts.drop("path")), "uri")
+    picked = (non_empty(F.get("fields", F.col("positions")[at])) for at in range(len(columns)))
+    return located.select(*picked).toDF(*columns)
 
 
 def read_flight_csv(files: DataFrame, multi_line: bool = False) -> DataFrame:
@@ -125,15 +118,7 @@ def split_lines(text: Column) -> Column:
 def inspect_headers(files: DataFrame, source: str, columns: Sequence[str]) -> int:
     """Log how many files lack each column, and return how many fields hold all the others."""
     headers = _with_positions(files.select(source, "header").dropna(), columns)
-    found = headers.select(source, F.posexplode("positions").alias("column", "at"))
-    lacking = F.when(F.col("at") < 0, F.col(source))
-    summary = found.groupBy("column").agg(F.count(lacking), F.min(lacking), F.max("at")).collect()
-    for column, count, example, _ in sorted(summary):
-        if count:
-            log.warning(
-                "%d file(s) lack the column %s, such as %s", count, columns[column], example
-            )
-    return max([0, *(last for *_, last in summary)]) + 1
+    return max(_used_positions(headers, source, columns), default=0) + 1
 
 
 def data_lines(blocks: DataFrame, source: str, columns: Sequence[str]) -> DataFrame:
@@ -152,46 +137,37 @@ def parse_lines(lines: DataFrame, source: str, columns: Sequence[str], width: in
     return values.select(source, *(F.get("values", i).alias(n) for i, n in enumerate(columns)))
 
 
-def _group_by_header(files: DataFrame, comment: str | None) -> HeaderGroups:
-    """Each header with its files, the most common first."""
-    find_headers = partial(task_io.read_headers, comment=comment)
-    headers = files.select("path", "uri").mapInArrow(find_headers, _HEADER_SCHEMA).dropna()
-    groups = defaultdict(list)
-    # One row per file: no more than the listing that Spark keeps for any file scan.
-    for file in headers.collect():
-        groups[file.header].append(file)
-    if not groups:
-        raise MissingInputError("none of the CSV files has a header")
-    return sorted(groups.items(), key=lambda group: (-len(group[1]), group[0]))
-
-
-def _read_by_line(
-    spark: SparkSession, groups: HeaderGroups, columns: Sequence[str], comment: str | None
-) -> DataFrame:
-    """One splittable scan over files with any number of different headers."""
-    paths, layouts = [], []
-    for header, files in groups:
-        names = _field_names(header, columns)
-        positions = [names.index(name) if name in names else -1 for name in columns]
-        paths += [without_wildcards(file.path) for file in files]
-        layouts += [(file.uri, header, positions) for file in files]
-    by_file = small_table(spark, layouts, "uri string, header string, positions array<int>")
-    text = F.ltrim(F.col("value"), F.lit(_BYTE_ORDER_MARK))
-    lines = spark.read.text(paths).select("_metadata.file_path", text).toDF("uri", "line")
-    line = F.col("line")
-    is_data = (F.trim(line) != "") & (line != F.col("header"))
-    if comment:
-        is_data &= ~line.startswith(comment)
-    located = lines.join(broadcast_if_small(by_file), "uri").where(is_data)
-    width = max(max(0, *positions) for *_, positions in layouts) + 1
-    return parse_lines(located, "uri", columns, width).drop("uri")
-
-
-def _field_names(header: str, columns: Sequence[str]) -> list[str]:
-    """The wanted columns where the header first has them, and placeholders for other fields."""
-    unseen = {name.lower(): name for name in columns}
-    names = next(csv.reader([header]))
-    return [unseen.pop(name.lower(), f"_field_{number}") for number, name in enumerate(names)]
+def _used_positions(
+    files: DataFrame, source: str, columns: Sequence[str], required: Sequence[str] = ()
+) -> set[int]:
+    """The places at which any file has one of the columns. Columns that files lack are logged."""
+    found = files.select(source, F.posexplode("positions").alias("column", "at"))
+    lacking = F.when(F.col("at") < 0, F.col(source))
+    summary = found.groupBy("column").agg(F.count(lacking), F.min(lacking), F.collect_set("at"))
+    used = set()
+    for column, count, example, places in sorted(summary.collect()):
+        name = columns[column]
+        if count and name in required:
+            raise MissingColumnsError(f"{count} file(s), such as {example}, lack the column {name}")
+        if count:
+            log.warning("%d file(s) lack the column %s, such as %s", count, name, example)
+        used.update(places)
+    return used - {-1}
+
+
+def _report_torn_records(spark: SparkSession, paths: list[str], comment: str | None) -> None:
+    line = F.col("value")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    is_data = ~line.startswith(comment) if comment else F.lit(True)
+    torn = spark.read.text(paths).where(is_data & (quotes % 2 == 1))
+    count, example = torn.agg(F.count("*"), F.min("_metadata.file_path")).first()
+    if count:
+        log.warning(
+            "%d line(s), such as one in %s, have an unclosed quote; if fields hold line breaks,"
+            " read the files with multi_line",
+            count,
+            example,
+        )
 
 
 def _with_positions(files: DataFrame, columns: Sequence[str]) -> DataFrame:

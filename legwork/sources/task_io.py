@@ -5,6 +5,7 @@ splitting and typing the rows is left to the JVM. The module is sent along with
 executors need no copy of the library.
 """
 
+import csv
 import hashlib
 import io
 import lzma
@@ -12,7 +13,7 @@ import sys
 import uuid
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import IO, NamedTuple
 from urllib.parse import quote
@@ -100,18 +101,32 @@ def unpack(archives: Batches, folder: str) -> Iterator[pa.RecordBatch]:
 
 
 def inflate(archives: Batches) -> Iterator[pa.RecordBatch]:
-    """One row per archive with its ``status``, then its CSV text in blocks of whole ``lines``."""
+    """Each archive's CSV text in blocks of whole ``lines``, then one row with its ``status``.
+
+    Damage may show only at a member's end, so the blocks count only if that status is good.
+    """
     for batch in archives:
         for name, body in _archives(batch):
             for block in _blocks(body):
                 yield pa.RecordBatch.from_pylist([{"archive_name": name, **block}], BLOCK_SCHEMA)
 
 
-def read_headers(files: Batches, comment: str | None) -> Iterator[pa.RecordBatch]:
-    """Add each ``path``'s first line that is neither blank nor a comment; the rest is not read."""
+def locate_columns(
+    files: Batches, columns: Sequence[str], comment: str | None
+) -> Iterator[pa.RecordBatch]:
+    """Add where each ``path``'s header first names the columns, in any case, or -1 if it does not.
+
+    The ``positions`` are null for a file without a header. The rest of a file is not read.
+    """
     for batch in files:
-        headers = [_read_header(path, comment) for path in batch.column("path").to_pylist()]
-        yield batch.append_column("header", pa.array(headers, pa.string()))
+        headers = (_read_header(path, comment) for path in batch.column("path").to_pylist())
+        positions = [header and _positions(header, columns) for header in headers]
+        yield batch.append_column("positions", pa.array(positions, pa.list_(pa.int32())))
+
+
+def _positions(header: str, columns: Sequence[str]) -> list[int]:
+    names = next(csv.reader([header.lower()]))
+    return [names.index(name) if name in names else -1 for name in map(str.lower, columns)]
 
 
 def _read_header(path: str, comment: str | None) -> str | None:
@@ -148,13 +163,12 @@ def _inspect(body: bytes) -> Outcome:
     return Outcome(UNPACKED, info.filename, info.file_size, info.CRC) if info else Outcome(NO_CSV)
 
 
-def _copy_member(body: bytes, output: IO[bytes] | None) -> bool:
-    """Inflate the member into ``output``, if any, and return whether it was intact."""
+def _copy_member(body: bytes, output: IO[bytes]) -> bool:
+    """Inflate the member into ``output``, and return whether it was intact."""
     for chunk in _chunks(body):
         if chunk is None:
             return False
-        if output is not None:
-            output.write(chunk)
+        output.write(chunk)
     return True
 
 
@@ -169,18 +183,18 @@ def _chunks(body: bytes) -> Iterator[bytes | None]:
 
 
 def _blocks(body: bytes) -> Iterator[dict[str, str]]:
-    status = _inspect(body).status
-    # Damage may show only at the member's end, so it is checked before any line is passed on.
-    if status == UNPACKED and not _copy_member(body, None):
-        status = BAD_ARCHIVE
-    if status != UNPACKED:
+    if (status := _inspect(body).status) != UNPACKED:
         yield {"status": status}
         return
-    with _open_member(body) as member:
-        header = next(filter(None, map(_decode_header, member)), "")
+    try:
+        with _open_member(body) as member:
+            header = next(filter(None, map(_decode_header, member)), "")
+            while block := member.read(BLOCK_BYTES) + member.readline():
+                yield {"header": header, "lines": block.decode(errors="replace")}
+    except _ZIP_ERRORS:
+        yield {"status": BAD_ARCHIVE}
+    else:
         yield {"status": status, "header": header}
-        while block := member.read(BLOCK_BYTES):
-            yield {"header": header, "lines": (block + member.readline()).decode(errors="replace")}
 
 
 def _decode_header(line: bytes) -> str:

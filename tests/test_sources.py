@@ -7,6 +7,7 @@ import zlib
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from legwork.errors import MissingColumnsError, MissingInputError, VerificationError
 from legwork.queries import ingest
@@ -15,7 +16,7 @@ from legwork.schemas import FLIGHT_COLUMNS
 from legwork.sources import airports, archives, delimited, tables, task_io
 from legwork.sources.tables import small_table
 from legwork.sources.versions import KeyedTable
-from tests.support import assert_same_rows, data_dir, flights, rows, values
+from tests.support import assert_same_rows, data_dir, flights, rows, settings, values
 
 LEGS = b'Origin,"Dest",\r\n"J,""K", LAX ,x,surplus\r\n\r\n""\n'
 
@@ -92,6 +93,15 @@ def test_a_member_of_many_blocks_loses_no_line(spark):
     assert rows(legs, "Origin", "Dest") == sorted((str(n), "é" * 40) for n in range(30_000))
 
 
+def test_archives_are_spread_and_late_damage_gives_no_rows(spark, tmp_path):
+    body = zipped(("big.csv", "Origin\n" + "JFK\n" * 50_000 + "END\n"))
+    delivered = [(f"{n}.zip", GOOD) for n in range(20)] + [("late", body.replace(b"END", b"BAD"))]
+    table = small_table(spark, delivered, "archive_name string, body binary").coalesce(1)
+    assert "late" not in values(archives.read_zipped_csv(table), "archive_name")
+    outcomes = archives.unpack_archives(table, str(tmp_path))
+    assert outcomes.select(F.spark_partition_id()).distinct().count() > 2
+
+
 def test_delivered_archives_read_as_pythons_csv_module_reads_them(spark):
     expected, sizes = [], {}
     for name, body in values(Inputs(spark, data_dir("sf0.01")).table("flight_archives")):
@@ -112,9 +122,7 @@ def test_delivered_archives_read_as_pythons_csv_module_reads_them(spark):
     assert dict(values(outcomes.dropna(), "archive_name", "csv_bytes")) == sizes
 
 
-@pytest.mark.parametrize("native_scans", [0, 1, 2])
-def test_csv_files_with_different_headers(spark, tmp_path, monkeypatch, native_scans):
-    monkeypatch.setattr(delimited, "MAX_NATIVE_SCANS", native_scans)
+def test_csv_files_with_different_headers(spark, tmp_path):
     (tmp_path / "a [1].csv").write_text(
         '\ufeff# note\nstation,valid,tmpf,\n" J,""K",1,#NAME?,\n# note\nBOS\n', "utf-8"
     )
@@ -136,6 +144,27 @@ def test_csv_files_with_different_headers(spark, tmp_path, monkeypatch, native_s
         delimited.read_weather_csv(delimited.list_csv_files(spark, str(tmp_path)))
 
 
+@pytest.mark.parametrize("other_headers", [0, 10])
+def test_a_file_gives_the_same_rows_beside_any_others(spark, tmp_path, other_headers):
+    lines = "\ufeff\nstation,valid\nJFK,1\nstation,valid\n\ufeffBOS,2\n"
+    (tmp_path / "z.csv").write_text(lines, "utf-8")
+    for number in range(other_headers):
+        (tmp_path / f"{number}.csv").write_text(f"a{number},valid,station\n")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 20}):
+        read = delimited.read_weather_csv(delimited.list_csv_files(spark, str(tmp_path)))
+        found = rows(read, "station", "valid")
+    assert found == [("JFK", "1"), ("station", "valid"), ("\ufeffBOS", "2")]
+
+
+def test_a_quoted_line_break_is_read_or_reported(spark, tmp_path, caplog):
+    (tmp_path / "a.csv").write_text('# 5" of snow\nstation,valid\n"J\nK",1\nBOS,2\n')
+    files = delimited.list_csv_files(spark, str(tmp_path))
+    assert rows(delimited.read_weather_csv(files, multi_line=True), "station") == ["BOS", "J\nK"]
+    assert "unclosed quote" not in caplog.text
+    delimited.read_weather_csv(files)
+    assert "2 line(s)" in caplog.text and "unclosed quote" in caplog.text
+
+
 @pytest.mark.parametrize("folder", [".", "absent"])
 def test_no_input_files_is_an_error(spark, tmp_path, folder):
     with pytest.raises(MissingInputError):
