@@ -2,20 +2,22 @@
 
 A document is an object (the overview), an array of entries, or an object of named sections.
 Outside its file it is always handled as rows of ``name``, ``section``, ``position`` and
-``entry``, the last being the entry's JSON text.
+``entry``, the last being the entry's JSON text. Positions count from 1. A member that is no section
+of its report is kept whole, as an entry with position 0.
 """
 
 import json
-from collections.abc import Iterator, Sequence
+import uuid
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructType
 
 from legwork.errors import MissingInputError
-from legwork.functions.parsing import strip
-from legwork.operators.ordering import number_rows
+from legwork.functions.once import with_columns_once
 from legwork.operators.routes import route_distances
 from legwork.sources.files import FileSlice, Storage, without_wildcards
 from legwork.sources.tables import small_table
@@ -26,11 +28,10 @@ ENTRY_SCHEMA = "name string, section string, position bigint, entry string"
 # The section name of documents that have no named sections.
 UNNAMED = "rows"
 
-# Above this size, a document that has one entry per line is read by several tasks.
-MAX_UNSPLIT_BYTES = 4 << 20
-
 _SEPARATOR = ",\n"
-_STRICT = {"mode": "FAILFAST"}
+_WHITE_SPACE = " \t\r\n"
+_STANDARD_JSON = {"allowSingleQuotes": "false"}
+_STRICT = {"mode": "FAILFAST", **_STANDARD_JSON}
 
 
 @dataclass(frozen=True)
@@ -50,6 +51,11 @@ class Layout:
     sections: tuple[str, ...] = (UNNAMED,)
     objects: tuple[str, ...] = ()
 
+    @property
+    def is_array(self) -> bool:
+        """Whether the document is one array of entries, which may be long."""
+        return self.sections == (UNNAMED,) and not self.objects
+
     @property
     def measures(self) -> list[str]:
         """The columns that hold figures."""
@@ -128,21 +134,41 @@ def document_path(folder: str, name: str) -> str:
 
 
 def write_report_json(report: DataFrame, folder: str, name: str) -> None:
-    """Write or replace a report's document, with one entry per line and nulls kept.
-
-    Executors sort and render the entries. Their files are then streamed into one, so the report
-    is never held in memory.
-    """
-    layout, storage = LAYOUTS[name], Storage(report.sparkSession)
+    """Write or replace a report's document, with one entry per line and nulls kept."""
+    layout = LAYOUTS[name]
     several = len(layout.sections) > 1
     report = materialize(report) if several else report
+    if layout.sort_by:
+        leading = F.desc(layout.sort_by) if layout.descending else F.asc(layout.sort_by)
+        report = report.orderBy(leading, layout.item, *report.columns)
+    sections = {
+        section: as_json(report.where(F.col("section") == section) if several else report)
+        for section in layout.sections
+    }
+    write_document(folder, name, sections, layout.objects)
+
+
+def as_json(rows: DataFrame) -> DataFrame:
+    """Flat rows as JSON objects. A brace within a text is escaped, so that readers can split."""
+    rendered = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    return rows.select(F.regexp_replace(rendered, r"\}(?!\z)", r"\\u007d"))
+
+
+def write_document(
+    folder: str, name: str, sections: Mapping[str, DataFrame], single: Collection[str] = ()
+) -> None:
+    """Write or replace a document from each section's sorted JSON texts.
+
+    A section is an array, unless it is listed as holding a ``single`` value. Executors write the
+    texts. Their files are then streamed into one, so the report is never held in memory.
+    """
+    storage = Storage(next(iter(sections.values())).sparkSession)
     with storage.staging(folder) as staging:
         parts = {}
-        for section in layout.sections:
-            rows = report.where(F.col("section") == section) if several else report
-            _rendered(rows, layout).write.text(f"{staging}/{section}", lineSep=_SEPARATOR)
+        for section, texts in sections.items():
+            texts.write.text(f"{staging}/{section}", lineSep=_SEPARATOR)
             parts[section] = storage.data_files(f"{staging}/{section}")
-        storage.assemble(document_path(folder, name), _pieces(layout, parts))
+        storage.assemble(document_path(folder, name), _pieces(parts, single))
 
 
 def present_documents(spark: SparkSession, folder: str, names: Sequence[str]) -> list[str]:
@@ -154,20 +180,21 @@ def present_documents(spark: SparkSession, folder: str, names: Sequence[str]) ->
 def read_entries(
     spark: SparkSession, folder: str, names: Sequence[str] = REPORT_NAMES
 ) -> DataFrame:
-    """The entries of the named documents, however they are indented; bad JSON is an error."""
-    large = {name: _entry_lines(spark, document_path(folder, name)) for name in names}
-    entries = _parse_whole(spark, folder, [name for name in names if large[name] is None])
-    for name, lines in large.items():
-        if lines is not None:
-            numbered = number_rows(lines, ["offset", "line_no"]).select("position", "entry")
-            labels = {"name": F.lit(name), "section": F.lit(UNNAMED)}
-            entries = entries.unionByName(numbered.withColumns(labels))
-    return entries
+    """The entries of the named documents, however they are indented; bad JSON is an error.
+
+    An array of flat objects is read by many tasks, and any other document by one.
+    """
+    storage = Storage(spark)
+    if empty := [name for name in names if not storage.size(document_path(folder, name))]:
+        raise MissingInputError(f"the documents {', '.join(empty)} in {folder} are empty files")
+    arrays = [name for name in names if LAYOUTS[name].is_array]
+    entries, split = _split_arrays(spark, folder, arrays)
+    return entries.unionByName(_parse_whole(spark, folder, [n for n in names if n not in split]))
 
 
 def typed_entries(entries: DataFrame, layout: Layout) -> DataFrame:
     """Entries as ``name``, ``position`` and the typed columns of their report."""
-    parsed = entries.withColumn("entry", F.from_json("entry", layout.schema))
+    parsed = entries.where("position > 0").withColumn("entry", F.from_json("entry", layout.schema))
     return parsed.select("name", F.col("position").cast("int"), "entry.*")
 
 
@@ -199,67 +226,102 @@ def read_route_distances(spark: SparkSession, folder: str) -> DataFrame:
     path = document_path(folder, "routes")
     if not Storage(spark).exists(path):
         raise MissingInputError(f"the route distance lookup is unavailable: there is no {path}")
-    schema, lines = LAYOUTS["routes"].schema, _entry_lines(spark, path)
-    if lines is None:
-        routes = spark.read.json(without_wildcards(path), schema, multiLine=True, **_STRICT)
-    else:
-        routes = lines.select(
-            F.from_json("entry", schema, _STRICT).alias("route")
-        ).select("route.*")
-    return route_distances(routes)
-
-
-def _entry_lines(spark: SparkSession, path: str) -> DataFrame | None:
-    """A large array with one entry per line, read by many tasks; None for any other document."""
-    if Storage(spark).size(path) <= MAX_UNSPLIT_BYTES:
-        return None
-    lines = spark.read.text(without_wildcards(path)).select(
-        F.col("_metadata.file_block_start").alias("offset"),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.rtrim(F.col("value"), F.lit(",")).alias("entry"),
+    return route_distances(typed_entries(read_entries(spark, folder, ["routes"]), LAYOUTS["routes"]))
+
+
+def _split_arrays(
+    spark: SparkSession, folder: str, names: Sequence[str]
+) -> tuple[DataFrame, list[str]]:
+    """The entries and the names of those documents that prove to be arrays of flat objects.
+
+    Documents are cut at every closing brace. The proof is that the first piece is a bracket and
+    an object, the last a closing bracket, and every other one a comma and an object.
+    """
+    if not names:
+        return small_table(spark, [], ENTRY_SCHEMA), []
+    piece, mark, number = F.ltrim(F.col("value"), F.lit(_WHITE_SPACE)), F.col("mark"), F.col("number")
+    text = F.concat(F.lit("["), F.substr(piece, F.lit(2)), F.lit("}]"))
+    objects = F.from_json(text, "array<string>", _STANDARD_JSON)
+    pieces = _scan(spark, folder, names, lineSep="}")
+    pieces = with_columns_once(pieces, {"objects": objects}).select(
+        "name",
+        "offset",
+        "file_size",
+        F.octet_length("value").alias("size"),
+        F.monotonically_increasing_id().alias("number"),
+        F.when(F.array_size("objects") == 1, F.concat(piece[0:1], F.lit("{}")))
+        .otherwise(F.rtrim(piece, F.lit(_WHITE_SPACE))[0:2])
+        .alias("mark"),
+        F.get("objects", 0).alias("entry"),
+    )
+    pieces = materialize(pieces)
+    splits = pieces.groupBy("name", "offset", "file_size").agg(
+        F.min(number).alias("first"),
+        F.count("*").alias("pieces"),
+        F.sum(F.col("size") + 1).alias("size"),
+        F.count_if(mark == ",{}").alias("inner"),
+        F.min_by(mark, number).alias("opening"),
+        F.max_by(mark, number).alias("closing"),
     )
-    entry = F.col("entry")
-    is_entry = F.json_array_length(F.concat(F.lit("["), entry, F.lit("]"))).eqNullSafe(1)
-    is_entry &= entry.startswith("{")
-    others = lines.where(~is_entry).select(entry).take(3)
-    return lines.where(is_entry) if sorted(row.entry for row in others) == ["[", "]"] else None
+    proven, shifts = [], []
+    for name, group in groupby(sorted(splits.collect()), key=lambda split: split.name):
+        own, before = list(group), 0
+        ends = own[0].opening, own[-1].closing, sum(split.pieces - split.inner for split in own)
+        # The sizes show a stray brace at the very end, which leaves no piece.
+        if ends == ("[{}", "]", 2) and sum(split.size for split in own) == own[0].file_size + 1:
+            proven.append(name)
+            for split in own:
+                shifts.append((name, split.offset, before + 1 - split.first))
+                before += split.pieces
+    placed = F.broadcast(small_table(spark, shifts, "name string, offset long, shift long"))
+    entries = pieces.where(mark != "]").join(placed, ["name", "offset"])
+    columns = "name", F.lit(UNNAMED), number + F.col("shift"), "entry"
+    return entries.select(*columns).toDF("name", "section", "position", "entry"), proven
 
 
 def _parse_whole(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
     if not names:
         return small_table(spark, [], ENTRY_SCHEMA)
-    paths = [without_wildcards(document_path(folder, name)) for name in names]
-    name = F.substring_index(F.col("_metadata.file_name"), ".", 1)
-    documents = spark.read.text(paths, wholetext=True).select(name.alias("name"), "value")
-
-    sectioned = [name for name, layout in LAYOUTS.items() if layout.sections != (UNNAMED,)]
+    # Spark's parser stops after one value, so a value is put behind the document that it must reach.
+    end, name, text = uuid.uuid4().hex, F.col("name"), F.col("text")
+    wrapped = F.concat(F.lit("["), F.ltrim(F.col("value"), F.lit("\ufeff")), F.lit(f',"{end}"]'))
+    values = F.from_json(wrapped, "array<string>", _STRICT)
+    malformed = F.raise_error(F.concat(F.lit("MALFORMED_RECORD in the document "), name))
+    document = F.when(F.get(values, 1) == end, values[0]).otherwise(malformed)
+    documents = with_columns_once(_scan(spark, folder, names, wholetext=True), {"value": document})
+
+    sectioned = [report for report, layout in LAYOUTS.items() if layout.sections != (UNNAMED,)]
     members = F.when(
-        F.col("name").isin(sectioned), F.from_json("value", "map<string, string>", _STRICT)
-    ).otherwise(F.create_map(F.lit(UNNAMED), strip(F.col("value"))))
-    known = sorted({section for layout in LAYOUTS.values() for section in layout.sections})
-    sections = documents.select("name", F.explode(members).alias("section", "text"))
+        name.isin(sectioned), F.from_json("value", "map<string, string>", _STRICT)
+    ).otherwise(F.create_map(F.lit(UNNAMED), "value"))
+    sections = documents.select(name, "value", F.explode(members).alias("section", "text"))
 
-    text = F.col("text")
+    known = [f"{report}/{section}" for report in names for section in LAYOUTS[report].sections]
+    is_known = F.concat_ws("/", name, "section").isin(known)
     as_array = F.when(text.startswith("{"), F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
-    numbered = F.posexplode(F.from_json(as_array, "array<string>", _STRICT)).alias("index", "entry")
-    entries = sections.where(F.col("section").isin(known)).select("name", "section", numbered)
-    position = (F.col("index") + 1).cast("long").alias("position")
-    return entries.select("name", "section", position, "entry")
+    other = F.to_json(F.from_json("value", "map<string, variant>")[F.col("section")])
+    listed = F.when(is_known, F.from_json(as_array, "array<string>", _STRICT)).otherwise(F.array(other))
+    entries = sections.select(name, "section", F.posexplode(listed).alias("index", "entry"))
+    position = (F.col("index") + is_known.cast("long")).alias("position")
+    return entries.select(name, "section", position, "entry")
 
 
-def _rendered(rows: DataFrame, layout: Layout) -> DataFrame:
-    if layout.sort_by:
-        leading = F.desc(layout.sort_by) if layout.descending else F.asc(layout.sort_by)
-        rows = rows.orderBy(leading, layout.item, *rows.columns)
-    return rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
+def _scan(spark: SparkSession, folder: str, names: Sequence[str], **options) -> DataFrame:
+    paths = [without_wildcards(document_path(folder, name)) for name in names]
+    return spark.read.text(paths, **options).select(
+        F.substring_index(F.col("_metadata.file_name"), ".", 1).alias("name"),
+        F.col("_metadata.file_block_start").alias("offset"),
+        "_metadata.file_size",
+        "value",
+    )
 
 
-def _pieces(layout: Layout, parts: dict[str, list[FileSlice]]) -> Iterator[str | FileSlice]:
-    named = layout.sections != (UNNAMED,)
+def _pieces(parts: dict[str, list[FileSlice]], single: Collection[str]) -> Iterator[str | FileSlice]:
+    named = UNNAMED not in parts
     for number, (section, files) in enumerate(parts.items()):
         if named:
             yield f"{',' if number else '{'}\n{json.dumps(section)}: "
-        opening, closing = ("", "") if section in layout.objects else ("[\n", "\n]")
+        opening, closing = ("", "") if section in single else ("[\n", "\n]")
         yield opening
         yield from files[:-1]
         yield from (FileSlice(path, length - len(_SEPARATOR)) for path, length in files[-1:])
@@ -268,7 +330,8 @@ def _pieces(layout: Layout, parts: dict[str, list[FileSlice]]) -> Iterator[str |
 
 
 def _with_members(entries: DataFrame) -> DataFrame:
-    return entries.withColumn("members", F.from_json("entry", "map<string, string>"))
+    members = F.from_json("entry", "map<string, string>")
+    return entries.where("position > 0").withColumn("members", members)
 
 
 def _member(role: str) -> Column:

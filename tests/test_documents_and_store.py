@@ -2,13 +2,14 @@ import json
 from datetime import datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from legwork.errors import MissingInputError
 from legwork.operators.reports import carrier_report
 from legwork.plans import publishing
 from legwork.sources import documents
 from legwork.sources.store import ServingStore
-from tests.support import assert_same_rows, flights, plan, rows, settings, values
+from tests.support import assert_same_rows, flights, rows, settings, values
 
 LEGS = [
     {"Origin": "jfk", "Distance": 1},
@@ -58,17 +59,48 @@ def test_the_most_flown_spelling_gives_the_distance(spark, results, tmp_path):
         documents.read_route_distances(spark, str(tmp_path))
 
 
-def test_large_documents_are_read_in_pieces_with_the_same_result(spark, results, monkeypatch):
-    def read():
-        entries = documents.read_entries(spark, str(results), ["overview", "ripple", "routes"])
-        return entries, documents.read_route_distances(spark, str(results))
-
-    expected = [rows(table) for table in read()]
-    monkeypatch.setattr(documents, "MAX_UNSPLIT_BYTES", 0)
+@pytest.mark.parametrize(
+    ("indent", "extra"), [(None, {}), (2, {}), (2, {"note": "a }, { b", "nested": {"a": [1]}})]
+)
+def test_arrays_are_read_in_pieces_however_they_are_indented(spark, tmp_path, indent, extra):
+    entries = [{"route": f"A-{number}", **extra} for number in range(40)]
+    (tmp_path / "routes.json").write_text(json.dumps(entries, indent=indent))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 150}):
-        entries, distances = read()
-        assert "line_no" in plan(entries) and "Scan json" not in plan(distances)
-        assert [rows(entries), rows(distances)] == expected
+        read = documents.read_entries(spark, str(tmp_path), ["routes"])
+        found = rows(read.withColumn("task", F.spark_partition_id()), "position", "entry", "task")
+    assert [(place, json.loads(entry)) for place, entry, _ in found] == list(enumerate(entries, 1))
+    assert (len({task for *_, task in found}) > 1) == (not extra)
+
+
+# Made up for the test: arrays with a flaw in their punctuation.
+@pytest.mark.parametrize(
+    ("opening", "comma", "closing", "count"),
+    [
+        ("[", "", "]", 3),
+        ("[", "", "]", 60_000),
+        ("[", ",", ",]", 3),
+        ("[", ",", "", 3),
+        ("[", ",", "]}", 3),
+        ("[", ",", "]] junk", 3),
+        ("", ",", "]", 3),
+    ],
+)
+def test_a_malformed_array_is_rejected_at_any_size(spark, tmp_path, opening, comma, closing, count):
+    entries = f"{comma}\n".join([json.dumps({"route": "A-B" * 25})] * count)
+    (tmp_path / "routes.json").write_text(f"{opening}\n{entries}\n{closing}")
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        documents.read_route_distances(spark, str(tmp_path)).collect()
+
+
+def test_unknown_members_are_stored_with_their_document(spark, tmp_path):
+    document = {"total": 7, "causes": [{"cause": "Nas", "total_min": 7}], "by_hour": ["x"]}
+    (tmp_path / "attribution.json").write_text(json.dumps(document))
+    store = ServingStore(spark, str(tmp_path / "store"))
+    publishing.upsert_reports(store, str(tmp_path))
+    extras = rows(store.entries().where("position = 0"), "section", "entry")
+    assert extras == [("by_hour", '["x"]'), ("total", "7")]
+    assert values(store.load_report("attribution"), "cause") == ["Nas"]
+    assert values(store.documents(), "entries", "volume") == [(1, 7)]
 
 
 def test_imports_replace_whole_documents_and_skip_absent_ones(spark, results, tmp_path):
