@@ -4,78 +4,86 @@ Raw rates mislead, because a carrier that flies evenings from congested hubs loo
 is. A ridge regression gives each level of each factor its own additive effect.
 """
 
-import math
+from itertools import permutations
 
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from legwork.errors import LegworkError
 from legwork.functions.figures import is_on_time
-from legwork.sources.tables import small_table
+from legwork.operators.joins import join_lookup
 from legwork.workspace import materialize
 
 FACTORS = {"carrier": "Reporting_Airline", "origin": "Origin", "hour": "DepHour"}
 
-# Up to this many levels the normal equations are solved directly; beyond it, by L-BFGS.
-MAX_DIRECT_LEVELS = 2048
+MAX_STEPS = 1000
 
-_ALL_LEVELS = 2**31 - 1
 
-
-def adjusted_on_time(
-    flights: DataFrame, penalty: float = 100.0, max_direct_levels: int = MAX_DIRECT_LEVELS
-) -> DataFrame:
+def adjusted_on_time(flights: DataFrame, penalty: float = 100.0, tolerance: float = 1e-5) -> DataFrame:
     """Per factor and level: its raw on-time rate, and the overall rate plus its own effect.
 
     The effects minimise the flights' squared errors plus ``penalty`` times the squared effects,
-    which pulls levels with few flights toward the average. Flights that share all three levels
-    enter the fit as one weighted cell.
+    which pulls levels with few flights toward the average. Each is within ``tolerance`` percentage
+    points of the exact solution.
     """
-    levels = [F.concat_ws(":", F.lit(factor), F.col(name)) for factor, name in FACTORS.items()]
+    if penalty <= 0:
+        raise ValueError(f"penalty must be positive, not {penalty}")
+    keys = [F.concat_ws(":", F.lit(factor), F.col(name)) for factor, name in FACTORS.items()]
     cells = materialize(
-        flights.groupBy(*FACTORS.values())
-        .agg(F.count("*").alias("flights"), (F.count_if(is_on_time()) * 100.0).alias("points"))
-        .select(F.array(*levels).alias("levels"), "flights", "points")
+        flights.groupBy(*FACTORS.values()).agg(
+            F.count("*").alias("flights"), (F.count_if(is_on_time()) * 100.0).alias("points")
+        )
     )
-    overall = cells.agg(F.sum("points") / F.sum("flights")).first()[0] or 0.0
-    centred = cells.withColumn("label", F.col("points") / F.col("flights") - overall)
-    effects = _fit_effects(centred, penalty, max_direct_levels)
+    count, points = F.col("flights"), F.col("points")
+    overall = cells.agg(F.sum(points) / F.sum(count)).first()[0] or 0.0
+    levels = cells.withColumn("key", F.explode(F.array(*keys))).groupBy("key")
+    levels = levels.agg(F.sum(count).alias("flights"), F.sum(points).alias("points"))
+    pairs = (F.struct(a.alias("key"), b.alias("other")) for a, b in permutations(keys, 2))
+    links = cells.select(count, F.inline(F.array(*pairs))).groupBy("key", "other")
+    links = materialize(links.agg(F.sum(count).alias("shared")))
 
-    per_level = cells.withColumn("key", F.explode("levels")).groupBy("key").sum("flights", "points")
+    equations = {"diagonal": count + float(penalty), "residual": points - overall * count}
+    # The matrix has no eigenvalue below the penalty, so the residual bounds the error.
+    solved = _conjugate_gradients(levels.withColumns(equations), links, tolerance * penalty)
     factor_and_level = F.split("key", ":", 2)
-    return per_level.join(effects, "key", "left").select(
+    return solved.select(
         factor_and_level[0].alias("factor"),
         factor_and_level[1].alias("level"),
-        F.col("sum(flights)").alias("flights"),
-        (F.col("sum(points)") / F.col("sum(flights)")).alias("raw_on_time_pct"),
-        (overall + F.coalesce("effect", F.lit(0.0))).alias("adjusted_on_time_pct"),
+        count,
+        (points / count).alias("raw_on_time_pct"),
+        (overall + F.col("effect")).alias("adjusted_on_time_pct"),
     )
 
 
-def _fit_effects(cells: DataFrame, penalty: float, max_direct_levels: int) -> DataFrame:
-    spark, schema, weight = cells.sparkSession, "key string, effect double", F.col("flights")
-    total, squared_weights, squared_labels = cells.agg(
-        F.sum(weight), F.sum(weight ** 2), F.sum(weight * F.col("label") ** 2)
-    ).first()
-    if not squared_labels:
-        return small_table(spark, [], schema)
+def _conjugate_gradients(levels: DataFrame, links: DataFrame, max_residual: float) -> DataFrame:
+    """Add the ``effect`` that solves the normal equations, whose other entries are ``links``.
 
-    encoder = CountVectorizer(
-        inputCol="levels", outputCol="features", vocabSize=_ALL_LEVELS
-    ).fit(cells)
-    keys = encoder.vocabulary
-    direct = len(keys) <= max_direct_levels
-    # MLlib averages the squared errors and divides its penalty by the label's standard deviation,
-    # which its direct solver takes over the population and L-BFGS over a weighted sample.
-    spread = math.sqrt(squared_labels / (total if direct else total - squared_weights / total))
-    model = LinearRegression(
-        weightCol="flights",
-        fitIntercept=False,
-        standardization=False,
-        regParam=penalty * spread / total,
-        solver="normal" if direct else "l-bfgs",
-        maxIter=10_000,
-        tol=1e-15,
-    ).fit(encoder.transform(cells))
-    return small_table(spark, zip(keys, model.coefficients.toArray().tolist()), schema)
+    The iteration is scaled by the diagonal and arranged as by Chronopoulos and Gear (1989), so a
+    step is one join and one aggregation, and only three sums leave the cluster.
+    """
+    residual, image = F.col("residual"), F.col("image")
+    scaled = residual / F.col("diagonal")
+    state = levels.withColumns(dict.fromkeys(("effect", "direction", "change"), F.lit(0.0)))
+    last_energy = step = float("inf")
+    for _ in range(MAX_STEPS):
+        sent = join_lookup(links, state.select("key", scaled).toDF("other", "value"), ["other"])
+        inflow = sent.select("key", (F.col("shared") * F.col("value")).alias("image"))
+        terms = state.withColumn("image", residual).unionByName(inflow, allowMissingColumns=True)
+        totals = (F.sum(name).alias(name) for name in terms.drop("key").columns)
+        state = materialize(terms.groupBy("key").agg(*totals))
+        sums = F.sum(residual * residual), F.sum(residual * scaled), F.sum(image * scaled)
+        squares, energy, curvature = state.agg(*sums).first()
+        if (squares or 0.0) <= max_residual**2:
+            return state
+        kept, last_energy = energy / last_energy, energy
+        step = energy / (curvature - kept * energy / step)
+        direction, change = scaled + kept * F.col("direction"), image + kept * F.col("change")
+        state = state.withColumns(
+            {
+                "direction": direction,
+                "change": change,
+                "effect": F.col("effect") + step * direction,
+                "residual": residual - step * change,
+            }
+        )
+    raise LegworkError(f"the effects did not converge in {MAX_STEPS} steps")

@@ -53,8 +53,7 @@ def test_reach_follows_long_paths_and_separates_legs_from_miles(spark):
     assert rows(reach) == [("C0", *row) for row in sorted(expected)]
 
 
-@pytest.mark.parametrize("max_direct_levels", [100, 0])
-def test_effects_solve_the_ridge_problem(spark, max_direct_levels):
+def test_effects_solve_the_ridge_problem(spark):
     draw = random.Random(6)
     sample = [
         (draw.choice("AB"), draw.choice(["A", "B:C", "D"]), draw.randrange(3)) for _ in range(900)
@@ -66,9 +65,7 @@ def test_effects_solve_the_ridge_problem(spark, max_direct_levels):
         {"Reporting_Airline": c, "Origin": o, "CRSDepTime": h * 100, "ArrDelay": 100 - y}
         for (c, o, h), y in zip(sample, on_time)
     ]
-    found = rows(
-        effects.adjusted_on_time(flights(spark, *legs), max_direct_levels=max_direct_levels)
-    )
+    found = rows(effects.adjusted_on_time(flights(spark, *legs)))
 
     levels = [dict(zip(effects.FACTORS, map(str, flight))) for flight in sample]
     design = np.array([[flight[row[0]] == row[1] for row in found] for flight in levels], float)
@@ -79,6 +76,25 @@ def test_effects_solve_the_ridge_problem(spark, max_direct_levels):
     assert [row[4] for row in found] == pytest.approx(exact, rel=1e-6)
 
 
+def test_effects_of_thousands_of_skewed_and_entangled_levels(spark):
+    draw, count = np.random.default_rng(0), 60_000
+    origin = np.concatenate([np.arange(2500), draw.zipf(1.3, count - 2500) % 2500])
+    carrier = np.where(draw.random(count) < 0.9, origin % 4, draw.integers(4, size=count))
+    hour = draw.integers(6, size=count)
+    points = (draw.random(count) < 0.9 - 0.1 * carrier - 0.05 * hour) * 100.0
+    ddl = "Reporting_Airline long, Origin long, DepHour long, ArrDelay double"
+    legs = small_table(spark, zip(carrier, origin, hour, 100 - points), ddl)
+
+    first = {"carrier": 0, "hour": 4, "origin": 10}
+    columns = np.stack([carrier, hour + 4, origin + 10], axis=1)
+    gram, target = 100 * np.eye(2510), np.zeros(2510)
+    np.add.at(gram, (columns[:, :, None], columns[:, None, :]), 1)
+    np.add.at(target, columns, (points - points.mean())[:, None])
+    exact = np.linalg.solve(gram, target) + points.mean()
+    found = {first[row[0]] + int(row[1]): row[4] for row in rows(effects.adjusted_on_time(legs))}
+    assert found == pytest.approx(dict(enumerate(exact)), abs=1e-5)
+
+
 def test_nothing_to_explain(spark):
     uniform = effects.adjusted_on_time(flights(spark, {}, {"Origin": "BOS"}))
     assert values(uniform, "adjusted_on_time_pct") == [100.0] * 4
