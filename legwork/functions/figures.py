@@ -29,7 +29,8 @@ def exact_total(value: Column | str) -> Column:
 
     Adding doubles such as 0.1 drifts by an amount that depends on row order, which can tip a
     mean across a rounding tie or a threshold. Values of up to six decimals are whole numbers of
-    millionths, and adding those is exact and far cheaper than decimal arithmetic.
+    millionths. Adding those is far cheaper than decimal arithmetic, and exact while a total stays
+    below 9e9. Beyond that it is as precise as any sum of doubles.
     """
     value = F.col(value) if isinstance(value, str) else value
     scaled = value * _MILLION

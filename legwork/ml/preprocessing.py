@@ -12,6 +12,7 @@ from legwork.ml.variants import CATEGORY_FEATURES
 from legwork.operators.joins import broadcast_if_small, join_lookup
 from legwork.operators.ordering import OrderedScan
 from legwork.operators.quality import aggregate_to_rows
+from legwork.operators.rotations import ROTATION_KEY
 from legwork.schemas import (
     HISTORY_COLUMNS,
     LAST_TRAINING_YEAR,
@@ -81,14 +82,24 @@ def delay_labels(df: DataFrame, threshold: float = ON_TIME_MINUTES) -> DataFrame
 def labelled_rows(features: DataFrame, missing: str = SKIP) -> DataFrame:
     """Feature-table rows with labels and prior delay; incomplete ones are skipped or filled.
 
-    The stored running delay includes the leg's own outcome. Taking that out again leaves the sum
-    over earlier legs, without sorting the rotations a second time.
+    A leg's prior delay is the running delay stored with the leg before it, so its own outcome
+    never enters. ``features`` must therefore hold whole days.
     """
     if missing not in (SKIP, FILL):
         raise ValueError(f"missing must be {SKIP!r} or {FILL!r}, not {missing!r}")
-    prior = F.coalesce(F.col("cumulative_delay") - F.col("ArrDelay"), F.lit(0.0))
-    rows = delay_labels(features).withColumn("cumulative_delay_prior", prior)
-    return rows.where(_is_complete()) if missing == SKIP else rows.fillna(NEUTRAL_VALUES)
+    kept = features.where(_is_complete()) if missing == SKIP else features
+    following = features.where(F.col("flight_leg").isNotNull()).select(
+        *ROTATION_KEY,
+        (F.col("flight_leg") + 1).alias("flight_leg"),
+        F.col("cumulative_delay").alias("cumulative_delay_prior"),
+    )
+    rows = join_lookup(delay_labels(kept), following, [*ROTATION_KEY, "flight_leg"])
+    return rows.fillna({"cumulative_delay_prior": 0.0, **NEUTRAL_VALUES})
+
+
+def fill_values(train: DataFrame) -> dict[str, float]:
+    """The training mean of each mean-filled column, 0 if it has no values."""
+    return train.agg(*(_fill_value(F.col(n)).alias(n) for n in MEAN_FILLED)).first().asDict()
 
 
 def impute_means(
@@ -139,10 +150,9 @@ class Preprocessor:
     @classmethod
     def fit(cls, train: DataFrame) -> "Preprocessor":
         """Learn from all training flights, those that the models later skip included."""
-        means = train.agg(*(_fill_value(F.col(name)).alias(name) for name in MEAN_FILLED)).first()
         categories = broadcast_if_small(index_categories(train))
         sizes = dict(categories.groupBy("column_name").count().collect())
-        return cls(means.asDict(), categories, {n: sizes.get(n, 0) for n in CATEGORY_FEATURES})
+        return cls(fill_values(train), categories, {n: sizes.get(n, 0) for n in CATEGORY_FEATURES})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Preprocessor":

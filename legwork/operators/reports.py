@@ -1,6 +1,6 @@
 """Punctuality reports over clean flights or the feature table.
 
-Each report is one scan and one aggregation whose partial results are combined before the shuffle,
+Reports are aggregations of a few columns whose partial results are combined before the shuffle,
 so a carrier or airport with most of the flights costs no more than any other.
 """
 

@@ -29,7 +29,11 @@ ROTATION_INPUTS = (*LEG_COLUMNS, "ArrDelay")
 # Scheduled minutes on the ground at which the bands of the turnaround report begin.
 TURN_CUTS = (0, 30, 45, 60, 90, 120)
 
+# A westbound leg can arrive this much earlier by the clock than it left. More means the next day.
+MAX_CLOCK_GAIN_MINUTES = 180
+
 _SPREAD, _SHARD = "_spread", "_shard"
+_EXACT = "decimal(38, 15)"
 
 
 def has_tail() -> Column:
@@ -127,16 +131,16 @@ def delay_chains(flights: DataFrame) -> DataFrame:
     scanned = _scan_rotations(
         flights.where(has_tail()).select(*ROTATION_KEY, *LEG_ORDER),
         totals={"legs_before": F.lit(1), "run": is_on_time().cast("int")},
+        previous={"after_late": is_late()},
     )
     late_leg = F.when(is_late(), F.col("legs_before") + 1)
-    root_delay = F.min_by("ArrDelay", late_leg)
     runs = scanned.groupBy(*ROTATION_KEY, _SPREAD, "run").agg(
         F.min(late_leg).cast("int").alias("first_leg"),
         F.count(late_leg).cast("int").alias("legs"),
         F.min_by("Origin", late_leg).alias("root_airport"),
         F.max_by("Dest", late_leg).alias("end_airport"),
-        root_delay.alias("root_delay_min"),
-        (F.sum(F.when(is_late(), F.col("ArrDelay"))) - root_delay).alias("knock_on_min"),
+        F.min_by("ArrDelay", late_leg).alias("root_delay_min"),
+        F.sum(F.when(is_late() & F.col("after_late"), F.col("ArrDelay"))).alias("knock_on_min"),
         F.bool_or(is_on_time()).alias("recovered"),
     )
     return runs.where(F.col("legs") >= 2).drop(_SPREAD, "run")
@@ -147,18 +151,21 @@ def turnaround_absorption(flights: DataFrame, cuts: Sequence[int] = TURN_CUTS) -
 
     A turn is two consecutive legs that meet at one airport, so both clock times are local to it.
     ``turn_from_min`` is the greatest of the ``cuts`` that its scheduled length reaches. Legs that
-    are due to leave before the previous one is due to arrive are no turn.
+    are due to leave before the previous one is due to arrive are no turn, and so are those after a
+    leg that arrives past midnight.
     """
+    leaves, arrives = (minute_of_day(F.col(name)) for name in ("CRSDepTime", "CRSArrTime"))
+    overnight = F.coalesce(arrives < leaves - MAX_CLOCK_GAIN_MINUTES, F.lit(False))
     scanned = _scan_rotations(
         flights.where(has_tail()),
         totals={},
         previous={
             "inbound_delay": F.col("ArrDelay"),
             "inbound_dest": F.col("Dest"),
-            "inbound_due": minute_of_day(F.col("CRSArrTime")),
+            "inbound_due": F.when(~overnight, arrives),
         },
     )
-    ground_time = minute_of_day(F.col("CRSDepTime")) - F.col("inbound_due")
+    ground_time = leaves - F.col("inbound_due")
     length = F.array_max(F.array(*(F.when(ground_time >= cut, cut) for cut in cuts)))
     turns = scanned.where((F.col("inbound_dest") == F.col("Origin")) & (ground_time >= min(cuts)))
     came_late = is_late("inbound_delay")
@@ -202,7 +209,11 @@ def aircraft_days(flights: DataFrame) -> DataFrame:
     """
     leg = F.struct(*LEG_ORDER)
     first, last = F.min(leg), F.max(leg)
-    passed_on = F.sum(F.greatest("ArrDelay", F.lit(0.0))) - F.greatest(last["ArrDelay"], F.lit(0.0))
+    own, of_last = (F.greatest(delay, F.lit(0.0)) for delay in ("ArrDelay", last["ArrDelay"]))
+    # Which leg is last is known only at the end. Taking it out of a decimal sum leaves no residue.
+    exact = F.try_sum(own.try_cast(_EXACT)) - of_last.try_cast(_EXACT)
+    fits = F.count(own.try_cast(_EXACT)) == F.count("*")
+    passed_on = F.coalesce(F.when(fits, exact.cast("double")), F.sum(own) - of_last)
     rotations = flights.where(has_tail()).groupBy(*ROTATION_KEY)
     return rotations.agg(
         F.count("*").cast("int").alias("legs"),

@@ -9,6 +9,8 @@ WITH turns AS (
     WHERE outbound.flight_leg = inbound.flight_leg + 1 AND outbound.Origin = inbound.Dest
       AND inbound.CRSArrTime BETWEEN 0 AND 2400 AND inbound.CRSArrTime % 100 < 60
       AND outbound.CRSDepTime BETWEEN 0 AND 2400 AND outbound.CRSDepTime % 100 < 60
+      AND NOT (inbound.CRSDepTime BETWEEN 0 AND 2400 AND inbound.CRSDepTime % 100 < 60
+               AND inbound.CRSArrTime < inbound.CRSDepTime - 300)
 )
 SELECT airline,
        list_max(list_filter([0, 30, 45, 60, 90, 120], lambda cut: cut <= ground_time))

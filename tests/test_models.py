@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from legwork.ml import metrics, preprocessing, scoring, validation
+from legwork.ml import boosting, metrics, preprocessing, scoring, validation
 from legwork.ml.bundles import Bundle, Evaluation
 from legwork.ml.variants import POST_DEPARTURE, PRE_DEPARTURE, VARIANTS, Boosting
 from legwork.operators.features import build_features
@@ -94,6 +94,37 @@ def test_training_on_one_row_or_on_none(spark, tiny, tmp_path):
     assert Bundle.load(spark, str(tmp_path), POST.name).evaluate(test) == Evaluation(1)
 
 
+def test_a_leg_s_own_outcome_leaves_its_features_bit_identical(spark, zones):
+    own_delays = {"N1": 20.2, "N2": 500.7, "N3": 1e17}
+    legs = [
+        {"FlightDate": "2024-07-01", "Tail_Number": tail, "CRSDepTime": time, "ArrDelay": delay}
+        for tail, own in own_delays.items()
+        for time, delay in ((800, 7.1), (1200, own))
+    ]
+    features = materialize(build_features(flights(spark, {}, *legs), observations(spark), zones))
+    second = preprocessing.model_inputs(features, missing=preprocessing.FILL).where("flight_leg = 2")
+    vectors = values(second, *POST.features)
+    assert vectors == vectors[:1] * 3
+    assert vectors[0][POST.features.index("cumulative_delay_prior")] == 7.1
+
+
+def test_neither_the_cores_nor_repeating_all_rows_change_a_model(spark, root, monkeypatch):
+    monkeypatch.setattr(boosting, "MIN_PARTITION_ROWS", 200)
+    features = read_features(spark, f"{root}/processed")
+    labelled = materialize(preprocessing.labelled_rows(features, preprocessing.FILL))
+    preprocessor = preprocessing.Preprocessor.fit(labelled)
+
+    def estimates(cores, examples):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        laid_out = boosting.TrainingSet.of(examples, preprocessor, POST.features)
+        model = boosting.train_regressor(laid_out, FEW_TREES)
+        return rows(boosting.with_minutes(laid_out.examples, model), "minutes")
+
+    expected = estimates(2, labelled)
+    assert estimates(16, labelled.repartition(7)) == expected
+    assert estimates(2, labelled.union(labelled)) == pytest.approx(expected)
+
+
 def test_metrics_match_their_definitions(spark):
     draw = random.Random(7)
     delays = np.array([draw.randrange(-10, 40) for _ in range(300)], float)

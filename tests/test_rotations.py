@@ -76,3 +76,25 @@ def test_history_ignores_later_years_and_leaves_unseen_keys_null(spark):
     legs = flights(spark, {"ArrDelay": 15, "DepDelay": 4}, later, unseen)
     known = (1, 15.0, 1.0, 15.0, 1.0, 4.0, None)
     assert rows(history.attach_history(legs), *HISTORY_COLUMNS) == [(None,) * 7, known, known]
+
+
+def test_sums_over_other_legs_keep_no_trace_of_the_leg_left_out(spark):
+    legs = []
+    for tail, own in enumerate((20.2, 500.7, 1e17)):
+        for time, delay in ((800, own), (900, 17.1)):
+            legs.append({"Tail_Number": f"first {tail}", "CRSDepTime": time, "ArrDelay": delay})
+            legs.append({"Tail_Number": f"last {tail}", "CRSDepTime": 2000 - time, "ArrDelay": delay})
+    clean = flights(spark, *legs)
+    chains = rotations.delay_chains(clean.where("Tail_Number LIKE 'first%'"))
+    days = rotations.aircraft_days(clean.where("Tail_Number LIKE 'last%'"))
+    assert rows(chains, "knock_on_min") == rows(days, "inherited_total") == [17.1] * 3
+
+
+def test_no_turn_follows_a_leg_that_arrives_after_midnight(spark):
+    schedule = [("N1", 2200, 30, 2330), ("N2", 1000, 955, 1030)]
+    legs = []
+    for tail, leaves, arrives, leaves_again in schedule:
+        legs.append({"Tail_Number": tail, "CRSDepTime": leaves, "CRSArrTime": arrives})
+        legs.append({"Tail_Number": tail, "CRSDepTime": leaves_again, "Origin": "LAX"})
+    turns = rotations.turnaround_absorption(flights(spark, *legs))
+    assert rows(turns, "turn_from_min", "turns") == [(30, 1)]
