@@ -8,7 +8,8 @@ from legwork.functions.figures import exact_mean, is_late, percent_where, rounde
 from legwork.functions.once import with_columns_once
 from legwork.functions.parsing import non_empty
 from legwork.operators.joins import join_lookup
-from legwork.schemas import HOURLY_COLUMNS, WEATHER_MEASURES
+from legwork.operators.months import MonthCounts, in_months, month_shards
+from legwork.schemas import HOURLY_COLUMNS, MONTH_COLUMNS, WEATHER_MEASURES
 
 # Adverse weather: visibility below these miles, wind above these knots, or one of these codes
 # (rain, snow, thunderstorm, drizzle, freezing, hail, small hail).
@@ -19,7 +20,7 @@ PRECIPITATION_CODES = ("RA", "SN", "TS", "DZ", "FZ", "GR", "GS")
 ADVERSE_FLAGS = ("is_low_visibility", "is_high_wind", "has_precipitation")
 HOUR_KEY = ("iata_code", "obs_date", "obs_hour")
 
-_HOUR = "_epoch_hour"
+_HOUR, _SHARD = "_epoch_hour", "_shard"
 
 
 def attach_timezone(flights: DataFrame, zones: DataFrame) -> DataFrame:
@@ -27,15 +28,20 @@ def attach_timezone(flights: DataFrame, zones: DataFrame) -> DataFrame:
     return join_lookup(flights, zones.withColumnRenamed("origin_iata", "Origin"), ["Origin"])
 
 
+def valid_zone(spark: SparkSession, zone: Column) -> Column:
+    """A time zone's name, or null for one that would fail a conversion. Meant for small tables."""
+    java = spark.sparkContext._jvm.java
+    names = F.split(F.lit(java.lang.String.join(",", java.time.ZoneId.getAvailableZoneIds())), ",")
+    return F.when(F.array_contains(names, zone), zone)
+
+
 def departure_utc(flights: DataFrame, zones: DataFrame) -> DataFrame:
     """Add ``origin_tz`` and the scheduled departure as an instant, with its UTC date and hour.
 
     The last three are null without a valid zone name or a valid HHMM time.
     """
-    # An unknown zone would fail the conversion, so names are vetted once, on the small side.
     zone = F.col("origin_tz")
-    known = F.array_contains(_zone_names(flights.sparkSession), zone)
-    vetted = zones.select("origin_iata", zone, F.when(known, zone).alias("_valid_tz"))
+    vetted = zones.select("origin_iata", zone, valid_zone(zones.sparkSession, zone).alias("_valid_tz"))
     instant = clock.local_to_instant(F.col("FlightDate"), F.col("CRSDepTime"), F.col("_valid_tz"))
     timed = with_columns_once(attach_timezone(flights, vetted), {"dep_utc_ts": instant})
     return timed.drop("_valid_tz").withColumns(
@@ -60,8 +66,14 @@ def hourly_weather(weather: DataFrame, with_counts: bool = False) -> DataFrame:
     )
 
 
-def join_hourly_weather(flights: DataFrame, hourly: DataFrame) -> DataFrame:
-    """Add the weather of each flight's origin in the UTC hour of ``dep_utc_ts``; no row is lost."""
+def join_hourly_weather(
+    flights: DataFrame, hourly: DataFrame, by_month: MonthCounts | None = None
+) -> DataFrame:
+    """Add the weather of each flight's origin in the UTC hour of ``dep_utc_ts``; no row is lost.
+
+    Given the months' sizes as ``by_month``, the join's shuffle also gathers the flights by month,
+    so that they can be written without another one. A hot origin and hour is then not split.
+    """
     observed = hourly.select(
         F.col("iata_code").alias("Origin"),
         clock.epoch_hour_of(F.col("obs_date"), F.col("obs_hour")).alias(_HOUR),
@@ -71,7 +83,20 @@ def join_hourly_weather(flights: DataFrame, hourly: DataFrame) -> DataFrame:
     # outside any calendar instead, which match nothing and spread evenly.
     no_hour = F.xxhash64("FlightDate", "CRSDepTime").bitwiseAND((1 << 60) - 1) + (1 << 60)
     due = flights.withColumn(_HOUR, F.coalesce(clock.epoch_hour(F.col("dep_utc_ts")), no_hour))
-    return join_lookup(due, observed, ["Origin", _HOUR]).drop(_HOUR)
+    if by_month is None:
+        return join_lookup(due, observed, ["Origin", _HOUR]).drop(_HOUR)
+
+    # An hour at the edge of a month goes to both months in which its flights can be dated.
+    day = F.date_from_unix_date(F.floor(F.col(_HOUR) / 24).cast("int"))
+    months = F.array(*(F.trunc(F.date_add(day, days), "month") for days in (-2, 1)))
+    observed = observed.withColumn("_month", F.explode(F.array_distinct(months)))
+    observed = observed.withColumns(clock.month_columns(F.col("_month"))).where(in_months(by_month))
+    partitions, shard = month_shards(flights.sparkSession, by_month, F.xxhash64("Origin", _HOUR))
+    due, observed = (
+        side.withColumn(_SHARD, shard).repartitionById(partitions, _SHARD) for side in (due, observed)
+    )
+    joined = due.join(observed, [_SHARD, *MONTH_COLUMNS, "Origin", _HOUR], "left")
+    return joined.select(*flights.columns, *HOURLY_COLUMNS)
 
 
 def has_precipitation_code(codes: Column) -> Column:
@@ -92,10 +117,12 @@ def weather_flags(
     return flights.withColumns({name: flag.cast("int") for name, flag in flags.items()})
 
 
-def flights_with_weather(flights: DataFrame, weather: DataFrame, zones: DataFrame) -> DataFrame:
+def flights_with_weather(
+    flights: DataFrame, weather: DataFrame, zones: DataFrame, by_month: MonthCounts | None = None
+) -> DataFrame:
     """Every flight with its UTC departure, that hour's weather at its origin and the flags."""
     timed = departure_utc(flights, zones)
-    return weather_flags(join_hourly_weather(timed, hourly_weather(weather)))
+    return weather_flags(join_hourly_weather(timed, hourly_weather(weather), by_month))
 
 
 def weather_before_departure(
@@ -189,8 +216,3 @@ def _validity_spans(readings: DataFrame, max_age_minutes: int) -> DataFrame:
         }
     )
     return spans.where(F.col("first_minute") <= F.col("last_minute")).drop(_HOUR)
-
-
-def _zone_names(spark: SparkSession) -> Column:
-    java = spark.sparkContext._jvm.java
-    return F.split(F.lit(java.lang.String.join(",", java.time.ZoneId.getAvailableZoneIds())), ",")

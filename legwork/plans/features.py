@@ -6,13 +6,21 @@ files it was made from. Comparing that with the files as they are now shows what
 
 import logging
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from legwork.operators import quality
 from legwork.operators.features import complete_features
 from legwork.operators.history import attach_history
-from legwork.operators.months import Month, MonthCounts, in_months, month_counts, with_neighbours
+from legwork.operators.months import (
+    MAX_SHARD_ROWS,
+    Month,
+    MonthCounts,
+    in_months,
+    month_counts,
+    with_neighbours,
+)
 from legwork.operators.rotations import rotation_features
 from legwork.operators.weather import flights_with_weather
 from legwork.plans import layout
@@ -38,8 +46,8 @@ def run_feature_job(
     spark: SparkSession, processed: str, zones: DataFrame, through_year: int = LAST_TRAINING_YEAR
 ) -> DataFrame:
     """Store the weather checkpoint and then the feature table, and return the latter."""
-    store_flights_with_weather(spark, processed, zones)
-    return store_features(spark, processed, through_year)
+    with_weather, counts = _store_checkpoint(spark, processed, zones)
+    return _store_features(with_weather, processed, counts, through_year)
 
 
 def store_flights_with_weather(spark: SparkSession, processed: str, zones: DataFrame) -> DataFrame:
@@ -48,30 +56,16 @@ def store_flights_with_weather(spark: SparkSession, processed: str, zones: DataF
     A complete checkpoint that was made from the same tables and zones is kept, so a job that
     stopped after it does not repeat the join.
     """
-    path = f"{processed}/{layout.FLIGHTS_WITH_WEATHER}"
-    flights, weather = _clean_tables(spark, processed)
-    basis = _current_basis(spark, processed, zones)
-    if tables.is_complete(spark, path) and _read_basis(spark, path)[0] == basis:
-        log.info("resuming from the checkpoint %s", path)
-    else:
-        matched = flights_with_weather(flights, weather, zones)
-        tables.write_partitioned(matched, path, month_counts(flights))
-        _record_basis(spark, path, basis)
-    return tables.read_partitioned(spark, path)
+    return _store_checkpoint(spark, processed, zones)[0]
 
 
 def store_features(
     spark: SparkSession, processed: str, through_year: int = LAST_TRAINING_YEAR
 ) -> DataFrame:
     """Replace the feature table from the checkpoint, verify it and report its coverage."""
-    source, path = f"{processed}/{layout.FLIGHTS_WITH_WEATHER}", f"{processed}/{layout.FEATURES}"
     counts = month_counts(tables.read_partitioned(spark, f"{processed}/{layout.FLIGHTS_CLEAN}"))
-    features = complete_features(tables.read_partitioned(spark, source), through_year, counts)
-    tables.write_partitioned(features, path, by_month=True)
-    stored = tables.verify_written(spark, path, features.schema, sum(counts.values()))
-    _record_basis(spark, path, _read_basis(spark, source)[0], through_year)
-    report_coverage(quality.enrichment_coverage(stored, quality.feature_checks()).collect())
-    return stored
+    with_weather = tables.read_partitioned(spark, f"{processed}/{layout.FLIGHTS_WITH_WEATHER}")
+    return _store_features(with_weather, processed, counts, through_year)
 
 
 def refresh_features(
@@ -81,20 +75,25 @@ def refresh_features(
 
     Rotations never cross a date, so only months with new flights or weather are joined and sorted
     again. If the training years gained flights, the other months get new history columns and
-    nothing else. The basis is recorded last, so repeating a stopped refresh completes it.
+    nothing else. If a stored month has lost all its flights, both tables are built anew. The basis
+    is recorded last, so repeating a stopped refresh completes it.
     """
     source, path = f"{processed}/{layout.FLIGHTS_WITH_WEATHER}", f"{processed}/{layout.FEATURES}"
     flights, weather = _clean_tables(spark, processed)
     basis, counts = _current_basis(spark, processed, zones), month_counts(flights)
+    stored = {table: _stored_counts(spark, table) for table in (source, path)}
+    if any(months.keys() - counts.keys() for months in stored.values()):
+        run_feature_job(spark, processed, zones, through_year)
+        return sorted(counts)
 
-    stale = _stale_months(spark, source, basis, counts)
+    stale = _stale_months(_read_basis(spark, source)[0], stored[source], basis, counts)
     if stale or not tables.is_complete(spark, source):
         nearby = weather.where(in_months(with_neighbours(stale)))
         matched = flights_with_weather(flights.where(in_months(stale)), nearby, zones)
         tables.replace_months(matched, source, counts)
         _record_basis(spark, source, basis)
 
-    stale = _stale_months(spark, path, basis, counts)
+    stale = _stale_months(_read_basis(spark, path)[0], stored[path], basis, counts)
     kept_columns = [name for name in FEATURE_COLUMNS if name not in HISTORY_COLUMNS]
     changed = tables.read_partitioned(spark, source).where(in_months(stale))
     rows = rotation_features(changed).select(*kept_columns)
@@ -123,9 +122,48 @@ def report_coverage(coverage: Iterable[Row]) -> bool:
     return healthy
 
 
+def _store_checkpoint(
+    spark: SparkSession, processed: str, zones: DataFrame
+) -> tuple[DataFrame, MonthCounts]:
+    path = f"{processed}/{layout.FLIGHTS_WITH_WEATHER}"
+    (flights, weather), basis = run_concurrently(
+        spark, partial(_clean_tables, spark, processed), partial(_current_basis, spark, processed, zones)
+    )
+    counts = month_counts(flights)
+    if tables.is_complete(spark, path) and _read_basis(spark, path)[0] == basis:
+        log.info("resuming from the checkpoint %s", path)
+    else:
+        in_one_shuffle = not _has_hot_hour(flights, counts)
+        matched = flights_with_weather(flights, weather, zones, counts if in_one_shuffle else None)
+        tables.write_partitioned(matched, path, counts, by_month=in_one_shuffle)
+        _record_basis(spark, path, basis)
+    return tables.read_partitioned(spark, path), counts
+
+
+def _has_hot_hour(flights: DataFrame, counts: MonthCounts) -> bool:
+    """Whether more flights leave one origin in one hour than a task should take."""
+    if max(counts.values(), default=0) <= MAX_SHARD_ROWS:
+        return False
+    hours = flights.groupBy("Origin", "FlightDate", "DepHour").count()
+    return not hours.where(hours["count"] > MAX_SHARD_ROWS).isEmpty()
+
+
+def _store_features(
+    with_weather: DataFrame, processed: str, counts: MonthCounts, through_year: int
+) -> DataFrame:
+    spark, path = with_weather.sparkSession, f"{processed}/{layout.FEATURES}"
+    features = complete_features(with_weather, through_year, counts)
+    tables.write_partitioned(features, path, by_month=True)
+    stored = tables.verify_written(spark, path, features.schema, sum(counts.values()))
+    basis, _ = _read_basis(spark, f"{processed}/{layout.FLIGHTS_WITH_WEATHER}")
+    _record_basis(spark, path, basis, through_year)
+    report_coverage(quality.enrichment_coverage(stored, quality.feature_checks()).collect())
+    return stored
+
+
 def _clean_tables(spark: SparkSession, processed: str) -> list[DataFrame]:
-    names = (layout.FLIGHTS_CLEAN, layout.WEATHER_CLEAN)
-    return [tables.read_partitioned(spark, f"{processed}/{name}") for name in names]
+    paths = (f"{processed}/{name}" for name in (layout.FLIGHTS_CLEAN, layout.WEATHER_CLEAN))
+    return run_concurrently(spark, *(partial(tables.read_partitioned, spark, p) for p in paths))
 
 
 def _current_basis(spark: SparkSession, processed: str, zones: DataFrame) -> Basis:
@@ -143,12 +181,15 @@ def _current_basis(spark: SparkSession, processed: str, zones: DataFrame) -> Bas
     return basis
 
 
-def _stale_months(spark: SparkSession, path: str, basis: Basis, counts: MonthCounts) -> list[Month]:
+def _stored_counts(spark: SparkSession, path: str) -> MonthCounts:
+    is_complete = tables.is_complete(spark, path)
+    return month_counts(tables.read_partitioned(spark, path)) if is_complete else {}
+
+
+def _stale_months(
+    recorded: Basis, stored: MonthCounts, basis: Basis, counts: MonthCounts
+) -> list[Month]:
     """The months made from other inputs, and any that a stopped write left with too few rows."""
-    if not tables.is_complete(spark, path):
-        return sorted(counts)
-    recorded, _ = _read_basis(spark, path)
-    stored = month_counts(tables.read_partitioned(spark, path))
     return [m for m in sorted(counts) if (recorded.get(m), stored.get(m)) != (basis[m], counts[m])]
 
 

@@ -126,7 +126,9 @@ def _digest(columns: Sequence[str]) -> Column:
 def _gathered(df: DataFrame, sizes: MonthCounts | None) -> DataFrame:
     if sizes is None:
         return df.hint("rebalance", *MONTH_COLUMNS)
-    partitions, shard = month_shards(df.sparkSession, sizes, F.spark_partition_id())
+    # The values part the rows of one input split, and the split parts the copies of one row.
+    spread = F.xxhash64(F.spark_partition_id(), *df.columns)
+    partitions, shard = month_shards(df.sparkSession, sizes, spread)
     return df.withColumn("_shard", shard).repartitionById(partitions, "_shard").drop("_shard")
 
 

@@ -126,9 +126,10 @@ def test_history_adds_no_shuffle_to_the_rotations(spark, zones, stored):
     assert not re.search("Python|Cartesian|NestedLoop", text)
 
 
-def test_a_hot_month_is_written_by_several_tasks_and_the_others_by_one(spark, tmp_path):
-    copies = spark.range(0, 200_000, 1, 8).selectExpr(
-        "'same' AS text", "2023 AS Year", "int(if(id % 100 < 98, 1, 2 + id % 2)) AS Month"
+@pytest.mark.parametrize(("text", "splits"), [("'same'", 8), ("string(id)", 1)])
+def test_a_hot_month_is_written_by_several_tasks_and_others_by_one(spark, tmp_path, text, splits):
+    copies = spark.range(0, 200_000, 1, splits).selectExpr(
+        f"{text} AS text", "2023 AS Year", "int(if(id % 100 < 98, 1, 2 + id % 2)) AS Month"
     )
     with settings(spark, MANY_BLOCKS):
         write_partitioned(copies, str(tmp_path), month_counts(copies))
@@ -146,6 +147,24 @@ def test_the_rotation_shuffle_can_gather_months_too(spark, stored):
     assert_same_rows(legs, rotations.rotation_features(clean))
 
 
+def test_the_weather_join_can_gather_months_too(spark, zones):
+    legs = [
+        {"FlightDate": day, "Origin": origin, "CRSDepTime": time}
+        for day in ("2023-06-30", "2023-07-01")
+        for origin in ("JFK", "LAX", "BNA")
+        for time in (0, 2300, 2400)
+    ]
+    clean = flights(spark, *legs)
+    hours = [{"station": s, "valid": f"2023-07-01 {h}:10", "tmpf": h} for s in ("JFK", "LAX") for h in range(9)]
+    seen = observations(spark, *hours)
+    with settings(spark, NO_BROADCASTS):
+        matched = weather.flights_with_weather(clean, seen, F.broadcast(zones), month_counts(clean))
+        assert len(re.findall(r"^\(\d+\) Exchange\nInput.*ArrDelay", plan(matched), re.MULTILINE)) == 1
+        assert len(set(rows(matched.withColumn("task", F.spark_partition_id()), "Month", "task"))) == 2
+        assert_same_rows(matched, weather.flights_with_weather(clean, seen, zones))
+    assert matched.where("has_weather_data = 1").count() == 6
+
+
 def test_a_very_long_text_is_searched_to_its_end(spark):
     city = "".join(random.Random(8).choices("abcdefgh", k=50_000))
     report = small_table(
