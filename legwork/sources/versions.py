@@ -8,7 +8,7 @@ one writes the same folder again.
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -61,7 +61,7 @@ class KeyedTable:
     An upsert writes only the changed rows, and a read takes each key's newest. Every eighth upsert
     absorbs the seven before it, every 64th the last 63, and so on. Reads therefore open few
     versions, while a row is rewritten only a few times in the table's life. With ``dated_by``, a
-    date column that is fixed per key, files are partitioned by year and sorted by date, so that
+    date column that is fixed per key, files are partitioned by month and sorted by date, so that
     reading a few dates skips the rest.
     """
 
@@ -88,7 +88,8 @@ class KeyedTable:
             rows = upsert_results(_newest(self._scan(absorbed), self.key), rows, self.key)
         writer = rows.write
         if self.dated_by:
-            periods = rows.withColumn(_PERIOD, F.year(self.dated_by)).hint("rebalance")
+            periods = rows.withColumn(_PERIOD, _month_number(self.dated_by))
+            periods = periods.hint("rebalance", _PERIOD)
             writer = periods.sortWithinPartitions(_PERIOD, self.dated_by).write.partitionBy(_PERIOD)
         writer = writer.option("partitionOverwriteMode", "static")
         writer.parquet(self.versions.folder(version), mode="overwrite")
@@ -120,12 +121,10 @@ class KeyedTable:
 
     def _restrict(self, stored: DataFrame, matching: DataFrame) -> DataFrame:
         if self.dated_by in matching.columns:
-            day = F.col(self.dated_by)
-            years, *span = matching.agg(
-                F.collect_set(F.year(day)), F.unix_date(F.min(day)), F.unix_date(F.max(day))
-            ).first()
-            first, last = (F.date_from_unix_date(F.lit(end).cast("int")) for end in span)
-            stored = stored.where(F.col(_PERIOD).isin(years) & day.between(first, last))
+            touched = _month_number(self.dated_by), F.unix_date(self.dated_by)
+            months, days = matching.agg(*map(F.collect_set, touched)).first()
+            dates = ", ".join(f"date_from_unix_date({day})" for day in days or ["NULL"])
+            stored = stored.where(F.col(_PERIOD).isin(months)).where(f"{self.dated_by} IN ({dates})")
         return join_lookup(stored, matching, matching.columns, "semi")
 
 
@@ -135,6 +134,10 @@ def upsert_results(current: DataFrame, updates: DataFrame, key: Sequence[str]) -
     return _newest(new.unionByName(old), key)
 
 
+def _month_number(day: str) -> Column:
+    return F.year(day) * 100 + F.month(day)
+
+
 def _span(version: int) -> int:
     """How many upserts a version holds: the highest power of the merge width that ends with it."""
     span = 1

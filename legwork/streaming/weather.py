@@ -1,9 +1,10 @@
 """Tables that are kept current from the stream of raw observations."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from legwork.functions.clock import SECONDS_PER_DAY, SECONDS_PER_MINUTE, utc_date
 from legwork.operators.cleaning import clean_weather
 from legwork.operators.spells import (
     MAX_PAUSE_MINUTES,
@@ -15,6 +16,9 @@ from legwork.operators.spells import (
 from legwork.operators.weather import HOUR_KEY, hourly_weather
 from legwork.sources.versions import KeyedTable
 from legwork.streaming.common import start_batches, start_upserts
+from legwork.workspace import materialize
+
+_DAY = "day"
 
 
 def hourly_weather_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -34,17 +38,20 @@ def stream_adverse_weather(
     """Keep each station's spells of adverse weather current, the one still going on included.
 
     Spark's session windows emit a spell only once a watermark has closed it. Here the stored
-    spells are the state instead: a batch is merged into those of its stations, and a spell that a
-    late observation absorbs into an earlier one is retired by setting its count to 0.
+    spells are the state instead, with a row for each day that they cover. A batch reads only the
+    days within a pause of its observations and is merged into those spells. A spell that a late
+    observation absorbs into an earlier one is retired by setting its count to 0.
     """
-    table = KeyedTable(raw.sparkSession, path, SPELL_KEY)
+    table = _spell_table(raw.sparkSession, path)
 
     def apply(batch: DataFrame, number: int) -> None:
         arrived = spell_fragments(batch, max_pause_minutes)
-        stations = batch.select("iata_code")
-        known = arrived.limit(0) if table.is_empty() else _live(table.read(stations))
+        known = arrived.limit(0)
+        if not table.is_empty():
+            near = arrived.select("iata_code", _each_day(max_pause_minutes).alias(_DAY))
+            known = materialize(_live(table.read(near)).drop(_DAY).distinct())
         merged = merge_spells(arrived.unionByName(known), max_pause_minutes)
-        table.upsert(_changes(known, merged), number)
+        table.upsert(_changes(known, merged).withColumn(_DAY, _each_day()), number)
 
     readings = clean_weather(raw).select("iata_code", "obs_time", "vsby", "sknt", "wxcodes")
     return start_batches(readings.where(is_adverse()), apply, path, every)
@@ -52,14 +59,28 @@ def stream_adverse_weather(
 
 def read_spells(spark: SparkSession, path: str) -> DataFrame:
     """The current spells in the table that :func:`stream_adverse_weather` maintains."""
-    return _live(KeyedTable(spark, path, SPELL_KEY).read())
+    spells = _live(_spell_table(spark, path).read())
+    return spells.where(F.col(_DAY) == utc_date(F.col("spell_start"))).drop(_DAY)
+
+
+def _spell_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, (*SPELL_KEY, _DAY), dated_by=_DAY)
+
+
+def _each_day(margin_minutes: int = 0) -> Column:
+    """Generate the UTC dates that a spell touches, with a margin at both ends."""
+    margin = margin_minutes * SECONDS_PER_MINUTE
+    ends = F.unix_seconds("spell_start") - margin, F.unix_seconds("spell_end") + margin
+    days = F.sequence(*(F.floor(end / SECONDS_PER_DAY).cast("int") for end in ends))
+    return F.explode(F.transform(days, lambda day: F.date_from_unix_date(day)))
 
 
 def _changes(known: DataFrame, merged: DataFrame) -> DataFrame:
     """The spells that are new or have grown, and with a count of 0 those that are gone."""
-    before = known.select(*SPELL_KEY, F.col("observations").alias("before"))
+    before = known.select(*SPELL_KEY, "observations", "spell_end").toDF(*SPELL_KEY, "before", "end")
     both = merged.join(before, list(SPELL_KEY), "full").fillna(0, ["observations", "before"])
-    return both.where(F.col("observations") != F.col("before")).drop("before")
+    changed = both.where(F.col("observations") != F.col("before"))
+    return changed.withColumn("spell_end", F.coalesce("spell_end", "end")).drop("before", "end")
 
 
 def _live(spells: DataFrame) -> DataFrame:
