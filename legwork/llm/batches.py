@@ -5,11 +5,15 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 Batches = Iterable[pa.RecordBatch]
 
 CHUNK_BYTES = 1 << 19
 
+# Even an empty text costs memory, so a chunk must not hold countless of them.
+_BYTES_PER_ROW = 64
+
 
 def text_chunks(
     batches: Batches, max_bytes: int = CHUNK_BYTES
@@ -17,7 +21,7 @@ def text_chunks(
     """Slices of the batches with their ``text`` values, about ``max_bytes`` of whole texts each."""
     for batch in batches:
         texts = batch.column("text")
-        sizes = np.fromiter((text.as_buffer().size + 1 for text in texts), np.int64, len(texts))
+        sizes = pc.binary_length(texts).to_numpy() + _BYTES_PER_ROW
         for part in budgeted_slices(sizes, max_bytes):
             yield batch[part], texts[part].to_pylist()
 
@@ -72,6 +76,12 @@ def lists(bounds: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def binaries(bounds: np.ndarray, data: bytes | np.ndarray) -> pa.Array:
+    """An Arrow column whose rows are the bytes of ``data`` between consecutive bounds."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
 def matrix_rows(matrix: np.ndarray) -> pa.ListArray:
     """An Arrow column with one list for each row of a matrix."""
     return lists(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())

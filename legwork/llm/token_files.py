@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legwork.errors import LegworkError, MissingInputError
-from legwork.llm.batches import Batches, budgeted_slices, offsets, text_chunks
+from legwork.llm.batches import Batches, binaries, budgeted_slices, offsets, text_chunks
 from legwork.llm.columns import id_and_bytes, shuffle_partitions
 from legwork.llm.planes import PlaneCodec
 from legwork.llm.tokenizing import Encoder
@@ -42,7 +42,7 @@ _SHARD = (
     "file string, n_tokens long, chunks array<struct<offset: long, plane_sizes: array<long>>>, "
     "doc_ids array<long>, lengths array<long>"
 )
-_ENCODING_BYTES = 2 << 20
+_ENCODING_BYTES = 3 << 20
 _READING_IDS = 1 << 20
 
 Encoded = tuple[list[int | None], np.ndarray, np.ndarray]
@@ -185,13 +185,12 @@ def _read_shards(
             for rows in (chosen[part] for part in budgeted_slices(lengths[chosen], _READING_IDS)):
                 bounds, first = offsets(lengths[rows]), starts[rows[0]] - shard["start"]
                 ids = _read_ids(file, shard, codec, block_ids, first, first + bounds[-1])
-                buffers = map(pa.py_buffer, ((4 * bounds).astype(np.int32), ids.astype("<u4")))
                 yield pa.record_batch(
                     {
                         "doc_id": doc_ids.take(rows),
                         "start": starts[rows],
                         "n_tokens": lengths[rows],
-                        "ids": pa.Array.from_buffers(pa.binary(), len(rows), [None, *buffers]),
+                        "ids": binaries(4 * bounds, ids.astype("<u4", copy=False)),
                         "file": pa.repeat(f"{folder}/{shard['file']}", len(rows)),
                     }
                 )

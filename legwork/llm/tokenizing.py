@@ -1,20 +1,21 @@
 """Encode texts with a stored tokenizer of the ``tokenizers`` library."""
 
 import os
-from itertools import chain, islice, pairwise
+from collections.abc import Iterable
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from legwork.llm.batches import offsets
+from legwork.llm.batches import binaries, offsets
 from legwork.llm.words import VERBATIM, split_words
 
-MAX_CACHED_WORDS = 700_000
-MAX_CACHED_WORD_BYTES = 40
+MAX_CACHE_BYTES = 64 << 20
 
-_WORDS_AT_ONCE = 4096
+_WORDS_AT_ONCE = 512
 _PROBE = " A probe,\tit's\n\nsplit  at 12 spaces: été 猫 "
 
 
@@ -38,7 +39,9 @@ class Encoder:
         self.highest_id = max(tokenizer.get_vocab().values())
         self._by_word = by_word
         # A worker keeps a broadcast value between tasks, and with it whatever is added to it.
-        self._shared = spark.sparkContext.broadcast({"definition": tokenizer.to_str(), "words": {}})
+        nothing = pa.array([], pa.binary())
+        shared = {"definition": tokenizer.to_str(), "words": nothing, "ids": nothing}
+        self._shared = spark.sparkContext.broadcast(shared)
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in turn, and where each text's ids start and the last ones end."""
@@ -46,26 +49,28 @@ class Encoder:
             return self._encode_each(texts)
         words = split_words(texts, VERBATIM)
         numbered = words.to_arrow().dictionary_encode()
-        encoded = self._encode_words(numbered.dictionary.to_pylist())
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-        bounds = offsets(lengths[numbered.indices.to_numpy()])
-        joined = pa.array(encoded, pa.large_binary()).take(numbered.indices).buffers()[2]
-        return np.frombuffer(joined or b"", np.uint32, bounds[-1]), bounds[words.bounds]
+        _, ends, packed = self._encode_words(numbered.dictionary).take(numbered.indices).buffers()
+        bounds = np.frombuffer(ends, np.int32, len(numbered) + 1)[words.bounds] // 4
+        return np.frombuffer(packed or b"", np.uint32, bounds[-1]), bounds
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        cache = self._shared.value["words"]
-        encoded = list(map(cache.get, words))
-        missing = (place for place, ids in enumerate(encoded) if ids is None)
-        while places := list(islice(missing, _WORDS_AT_ONCE)):
-            ids, bounds = self._encode_each([words[place] for place in places])
-            packed = ids.tobytes()
-            for place, (start, stop) in zip(places, pairwise((4 * bounds).tolist())):
-                encoded[place] = packed[start:stop]
-                if len(cache) < MAX_CACHED_WORDS and len(words[place]) <= MAX_CACHED_WORD_BYTES:
-                    cache[words[place]] = encoded[place]
-        return encoded
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of some distinct words, each as the bytes of 32-bit integers."""
+        cache = self._shared.value
+        places = pc.index_in(cache["words"], words).fill_null(-1).to_numpy()
+        entries = np.full(len(words), -1)
+        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
+        fresh, pieces = words.filter(entries < 0), [cache["ids"]]
+        entries[entries < 0] = len(places) + np.arange(len(fresh))
+        for start in range(0, len(fresh), _WORDS_AT_ONCE):
+            some = fresh[start : start + _WORDS_AT_ONCE]
+            ids, bounds = self._encode_each(some.to_numpy(zero_copy_only=False))
+            pieces.append(binaries(4 * bounds, ids))
+        encoded = pa.concat_arrays(pieces)
+        if cache["words"].nbytes + fresh.nbytes + encoded.nbytes <= MAX_CACHE_BYTES:
+            cache.update(words=pa.concat_arrays([cache["words"], fresh]), ids=encoded)
+        return encoded.take(entries)
 
-    def _encode_each(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_each(self, texts: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
         shared = self._shared.value
         if "tokenizer" not in shared:
             # Spark already runs a task on every core.

@@ -8,7 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from legwork.llm.batches import distinct, expand, offsets
+from legwork.llm.batches import binaries, distinct, expand, offsets
 
 
 def _folding(separators: bytes) -> bytes:
@@ -43,9 +43,7 @@ class Words(NamedTuple):
 
     def to_arrow(self) -> pa.Array:
         """All words as one binary column."""
-        buffers = [offsets(self.lengths).astype(np.int32), self.data.translate(None, b" ")]
-        count = len(self.starts)
-        return pa.Array.from_buffers(pa.binary(), count, [None, *map(pa.py_buffer, buffers)])
+        return binaries(offsets(self.lengths), self.data.translate(None, b" "))
 
     def stems(self, length: int) -> np.ndarray:
         """A 64-bit hash of each word's first ``length`` bytes, which may be up to 8."""
