@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from legwork.llm.columns import drop_documents
 from legwork.llm.phrase_index import find_windows, indexed_documents, write_index
-from legwork.workspace import scratch_folder
+from legwork.workspace import scratch_folder, temporary_results
 
 _ROW = ["segment", "slot"]
 
@@ -37,8 +37,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, **search) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **search) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose id has no match with the benchmark."""
-    index = write_index(docs, scratch_folder(docs.sparkSession, "phrase-index"))
-    return drop_documents(docs, find_windows(index, benchmark, **search))
+    with temporary_results(docs.sparkSession):
+        index = write_index(docs, scratch_folder(docs.sparkSession, "phrase-index"))
+        return drop_documents(docs, find_windows(index, benchmark, **search))
 
 
 def _merged_spans(matches: DataFrame) -> DataFrame:

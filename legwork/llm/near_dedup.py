@@ -18,7 +18,7 @@ from legwork.llm.components import connected_components
 from legwork.llm.forest import PART_SIZE, Forest, neighbours
 from legwork.llm.words import shingle_sets
 from legwork.operators.joins import broadcast_if_small, join_lookup
-from legwork.workspace import stash
+from legwork.workspace import materialize, stash, temporary_results
 
 _SKETCH = "doc_id long, n_shingles long, digest binary, roots array<long>, paths array<int>"
 
@@ -52,19 +52,8 @@ def near_duplicate_groups(
         *(F.first(name).alias(name) for name in ("roots", "paths")),
     )
     originals = stash(originals, "originals")
-
-    candidates = stash(neighbours(originals, forest), "candidates")
-    ends = candidates.select(F.explode(F.array("left", "right")).alias("doc_id"), "crowded")
-    involved = broadcast_if_small(ends.groupBy("doc_id").agg(F.max("crowded").alias("crowded")))
-    texts = stash(texts.join(involved, "doc_id").distinct(), "candidate-texts")
-
-    confirm = partial(_confirmed_links, texts=texts, ratio=ratio, width=shingle_words)
-    groups = connected_components(confirm(candidates))
-    crowd = texts.where("crowded")
-    if not crowd.isEmpty():
-        missed = stash(_pairs_between_groups(crowd, groups, ratio, shingle_words), "missed")
-        if not missed.isEmpty():
-            groups = connected_components(groups.unionByName(confirm(missed)))
+    with temporary_results(docs.sparkSession):
+        groups = materialize(_linked_groups(originals, texts, ratio, shingle_words, forest))
 
     copied = originals.where(F.col("copies") > 1).select("digest", F.col("doc_id").alias("first"))
     rows = join_lookup(sketches.select("doc_id", "n_shingles", "digest"), copied, ["digest"])
@@ -80,7 +69,27 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
     """The rows of ``docs`` that :func:`near_duplicate_groups` keeps, with all their columns."""
-    return drop_documents(docs, near_duplicate_groups(docs, **settings).where(~F.col("kept")))
+    with temporary_results(docs.sparkSession):
+        return drop_documents(docs, near_duplicate_groups(docs, **settings).where(~F.col("kept")))
+
+
+def _linked_groups(
+    originals: DataFrame, texts: DataFrame, ratio: Fraction, width: int, forest: Forest
+) -> DataFrame:
+    """Each linked original as a ``node``, with the smallest of its group as its ``parent``."""
+    candidates = stash(neighbours(originals, forest), "candidates")
+    ends = candidates.select(F.explode(F.array("left", "right")).alias("doc_id"), "crowded")
+    involved = broadcast_if_small(ends.groupBy("doc_id").agg(F.max("crowded").alias("crowded")))
+    texts = stash(texts.join(involved, "doc_id").distinct(), "candidate-texts")
+
+    confirm = partial(_confirmed_links, texts=texts, ratio=ratio, width=width)
+    groups = connected_components(confirm(candidates))
+    crowd = texts.where("crowded")
+    if not crowd.isEmpty():
+        missed = stash(_pairs_between_groups(crowd, groups, ratio, width), "missed")
+        if not missed.isEmpty():
+            groups = connected_components(groups.unionByName(confirm(missed)))
+    return groups
 
 
 def _confirmed_links(pairs: DataFrame, texts: DataFrame, ratio: Fraction, width: int) -> DataFrame:

@@ -20,7 +20,7 @@ from legwork.llm.columns import drop_documents, id_and_bytes
 from legwork.llm.learning import bounded_sample, sigmoid
 from legwork.llm.words import AT_WHITESPACE, combine, split_words
 from legwork.operators.joins import broadcast_if_small, join_lookup
-from legwork.workspace import stash
+from legwork.workspace import stash, temporary_results
 
 CHARACTER_CLASSES = {
     "capitals": string.ascii_uppercase,
@@ -109,7 +109,8 @@ def score_quality(
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, **settings) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose id :func:`score_quality` never rejects."""
-    return drop_documents(docs, score_quality(docs, labels, **settings).where(~F.col("kept")))
+    with temporary_results(docs.sparkSession):
+        return drop_documents(docs, score_quality(docs, labels, **settings).where(~F.col("kept")))
 
 
 def fit_quality(measured: DataFrame, labels: DataFrame, max_rows: int) -> QualityModel:
