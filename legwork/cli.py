@@ -12,23 +12,28 @@ from pyspark.sql import DataFrame, SparkSession
 from legwork.errors import LegworkError
 from legwork.ml import validation
 from legwork.ml.variants import VARIANTS
+from legwork.operators.airports import DEFAULT_MIN_FLIGHTS
 from legwork.operators.reports import query_flights
 from legwork.plans import (
     etl,
+    export,
     features,
     incremental,
     layout,
     publishing,
     rebuild,
+    reconciliation,
     scoring,
     training,
     verification,
 )
+from legwork.plans.serving import PAGE_SIZE, Dashboard
 from legwork.schemas import LAST_TRAINING_YEAR, TEST_YEAR
 from legwork.session import build_session
 from legwork.sources import archives
-from legwork.sources.airports import read_airport_dim, read_hub_zones
+from legwork.sources.airports import read_airport_coords, read_airport_dim, read_hub_zones
 from legwork.sources.store import ServingStore
+from legwork.sources.tables import small_table
 from legwork.streaming import common, flights, matching, weather
 from legwork.streaming.scoring import stream_score_requests
 
@@ -95,6 +100,12 @@ def load_new_weather(
     incremental.load_weather_files(spark, csv_folder, details, processed)
 
 
+@job
+def reconcile_flights(spark: SparkSession, raw_table: str, processed: str) -> None:
+    """Keep one current report per leg of a raw Parquet table, and set the other rows aside."""
+    reconciliation.reconcile_flights(spark.read.parquet(raw_table), processed)
+
+
 @job
 def build_features(
     spark: SparkSession,
@@ -157,6 +168,62 @@ def show_report(spark: SparkSession, store: str, name: str) -> DataFrame:
     return ServingStore(spark, store).load_report(name)
 
 
+@job
+def export_dashboard(spark: SparkSession, store: str, folder: str) -> None:
+    """Write the stored reports in the shape that the dashboard reads."""
+    export.export_dashboard(ServingStore(spark, store), folder)
+
+
+@job
+def list_airports(
+    spark: SparkSession,
+    store: str,
+    coordinates: str,
+    limit: int = 50,
+    min_flights: int = DEFAULT_MIN_FLIGHTS,
+) -> DataFrame:
+    """List the most delayed large airports from the store, placed by a coordinates file."""
+    places = read_airport_coords(spark, coordinates)
+    return _dashboard(spark, store).list_airports(places, limit, min_flights).orderBy("position")
+
+
+@job
+def lookup_route(spark: SparkSession, store: str, origin: str, dest: str) -> DataFrame:
+    """Look one route up in the store."""
+    asked = small_table(spark, [(0, origin, dest)], "lookup_id long, origin string, dest string")
+    return _dashboard(spark, store).lookup_routes(asked).drop("lookup_id")
+
+
+@job
+def search(
+    spark: SparkSession, store: str, report: Literal["airports", "routes"], term: str
+) -> DataFrame:
+    """Search the stored airports by code or city, or the stored routes by label."""
+    asked = small_table(spark, [[term]], "term string")
+    return _dashboard(spark, store).search(report, asked).orderBy("position").drop("term")
+
+
+@job
+def rank_carriers(
+    spark: SparkSession, store: str, mode: Literal["top", "bottom", "all"] = "top"
+) -> DataFrame:
+    """Rank the stored carriers by punctuality."""
+    return _dashboard(spark, store).rank_carriers(mode).orderBy("rank")
+
+
+@job
+def show_page(
+    spark: SparkSession,
+    store: str,
+    report: Literal["airports", "carriers", "routes"],
+    page: int = 1,
+    by: str | None = None,
+    size: int = PAGE_SIZE,
+) -> DataFrame:
+    """Show one page of a stored report, sorted by any of its columns."""
+    return _dashboard(spark, store).page(report, page, by, size).orderBy("position")
+
+
 @job
 def train(
     spark: SparkSession,
@@ -231,6 +298,13 @@ def score(
     return scoring.score_request_table(received, model, models, results, serving, recorded)
 
 
+@job
+def monitor_predictions(spark: SparkSession, store: str, outcomes: str) -> DataFrame:
+    """Judge the prediction log by a Parquet table of reported outcomes."""
+    judged = scoring.monitor_predictions(ServingStore(spark, store), spark.read.parquet(outcomes))
+    return judged.orderBy("request_date", "model")
+
+
 @job
 def rebuild_all(
     spark: SparkSession, raw: str, root: str, stop_after: str | None = None
@@ -312,6 +386,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _dashboard(spark: SparkSession, store: str) -> Dashboard:
+    return Dashboard(ServingStore(spark, store))
+
+
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind, option = parameter.annotation, f"--{parameter.name.replace('_', '-')}"
     literals = [k for k in (kind, *typing.get_args(kind)) if typing.get_origin(k) is Literal]

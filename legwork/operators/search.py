@@ -4,12 +4,16 @@ Texts are indexed by their short substrings, so a search is an equi-join on a su
 an exact check of the whole term. Terms are literal: ``%``, ``_`` and ``(`` mean themselves.
 """
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from legwork.functions.parsing import airport_code
 from legwork.operators.joins import broadcast_if_small, join_lookup
 from legwork.operators.ordering import rank_rows
+from legwork.session import run_concurrently
 from legwork.workspace import materialize
 
 # Long enough for a whole route label, so most terms are found without any false candidates.
@@ -18,30 +22,35 @@ GRAM_LENGTH = 8
 _GRAM, _ROW, _TERM = "_gram", "_row", "_term"
 
 
-def search_airports(searches: DataFrame, airports: DataFrame) -> DataFrame:
+def search_airports(
+    searches: DataFrame, airports: DataFrame, shown: Sequence[str] = ("total_departures",)
+) -> DataFrame:
     """Each distinct ``term`` with the airports whose code or city contains it, in any case."""
     found = match_substrings(
         _distinct_terms(searches),
         F.lower("term"),
-        airports.select("airport_code", "city", "total_departures"),
+        airports.select("airport_code", "city", *shown),
         [F.lower("airport_code"), F.lower("city")],
     )
-    return found.select("term", "airport_code", "city", "total_departures", "lookups")
+    return found.select("term", "airport_code", "city", *shown, "lookups")
 
 
-def search_routes(searches: DataFrame, routes: DataFrame) -> DataFrame:
+def search_routes(
+    searches: DataFrame,
+    routes: DataFrame,
+    shown: Sequence[str] = ("total_flights", "on_time_rate_pct"),
+) -> DataFrame:
     """Each distinct ``term`` with the routes whose label contains it, stripped and upper-cased.
 
     A label holds both airport codes, so this covers searches for either end.
     """
-    shown = ("Origin", "Dest", "total_flights", "on_time_rate_pct")
     found = match_substrings(
         _distinct_terms(searches),
         airport_code(F.col("term")),
-        routes.select(*shown, "route"),
-        [F.col("route")],
+        routes.select("Origin", "Dest", *shown, F.col("route").alias("_label")),
+        [F.col("_label")],
     )
-    return found.select("term", *shown, "lookups")
+    return found.select("term", "Origin", "Dest", *shown, "lookups")
 
 
 def match_airport_prefix(lookups: DataFrame, codes: DataFrame, k: int = 8) -> DataFrame:
@@ -68,8 +77,11 @@ def match_substrings(
     number = F.monotonically_increasing_id()
     present = F.array_compact(F.array(*texts))
     spread = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
-    searched = materialize(spread.withColumns({_ROW: number, "_texts": present}))
-    needles = materialize(terms.withColumns({_TERM: number, "_needle": needle}))
+    searched, needles = run_concurrently(
+        rows.sparkSession,
+        partial(materialize, spread.withColumns({_ROW: number, "_texts": present})),
+        partial(materialize, terms.withColumns({_TERM: number, "_needle": needle})),
+    )
 
     whole = F.col("_needle")
     is_short = F.length(whole) <= GRAM_LENGTH
@@ -82,7 +94,7 @@ def match_substrings(
     counted = join_lookup(probes, index.groupBy(_GRAM).count(), [_GRAM])
     rarest = counted.groupBy(_TERM).agg(F.min(F.struct("count", _GRAM))[_GRAM].alias(_GRAM))
     anchored = broadcast_if_small(needles.join(rarest, _TERM))
-    candidates = index.join(anchored, _GRAM).join(searched.hint("merge"), _ROW)
+    candidates = index.join(anchored, _GRAM).join(searched, _ROW)
     matches = candidates.where(F.exists("_texts", lambda text: text.contains(whole)))
     return matches.select(*terms.columns, *rows.columns)
 

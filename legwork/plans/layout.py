@@ -11,6 +11,8 @@ FLIGHTS_CLEAN = "flights_clean"
 WEATHER_CLEAN = "weather_clean"
 FLIGHTS_WITH_WEATHER = "flights_with_weather"
 FEATURES = "features"
+FLIGHTS_CURRENT = "flights_current"
+FLIGHTS_SET_ASIDE = "flights_set_aside"
 TEST_YEAR_PREDICTIONS = "test_year_predictions"
 
 # The tables that every processed folder should hold, each with the column that dates its rows.

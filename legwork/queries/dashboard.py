@@ -7,20 +7,16 @@ from pyspark.sql import functions as F
 
 from legwork.operators import airports, carriers, paging, routes, search
 from legwork.operators.joins import union_all
+from legwork.plans import export, publishing
+from legwork.plans.serving import LISTINGS, Dashboard
 from legwork.queries.inputs import Inputs, labelled, labelled_parts
-from legwork.queries.reports import airport_report, carrier_report, route_report
+from legwork.queries.reports import airport_report, carrier_report, route_report, stored_reports
 from legwork.schemas import ROUTE_COLUMNS
-from legwork.workspace import materialize
+from legwork.workspace import materialize, scratch_folder
 
 # The volume floors that the airport page offers.
 VOLUME_FLOORS = (airports.DEFAULT_MIN_FLIGHTS, 100)
 
-# The airport lists that are served.
-LISTINGS = {
-    "default": {"limit": 50, "min_flights": airports.DEFAULT_MIN_FLIGHTS},
-    "dashboard": {"limit": 500, "min_flights": 0},
-}
-
 
 def rank_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most and ten least punctual carriers, and all of them in order."""
@@ -154,6 +150,19 @@ def match_airport_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.match_airport_prefix(inputs.lookups("code_prefix"), codes)
 
 
+def serve_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the airport and route reports, then answer all lookups and lists from the store."""
+    inputs, store = Inputs(spark, data_dir), stored_reports(spark, data_dir, "airports", "routes")
+    return Dashboard(store).answer(inputs.table("dashboard_lookups"), inputs.coordinates())
+
+
+def export_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the reports, export them as the dashboard reads them, and list every value exported."""
+    store = stored_reports(spark, data_dir, *publishing.IMPORTED_NAMES)
+    folder = scratch_folder(spark, "export")
+    return export.exported_values(spark, folder, export.export_dashboard(store, folder))
+
+
 def _named(rows: DataFrame, data_dir: str) -> DataFrame:
     """Put the carrier's name right after its code."""
     names = Inputs(rows.sparkSession, data_dir).table("carrier_names")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from legwork.operators import history, network, rotations, spells, weather
+from legwork.operators import history, network, rotations, spells, timeline, weather
 from legwork.queries.inputs import Inputs
 from legwork.schemas import LEG_COLUMNS, UTC_COLUMNS
 
@@ -103,3 +103,19 @@ def origin_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_history_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's history as it was known on each day it was flown."""
     return history.route_history_to_date(Inputs(spark, data_dir).flights())
+
+
+def aircraft_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every flight's scheduled ends in UTC, and the turn from its aircraft's leg before."""
+    return timeline.aircraft_turns(Inputs(spark, data_dir).timed_legs())
+
+
+def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often delays would break a change of planes, per airport, carrier and layover."""
+    return timeline.missed_connections(Inputs(spark, data_dir).timed_legs())
+
+
+def destination_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every flight with the worst weather at its destination while it was due to be under way."""
+    inputs = Inputs(spark, data_dir)
+    return timeline.destination_weather(inputs.timed_legs(), inputs.weather())

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from legwork.operators import cleaning, quality
 from legwork.operators.joins import union_all
 from legwork.operators.months import MonthCounts, flights_per_month, observations_per_month
-from legwork.plans import etl, layout, verification
+from legwork.operators.reconciliation import LEG_KEY
+from legwork.plans import etl, layout, reconciliation, verification
 from legwork.plans.features import report_coverage, run_feature_job
 from legwork.queries.inputs import Inputs, labelled, labelled_parts
 from legwork.schemas import WEATHER_READINGS
@@ -57,6 +58,14 @@ def clean_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return etl.store_clean_weather(inputs.table("raw_weather"), inputs.airports(), processed).table
 
 
+def reconcile_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the reconciliation job, and return each leg's current report and how often it came."""
+    raw = Inputs(spark, data_dir).table("raw_flights")
+    current = reconciliation.reconcile_flights(raw, scratch_folder(spark, "processed"))
+    reported = ("Tail_Number", "DepDelay", "ArrDelay", "Cancelled", "Diverted", "source_file")
+    return current.select(*LEG_KEY, *reported, "completed", "reports", "versions", "first_file")
+
+
 def read_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per day and airport in the stored flights of 2022 and weather of summer 2023."""
     processed = _store_clean_tables(Inputs(spark, data_dir))

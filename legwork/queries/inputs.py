@@ -6,11 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from legwork.operators import cleaning, features, rotations, weather
+from legwork.operators import cleaning, features, rotations, timeline, weather
 from legwork.operators.joins import union_all
 from legwork.operators.months import month_counts
 from legwork.plans import layout
-from legwork.schemas import CALENDAR_COLUMNS
+from legwork.schemas import CALENDAR_COLUMNS, LEG_COLUMNS
 from legwork.session import run_concurrently
 from legwork.sources import airports, tables
 from legwork.workspace import scratch_folder, stash
@@ -63,6 +63,12 @@ class Inputs:
         """The clean flights with their UTC departure."""
         return weather.departure_utc(self.flights(), self.zones())
 
+    def timed_legs(self) -> DataFrame:
+        """Each flight's identifying columns and delays, with both scheduled ends in UTC."""
+        legs = self.flights().select(*LEG_COLUMNS, "DepDelay", "ArrDelay", "CRSArrTime")
+        timed = timeline.scheduled_instants(legs, self.table("airport_zones"))
+        return stash(timed.drop("CRSArrTime"), "timed-legs")
+
     def flights_with_weather(self) -> DataFrame:
         """The clean flights with the weather at departure."""
         return weather.flights_with_weather(self.flights(), self.weather(), self.zones())

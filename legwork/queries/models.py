@@ -1,7 +1,8 @@
 """Preparing model inputs, training and evaluating the models, and scoring requests.
 
 The training queries always train. The queries that use saved bundles take those that this Spark
-application trained on the same data files, and train them first if there are none.
+application trained on the same data files, and train them first if there are none. The feature
+table is likewise stored once for the same files.
 """
 
 from collections.abc import Sequence
@@ -11,22 +12,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legwork.functions.figures import exact_mean
-from legwork.ml import metrics, preprocessing, validation
+from legwork.ml import metrics, monitoring, preprocessing, validation
 from legwork.ml.bundles import Bundle
-from legwork.ml.variants import POST_DEPARTURE, PRE_DEPARTURE, VARIANTS, Variant
+from legwork.ml.variants import CATEGORY_FEATURES, POST_DEPARTURE, PRE_DEPARTURE, VARIANTS, Variant
 from legwork.operators import history, requests
 from legwork.operators.joins import broadcast_if_small, join_lookup, union_all
 from legwork.plans import layout, rebuild, scoring, training
 from legwork.plans.features import read_features
 from legwork.queries.inputs import Inputs, labelled, labelled_parts
 from legwork.queries.reports import publish_documents, route_distances
-from legwork.schemas import LAST_TRAINING_YEAR, MONTH_COLUMNS, ON_TIME_MINUTES, TEST_YEAR
+from legwork.schemas import (
+    LAST_TRAINING_YEAR,
+    MONTH_COLUMNS,
+    ON_TIME_MINUTES,
+    TEST_YEAR,
+    WEATHER_MEASURES,
+)
+from legwork.session import run_concurrently
 from legwork.sources import tables
 from legwork.sources.files import Storage
 from legwork.sources.store import ServingStore
 from legwork.workspace import scratch_folder, shared_folder
 
 _TRAINING_SOURCES = ("raw_flights", "raw_weather", "hub_zones")
+_FEATURES_NOTE = "latest_features.json"
 _PREDICTIONS_NOTE = "latest_predictions.json"
 
 
@@ -48,8 +57,7 @@ def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled rows with the 31 features that the post-departure models see."""
-    features = read_features(spark, Inputs(spark, data_dir).store_features())
-    return preprocessing.model_inputs(features).select(
+    return preprocessing.model_inputs(_features(Inputs(spark, data_dir))).select(
         "split", "Tail_Number", "FlightDate", "label_cls", "label_reg", *POST_DEPARTURE.features
     )
 
@@ -98,8 +106,8 @@ def train_pre_departure(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test both saved bundles on the held-out year, and return their stored metric records."""
     inputs = Inputs(spark, data_dir)
-    processed, store = inputs.store_features(), ServingStore(spark, scratch_folder(spark, "store"))
-    models, results = saved_models(inputs, processed=processed), scratch_folder(spark, "results")
+    processed, store = _processed(inputs), ServingStore(spark, scratch_folder(spark, "store"))
+    models, results = saved_models(inputs), scratch_folder(spark, "results")
     return training.flat_metrics(training.evaluate_saved_models(store, processed, models, results))
 
 
@@ -112,7 +120,7 @@ def score_test_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on all flights, and predict every flight of the held-out year with both variants."""
     inputs = Inputs(spark, data_dir)
     path = scratch_folder(spark, layout.TEST_YEAR_PREDICTIONS)
-    predictions = training.score_test_year(spark, inputs.store_features(), path)
+    predictions = training.score_test_year(spark, _processed(inputs), path)
     Storage(spark).write_note(f"{_project_folder(inputs)}/{_PREDICTIONS_NOTE}", path)
     return predictions.drop(*MONTH_COLUMNS)
 
@@ -127,16 +135,12 @@ def model_errors_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pre-departure classifier's quality in 2022, 2023 and 2024, trained only on the past."""
-    return validation.yearly_backtest(
-        read_features(spark, Inputs(spark, data_dir).store_features())
-    )
+    return validation.yearly_backtest(_features(Inputs(spark, data_dir)))
 
 
 def tune_delay_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pre-departure classifier's depth and step size, chosen on the year 2023."""
-    return validation.tune_classifier(
-        read_features(spark, Inputs(spark, data_dir).store_features())
-    )
+    return validation.tune_classifier(_features(Inputs(spark, data_dir)))
 
 
 def rebuild_all(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,20 +180,39 @@ def score_post_departure(spark: SparkSession, data_dir: str) -> DataFrame:
     return _score(Inputs(spark, data_dir), POST_DEPARTURE)
 
 
-def saved_models(
-    inputs: Inputs, variants: Sequence[Variant] = VARIANTS, processed: str | None = None
-) -> str:
+def monitor_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score and log all requests, then judge the log by the outcomes, per model and day."""
+    inputs, store = Inputs(spark, data_dir), ServingStore(spark, scratch_folder(spark, "store"))
+    folders = saved_models(inputs), publish_documents(spark, data_dir, "routes")
+    score = partial(scoring.score_request_table, inputs.table("score_requests"))
+    run_concurrently(spark, *(partial(score, v.name, *folders, store) for v in VARIANTS))
+    return scoring.monitor_predictions(store, inputs.table("request_outcomes"))
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each numeric model input, in the held-out year and in requests, is from training."""
+    features, prepared = run_concurrently(
+        spark, partial(_features, Inputs(spark, data_dir)), partial(prepare_requests, spark, data_dir)
+    )
+    splits = preprocessing.temporal_split(features)
+    means = preprocessing.fill_values(splits[0])
+    train, test = (preprocessing.labelled_rows(split).fillna(means) for split in splits)
+    accepted = prepared.where(F.col("status") == requests.OK)
+    asked = accepted.fillna({name: means[name] for name in WEATHER_MEASURES.values()})
+    numeric = [name for name in POST_DEPARTURE.features if name not in CATEGORY_FEATURES.values()]
+    return monitoring.feature_drift(train, {"test": test, "requests": asked}, numeric)
+
+
+def saved_models(inputs: Inputs, variants: Sequence[Variant] = VARIANTS) -> str:
     """The models folder for these inputs, after training the variants that it lacks."""
     models = _project_folder(inputs)
     if absent := [v for v in variants if not Bundle.is_saved(inputs.spark, models, v.name)]:
-        training.train_models(inputs.spark, processed or inputs.store_features(), models, absent)
+        training.train_models(inputs.spark, _processed(inputs), models, absent)
     return models
 
 
 def _train(inputs: Inputs, variant: Variant) -> DataFrame:
-    return training.train_models(
-        inputs.spark, inputs.store_features(), _project_folder(inputs), [variant]
-    )
+    return training.train_models(inputs.spark, _processed(inputs), _project_folder(inputs), [variant])
 
 
 def _score(inputs: Inputs, variant: Variant) -> DataFrame:
@@ -201,6 +224,18 @@ def _score(inputs: Inputs, variant: Variant) -> DataFrame:
     )
 
 
+def _features(inputs: Inputs) -> DataFrame:
+    return read_features(inputs.spark, _processed(inputs))
+
+
+def _processed(inputs: Inputs) -> str:
+    """A processed folder with the feature table of these inputs."""
+    storage, note = Storage(inputs.spark), f"{_project_folder(inputs)}/{_FEATURES_NOTE}"
+    if (processed := storage.read_note(note)) is None:
+        storage.write_note(note, processed := inputs.store_features())
+    return processed
+
+
 def _project_folder(inputs: Inputs) -> str:
     """A folder in this application's shared one, named after the training data's files."""
     return f"{shared_folder(inputs.spark)}/models-{_data_version(inputs)}"

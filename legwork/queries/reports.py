@@ -128,8 +128,7 @@ def load_report(
     spark: SparkSession, data_dir: str, names: tuple[str, ...] = ("carriers", "Carriers", "weather")
 ) -> DataFrame:
     """Ask a store for carrier tables by name. Names match exactly; unknown ones give no rows."""
-    store = ServingStore(spark, scratch_folder(spark, "store"))
-    publishing.upsert_reports(store, publish_documents(spark, data_dir, "carriers", "overview"))
+    store = stored_reports(spark, data_dir, "carriers", "overview")
     return union_all(store.load_report(name, layout="carriers") for name in names)
 
 
@@ -138,3 +137,10 @@ def publish_documents(spark: SparkSession, data_dir: str, *names: str) -> str:
     results = scratch_folder(spark, "results")
     publishing.write_reports(Inputs(spark, data_dir).flights(), results, names)
     return results
+
+
+def stored_reports(spark: SparkSession, data_dir: str, *names: str) -> ServingStore:
+    """A new serving store that holds some reports on the clean flights."""
+    store = ServingStore(spark, scratch_folder(spark, "store"))
+    publishing.upsert_reports(store, publish_documents(spark, data_dir, *names))
+    return store

@@ -72,11 +72,17 @@ def test_from_raw_files_to_a_served_report(spark, tmp_path, capsys):
         ["publish-reports", processed, results],
         ["seed-store", results, store],
         ["show-report", store, "airports"],
+        ["export-dashboard", store, f"{tmp_path}/export"],
+        ["list-airports", store, f"{tmp_path}/none.json", "--min-flights", "1"],
+        ["lookup-route", store, "jfk", "lax"],
+        ["search", store, "airports", "näs"],
+        ["rank-carriers", store],
+        ["show-page", store, "routes"],
         ["sql", processed, "SELECT concat(count(*), ' legs at ', max(temperature)) FROM flights"],
     ):
         assert cli.main(command) == 0
     printed = capsys.readouterr().out
-    assert "Näs, XX" in printed and "2 legs at 71.0" in printed
+    assert "Näs, XX" in printed and "2 legs at 71.0" in printed and "found |JFK-LAX" in printed
 
 
 def test_a_rebuild_starts_over_only_if_the_raw_files_changed(spark, tmp_path):
@@ -176,6 +182,19 @@ def test_a_refresh_equals_a_full_build_and_rewrites_little(spark, zones, tmp_pat
     assert_same_rows(features.read_features(spark, processed), build_features(whole, seen, zones))
 
 
+def test_a_refresh_drops_a_month_that_is_gone(spark, zones, tmp_path, monkeypatch):
+    processed, seen = str(tmp_path), observations(spark, {"tmpf": 60})
+    tables.write_partitioned(seen, f"{processed}/weather_clean")
+    tables.write_partitioned(flights(spark, JUNE, JULY), f"{processed}/flights_clean")
+    features.run_feature_job(spark, processed, zones)
+
+    monkeypatch.setattr(features, "MAX_SHARD_ROWS", 1)
+    left = flights(spark, JULY, JULY)
+    tables.write_partitioned(left, f"{processed}/flights_clean")
+    assert features.refresh_features(spark, processed, zones) == [(2023, 7)]
+    assert_same_rows(features.read_features(spark, processed), build_features(left, seen, zones))
+
+
 def test_late_weather_refreshes_the_months_around_it(spark, zones, tmp_path):
     def deliver(name, observation):
         raw = raw_weather(spark, observation).withColumn("source_file", F.lit(name))
