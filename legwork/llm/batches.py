@@ -24,6 +24,14 @@ def text_chunks(
         sizes = pc.binary_length(texts).to_numpy() + _BYTES_PER_ROW
         for part in budgeted_slices(sizes, max_bytes):
             yield batch[part], texts[part].to_pylist()
+    batch = texts = None
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker would otherwise keep its peak while idle."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def budgeted_slices(costs: np.ndarray, budget: int) -> Iterator[slice]:

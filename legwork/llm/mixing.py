@@ -4,11 +4,10 @@ import math
 import uuid
 from collections.abc import Mapping
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from legwork.functions.once import with_columns_once
 from legwork.llm.columns import shuffle_partitions, uniform
 from legwork.operators.joins import broadcast_if_small
 from legwork.sources.tables import small_table
@@ -17,6 +16,9 @@ from legwork.workspace import stash
 COPY, SHUFFLE_KEY = "copy_index", "shuffle_key"
 COPIES_PER_TASK = 1000
 
+# From this count on, Stirling's series gives a factorial to nine digits.
+_STIRLING_FROM = 200
+
 # The documents keep all their columns, so the working columns get names that they cannot have.
 _SOURCE, _RATE, _COUNT, _FIRST = (
     f"{name}_{uuid.uuid4().hex}" for name in ("source", "rate", "count", "first")
@@ -80,7 +82,7 @@ def mix_sources(docs: DataFrame, seed: int = 0, **targets) -> DataFrame:
     same_source = F.col("source").cast("string").eqNullSafe(F.col(_SOURCE))
     rated = docs.join(broadcast_if_small(rates.toDF(_SOURCE, _RATE)), same_source)
     draw = uniform(F.lit("count"), F.lit(seed), _identity())
-    counted = rated.withColumn(_COUNT, F.pandas_udf(poisson_quantiles, "long")(_RATE, draw))
+    counted = with_columns_once(rated, {_COUNT: poisson_quantile(F.col(_RATE), draw)})
     copies = _copies(counted.drop(_SOURCE, _RATE), seed, highest > COPIES_PER_TASK)
     # The keys are uniform, so their ranges are known without the pass that a sort would sample in.
     partitions = shuffle_partitions(docs.sparkSession)
@@ -95,20 +97,23 @@ def with_shuffle_keys(docs: DataFrame, seed: int = 0) -> DataFrame:
     return _copies(equal.agg(F.count("*").alias(_COUNT)), seed, highest > COPIES_PER_TASK)
 
 
-def poisson_quantiles(rates: pd.Series, draws: pd.Series) -> pd.Series:
-    """For each mean and draw, the least count whose cumulative probability reaches the draw."""
-    counts = np.zeros(len(rates), np.int64)
-    for rate, rows in rates.groupby(rates).indices.items():
-        if rate > 0:
-            # Beyond ten standard deviations lies less probability than a double can tell from 0.
-            reach = 10 * math.sqrt(rate) + 20
-            lowest = max(0, int(rate - reach))
-            steps = np.log(rate / np.arange(lowest + 1, int(rate + reach)))
-            log_mass = np.concatenate([[0.0], np.cumsum(steps)])
-            cumulative = np.cumsum(np.exp(log_mass - log_mass.max()))
-            wanted = draws.to_numpy()[rows] * cumulative[-1]
-            counts[rows] = lowest + np.searchsorted(cumulative, wanted)
-    return pd.Series(counts)
+def poisson_quantile(rate: Column, draw: Column) -> Column:
+    """The least count whose cumulative probability, for the mean ``rate``, reaches ``draw``."""
+    # Beyond ten standard deviations lies less probability than a draw can tell from 0.
+    reach = 10 * F.sqrt(rate) + 10
+    first = F.when(rate - reach >= _STIRLING_FROM, F.floor(rate - reach)).otherwise(0)
+    log_factorial = first * (F.log(first) - 1) + F.log(2 * math.pi * first) / 2 + 1 / (12 * first)
+    mass = F.exp(F.when(first > 0, first * F.log(rate) - log_factorial).otherwise(0.0) - rate)
+
+    def state(count: Column, mass: Column, rest: Column) -> Column:
+        return F.struct(count.alias("count"), mass.alias("mass"), rest.alias("rest"))
+
+    def advance(now: Column, count: Column) -> Column:
+        following = state(count, now["mass"] * rate / count, now["rest"] - now["mass"])
+        return F.when(now["rest"] > now["mass"], following).otherwise(now)
+
+    counts = F.sequence(first + 1, F.ceil(rate + reach))
+    return F.aggregate(counts, state(first, mass, draw), advance)["count"]
 
 
 def _identity() -> Column:

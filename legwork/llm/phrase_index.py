@@ -18,7 +18,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from legwork.llm.batches import Batches, budgeted_slices, expand, lists, offsets, text_chunks
+from legwork.llm.batches import (
+    Batches,
+    budgeted_slices,
+    expand,
+    lists,
+    offsets,
+    release_memory,
+    text_chunks,
+)
 from legwork.llm.columns import id_and_bytes
 from legwork.llm.words import AT_PUNCTUATION, split_words
 from legwork.operators.joins import union_all
@@ -185,6 +193,7 @@ def _search_segments(batches: Batches, windows: Broadcast, slop: int) -> Iterato
                     "exact": end - start == length,
                 }
                 yield pa.record_batch(matches).filter(end <= bounds[slot + 1])
+    release_memory()
 
 
 def _intersect(

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legwork.errors import LegworkError, MissingInputError
-from legwork.llm.batches import Batches, binaries, budgeted_slices, offsets, text_chunks
+from legwork.llm.batches import Batches, binaries, budgeted_slices, offsets, release_memory, text_chunks
 from legwork.llm.columns import id_and_bytes, shuffle_partitions
 from legwork.llm.planes import PlaneCodec
 from legwork.llm.tokenizing import Encoder
@@ -194,6 +194,7 @@ def _read_shards(
                         "file": pa.repeat(f"{folder}/{shard['file']}", len(rows)),
                     }
                 )
+    release_memory()
 
 
 def _read_ids(

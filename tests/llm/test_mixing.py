@@ -2,26 +2,31 @@ import math
 from collections import Counter
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from legwork.llm.mixing import mix_sources, poisson_quantiles, source_rates, with_shuffle_keys
+from legwork.llm.mixing import mix_sources, poisson_quantile, source_rates, with_shuffle_keys
 from tests.llm.corpus import documents
 from tests.support import plan, rows, values
 
 SOURCED = "doc_id long, text string, source string"
 
 
-def test_quantiles_invert_the_poisson_distribution():
-    draws = pd.Series((np.arange(20_000) + 0.5) / 20_000)
-    counts = Counter(poisson_quantiles(pd.Series([2.5] * len(draws)), draws))
+def test_quantiles_invert_the_poisson_distribution(spark):
+    def quantiles(rate, draws):
+        counts = poisson_quantile(F.lit(rate), (F.col("id") + 0.5) / draws)
+        return np.array(values(spark.range(draws).select(counts.alias("count")), "count"))
+
+    counts = Counter(quantiles(2.5, 20_000))
     for count in range(10):
         chance = math.exp(-2.5) * 2.5**count / math.factorial(count)
-        assert counts[count] == pytest.approx(len(draws) * chance, abs=1)
-    huge = poisson_quantiles(pd.Series([1e6] * len(draws)), draws)
-    assert (huge.mean(), huge.var()) == pytest.approx((1e6, 1e6), rel=0.001)
-    assert poisson_quantiles(pd.Series([0.0, 1e-9]), pd.Series([0.99, 0.99])).tolist() == [0, 0]
+        assert counts[count] == pytest.approx(20_000 * chance, abs=1)
+    for rate in (350.0, 500.0, 1e6):
+        near = range(max(0, int(rate) - 9000), int(rate) + 9000)
+        cumulative = np.cumsum([math.exp(n * math.log(rate) - rate - math.lgamma(n + 1)) for n in near])
+        expected = near[0] + np.searchsorted(cumulative, (np.arange(40) + 0.5) / 40)
+        assert quantiles(rate, 40).tolist() == expected.tolist()
+    assert not quantiles(0.0, 50).any() and not quantiles(1e-9, 50).any()
 
 
 def test_sources_reach_their_weights_in_one_repeatable_random_order(spark):
