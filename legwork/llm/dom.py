@@ -14,7 +14,8 @@ import xxhash
 
 # HTML elements by how they take part in the text of a page.
 CONTAINERS = frozenset(
-    "article aside center details dialog div fieldset footer form header main menu nav section".split()
+    "article aside center details dialog div fieldset footer form header main menu nav "
+    "section".split()
 )
 PROSE = frozenset(
     "address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup legend li ol p "
@@ -134,7 +135,8 @@ class _Reader(HTMLParser):
             while (ended := self._open[-1].block_tag) == "p" or ended in ENDED_BY.get(tag, ()):
                 self.handle_endtag(ended)
             outer = self._open[-1]
-            element = _Element(tag, tag, self._node(outer, tag, names), Counter(), False, outer.is_link)
+            node = self._node(outer, tag, names)
+            element = _Element(tag, tag, node, Counter(), False, outer.is_link)
         self._open.append(element)
         self._open_tags[tag] += 1
 

@@ -92,7 +92,9 @@ NOTICES = {
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file '
         "except in compliance with the License.",
     ),
-    "MPL": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
+    "MPL": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    ),
     "GPL": (_GNU_NOTICE.format("General"),),
     "LGPL": (_GNU_NOTICE.format("Lesser General"),),
     "AGPL": (_GNU_NOTICE.format("Affero General"),),

@@ -23,7 +23,8 @@ from legwork.workspace import stash
 
 # English function words. An n-gram made only of these is no feature.
 FUNCTION_WORDS = frozenset(
-    "a an and are as at be by for from he in is it of on or she that the then this to was with".split()
+    "a an and are as at be by for from he in is it of on or she that the then this to was "
+    "with".split()
 )
 
 _EXAMPLES_PER_FAMILY = 160
@@ -97,7 +98,8 @@ def classify_paragraphs(
     The match is the share of the family's closest template that the paragraph contains, with
     n-grams weighing less the more families use them. It confirms from ``min_match`` on.
     """
-    return _classify(docs, model, min_match, separator).select("document.doc_id", "*").drop("document")
+    classified = _classify(docs, model, min_match, separator)
+    return classified.select("document.doc_id", "*").drop("document")
 
 
 def scan_licences(
@@ -154,7 +156,8 @@ def _classify(docs: DataFrame, model: LicenceModel, min_match: float, separator:
         F.round(1 / total, 6).alias("probability"),
     )
 
-    compared = predicted.join(features, _PARAGRAPH).join(F.broadcast(shares), ["family", "gram"], "left")
+    own_grams = predicted.join(features, _PARAGRAPH)
+    compared = own_grams.join(F.broadcast(shares), ["family", "gram"], "left")
     matches = compared.groupBy(*predicted.columns, "template").agg(F.sum("share").alias("match"))
     closest = F.round(F.coalesce(F.max("match"), F.lit(0.0)), 6)
     return matches.groupBy(*predicted.columns).agg(

@@ -68,7 +68,7 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
 
 
 def indexed_documents(index: DataFrame) -> DataFrame:
-    """The ``doc_id`` and ``n_words`` of each indexed row, which ``segment`` and ``slot`` identify."""
+    """The ``doc_id`` and ``n_words`` of each indexed row, by its ``segment`` and ``slot``."""
     documents = F.posexplode(F.arrays_zip("doc_ids", "n_words")).alias("slot", "document")
     return index.select("segment", documents).select(
         "segment", "slot", F.col("document.doc_ids").alias("doc_id"), "document.n_words"
@@ -94,7 +94,8 @@ def find_windows(
     """
     if window_words < 1 or slop < 0:
         raise ValueError("window_words must be positive, and slop must not be negative")
-    texts = items.select("item_id", F.col("text").cast("string").cast("binary")).dropna(subset="text")
+    encoded = F.col("text").cast("string").cast("binary")
+    texts = items.select("item_id", encoded).dropna(subset="text")
     size = texts.agg(F.sum(F.length("text"))).first()[0]
     block_count = math.ceil((size or 1) / block_bytes)
     schema = (

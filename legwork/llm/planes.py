@@ -31,7 +31,8 @@ class PlaneCodec:
         frames = []
         for shift in range(0, self.id_bits, self.plane_bits):
             plane = (ids >> shift).astype(np.uint8)
-            frames.append(compressor.compress(np.packbits(plane & 1) if self.plane_bits == 1 else plane))
+            packed = np.packbits(plane & 1) if self.plane_bits == 1 else plane
+            frames.append(compressor.compress(packed))
         return frames
 
     def decompress(self, frames: Sequence[bytes], count: int) -> np.ndarray:

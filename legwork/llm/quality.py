@@ -57,7 +57,7 @@ class QualityModel(NamedTuple):
 
 
 def site_levels(url: Column | str) -> dict[str, Column]:
-    """The ``host`` and ``path`` arguments for documents with a URL; the path is its first folder."""
+    """The ``host`` and ``path`` arguments for a URL, whose first folder counts as its path."""
     path = F.try_parse_url(url, F.lit("PATH"))
     return {
         "host": F.lower(F.try_parse_url(url, F.lit("HOST"))),
@@ -108,7 +108,7 @@ def score_quality(
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, **settings) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose id :func:`score_quality` never rejects."""
+    """The rows of ``docs``, with all columns, whose id :func:`score_quality` never rejects."""
     with temporary_results(docs.sparkSession):
         return drop_documents(docs, score_quality(docs, labels, **settings).where(~F.col("kept")))
 
@@ -165,7 +165,8 @@ def with_site_posteriors(rows: DataFrame, base_rate: float) -> DataFrame:
     of_host = posterior(F.col("host_total"), F.col("host_count"), F.lit(mean), host_strength)
     of_path = posterior(total, count, of_host, path_strength)
     joined = rows.select("*", site).join(lookup, "site")
-    return joined.select(*rows.columns, of_host.alias("host_quality"), of_path.alias("path_quality"))
+    posteriors = of_host.alias("host_quality"), of_path.alias("path_quality")
+    return joined.select(*rows.columns, *posteriors)
 
 
 def _hyperparameters(sites: DataFrame, base_rate: float) -> tuple[float, float, float]:

@@ -96,7 +96,7 @@ def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents")
     found = scan_licences(docs, fit_licence_model(docs))
     listed = ("families", "paragraphs")
-    return found.withColumns({name: F.concat_ws(",", F.col(name).cast("array<string>")) for name in listed})
+    return found.withColumns({n: F.concat_ws(",", F.col(n).cast("array<string>")) for n in listed})
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,7 +71,7 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.3) -> DataFrame:
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Parse each page once and store its ``host``, its text-bearing ``nodes`` and its ``blocks``."""
+    """Parse each page once and store its ``host``, text-bearing ``nodes`` and ``blocks``."""
     html = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary").alias("text")
     raw = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), html)
     schema = StructType.fromDDL(_PAGE)
@@ -98,7 +98,9 @@ def site_style_tree(parsed: DataFrame) -> DataFrame:
 
     layouts = F.transform(nodes, lambda node: feature(node, node["style"], F.lit(None)))
     contents = F.zip_with(
-        "block_nodes", "blocks", lambda at, text: feature(nodes[at], F.xxhash64(text), F.length(text))
+        "block_nodes",
+        "blocks",
+        lambda at, text: feature(nodes[at], F.xxhash64(text), F.length(text)),
     )
     features = parsed.where(F.col("host").isNotNull()).select(
         "host", F.inline(F.concat(layouts, _distinct(contents)))
@@ -131,7 +133,7 @@ def site_style_tree(parsed: DataFrame) -> DataFrame:
 
 
 def _host(url: Column) -> Column:
-    name = F.regexp_extract(F.lower(url), r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1)
+    name = F.regexp_extract(F.lower(url), r"^\s*(?:[a-z0-9+.-]+:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1)
     return F.nullif(name, F.lit(""))
 
 
@@ -156,6 +158,9 @@ def _parse(batches: Batches, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
             block_nodes.append([places.setdefault(node, len(places)) for node, _ in blocks])
             texts.append([text for _, text in blocks])
             nodes.append(
-                [(n.key, "/".join(n.path), n.style(), n.chars, n.weight, n.is_authored) for n in places]
+                [
+                    (n.key, "/".join(n.path), n.style(), n.chars, n.weight, n.is_authored)
+                    for n in places
+                ]
             )
         yield pa.record_batch([chunk["page_id"], chunk["url"], nodes, block_nodes, texts], schema)

@@ -26,7 +26,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legwork.errors import LegworkError, MissingInputError
-from legwork.llm.batches import Batches, binaries, budgeted_slices, offsets, release_memory, text_chunks
+from legwork.llm.batches import (
+    Batches,
+    binaries,
+    budgeted_slices,
+    offsets,
+    release_memory,
+    text_chunks,
+)
 from legwork.llm.columns import id_and_bytes, shuffle_partitions
 from legwork.llm.planes import PlaneCodec
 from legwork.llm.tokenizing import Encoder
@@ -92,7 +99,9 @@ def read_token_index(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(f"{_SHARD}, shard long, start long").parquet(f"{path}/{INDEX}")
 
 
-def read_tokens(spark: SparkSession, path: str, start: int = 0, stop: int | None = None) -> DataFrame:
+def read_tokens(
+    spark: SparkSession, path: str, start: int = 0, stop: int | None = None
+) -> DataFrame:
     """Decode the documents that have ids from ``start`` up to ``stop`` in the stream, or all.
 
     Only the chunks that hold them are read. Returns ``doc_id``, ``start``, ``n_tokens``, the
@@ -150,7 +159,7 @@ def _write_shards(
 def _one_shard(
     encoded: Iterable[Encoded], shard_ids: int, doc_ids: list, lengths: list
 ) -> Iterator[np.ndarray]:
-    """Pass on ids until a shard is full, and list their documents in ``doc_ids`` and ``lengths``."""
+    """Pass on ids until a shard is full, and add their documents to ``doc_ids`` and ``lengths``."""
     total = 0
     for more_doc_ids, more_lengths, ids in encoded:
         doc_ids += more_doc_ids
@@ -206,5 +215,6 @@ def _read_ids(
         chunk = shard["chunks"][number]
         file.seek(chunk["offset"])
         frames = [file.read(size) for size in chunk["plane_sizes"]]
-        blocks.append(codec.decompress(frames, min(block_ids, shard["n_tokens"] - number * block_ids)))
+        count = min(block_ids, shard["n_tokens"] - number * block_ids)
+        blocks.append(codec.decompress(frames, count))
     return np.concatenate(blocks)[start % block_ids :][: stop - start]

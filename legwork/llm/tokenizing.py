@@ -32,7 +32,8 @@ class Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         whole, *words = (
-            tokenizer.encode(text, add_special_tokens=False).ids for text in (_PROBE, *_PROBE.split())
+            tokenizer.encode(text, add_special_tokens=False).ids
+            for text in (_PROBE, *_PROBE.split())
         )
         if by_word and whole != list(chain(*words)):
             raise ValueError(f"{tokenizer_file} does not encode a text word by word")

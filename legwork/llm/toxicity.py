@@ -76,7 +76,7 @@ def fit_toxicity(
         raise ValueError(f"class_prior must lie between 0 and 1, not {class_prior}")
     texts = id_and_bytes(docs)
     ids = texts.select("doc_id")
-    positives = bounded_sample(ids.join(confirmed.select("doc_id"), "doc_id", "semi"), max_positives)
+    positives = bounded_sample(ids.join(confirmed, "doc_id", "semi"), max_positives)
     roles = positives.withColumn("positive", F.lit(True)).unionByName(
         bounded_sample(ids, max_unlabelled).withColumn("positive", F.lit(False))
     )
@@ -172,7 +172,8 @@ def _count_terms(batches: Batches) -> Iterator[pa.RecordBatch]:
         numbers, terms = pd.factorize(hashes)
         rows, columns = np.divmod(distinct(owners << 32 | numbers), 1 << 32)
         positive = chunk["positive"].to_numpy(zero_copy_only=False)[rows]
-        toxic, others = (np.bincount(columns[s], minlength=len(terms)) for s in (positive, ~positive))
+        toxic = np.bincount(columns[positive], minlength=len(terms))
+        others = np.bincount(columns[~positive], minlength=len(terms))
         yield pa.record_batch({"term": terms, "toxic": toxic, "unlabelled": others})
 
 

@@ -67,7 +67,7 @@ class Words(NamedTuple):
 
 
 def split_words(texts: Sequence[bytes], folding: bytes) -> Words:
-    """The words of UTF-8 texts: lower-cased ``AT_WHITESPACE`` or ``AT_PUNCTUATION``, or ``VERBATIM``."""
+    """The words of UTF-8 texts, as ``AT_WHITESPACE``, ``AT_PUNCTUATION`` or ``VERBATIM`` cuts."""
     data = b" ".join([b"", *texts, b" " * 8]).translate(folding)
     inside = np.frombuffer(data, np.uint8) != ord(" ")
     edges = np.flatnonzero(inside[1:] != inside[:-1])

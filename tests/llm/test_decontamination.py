@@ -57,7 +57,7 @@ def test_odd_rows(spark):
         (7, "clean"),
         (None, "Short item short item"),
     ]
-    items = [(10, passage), (10, passage), (9, "short item"), (8, None), (7, "?!"), (None, "nameless")]
+    items = [*[(10, passage)] * 2, (9, "short item"), (8, None), (7, "?!"), (None, "nameless")]
     found = contamination(documents(spark, odd), benchmark(spark, items))
     found = found.selectExpr("* EXCEPT (spans)", "spans.start", "spans.end")
     assert rows(found) == [

@@ -59,7 +59,7 @@ def test_a_hot_group_is_merged_in_logarithmic_rounds_without_python(spark, fan_i
 
 def test_equal_digests_with_different_witnesses_stay_apart(spark):
     entries = [(run, b"same", 4, witness, (run,), 1) for run, witness in enumerate([7, 8, 7])]
-    ddl = "run long, digest binary, n_bytes int, witness long, rank struct<id: long>, group_size int"
+    ddl = "run long, digest binary, n_bytes int, witness long, rank struct<id: int>, group_size int"
     merged = merge_runs(small_table(spark, entries, ddl), run_count=3, fan_in=2)
     assert rows(merged, "run", "rank.id", "group_size") == [(0, 0, 2), (0, 1, 1)]
 

@@ -43,14 +43,16 @@ def test_a_prediction_without_a_matching_template_is_not_confirmed(spark, model)
     half = "Permission is hereby granted, free of charge, to any person obtaining a copy of"
     text = f"intro\n{half} this software, to frame it.\nLicense: ISC"
     found = classify_paragraphs(documents(spark, [(1, text)]), model)
-    assert rows(found, "doc_id", "paragraph", "family", "confirmed") == [(1, 1, "MIT", False), (1, 2, "ISC", True)]
+    expected = [(1, 1, "MIT", False), (1, 2, "ISC", True)]
+    assert rows(found, "doc_id", "paragraph", "family", "confirmed") == expected
 
 
 def test_odd_rows(spark, model):
     long = f"{prose(random.Random(0), 200_000)} Released under the MIT License."
     two = "Licensed under CC0 1.0 Universal.\n\nLicensed under CC0 1.0 Universal.\nLicense: MIT"
-    odd = [(1, None), (2, ""), (3, long), (4, two), (4, two), (4, "other"), (None, "All rights reserved.")]
-    assert rows(scan_licences(documents(spark, odd), model), "doc_id", "families", "paragraphs") == [
+    odd = [(1, None), (2, ""), (3, long), (4, two), (4, two), (4, "other")]
+    found = scan_licences(documents(spark, [*odd, (None, "All rights reserved.")]), model)
+    assert rows(found, "doc_id", "families", "paragraphs") == [
         (None, ["proprietary"], [0]),
         (1, [], []),
         (2, [], []),

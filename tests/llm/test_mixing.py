@@ -23,7 +23,8 @@ def test_quantiles_invert_the_poisson_distribution(spark):
         assert counts[count] == pytest.approx(20_000 * chance, abs=1)
     for rate in (350.0, 500.0, 1e6):
         near = range(max(0, int(rate) - 9000), int(rate) + 9000)
-        cumulative = np.cumsum([math.exp(n * math.log(rate) - rate - math.lgamma(n + 1)) for n in near])
+        logs = [count * math.log(rate) - rate - math.lgamma(count + 1) for count in near]
+        cumulative = np.cumsum(np.exp(logs))
         expected = near[0] + np.searchsorted(cumulative, (np.arange(40) + 0.5) / 40)
         assert quantiles(rate, 40).tolist() == expected.tolist()
     assert not quantiles(0.0, 50).any() and not quantiles(1e-9, 50).any()
@@ -33,7 +34,8 @@ def test_sources_reach_their_weights_in_one_repeatable_random_order(spark):
     docs = spark.range(9000).selectExpr(
         "id AS doc_id",
         "repeat('x', 1 + id % 7) AS text",
-        "CASE WHEN id < 2 THEN 'tiny' WHEN id < 1000 THEN 'books' WHEN id < 8000 THEN 'web' END AS source",
+        "CASE WHEN id < 2 THEN 'tiny' WHEN id < 1000 THEN 'books' WHEN id < 8000 THEN 'web' END"
+        " AS source",
     )
     targets = {"weights": {"tiny": 2, "books": 5, "web": 3, "absent": 9}, "epochs": 2}
     mixed = mix_sources(docs, **targets)
@@ -58,7 +60,8 @@ def test_a_temperature_lifts_small_sources(spark):
 
 def test_odd_rows(spark):
     long = "x" * 1_000_000
-    odd = [(1, None, None), (2, "", None), (3, long, None), (None, "y", None), *[(4, "z", None)] * 2]
+    odd = [(1, None, None), (2, "", None), (3, long, None), (None, "y", None)]
+    odd += [(4, "z", None)] * 2
     docs = documents(spark, [*odd, (5, None, "nothing")], SOURCED)
     mixed = mix_sources(docs.withColumn("copy_index", F.lit("old")), epochs=15)
     assert mixed.columns == [*docs.columns, "copy_index", "shuffle_key"]

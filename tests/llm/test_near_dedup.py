@@ -77,7 +77,8 @@ def test_odd_rows(spark):
         (None, "two words"),
     ]
     found = near_duplicate_groups(documents(spark, odd))
-    assert rows(found.where("NOT kept"), "doc_id", "component_id") == [(5, 4), (9, 8), (11, 10), (11, 10)]
+    dropped = rows(found.where("NOT kept"), "doc_id", "component_id")
+    assert dropped == [(5, 4), (9, 8), (11, 10), (11, 10)]
     assert rows(found.where("doc_id < 6"), "n_shingles") == [0, 0, 0, 1, 1]
     assert found.count() == len(odd)
 
@@ -93,4 +94,5 @@ def test_components_of_a_long_shuffled_path_and_a_star(spark):
     links = [(max(pair), min(pair)) for pair in zip(path, path[1:])]
     links += [(999, leaf) for leaf in range(500, 600)]
     found = connected_components(small_table(spark, links, "node long, parent long"))
-    assert rows(found) == [(n, 0) for n in range(1, 100)] + [(n, 500) for n in (*range(501, 600), 999)]
+    star = [(node, 500) for node in (*range(501, 600), 999)]
+    assert rows(found) == [(node, 0) for node in range(1, 100)] + star

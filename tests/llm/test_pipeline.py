@@ -12,7 +12,8 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 def write_tables(spark, folder, docs, labels, items):
     documents(spark, docs, DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
     small_table(spark, labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
-    small_table(spark, items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    benchmark = small_table(spark, items, "item_id long, text string")
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
 
 
 def test_each_stage_drops_what_it_should_and_the_stream_follows_the_mix(spark, tmp_path):
@@ -36,7 +37,8 @@ def test_each_stage_drops_what_it_should_and_the_stream_follows_the_mix(spark, t
     assert rows(results["quality"], "doc_id") == [*clean, 122, 123, 124, 125]
     assert rows(results["near_dedup"], "doc_id") == [*clean, 124, 125]
     assert rows(results["decontamination"], "doc_id") == [*clean, 125]
-    mixed, stream = values(results["mixing"], "doc_id"), rows(current, "start", "n_tokens", "doc_id")
+    mixed = values(results["mixing"], "doc_id")
+    stream = rows(current, "start", "n_tokens", "doc_id")
     assert len(set(mixed)) < len(mixed) == len(stream) and set(mixed) <= {*clean, 125}
     assert [row[2] for row in stream if row[2] != 2] == [doc_id for doc_id in mixed if doc_id != 2]
     assert [start + count for start, count, _ in stream[:-1]] == [row[0] for row in stream[1:]]

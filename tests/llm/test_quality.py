@@ -52,7 +52,7 @@ def test_the_site_decides_where_the_text_cannot(spark):
         return f"{prose(chance, 40 - shouted)} {prose(chance, shouted).upper()}"
 
     kinds = [("good", 0, 1), ("spam", 40, 0)] * 100 + [("mixed", 20, 0), ("mixed", 20, 1)] * 20
-    docs = [(n, text(shouted), f"http://{host}.test/a/{n}") for n, (host, shouted, _) in enumerate(kinds)]
+    docs = [(n, text(kind[1]), f"http://{kind[0]}.test/a/{n}") for n, kind in enumerate(kinds)]
     doubtful = text(20)
     docs += [(-1, doubtful, "http://GOOD.test/b/"), (-2, doubtful, "http://spam.test/b/")]
     labels = small_table(spark, [(n, kind[2]) for n, kind in enumerate(kinds)], LABELS)
@@ -78,4 +78,5 @@ def test_empty_tables(spark):
     no_labels, levels = small_table(spark, [], LABELS), site_levels("url")
     assert score_quality(documents(spark, [], WITH_URL), no_labels, **levels).isEmpty()
     docs = documents(spark, [(1, "some words", None), (2, "", None)], WITH_URL)
-    assert rows(score_quality(docs, no_labels, **levels), "score", "kept") == [(0, False), (0.5, True)]
+    scored = score_quality(docs, no_labels, **levels)
+    assert rows(scored, "score", "kept") == [(0, False), (0.5, True)]

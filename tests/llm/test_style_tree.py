@@ -57,9 +57,9 @@ def test_entropy_removes_a_template_that_no_markup_gives_away(spark):
 
 
 def test_the_tree_has_the_entropies_of_layout_and_content(spark):
-    layouts = ["<div>same<hr>same<p>a</div>"] * 2 + ["<div>same<h2>b</h2></div>", "<div>same<h2>c</h2></div>"]
+    layouts = ["<div>same<hr>same<p>a</div>"] * 2 + [f"<div>same<h2>{x}</h2></div>" for x in "bc"]
     pages = documents(spark, [(n, "http://a.test", page) for n, page in enumerate(layouts)], PAGES)
-    tree = rows(site_style_tree(parse_pages(pages)), "path", "pages", "styles", "presentation", "content")
+    tree = rows(site_style_tree(parse_pages(pages)).drop("host", "node", "importance"))
     assert tree == [("div[1]", 4, 2, 0.5, 0), ("div[1]/h2", 2, 1, 0, 1), ("div[1]/p", 2, 1, 0, 0)]
 
 

@@ -44,7 +44,7 @@ def test_planes_round_trip(ids, plane_bits):
 
 def test_encoding_by_word_equals_encoding_whole_texts(spark):
     by_word, whole = (Encoder(spark, tokenizer_file(WORD_BPE), flag) for flag in (True, False))
-    tricky = st.sampled_from([" ", "\n", "\x0b", "\x1c", "\xa0", "'s", "J", "\u030c", "Σ", "<|endoftext|>"])
+    tricky = st.sampled_from([*" \n\x0b\x1c\xa0J\u030cΣ", "'s", "<|endoftext|>"])
 
     @settings(deadline=None, max_examples=300)
     @given(st.lists(st.lists(tricky | st.text(max_size=3)).map("".join), min_size=1, max_size=4))
@@ -64,7 +64,8 @@ def test_odd_rows_round_trip_through_many_shards(spark, tmp_path, name, plane_bi
     odd += [(5, prose(chance, 60_000)), *((n, prose(chance, 30)) for n in range(6, 40))]
     encoder, path = Encoder(spark, tokenizer_file(name), name == WORD_BPE), str(tmp_path)
     with support.settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": 500}):
-        write_tokens(documents(spark, odd), path, encoder, 2, plane_bits=plane_bits, block_ids=100, shard_ids=300)
+        layout = {"plane_bits": plane_bits, "block_ids": 100, "shard_ids": 300}
+        write_tokens(documents(spark, odd), path, encoder, 2, **layout)
     assert read_token_index(spark, path).count() > 4
     assert rows(read_tokens(spark, path).drop("file")) == expected_stream(odd, name)
     with pytest.raises(LegworkError, match="already"):

@@ -20,9 +20,10 @@ def insulting(chance, count):
 
 def test_learns_from_a_third_of_the_toxic_texts_and_handles_odd_rows(spark):
     chance = random.Random(0)
-    texts = [(insulting if n % 10 == 0 else prose)(chance, chance.randint(20, 200)) for n in range(1500)]
+    writers = [insulting if n % 10 == 0 else prose for n in range(1500)]
+    texts = [write(chance, chance.randint(20, 200)) for write in writers]
     training = documents(spark, [*enumerate(texts), (0, texts[0]), (None, texts[0]), (-1, None)])
-    confirmed = small_table(spark, [(n,) for n in (None, 0, 9999, *range(0, 1500, 30))], "doc_id long")
+    confirmed = small_table(spark, zip([None, 0, 9999, *range(0, 1500, 30)]), "doc_id long")
     model = fit_toxicity(training, confirmed, class_prior=0.1, max_unlabelled=1000)
 
     fresh = [(n, (insulting if n % 2 else prose)(chance, 100)) for n in range(400)]
@@ -38,7 +39,8 @@ def test_learns_from_a_third_of_the_toxic_texts_and_handles_odd_rows(spark):
 
 def test_without_examples_every_text_gets_the_prior(spark):
     docs, empty = documents(spark, [(1, "some words")]), documents(spark, [])
-    assert rows(score_toxicity(docs, fit_toxicity(docs, empty, 0.2)), "score") == pytest.approx([0.2])
+    scored = score_toxicity(docs, fit_toxicity(docs, empty, 0.2))
+    assert rows(scored, "score") == pytest.approx([0.2])
     assert score_toxicity(empty, fit_toxicity(empty, docs, 0.2)).isEmpty()
 
 

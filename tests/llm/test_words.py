@@ -43,5 +43,6 @@ def test_slices_keep_to_a_budget_unless_one_item_exceeds_it():
 
 
 def test_a_group_that_spans_batches_is_put_together():
-    batches = [pa.record_batch({"key": pa.array(keys, pa.int64())}) for keys in ([1, 2], [2], [], [2, 3])]
-    assert [table["key"].to_pylist() for table in whole_groups(batches, "key")] == [[1], [2, 2, 2], [3]]
+    keys = (pa.array(some, pa.int64()) for some in ([1, 2], [2], [], [2, 3]))
+    groups = whole_groups((pa.record_batch({"key": some}) for some in keys), "key")
+    assert [table["key"].to_pylist() for table in groups] == [[1], [2, 2, 2], [3]]
