@@ -19,7 +19,9 @@ FACTORS = {"carrier": "Reporting_Airline", "origin": "Origin", "hour": "DepHour"
 MAX_STEPS = 1000
 
 
-def adjusted_on_time(flights: DataFrame, penalty: float = 100.0, tolerance: float = 1e-5) -> DataFrame:
+def adjusted_on_time(
+    flights: DataFrame, penalty: float = 100.0, tolerance: float = 1e-5
+) -> DataFrame:
     """Per factor and level: its raw on-time rate, and the overall rate plus its own effect.
 
     The effects minimise the flights' squared errors plus ``penalty`` times the squared effects,

@@ -17,7 +17,8 @@ _FILE = "source_file"
 
 def distinct_reports(raw: DataFrame) -> DataFrame:
     """The different typed rows of each ``source_file``, unfiltered, with their ``times``."""
-    text = project_text(raw, "flight input", (*FLIGHT_COLUMNS, _FILE), (*REQUIRED_FLIGHT_COLUMNS, _FILE))
+    wanted, required = (*FLIGHT_COLUMNS, _FILE), (*REQUIRED_FLIGHT_COLUMNS, _FILE)
+    text = project_text(raw, "flight input", wanted, required)
     return cast_flight_types(text).groupBy(*FLIGHT_COLUMNS, _FILE).agg(F.count("*").alias("times"))
 
 

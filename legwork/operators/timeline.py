@@ -13,7 +13,7 @@ from legwork.operators.weather import valid_zone
 
 MAX_GROUND_MINUTES = 1440
 
-# A change of planes takes the first of these times; layovers count up to, not including, the second.
+# A change of planes takes the first of these times. Layovers count while below the second.
 MIN_LAYOVER_MINUTES, MAX_LAYOVER_MINUTES = 30, 240
 LAYOVER_BAND_MINUTES = 30
 
@@ -26,7 +26,8 @@ def scheduled_instants(flights: DataFrame, zones: DataFrame) -> DataFrame:
     The files give no arrival date, so the arrival is the first instant after the departure at
     which the destination's clocks show its time. Either is null without a valid zone and time.
     """
-    vetted = broadcast_if_small(zones.select("iata_code", valid_zone(zones.sparkSession, F.col("tz")).alias("tz")))
+    zone = valid_zone(zones.sparkSession, F.col("tz")).alias("tz")
+    vetted = broadcast_if_small(zones.select("iata_code", zone))
     located = flights
     for end in ("Origin", "Dest"):
         located = join_lookup(located, vetted.toDF(end, f"_{end}_tz"), [end])

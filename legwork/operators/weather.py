@@ -41,7 +41,8 @@ def departure_utc(flights: DataFrame, zones: DataFrame) -> DataFrame:
     The last three are null without a valid zone name or a valid HHMM time.
     """
     zone = F.col("origin_tz")
-    vetted = zones.select("origin_iata", zone, valid_zone(zones.sparkSession, zone).alias("_valid_tz"))
+    valid = valid_zone(zones.sparkSession, zone)
+    vetted = zones.select("origin_iata", zone, valid.alias("_valid_tz"))
     instant = clock.local_to_instant(F.col("FlightDate"), F.col("CRSDepTime"), F.col("_valid_tz"))
     timed = with_columns_once(attach_timezone(flights, vetted), {"dep_utc_ts": instant})
     return timed.drop("_valid_tz").withColumns(
@@ -93,7 +94,8 @@ def join_hourly_weather(
     observed = observed.withColumns(clock.month_columns(F.col("_month"))).where(in_months(by_month))
     partitions, shard = month_shards(flights.sparkSession, by_month, F.xxhash64("Origin", _HOUR))
     due, observed = (
-        side.withColumn(_SHARD, shard).repartitionById(partitions, _SHARD) for side in (due, observed)
+        side.withColumn(_SHARD, shard).repartitionById(partitions, _SHARD)
+        for side in (due, observed)
     )
     joined = due.join(observed, [_SHARD, *MONTH_COLUMNS, "Origin", _HOUR], "left")
     return joined.select(*flights.columns, *HOURLY_COLUMNS)

@@ -29,7 +29,8 @@ SECTION_MEMBERS = {
 def export_dashboard(store: ServingStore, folder: str) -> list[str]:
     """Write or replace ``NAME.json`` for each report of the dashboard that is stored; list them."""
     names = [name for name in IMPORTED_NAMES if name in store.report_names()]
-    run_concurrently(store.spark, *(partial(_export, store.load_report(n), folder, n) for n in names))
+    exports = (partial(_export, store.load_report(name), folder, name) for name in names)
+    run_concurrently(store.spark, *exports)
     return names
 
 

@@ -127,7 +127,9 @@ def _store_checkpoint(
 ) -> tuple[DataFrame, MonthCounts]:
     path = f"{processed}/{layout.FLIGHTS_WITH_WEATHER}"
     (flights, weather), basis = run_concurrently(
-        spark, partial(_clean_tables, spark, processed), partial(_current_basis, spark, processed, zones)
+        spark,
+        partial(_clean_tables, spark, processed),
+        partial(_current_basis, spark, processed, zones),
     )
     counts = month_counts(flights)
     if tables.is_complete(spark, path) and _read_basis(spark, path)[0] == basis:

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Mapping, Sequence
 from functools import partial
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,7 +77,8 @@ class Dashboard:
         found = materialize(find(searches, report, report.drop(*_KEYS[name], "city").columns))
         order = [F.desc(layout.sort_by), *_KEYS[name]]
         shown = rank_rows(found.drop("lookups"), order, size, "position", ["term"])
-        return join_lookup(shown, found.groupBy("term").agg(F.count("*").alias("matches")), ["term"])
+        matches = found.groupBy("term").agg(F.count("*").alias("matches"))
+        return join_lookup(shown, matches, ["term"])
 
     def suggest_codes(self, lookups: DataFrame) -> DataFrame:
         """Up to eight codes of served airports for what each user has typed so far."""
@@ -101,7 +103,7 @@ class Dashboard:
         parts = dict(zip(answerers, run_concurrently(spark, *asked)))
         parts["airport_list"] = self._listed_items(coordinates, listings)
         calls = lookups.where(kind.isin(*answerers)).select(kind, "call_id").unionByName(
-            small_table(spark, [("airport_list", name) for name in listings], "kind string, call_id string")
+            small_table(spark, product(["airport_list"], listings), "kind string, call_id string")
         )
         items = union_all(part.withColumn("kind", F.lit(name)) for name, part in parts.items())
         return calls.join(items, ["kind", "call_id"], "left").fillna(0, ["position", "matches"])

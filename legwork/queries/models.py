@@ -192,7 +192,9 @@ def monitor_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each numeric model input, in the held-out year and in requests, is from training."""
     features, prepared = run_concurrently(
-        spark, partial(_features, Inputs(spark, data_dir)), partial(prepare_requests, spark, data_dir)
+        spark,
+        partial(_features, Inputs(spark, data_dir)),
+        partial(prepare_requests, spark, data_dir),
     )
     splits = preprocessing.temporal_split(features)
     means = preprocessing.fill_values(splits[0])
@@ -212,7 +214,8 @@ def saved_models(inputs: Inputs, variants: Sequence[Variant] = VARIANTS) -> str:
 
 
 def _train(inputs: Inputs, variant: Variant) -> DataFrame:
-    return training.train_models(inputs.spark, _processed(inputs), _project_folder(inputs), [variant])
+    folders = _processed(inputs), _project_folder(inputs)
+    return training.train_models(inputs.spark, *folders, [variant])
 
 
 def _score(inputs: Inputs, variant: Variant) -> DataFrame:

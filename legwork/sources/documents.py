@@ -226,7 +226,8 @@ def read_route_distances(spark: SparkSession, folder: str) -> DataFrame:
     path = document_path(folder, "routes")
     if not Storage(spark).exists(path):
         raise MissingInputError(f"the route distance lookup is unavailable: there is no {path}")
-    return route_distances(typed_entries(read_entries(spark, folder, ["routes"]), LAYOUTS["routes"]))
+    entries = read_entries(spark, folder, ["routes"])
+    return route_distances(typed_entries(entries, LAYOUTS["routes"]))
 
 
 def _split_arrays(
@@ -239,7 +240,8 @@ def _split_arrays(
     """
     if not names:
         return small_table(spark, [], ENTRY_SCHEMA), []
-    piece, mark, number = F.ltrim(F.col("value"), F.lit(_WHITE_SPACE)), F.col("mark"), F.col("number")
+    mark, number = F.col("mark"), F.col("number")
+    piece = F.ltrim(F.col("value"), F.lit(_WHITE_SPACE))
     text = F.concat(F.lit("["), F.substr(piece, F.lit(2)), F.lit("}]"))
     objects = F.from_json(text, "array<string>", _STANDARD_JSON)
     pieces = _scan(spark, folder, names, lineSep="}")
@@ -282,7 +284,7 @@ def _split_arrays(
 def _parse_whole(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
     if not names:
         return small_table(spark, [], ENTRY_SCHEMA)
-    # Spark's parser stops after one value, so a value is put behind the document that it must reach.
+    # Spark's parser stops after one value, so it is made to reach another behind the document.
     end, name, text = uuid.uuid4().hex, F.col("name"), F.col("text")
     wrapped = F.concat(F.lit("["), F.ltrim(F.col("value"), F.lit("\ufeff")), F.lit(f',"{end}"]'))
     values = F.from_json(wrapped, "array<string>", _STRICT)
@@ -300,7 +302,8 @@ def _parse_whole(spark: SparkSession, folder: str, names: Sequence[str]) -> Data
     is_known = F.concat_ws("/", name, "section").isin(known)
     as_array = F.when(text.startswith("{"), F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
     other = F.to_json(F.from_json("value", "map<string, variant>")[F.col("section")])
-    listed = F.when(is_known, F.from_json(as_array, "array<string>", _STRICT)).otherwise(F.array(other))
+    section_entries = F.from_json(as_array, "array<string>", _STRICT)
+    listed = F.when(is_known, section_entries).otherwise(F.array(other))
     entries = sections.select(name, "section", F.posexplode(listed).alias("index", "entry"))
     position = (F.col("index") + is_known.cast("long")).alias("position")
     return entries.select(name, "section", position, "entry")
@@ -316,7 +319,9 @@ def _scan(spark: SparkSession, folder: str, names: Sequence[str], **options) ->
     )
 
 
-def _pieces(parts: dict[str, list[FileSlice]], single: Collection[str]) -> Iterator[str | FileSlice]:
+def _pieces(
+    parts: dict[str, list[FileSlice]], single: Collection[str]
+) -> Iterator[str | FileSlice]:
     named = UNNAMED not in parts
     for number, (section, files) in enumerate(parts.items()):
         if named:

@@ -1,6 +1,6 @@
 """File access from inside tasks: inflating ZIP members and reading CSV headers.
 
-Spark has no reader for either, so this is the only Python that flight jobs run in tasks. It moves bytes;
+Spark has no reader for either, so the flight jobs run this much Python in tasks. It moves bytes;
 splitting and typing the rows is left to the JVM. The module is sent along with the tasks, so the
 executors need no copy of the library.
 """

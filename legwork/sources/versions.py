@@ -124,7 +124,8 @@ class KeyedTable:
             touched = _month_number(self.dated_by), F.unix_date(self.dated_by)
             months, days = matching.agg(*map(F.collect_set, touched)).first()
             dates = ", ".join(f"date_from_unix_date({day})" for day in days or ["NULL"])
-            stored = stored.where(F.col(_PERIOD).isin(months)).where(f"{self.dated_by} IN ({dates})")
+            on_those_dates = F.expr(f"{self.dated_by} IN ({dates})")
+            stored = stored.where(F.col(_PERIOD).isin(months) & on_those_dates)
         return join_lookup(stored, matching, matching.columns, "semi")
 
 

@@ -102,7 +102,7 @@ def test_a_leg_s_own_outcome_leaves_its_features_bit_identical(spark, zones):
         for time, delay in ((800, 7.1), (1200, own))
     ]
     features = materialize(build_features(flights(spark, {}, *legs), observations(spark), zones))
-    second = preprocessing.model_inputs(features, missing=preprocessing.FILL).where("flight_leg = 2")
+    second = preprocessing.model_inputs(features, missing="fill").where("flight_leg = 2")
     vectors = values(second, *POST.features)
     assert vectors == vectors[:1] * 3
     assert vectors[0][POST.features.index("cumulative_delay_prior")] == 7.1

@@ -17,7 +17,8 @@ def test_the_last_file_wins_and_every_other_row_has_a_reason(spark, tmp_path):
         first | {"Origin": ""},
     )
     current = reconcile_flights(raw, str(tmp_path))
-    assert rows(current, "ArrDelay", "source_file", "completed", "reports", "versions", "first_file") == [
+    shown = ("ArrDelay", "source_file", "completed", "reports", "versions", "first_file")
+    assert rows(current, *shown) == [
         (None, "2.csv", False, 3, 2, "1.csv"),
         (0, "1.csv", True, 1, 1, "1.csv"),
         (7, "2.csv", True, 5, 2, "1.csv"),

@@ -83,7 +83,7 @@ def test_sums_over_other_legs_keep_no_trace_of_the_leg_left_out(spark):
     for tail, own in enumerate((20.2, 500.7, 1e17)):
         for time, delay in ((800, own), (900, 17.1)):
             legs.append({"Tail_Number": f"first {tail}", "CRSDepTime": time, "ArrDelay": delay})
-            legs.append({"Tail_Number": f"last {tail}", "CRSDepTime": 2000 - time, "ArrDelay": delay})
+            legs.append(legs[-1] | {"Tail_Number": f"last {tail}", "CRSDepTime": 2000 - time})
     clean = flights(spark, *legs)
     chains = rotations.delay_chains(clean.where("Tail_Number LIKE 'first%'"))
     days = rotations.aircraft_days(clean.where("Tail_Number LIKE 'last%'"))

@@ -155,12 +155,14 @@ def test_the_weather_join_can_gather_months_too(spark, zones):
         for time in (0, 2300, 2400)
     ]
     clean = flights(spark, *legs)
-    hours = [{"station": s, "valid": f"2023-07-01 {h}:10", "tmpf": h} for s in ("JFK", "LAX") for h in range(9)]
+    hours = [{"valid": f"2023-07-01 {hour}:10", "tmpf": hour} for hour in range(9)]
+    hours += [hour | {"station": "LAX"} for hour in hours]
     seen = observations(spark, *hours)
     with settings(spark, NO_BROADCASTS):
         matched = weather.flights_with_weather(clean, seen, F.broadcast(zones), month_counts(clean))
-        assert len(re.findall(r"^\(\d+\) Exchange\nInput.*ArrDelay", plan(matched), re.MULTILINE)) == 1
-        assert len(set(rows(matched.withColumn("task", F.spark_partition_id()), "Month", "task"))) == 2
+        assert len(re.findall(r"\) Exchange\nInput.*ArrDelay", plan(matched))) == 1
+        placed = matched.withColumn("task", F.spark_partition_id())
+        assert len(set(rows(placed, "Month", "task"))) == 2
         assert_same_rows(matched, weather.flights_with_weather(clean, seen, zones))
     assert matched.where("has_weather_data = 1").count() == 6
 

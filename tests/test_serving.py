@@ -24,7 +24,8 @@ def scalars(value, path=()):
 
 def test_every_call_gets_the_items_of_its_query(spark):
     duck = sql_connection(data_dir("sf0.001"))
-    for name in "lookup_routes search_airports search_routes match_airport_prefix list_airports page_report".split():
+    searches = ("search_airports", "search_routes", "match_airport_prefix")
+    for name in (*searches, "lookup_routes", "list_airports", "page_report"):
         duck.execute(f"CREATE TABLE {name} AS {sql.statement(name)}")
     expected = duck.sql(
         """
@@ -69,7 +70,8 @@ def test_an_empty_store_has_no_airports_and_no_route_lookups(spark, tmp_path):
 
 @pytest.mark.parametrize("city", ['Näs "}", \\', "12"])
 def test_the_export_has_the_dashboard_s_members_and_reads_back(spark, tmp_path, city):
-    legs = [{"OriginCityName": city, "ArrDelay": 40, "NASDelay": 40}, {"Origin": "BOS", "ArrDelay": 0.1}]
+    legs = [{"OriginCityName": city, "ArrDelay": 40, "NASDelay": 40}]
+    legs.append({"Origin": "BOS", "ArrDelay": 0.1})
     store, folder = ServingStore(spark, f"{tmp_path}/store"), tmp_path / "export"
     publishing.write_reports(flights(spark, *legs), f"{tmp_path}/results")
     publishing.upsert_reports(store, f"{tmp_path}/results")
@@ -83,6 +85,7 @@ def test_the_export_has_the_dashboard_s_members_and_reads_back(spark, tmp_path,
     assert loaded["temporal"]["by_hour"] == [
         {"dep_hour": 12, "total_flights": 2, "avg_arr_delay_min": 20.05, "avg_dep_delay_min": 0}
     ]
-    assert "ripple_flights" in loaded["ripple"]["overall"].keys() - loaded["ripple"]["by_carrier"][0]
-    expected = [(name, *scalar) for name, document in loaded.items() for scalar in scalars(document)]
+    ripple = loaded["ripple"]
+    assert ripple["overall"].keys() - ripple["by_carrier"][0] == {"ripple_flights"}
+    expected = [(name, *scalar) for name in names for scalar in scalars(loaded[name])]
     assert rows(export.exported_values(spark, str(folder), names)) == sorted(expected)

@@ -22,7 +22,8 @@ def timed(spark):
 
 def test_instants_equal_those_of_python_s_time_zones(spark):
     inputs, known = Inputs(spark, data_dir("sf0.001")), available_timezones()
-    zones = {code: ZoneInfo(tz) for code, tz in values(inputs.table("airport_zones")) if tz in known}
+    listed = values(inputs.table("airport_zones"))
+    zones = {code: ZoneInfo(name) for code, name in listed if name in known}
 
     def instant(day, hhmm, airport):
         if airport not in zones or hhmm is None or hhmm < 0 or hhmm % 100 > 59:
@@ -36,7 +37,8 @@ def test_instants_equal_those_of_python_s_time_zones(spark):
     for day, origin, dest, leaves, arrives, departure, arrival in values(legs, *shown):
         assert departure == instant(day, leaves, origin)
         ends = (instant(day + timedelta(days), arrives, dest) for days in range(-1, 3))
-        assert arrival == min((end for end in ends if end and departure and end > departure), default=None)
+        later = (end for end in ends if end and departure and end > departure)
+        assert arrival == min(later, default=None)
 
 
 def test_turns_cross_midnight_and_the_most_delayed_report_is_inbound(timed):
@@ -84,9 +86,11 @@ def test_destination_weather_includes_both_ends_of_the_flight(spark, timed):
         {"station": "LAX", "valid": "2023-07-01 22:00:01", "sknt": 40},
         {"valid": "2023-07-01 18:00", "sknt": 50},
     )
-    legs = timed(*[{"CRSArrTime": 1500}] * 2, {"CRSArrTime": 1501}, {"CRSArrTime": 1500, "Dest": "SEA"})
+    usual = {"CRSArrTime": 1500}
+    legs = timed(usual, usual, {"CRSArrTime": 1501}, usual | {"Dest": "SEA"})
     found = timeline.destination_weather(legs, seen).drop(*legs.columns)
-    assert rows(found) == [(0, 0, None, None, None), *[(3, 1, 2, 9, False)] * 2, (4, 2, 2, 40, True)]
+    nothing = (0, 0, None, None, None)
+    assert rows(found) == [nothing, *[(3, 1, 2, 9, False)] * 2, (4, 2, 2, 40, True)]
 
 
 def test_no_flights(spark, timed):

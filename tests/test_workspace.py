@@ -4,6 +4,7 @@ from unittest.mock import Mock
 
 import pytest
 
+from legwork import workspace
 from legwork.errors import LegworkError
 from legwork.sources.files import Storage
 from legwork.workspace import CHECKPOINT_SETTING, scratch_folder, shared_folder
