@@ -159,7 +159,7 @@ def _write_shards(
 def _one_shard(
     encoded: Iterable[Encoded], shard_ids: int, doc_ids: list, lengths: list
 ) -> Iterator[np.ndarray]:
-    """Pass on ids until a shard is full, and add their documents to ``doc_ids`` and ``lengths``."""
+    """Pass on ids until a shard is full, adding their documents to ``doc_ids`` and ``lengths``."""
     total = 0
     for more_doc_ids, more_lengths, ids in encoded:
         doc_ids += more_doc_ids
