@@ -4,7 +4,9 @@ The matching is an exact set-similarity join with the prefix, length and positio
 Xiao, Wang, Lin and Yu (2008).
 """
 
+import operator
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,14 +14,14 @@ from pyspark.sql import functions as F
 from legwork.functions.once import with_columns_once
 from legwork.llm.columns import LAST_ID, as_fraction, reaches
 from legwork.operators.joins import broadcast_if_small, join_lookup
-from legwork.workspace import stash
+from legwork.workspace import stash, temporary_results
 
 _DOCUMENT = ["id_order", "text_hash"]
 _PLACE = [*_DOCUMENT, "line_no"]
 _DIGEST = ["digest_high", "digest_low"]
 
-# The screen asks for this many shared tokens, so that one chance phrase lets no line through.
-_SCREEN_OVERLAP = 2
+# What only a line has whose words are not simply parted by single spaces.
+_IRREGULAR_SPACES = ("\t", "\v", "\f", "\r", "  ")
 
 
 def remove_repeated_lines(
@@ -42,24 +44,15 @@ def remove_repeated_lines(
     rows are one document, so each gets the same result. Lines of any length are used whole.
     No rows give no rows.
     """
-    ratio = as_fraction(threshold)
     keyed = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).withColumns(
         {"id_order": F.coalesce("doc_id", F.lit(LAST_ID)), "text_hash": F.hash("text")}
     )
     lines = keyed.select(*_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    sketches = _mark_copies(stash(_sketches(_with_tokens(lines, shingle_words), ratio), "lines"))
-
-    suspects = _screen(sketches.where(~F.col("is_copy")), ratio).orderBy(*_PLACE)
-    suspects = stash(suspects.withColumn("set_id", F.monotonically_increasing_id()), "suspects")
-    sets = _with_tokens(lines.join(broadcast_if_small(suspects), _PLACE), shingle_words)
-    matched = later_matches(stash(sets.select("set_id", "tokens"), "token-sets"), threshold)
-
-    removed = sketches.where("is_copy").select(*_PLACE)
-    removed = removed.unionByName(suspects.join(matched, "set_id", "semi").select(*_PLACE))
-    per_document = removed.groupBy(*_DOCUMENT).agg(
-        F.sort_array(F.collect_list("line_no")).alias("removed")
-    )
-    return _rewrite(keyed.join(broadcast_if_small(per_document), _DOCUMENT, "left"))
+    with temporary_results(docs.sparkSession):
+        removed = _repeated_places(lines, threshold, shingle_words).groupBy(*_DOCUMENT)
+        numbers = F.sort_array(F.collect_list("line_no"))
+        removed = broadcast_if_small(removed.agg(numbers.alias("removed")))
+    return _rewrite(keyed.join(removed, _DOCUMENT, "left"))
 
 
 def later_matches(sets: DataFrame, threshold: float) -> DataFrame:
@@ -84,6 +77,17 @@ def later_matches(sets: DataFrame, threshold: float) -> DataFrame:
     return settled.unionByName(_verified(_candidates(unsettled, index, ratio), sets, ratio))
 
 
+def _repeated_places(lines: DataFrame, threshold: float, width: int) -> DataFrame:
+    ratio = as_fraction(threshold)
+    sketches = _mark_copies(stash(_sketches(_with_tokens(lines, width), ratio), "lines"))
+    suspects = _screen(sketches.where(~F.col("is_copy")), ratio).orderBy(*_PLACE)
+    suspects = stash(suspects.withColumn("set_id", F.monotonically_increasing_id()), "suspects")
+    sets = _with_tokens(lines.join(broadcast_if_small(suspects), _PLACE), width)
+    matched = later_matches(stash(sets.select("set_id", "tokens"), "token-sets"), threshold)
+    similar = suspects.join(matched, "set_id", "semi").select(*_PLACE)
+    return sketches.where("is_copy").select(*_PLACE).unionByName(similar).distinct()
+
+
 def _prefixes(sets: DataFrame, ratio: Fraction) -> DataFrame:
     """Each set's rarest tokens, with the ``rest`` that it has from each of them on.
 
@@ -94,7 +98,7 @@ def _prefixes(sets: DataFrame, ratio: Fraction) -> DataFrame:
     )
     frequencies = postings.groupBy("token").count().where(F.col("count") > 1)
     commonest_first = Window.partitionBy("set_id").orderBy(F.desc("count"), F.desc("token"))
-    ranked = join_lookup(postings, frequencies, ["token"], "inner").select(
+    ranked = join_lookup(postings, frequencies.hint("shuffle_hash"), ["token"], "inner").select(
         "token", "set_id", "size", F.row_number().over(commonest_first).cast("long").alias("rest")
     )
     return ranked.where(F.col("rest") >= _least_overlap(F.col("size"), ratio))
@@ -120,19 +124,27 @@ def _verified(pairs: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
 
 def _with_tokens(lines: DataFrame, width: int) -> DataFrame:
     """The lines that have words, with their sorted ``tokens``."""
-    spaced = F.regexp_replace(F.lower("line"), r"[\x09-\x0D]", " ")
-    words = F.transform(F.array_remove(F.split(spaced, " "), ""), lambda word: F.xxhash64(word))
-    worded = with_columns_once(lines, {"words": words}).where(F.size("words") > 0)
-    starts = F.slice("words", 1, F.greatest(F.size("words") - width + 1, F.lit(1)))
-    shingles = F.transform(
-        starts, lambda word, at: F.xxhash64(word, *(F.get("words", at + n) for n in range(1, width)))
+    line, words = F.col("line"), F.col("words")
+    # Java's own lower-casing is several times faster than ICU's, which ``lower`` would use.
+    lowered = F.reflect(F.lit("org.apache.hadoop.util.StringUtils"), F.lit("toLowerCase"), line)
+    is_irregular = reduce(operator.or_, map(line.contains, _IRREGULAR_SPACES))
+    spaced = F.when(is_irregular, F.regexp_replace(line, r"\s+", " ")).otherwise(line)
+    worded = with_columns_once(lines, {"line": F.trim(spaced)}).where(line != "")
+    hashes = F.transform(F.split(lowered, " "), lambda word: F.xxhash64(word))
+    # Zipping is compiled, unlike a lambda that would pick each shingle's words.
+    count = F.greatest(F.size(words) - width + 1, F.lit(1))
+    runs = F.arrays_zip(*(F.slice(words, first + 1, count) for first in range(width)))
+    zipped = with_columns_once(with_columns_once(worded, {"words": hashes}), {"runs": runs})
+    shingles = F.transform("runs", lambda run: F.xxhash64(run))
+    return with_columns_once(zipped, {"tokens": shingles}).withColumn(
+        "tokens", F.sort_array(F.array_distinct("tokens"))
     )
-    return worded.withColumn("tokens", F.sort_array(F.array_distinct(shingles)))
 
 
 def _sketches(lines: DataFrame, ratio: Fraction) -> DataFrame:
     size = F.size("tokens").cast("long")
-    head = F.slice("tokens", 1, (size - _least_overlap(size, ratio) + _SCREEN_OVERLAP).cast("int"))
+    length = size - _least_overlap(size, ratio) + _extension(size)
+    head = F.slice("tokens", 1, length.cast("int"))
     digest = (F.xxhash64(F.lit(half), "tokens").alias(half) for half in _DIGEST)
     return lines.select(*_PLACE, *digest, size.alias("size"), head.alias("head"))
 
@@ -155,8 +167,14 @@ def _screen(sketches: DataFrame, ratio: Fraction) -> DataFrame:
     heads = sketches.select(*_PLACE, "size", F.explode("head").alias("token"))
     shared = heads.groupBy("token").count().where(F.col("count") > 1).select("token")
     hits = heads.join(broadcast_if_small(shared), "token", "semi").groupBy(*_PLACE, "size").count()
-    needed = F.least(_least_overlap(F.col("size"), ratio), F.lit(_SCREEN_OVERLAP))
-    return hits.where(F.col("count") >= needed).select(*_PLACE)
+    # The smallest line that could be similar has the shortest extension.
+    smallest = _least_overlap(F.col("size"), ratio)
+    return hits.where(F.col("count") >= F.least(smallest, _extension(smallest))).select(*_PLACE)
+
+
+def _extension(size: Column) -> Column:
+    """Prefixes that are this much longer than needed share this many tokens, beyond mere chance."""
+    return 2 + F.shiftright(size, 5)
 
 
 def _least_overlap(size: Column, ratio: Fraction) -> Column:
