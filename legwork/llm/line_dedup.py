@@ -34,7 +34,7 @@ def remove_repeated_lines(
     are ordered by ``doc_id`` and then by position. A line goes if its Jaccard similarity with any
     earlier line, removed or not, is ``threshold`` or more. No match is missed.
 
-    Lines with equal token sets are settled by one aggregation. Of the others, those that provably
+    Lines with the same words are settled by one aggregation. Of the others, those that provably
     share too little with any line are screened out by counting. The rest go to
     :func:`later_matches`.
 
@@ -64,26 +64,30 @@ def later_matches(sets: DataFrame, threshold: float) -> DataFrame:
     """
     ratio = as_fraction(threshold)
     prefixes = stash(_prefixes(sets, ratio), "prefixes")
-    posting = F.struct("set_id", "size", "rest")
-    rarer_tokens = F.struct(F.col("size") - F.col("rest"), "set_id")
-    pivots = prefixes.groupBy("token").agg(
-        F.array(F.min(posting), F.min_by(posting, rarer_tokens)).alias("pivots")
+    fields = ("set_id", "size", "rest")
+    # The typical set has the fewest rarer tokens, and the fraction prefers an early one.
+    typicality = F.col("size") - F.col("rest") + F.col("set_id") / float(LAST_ID)
+    choices = (
+        F.struct(*(F.min_by(name, order).alias(name) for name in fields))
+        for order in (F.col("set_id"), typicality)
     )
-    pivots = pivots.select("token", F.explode(F.array_distinct("pivots")).alias("earlier"))
+    pivots = prefixes.groupBy("token").agg(F.array_distinct(F.array(*choices)).alias("pivots"))
+    pivots = pivots.select("token", F.explode("pivots").alias("earlier")).hint("shuffle_hash")
     settled = stash(_verified(_candidates(prefixes, pivots, ratio), sets, ratio), "settled")
 
-    unsettled = prefixes.join(broadcast_if_small(settled), "set_id", "anti")
-    index = prefixes.select("token", posting.alias("earlier"))
+    unsettled = prefixes.join(broadcast_if_small(settled), "set_id", "anti").hint("shuffle_hash")
+    index = prefixes.select("token", F.struct(*fields).alias("earlier"))
     return settled.unionByName(_verified(_candidates(unsettled, index, ratio), sets, ratio))
 
 
 def _repeated_places(lines: DataFrame, threshold: float, width: int) -> DataFrame:
     ratio = as_fraction(threshold)
-    sketches = _mark_copies(stash(_sketches(_with_tokens(lines, width), ratio), "lines"))
+    sketches = _mark_copies(stash(_sketches(_with_words(lines, width), width, ratio), "lines"))
     suspects = _screen(sketches.where(~F.col("is_copy")), ratio).orderBy(*_PLACE)
     suspects = stash(suspects.withColumn("set_id", F.monotonically_increasing_id()), "suspects")
-    sets = _with_tokens(lines.join(broadcast_if_small(suspects), _PLACE), width)
-    matched = later_matches(stash(sets.select("set_id", "tokens"), "token-sets"), threshold)
+    worded = _with_words(lines.join(broadcast_if_small(suspects), _PLACE), width)
+    sets = worded.select("set_id", _all_tokens(width).alias("tokens"))
+    matched = later_matches(stash(sets, "token-sets"), threshold)
     similar = suspects.join(matched, "set_id", "semi").select(*_PLACE)
     return sketches.where("is_copy").select(*_PLACE).unionByName(similar).distinct()
 
@@ -122,8 +126,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
     return both.where(similar).select("set_id").distinct()
 
 
-def _with_tokens(lines: DataFrame, width: int) -> DataFrame:
-    """The lines that have words, with their sorted ``tokens``."""
+def _with_words(lines: DataFrame, width: int) -> DataFrame:
+    """The lines that have hashed ``words``, with the ``starts`` among them that begin a token."""
     line, words = F.col("line"), F.col("words")
     # Java's own lower-casing is several times faster than ICU's, which ``lower`` would use.
     lowered = F.reflect(F.lit("org.apache.hadoop.util.StringUtils"), F.lit("toLowerCase"), line)
@@ -131,26 +135,41 @@ def _with_tokens(lines: DataFrame, width: int) -> DataFrame:
     spaced = F.when(is_irregular, F.regexp_replace(line, r"\s+", " ")).otherwise(line)
     worded = with_columns_once(lines, {"line": F.trim(spaced)}).where(line != "")
     hashes = F.transform(F.split(lowered, " "), lambda word: F.xxhash64(word))
-    # Zipping is compiled, unlike a lambda that would pick each shingle's words.
-    count = F.greatest(F.size(words) - width + 1, F.lit(1))
-    runs = F.arrays_zip(*(F.slice(words, first + 1, count) for first in range(width)))
-    zipped = with_columns_once(with_columns_once(worded, {"words": hashes}), {"runs": runs})
-    shingles = F.transform("runs", lambda run: F.xxhash64(run))
-    return with_columns_once(zipped, {"tokens": shingles}).withColumn(
-        "tokens", F.sort_array(F.array_distinct("tokens"))
-    )
+    starts = F.slice(words, 1, F.greatest(F.size(words) - width + 1, F.lit(1)))
+    return with_columns_once(with_columns_once(worded, {"words": hashes}), {"starts": starts})
+
+
+def _token(first_word: Column, at: Column, width: int) -> Column:
+    return F.xxhash64(first_word, *(F.get("words", at + ahead) for ahead in range(1, width)))
+
 
+def _all_tokens(width: int) -> Column:
+    return F.array_distinct(F.transform("starts", lambda word, at: _token(word, at, width)))
 
-def _sketches(lines: DataFrame, ratio: Fraction) -> DataFrame:
-    size = F.size("tokens").cast("long")
-    length = size - _least_overlap(size, ratio) + _extension(size)
-    head = F.slice("tokens", 1, length.cast("int"))
-    digest = (F.xxhash64(F.lit(half), "tokens").alias(half) for half in _DIGEST)
-    return lines.select(*_PLACE, *digest, size.alias("size"), head.alias("head"))
+
+def _sketches(lines: DataFrame, width: int, ratio: Fraction) -> DataFrame:
+    """Each line's digest, the least ``size`` that its token set can have, and its ``head``.
+
+    The head is an extended prefix of the tokens in the order of their first words' hashes. That
+    order is known from the words alone, so most tokens need not be computed at all.
+    """
+    count = F.size("starts")
+    length = F.least(count - _least_overlap(count.cast("long"), ratio) + _extension(count), count)
+    cut = with_columns_once(lines, {"last": F.sort_array("starts")[length - 1]})
+    picked = F.transform(
+        "starts", lambda word, at: F.when(word <= F.col("last"), _token(word, at, width))
+    )
+    distinct = F.array_except("head", F.array(F.lit(None).cast("long")))
+    headed = with_columns_once(with_columns_once(cut, {"head": picked}), {"head": distinct})
+    # Repeated tokens can leave a head too short.
+    head = F.when(F.size("head") >= length, F.col("head")).otherwise(_all_tokens(width))
+    digest = (F.xxhash64(F.lit(half), "words").alias(half) for half in _DIGEST)
+    size = F.size(F.array_distinct("starts")).cast("long")
+    return headed.select(*_PLACE, *digest, size.alias("size"), head.alias("head"))
 
 
 def _mark_copies(sketches: DataFrame) -> DataFrame:
-    """Tell for each line whether an earlier one has exactly its tokens."""
+    """Tell for each line whether an earlier one has exactly its words."""
     place = F.struct(*_PLACE)
     firsts = sketches.groupBy(*_DIGEST).agg(F.min(place).alias("first"), F.count("*").alias("n"))
     repeated = broadcast_if_small(firsts.where(F.col("n") > 1).drop("n"))
@@ -161,8 +180,8 @@ def _mark_copies(sketches: DataFrame) -> DataFrame:
 def _screen(sketches: DataFrame, ratio: Fraction) -> DataFrame:
     """The places of the lines that may have a match.
 
-    The prefix filter holds in any order of the tokens. In the order of their hashes it needs no
-    frequencies, and merely counting the tokens of those prefixes rules out most lines.
+    The prefix filter holds in any order of the tokens. In the order of the heads it needs no
+    frequencies, and merely counting the tokens that heads share rules out most lines.
     """
     heads = sketches.select(*_PLACE, "size", F.explode("head").alias("token"))
     shared = heads.groupBy("token").count().where(F.col("count") > 1).select("token")
