@@ -65,7 +65,7 @@ def fit_licence_model(
     numbered = ((number, text) for number, (_, text) in enumerate(examples))
     table = _literal_table(docs.sparkSession, numbered, "number int, words string")
     found = dict(_ngrams(table, ["number"]).groupBy("number").agg(F.collect_set("gram")).collect())
-    labelled = [(family, set(found.get(number, ()))) for number, (family, _) in enumerate(examples)]
+    labelled = [(family, _telling(found.get(at, ()))) for at, (family, _) in enumerate(examples)]
     vocabulary = sorted(set().union(*(grams for _, grams in labelled)))
     shares = _template_shares(labelled[: len(notices)])
 
@@ -188,6 +188,10 @@ def _ngrams(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return pairs.select(*keys, F.explode(grams).alias("gram"))
 
 
+def _telling(grams: Iterable[str]) -> set[str]:
+    return {gram for gram in grams if not FUNCTION_WORDS.issuperset(gram.split())}
+
+
 def _literal_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A small table that is a constant of the query plan."""
     names = StructType.fromDDL(ddl).names
