@@ -51,6 +51,7 @@ _SHARD = (
 )
 _ENCODING_BYTES = 3 << 20
 _READING_IDS = 1 << 20
+_RANGE_BOUND_BYTES = 128
 
 Encoded = tuple[list[int | None], np.ndarray, np.ndarray]
 
@@ -77,7 +78,9 @@ def write_tokens(
     codec = PlaneCodec(max(encoder.highest_id, end_id).bit_length(), plane_bits)
     keys = {f"key_{number}": name for number, name in enumerate(order)}
     keyed = id_and_bytes(docs, *(F.col(name).alias(key) for key, name in keys.items()))
-    ordered = keyed.repartitionByRange(*keys).sortWithinPartitions(*keys, "text").drop(*keys)
+    # Rows that tie, as all without an id do, are parted among tasks by how their texts begin.
+    ranges = keyed.repartitionByRange(*keys, F.substring("text", 1, _RANGE_BOUND_BYTES))
+    ordered = ranges.sortWithinPartitions(*keys, "text").drop(*keys)
     write = partial(
         _write_shards,
         folder=storage.qualified(f"{path}/{SHARDS}"),

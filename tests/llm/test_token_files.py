@@ -86,6 +86,15 @@ def test_a_range_reads_only_its_chunks_and_damage_is_noticed(spark, tmp_path):
         read_tokens(spark, str(tmp_path)).collect()
 
 
+def test_rows_that_tie_are_written_by_several_tasks(spark, tmp_path):
+    docs = sorted((7, prose(random.Random(n), 10)) for n in range(400))
+    encoder = Encoder(spark, tokenizer_file(WORD_BPE))
+    with support.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        write_tokens(documents(spark, docs), str(tmp_path), encoder, 2)
+    assert max(map(len, rows(read_token_index(spark, str(tmp_path)), "doc_ids"))) < 100
+    assert rows(read_tokens(spark, str(tmp_path)).drop("file")) == expected_stream(docs, WORD_BPE)
+
+
 def test_an_empty_table(spark, tmp_path):
     with pytest.raises(MissingInputError):
         read_tokens(spark, str(tmp_path))
