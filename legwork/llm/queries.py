@@ -110,7 +110,7 @@ def token_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_tokens(
-    docs: DataFrame, order: Sequence[str] = ("doc_id",), tokenizer_dir: str | None = None
+    docs: DataFrame, order: Sequence[str] | None = ("doc_id",), tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write token files to the shared folder, and list each document as they hold it.
 

@@ -15,10 +15,10 @@ Spark committed. So a lost executor or a speculative task cannot damage the stre
 """
 
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import asdict
 from functools import partial
-from itertools import chain
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,7 @@ from legwork.llm.batches import (
     budgeted_slices,
     offsets,
     release_memory,
+    run_bounds,
     text_chunks,
 )
 from legwork.llm.columns import id_and_bytes, shuffle_partitions
@@ -61,7 +62,7 @@ def write_tokens(
     path: str,
     encoder: Encoder,
     end_id: int,
-    order: Sequence[str] = ("doc_id",),
+    order: Sequence[str] | None = ("doc_id",),
     plane_bits: int = 8,
     block_ids: int = 1 << 16,
     shard_ids: int = 1 << 25,
@@ -69,18 +70,17 @@ def write_tokens(
     """Encode every whole text, append ``end_id``, and write the ids to a new folder at ``path``.
 
     Documents follow each other by the columns in ``order``, nulls first, and on a tie by their
-    text. Every row is written, repeated ones too. A null or empty text is just the end id. No
-    rows give a folder with an empty stream. A shard holds about ``shard_ids`` ids at most.
+    text. With ``order=None`` they stay as one stored table holds them, with its files taken by
+    name, and no text is shuffled.
+
+    Every row is written, repeated ones too. A null or empty text is just the end id. No rows give
+    a folder with an empty stream. A shard holds about ``shard_ids`` ids at most.
     """
     spark, storage = docs.sparkSession, Storage(docs.sparkSession)
     if storage.exists(f"{path}/{INDEX}"):
         raise LegworkError(f"{path} already holds tokens")
     codec = PlaneCodec(max(encoder.highest_id, end_id).bit_length(), plane_bits)
-    keys = {f"key_{number}": name for number, name in enumerate(order)}
-    keyed = id_and_bytes(docs, *(F.col(name).alias(key) for key, name in keys.items()))
-    # Rows that tie, as all without an id do, are parted among tasks by how their texts begin.
-    ranges = keyed.repartitionByRange(*keys, F.substring("text", 1, _RANGE_BOUND_BYTES))
-    ordered = ranges.sortWithinPartitions(*keys, "text").drop(*keys)
+    ordered = _as_stored(docs) if order is None else _sorted_by(docs, order)
     write = partial(
         _write_shards,
         folder=storage.qualified(f"{path}/{SHARDS}"),
@@ -89,10 +89,11 @@ def write_tokens(
         block_ids=block_ids,
         shard_ids=shard_ids,
     )
-    shards = ordered.mapInArrow(write, _SHARD).withColumn("place", F.monotonically_increasing_id())
+    shards = ordered.mapInArrow(partial(_per_split, write=write), f"{_SHARD}, split string")
+    shards = stash(shards.withColumn("place", F.monotonically_increasing_id()), "shards")
     totals = {"shard": F.lit(1), "start": F.col("n_tokens")}
-    index = OrderedScan([], ["place"], totals).in_blocks(stash(shards, "shards"))
-    index.drop("place").write.parquet(f"{path}/{INDEX}")
+    index = OrderedScan([], ["split", "place"], totals).in_blocks(shards)
+    index.drop("split", "place").write.parquet(f"{path}/{INDEX}")
     note = {"codec": asdict(codec), "block_ids": block_ids, "end_id": end_id}
     storage.write_note(f"{path}/{FORMAT_FILE}", note)
 
@@ -128,6 +129,33 @@ def read_tokens(
     return dealt.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary, file string")
 
 
+def _sorted_by(docs: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The texts in order within and across partitions, and so all of one ``split``."""
+    keys = {f"key_{number}": name for number, name in enumerate(order)}
+    keyed = id_and_bytes(docs, *(F.col(name).alias(key) for key, name in keys.items()))
+    # Rows that tie, as all without an id do, are parted among tasks by how their texts begin.
+    ranges = keyed.repartitionByRange(*keys, F.substring("text", 1, _RANGE_BOUND_BYTES))
+    return ranges.sortWithinPartitions(*keys, "text").drop(*keys).withColumn("split", F.lit(""))
+
+
+def _as_stored(docs: DataFrame) -> DataFrame:
+    """The texts, each with a name for its ``split`` of a file that sorts in the table's order."""
+    offset = F.lpad(F.input_file_block_start().cast("string"), 20, "0")
+    return id_and_bytes(docs, F.concat_ws(" ", F.input_file_name(), offset).alias("split"))
+
+
+def _per_split(batches: Batches, write: Callable[[Batches], Batches]) -> Iterator[pa.RecordBatch]:
+    """Give each split shards of its own, since Spark packs splits into tasks by their size."""
+    pieces = (
+        batch[start:stop]
+        for batch in batches
+        for start, stop in pairwise(run_bounds(batch["split"].to_numpy(zero_copy_only=False)))
+    )
+    for split, own in groupby(pieces, lambda piece: piece["split"][0].as_py()):
+        for shard in write(own):
+            yield shard.append_column("split", pa.array([split]))
+
+
 def _encode(batches: Batches, encoder: Encoder, end_id: int) -> Iterator[Encoded]:
     for chunk, texts in text_chunks(batches, _ENCODING_BYTES):
         ids, bounds = encoder.encode(texts)

@@ -3,6 +3,8 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -95,6 +97,24 @@ def test_rows_that_tie_are_written_by_several_tasks(spark, tmp_path):
     assert rows(read_tokens(spark, str(tmp_path)).drop("file")) == expected_stream(docs, WORD_BPE)
 
 
+@pytest.mark.parametrize("split_bytes", [4_000, 1 << 20])
+def test_a_stored_order_is_kept_whether_files_are_cut_or_packed(spark, tmp_path, split_bytes):
+    chance, docs = random.Random(0), []
+    for number, count in enumerate([3, 60, 0, 1, 25]):
+        own = [(chance.randint(0, 30), prose(chance, 40) if n else None) for n in range(count)]
+        columns = {"doc_id": [row[0] for row in own], "text": [row[1] for row in own]}
+        part = pa.table(columns, pa.schema({"doc_id": pa.int64(), "text": pa.string()}))
+        pq.write_table(part, tmp_path / f"part-{number}.parquet", row_group_size=10)
+        docs += own
+    reading = {"maxPartitionBytes": split_bytes, "openCostInBytes": 0, "minPartitionNum": 1}
+    encoder, path = Encoder(spark, tokenizer_file(WORD_BPE)), str(tmp_path / "tokens")
+    with support.settings(spark, {f"spark.sql.files.{name}": n for name, n in reading.items()}):
+        write_tokens(spark.read.parquet(str(tmp_path)), path, encoder, 2, order=None)
+    assert rows(read_tokens(spark, path), "start", "doc_id", "ids") == [
+        (start, doc_id, ids) for doc_id, start, _, ids in expected_stream(docs, WORD_BPE)
+    ]
+
+
 def test_an_empty_table(spark, tmp_path):
     with pytest.raises(MissingInputError):
         read_tokens(spark, str(tmp_path))
