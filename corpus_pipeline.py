@@ -13,7 +13,7 @@ are used whole, and an empty table gives an empty stream.
 from pyspark.sql import DataFrame, SparkSession
 
 from legwork.llm.decontamination import drop_contaminated
-from legwork.llm.mixing import COPY, SHUFFLE_KEY, mix_sources, with_shuffle_keys
+from legwork.llm.mixing import COPY, SHUFFLE_KEY, mix_sources
 from legwork.llm.near_dedup import drop_near_duplicates
 from legwork.llm.quality import drop_low_quality
 from legwork.llm.queries import SITE, store_tokens, table
@@ -43,9 +43,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write every row's tokens in the order of the mix, and list where each of them went.
 
-    A stored table has no order, so that of the mix is derived again from the ids of its rows.
+    The mix was stored in that order, so its texts are not shuffled again.
     """
-    return store_tokens(with_shuffle_keys(docs.select("doc_id", "text")), order=[SHUFFLE_KEY])
+    return store_tokens(docs, order=None)
 
 
 STAGES = [
