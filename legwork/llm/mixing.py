@@ -90,13 +90,6 @@ def mix_sources(docs: DataFrame, seed: int = 0, **targets) -> DataFrame:
     return ranged.sortWithinPartitions(SHUFFLE_KEY)
 
 
-def with_shuffle_keys(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """Give a stored mix its ``copy_index`` and ``shuffle_key`` back, by counting its equal rows."""
-    highest = docs.groupBy("doc_id").count().agg(F.max("count")).first()[0] or 0
-    equal = docs.groupBy(*(docs[n] for n in range(len(docs.columns))))
-    return _copies(equal.agg(F.count("*").alias(_COUNT)), seed, highest > COPIES_PER_TASK)
-
-
 def poisson_quantile(rate: Column, draw: Column) -> Column:
     """The least count whose cumulative probability, for the mean ``rate``, reaches ``draw``."""
     # Beyond ten standard deviations lies less probability than a draw can tell from 0.

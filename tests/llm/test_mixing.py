@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from legwork.llm.mixing import mix_sources, poisson_quantile, source_rates, with_shuffle_keys
+from legwork.llm.mixing import mix_sources, poisson_quantile, source_rates
 from tests.llm.corpus import documents
 from tests.support import plan, rows, values
 
@@ -48,7 +48,6 @@ def test_sources_reach_their_weights_in_one_repeatable_random_order(spark):
     assert len({(row[0], row[3]) for row in listed}) == len(listed)
     assert listed == values(mix_sources(docs.repartition(5), **targets))
     assert listed != values(mix_sources(docs, seed=1, **targets))
-    assert sorted(listed) == rows(with_shuffle_keys(mixed.select(*docs.columns)))
 
 
 def test_a_temperature_lifts_small_sources(spark):

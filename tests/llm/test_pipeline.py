@@ -40,7 +40,7 @@ def test_each_stage_drops_what_it_should_and_the_stream_follows_the_mix(spark, t
     mixed = values(results["mixing"], "doc_id")
     stream = rows(current, "start", "n_tokens", "doc_id")
     assert len(set(mixed)) < len(mixed) == len(stream) and set(mixed) <= {*clean, 125}
-    assert [row[2] for row in stream if row[2] != 2] == [doc_id for doc_id in mixed if doc_id != 2]
+    assert [row[2] for row in stream] == mixed
     assert [start + count for start, count, _ in stream[:-1]] == [row[0] for row in stream[1:]]
 
 
