@@ -127,7 +127,11 @@ def _verified(pairs: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
 
 
 def _with_words(lines: DataFrame, width: int) -> DataFrame:
-    """The lines that have hashed ``words``, with the ``starts`` among them that begin a token."""
+    """The lines that have hashed ``words``, with the ``starts`` among them that begin a token.
+
+    ``ahead_1`` and so on hold the tokens' further words at the same positions. Spark interprets
+    lambdas, so shifting whole arrays is cheaper than adding to a position within one.
+    """
     line, words = F.col("line"), F.col("words")
     # Java's own lower-casing is several times faster than ICU's, which ``lower`` would use.
     lowered = F.reflect(F.lit("org.apache.hadoop.util.StringUtils"), F.lit("toLowerCase"), line)
@@ -135,12 +139,14 @@ def _with_words(lines: DataFrame, width: int) -> DataFrame:
     spaced = F.when(is_irregular, F.regexp_replace(line, r"\s+", " ")).otherwise(line)
     worded = with_columns_once(lines, {"line": F.trim(spaced)}).where(line != "")
     hashes = F.transform(F.split(lowered, " "), lambda word: F.xxhash64(word))
-    starts = F.slice(words, 1, F.greatest(F.size(words) - width + 1, F.lit(1)))
-    return with_columns_once(with_columns_once(worded, {"words": hashes}), {"starts": starts})
+    count = F.greatest(F.size(words) - width + 1, F.lit(1))
+    shifted = {f"ahead_{ahead}": F.slice(words, ahead + 1, count) for ahead in range(1, width)}
+    hashed = with_columns_once(worded, {"words": hashes})
+    return with_columns_once(hashed, {"starts": F.slice(words, 1, count), **shifted})
 
 
 def _token(first_word: Column, at: Column, width: int) -> Column:
-    return F.xxhash64(first_word, *(F.get("words", at + ahead) for ahead in range(1, width)))
+    return F.xxhash64(first_word, *(F.get(f"ahead_{ahead}", at) for ahead in range(1, width)))
 
 
 def _all_tokens(width: int) -> Column:
