@@ -189,16 +189,18 @@ def cause_attribution(flights: DataFrame) -> DataFrame:
 
 def propagation_overall(flights: DataFrame) -> DataFrame:
     """One row: how many delayed flights had a late aircraft, and what those made up in the air."""
-    return _delayed(flights).agg(*_propagation())
+    totals = _propagation_totals(flights).drop("airline")
+    sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in totals.columns)
+    return totals.agg(*sums).select(*_propagation())
 
 
 def propagation_by_carrier(flights: DataFrame) -> DataFrame:
     """The figures of :func:`propagation_overall` for each carrier with a delayed flight."""
-    return _delayed(flights).groupBy(_airline()).agg(*_propagation())
+    return _propagation_totals(flights).select("airline", *_propagation())
 
 
 def propagation_report(flights: DataFrame) -> DataFrame:
-    """Delay propagation in two sections, ``overall`` and ``by_carrier``."""
+    """Delay propagation in two sections, ``overall`` and ``by_carrier``, from one scan."""
     overall = propagation_overall(flights).select(
         F.lit("overall").alias("section"), F.lit("ALL").alias("airline"), "*"
     )
@@ -285,12 +287,22 @@ def _punctuality() -> list[Column]:
     ]
 
 
-def _propagation() -> list[Column]:
+def _propagation_totals(flights: DataFrame) -> DataFrame:
     rippled = F.col("LateAircraftDelay") > 0
     made_up = F.when(rippled, F.col("DepDelay") - F.col("ArrDelay"))
-    return [
+    return _delayed(flights).groupBy(_airline()).agg(
         F.count("*").alias("delayed_flights"),
         F.count_if(rippled).alias("ripple_flights"),
-        percent_where(rippled).alias("propagation_rate_pct"),
-        rounded_mean(made_up).alias("avg_recovery_min"),
+        exact_total(made_up).alias("made_up"),
+        F.count(made_up).alias("recoveries"),
+    )
+
+
+def _propagation() -> list[Column]:
+    delayed, rippled = F.col("delayed_flights"), F.col("ripple_flights")
+    return [
+        delayed,
+        rippled,
+        percent(rippled, delayed).alias("propagation_rate_pct"),
+        F.round(mean_of(F.col("made_up"), F.col("recoveries")), 2).alias("avg_recovery_min"),
     ]

@@ -72,6 +72,12 @@ def test_copies_of_one_row_are_spread_over_tasks(spark):
         assert max(rows(per_task, "n")) < 2000
 
 
+def test_both_sections_of_the_propagation_report_share_one_scan(spark, stored):
+    report = reports.propagation_report(read_partitioned(spark, stored))
+    report.collect()
+    assert "ReusedExchange" in plan(report)
+
+
 def test_only_a_measured_small_lookup_is_broadcast(spark):
     facts, lookup = spark.range(100), spark.range(10).withColumn("text", F.lit("x" * 100))
     for limit, strategy in ((10_000, "BroadcastHashJoin"), (1000, "SortMergeJoin")):
