@@ -53,6 +53,19 @@ def test_a_large_group_of_near_copies_needs_few_pairs(spark, monkeypatch):
     assert sum(verified) < 10_000
 
 
+def test_a_common_passage_and_repetitive_lines_equal_brute_force(spark):
+    chance = random.Random(2)
+    passage = prose(chance, 40)
+    lines = [f"{prose(chance, chance.randint(1, 12))} {passage}" for _ in range(150)]
+    for _ in range(40):
+        refrain, ending = prose(chance, chance.randint(1, 9)), prose(chance, chance.randint(1, 20))
+        lines += [" ".join([refrain] * chance.randint(1, 30) + [ending]) for _ in range(3)]
+    lines += [f" {line.upper()}" for line in lines[::9]]
+    chance.shuffle(lines)
+    texts = [f"{line}\n{line}" if number % 7 == 0 else line for number, line in enumerate(lines)]
+    assert rows(remove_repeated_lines(documents(spark, enumerate(texts)))) == brute_force(texts, 5)
+
+
 def test_odd_rows(spark):
     chance = random.Random(1)
     long = prose(chance, 60_000)
