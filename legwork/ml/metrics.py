@@ -4,6 +4,8 @@ MLlib's evaluators score the rows again for every measure and approximate the ar
 curve with bins. These take one pass and are exact. All measures are null without rows.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,16 +52,16 @@ def classification_metrics(
 
 def regression_metrics(scored: DataFrame, estimate: Column) -> DataFrame:
     """The count, ``rmse``, ``mae`` and ``r2`` of an estimate of the arrival delay."""
-    error = estimate - F.col("ArrDelay")
-    mean_square = F.avg(error * error)
-    varies = F.max("ArrDelay") > F.min("ArrDelay")
-    explained = F.when(varies, 1 - F.try_divide(mean_square, F.var_pop("ArrDelay")))
-    return scored.agg(
-        F.count("*").alias("flights"),
-        F.round(F.sqrt(mean_square), 2).alias("rmse"),
-        rounded_mean(F.abs(error)).alias("mae"),
-        F.round(explained, 4).alias("r2"),
+    return scored.agg(*_regression_measures(estimate))
+
+
+def compare_estimates(scored: DataFrame, estimates: Mapping[str, Column], label: str) -> DataFrame:
+    """A row of :func:`regression_metrics` for each named estimate, all from a single pass."""
+    measured = (
+        F.struct(F.lit(name).alias(label), *_regression_measures(estimate))
+        for name, estimate in estimates.items()
     )
+    return scored.agg(F.array(*measured).alias("rows")).select(F.inline("rows"))
 
 
 def errors_by_carrier(predictions: DataFrame) -> DataFrame:
@@ -72,3 +74,16 @@ def errors_by_carrier(predictions: DataFrame) -> DataFrame:
         F.avg(miss * miss).alias("brier"),
         F.avg(F.abs(F.col("minutes") - F.col("ArrDelay"))).alias("mae"),
     )
+
+
+def _regression_measures(estimate: Column) -> list[Column]:
+    error = estimate - F.col("ArrDelay")
+    mean_square = F.avg(error * error)
+    varies = F.max("ArrDelay") > F.min("ArrDelay")
+    explained = F.when(varies, 1 - F.try_divide(mean_square, F.var_pop("ArrDelay")))
+    return [
+        F.count("*").alias("flights"),
+        F.round(F.sqrt(mean_square), 2).alias("rmse"),
+        rounded_mean(F.abs(error)).alias("mae"),
+        F.round(explained, 4).alias("r2"),
+    ]

@@ -11,15 +11,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from legwork.functions.figures import exact_mean
+from legwork.functions.figures import exact_total, mean_of
 from legwork.ml import metrics, monitoring, preprocessing, validation
 from legwork.ml.bundles import Bundle
 from legwork.ml.variants import CATEGORY_FEATURES, POST_DEPARTURE, PRE_DEPARTURE, VARIANTS, Variant
 from legwork.operators import history, requests
-from legwork.operators.joins import broadcast_if_small, join_lookup, union_all
+from legwork.operators.joins import broadcast_if_small, join_lookup
 from legwork.plans import layout, rebuild, scoring, training
 from legwork.plans.features import read_features
-from legwork.queries.inputs import Inputs, labelled, labelled_parts
+from legwork.queries.inputs import Inputs, labelled_parts
 from legwork.queries.reports import publish_documents, route_distances
 from legwork.schemas import (
     LAST_TRAINING_YEAR,
@@ -78,19 +78,13 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the departure delay alone, and the route's past mean, estimate the arrival delay."""
     train, test = preprocessing.temporal_split(Inputs(spark, data_dir).flights())
-    routes = broadcast_if_small(history.route_history(train))
-    overall = train.agg(exact_mean("ArrDelay")).scalar()
-    baselines = {
-        "dep_delay": (test, F.col("DepDelay")),
-        "route_mean": (
-            join_lookup(test, routes, history.HISTORY_KEYS["route"]),
-            F.coalesce("route_avg_delay", overall, F.lit(0.0)),
-        ),
-    }
-    return union_all(
-        labelled(metrics.regression_metrics(rows, estimate), baseline=name)
-        for name, (rows, estimate) in baselines.items()
-    )
+    route = history.HISTORY_KEYS["route"]
+    totals = exact_total("ArrDelay").alias("past_delay"), F.count("ArrDelay").alias("past_flights")
+    routes = broadcast_if_small(train.groupBy(*route).agg(*totals))
+    overall = routes.agg(mean_of(F.sum("past_delay"), F.sum("past_flights"))).first()[0] or 0.0
+    route_mean = F.coalesce(mean_of(F.col("past_delay"), F.col("past_flights")), F.lit(overall))
+    baselines = {"dep_delay": F.col("DepDelay"), "route_mean": route_mean}
+    return metrics.compare_estimates(join_lookup(test, routes, route), baselines, "baseline")
 
 
 def train_post_departure(spark: SparkSession, data_dir: str) -> DataFrame:
