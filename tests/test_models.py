@@ -267,6 +267,16 @@ def test_knowing_the_departure_delay_helps_on_the_held_out_year(spark, root, tmp
     assert post[1] < pre[1] and post[2] < pre[2]
 
 
+def test_all_tuning_settings_share_their_passes(tiny, monkeypatch):
+    boost, passes = boosting.boost, []
+    monkeypatch.setattr(boosting, "MAX_UNPACKED_ROWS", 0)
+    monkeypatch.setattr(boosting, "boost", lambda *given: passes.append(given[2]) or boost(*given))
+    grid = (FEW_TREES, replace(FEW_TREES, depth=2))
+    tuned = validation.tune_classifier(tiny, 2024, grid)
+    assert [[fit.boosting for fit in fits] for fits in passes] == [list(grid)]
+    assert rows(tuned, "max_depth", "train_rows", "chosen") == [(2, 5, True), (3, 5, False)]
+
+
 def test_validation_never_looks_past_its_year(spark, root):
     features = read_features(spark, f"{root}/processed")
     grid = (FEW_TREES, replace(FEW_TREES, depth=2))
