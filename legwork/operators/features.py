@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from legwork.operators.days import DayShards
 from legwork.operators.history import attach_history
 from legwork.operators.months import MonthCounts
 from legwork.operators.rotations import rotation_features
@@ -10,15 +11,24 @@ from legwork.schemas import FEATURE_COLUMNS, LAST_TRAINING_YEAR
 
 
 def build_features(
-    flights: DataFrame, weather: DataFrame, zones: DataFrame, through_year: int = LAST_TRAINING_YEAR
+    flights: DataFrame,
+    weather: DataFrame,
+    zones: DataFrame,
+    through_year: int = LAST_TRAINING_YEAR,
+    by_day: DayShards | None = None,
 ) -> DataFrame:
     """Clean flights and weather to the 57-column table; no row is added or dropped.
 
     Rotations come first, so that their shuffle does not carry the weather columns. They are
     sorted by every flight column given, so leave out of ``flights`` those that are not needed.
+    Given ``by_day``, one shuffle serves the weather, the rotations and a write by month.
     """
-    with_weather = flights_with_weather(rotation_features(flights), weather, zones)
-    features = attach_history(with_weather, through_year, flights)
+    if by_day is None:
+        legs = flights_with_weather(rotation_features(flights), weather, zones)
+    else:
+        with_weather = flights_with_weather(flights, weather, zones, by_day=by_day)
+        legs = rotation_features(with_weather, ungathered=by_day.label(flights))
+    features = attach_history(legs, through_year, flights)
     return features.select(*(name for name in FEATURE_COLUMNS if name in features.columns))
 
 

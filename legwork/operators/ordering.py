@@ -39,14 +39,16 @@ class OrderedScan:
     previous: Mapping[str, Column] = field(default_factory=dict)
     placement: tuple[int, str] | None = None
 
-    def apply(self, df: DataFrame) -> DataFrame:
+    def apply(self, df: DataFrame, keyed: DataFrame | None = None) -> DataFrame:
         """Scan groups that are mostly small: one window for those, blocks for the hot ones.
 
-        Runs a job over the key columns to find the hot groups.
+        Runs a job over the key columns to find the hot groups. It reads ``keyed``, if that offers
+        the same rows' keys more cheaply.
         """
         spark, group = df.sparkSession, F.xxhash64(*self.keys).alias(_GROUP)
         limit = int(spark.conf.get(GROUP_LIMIT_SETTING, None) or DEFAULT_MAX_GROUP_ROWS)
-        hot = materialize(df.groupBy(group).count().where(F.col("count") > limit))
+        sizes = (df if keyed is None else keyed).groupBy(group).count()
+        hot = materialize(sizes.where(F.col("count") > limit))
         if not (hot_count := hot.agg(F.sum("count")).first()[0]):
             return self.in_windows(df)
 

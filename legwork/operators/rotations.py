@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from legwork.functions.clock import minute_of_day
 from legwork.functions.figures import is_late, is_on_time, percent, rounded_mean
+from legwork.operators.days import shard_key
 from legwork.operators.joins import broadcast_if_small
 from legwork.operators.months import MonthCounts, month_shards
 from legwork.operators.ordering import OrderedScan
@@ -41,7 +42,9 @@ def has_tail() -> Column:
     return F.col("Tail_Number").isNotNull() & (F.col("Tail_Number") != "")
 
 
-def rotation_features(flights: DataFrame, by_month: MonthCounts | None = None) -> DataFrame:
+def rotation_features(
+    flights: DataFrame, by_month: MonthCounts | None = None, ungathered: DataFrame | None = None
+) -> DataFrame:
     """Add each leg's place in its rotation and the delay it inherits, accumulates and recovers.
 
     ``flight_leg``
@@ -60,13 +63,16 @@ def rotation_features(flights: DataFrame, by_month: MonthCounts | None = None) -
     the other seven columns are null.
 
     Given the months' sizes as ``by_month``, the shuffle also gathers the rows by month, so that
-    the result can be written as a partitioned table without another one.
+    the result can be written as a partitioned table without another one. Flights that are gathered
+    by day are not shuffled again; their rotations' sizes are read from ``ungathered``, the same
+    flights with their shards' numbers before they were moved.
     """
     scanned = _scan_rotations(
         flights,
         totals={"_legs_before": F.lit(1), "_delay_before": F.col("ArrDelay")},
         previous={"_delay": F.col("ArrDelay"), "_origin": F.col("Origin"), "_dest": F.col("Dest")},
         by_month=by_month,
+        ungathered=ungathered,
     )
     own, previous, prior = F.col("ArrDelay"), F.col("_delay"), F.col("_delay_before")
     features = {
@@ -230,15 +236,18 @@ def _scan_rotations(
     totals: Mapping[str, Column],
     previous: Mapping[str, Column] | None = None,
     by_month: MonthCounts | None = None,
+    ungathered: DataFrame | None = None,
 ) -> DataFrame:
     decided = (*ROTATION_KEY, *LEG_ORDER)
     remaining = [name for name in FLIGHT_COLUMNS if name in flights.columns and name not in decided]
     # A day's legs without a tail are no rotation; salting keeps them from being sorted as one.
     spread = F.when(has_tail(), 0).otherwise(F.hash("Origin", "Dest", "CRSDepTime"))
     rows = flights.withColumn(_SPREAD, spread)
-    scan = OrderedScan([*ROTATION_KEY, _SPREAD], [*LEG_ORDER, *remaining], totals, previous or {})
+    keys = [*ROTATION_KEY, _SPREAD, *shard_key(flights)]
+    scan = OrderedScan(keys, [*LEG_ORDER, *remaining], totals, previous or {})
     if by_month is None:
-        return scan.apply(rows)
+        keyed = None if ungathered is None else ungathered.withColumn(_SPREAD, spread)
+        return scan.apply(rows, keyed)
     partitions, shard = month_shards(flights.sparkSession, by_month, F.xxhash64(*scan.keys))
     placed = replace(scan, keys=[*scan.keys, _SHARD], placement=(partitions, _SHARD))
     return placed.apply(rows.withColumn(_SHARD, shard))

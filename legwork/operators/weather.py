@@ -7,6 +7,7 @@ from legwork.functions import clock
 from legwork.functions.figures import exact_mean, is_late, percent_where, rounded_mean
 from legwork.functions.once import with_columns_once
 from legwork.functions.parsing import non_empty
+from legwork.operators.days import DAY_SHARD, DayShards, gather_days
 from legwork.operators.joins import join_lookup
 from legwork.operators.months import MonthCounts, in_months, month_shards
 from legwork.schemas import HOURLY_COLUMNS, MONTH_COLUMNS, WEATHER_MEASURES
@@ -68,12 +69,16 @@ def hourly_weather(weather: DataFrame, with_counts: bool = False) -> DataFrame:
 
 
 def join_hourly_weather(
-    flights: DataFrame, hourly: DataFrame, by_month: MonthCounts | None = None
+    flights: DataFrame,
+    hourly: DataFrame,
+    by_month: MonthCounts | None = None,
+    by_day: DayShards | None = None,
 ) -> DataFrame:
     """Add the weather of each flight's origin in the UTC hour of ``dep_utc_ts``; no row is lost.
 
     Given the months' sizes as ``by_month``, the join's shuffle also gathers the flights by month,
     so that they can be written without another one. A hot origin and hour is then not split.
+    Given ``by_day``, it gathers them into those shards, whose number they keep.
     """
     observed = hourly.select(
         F.col("iata_code").alias("Origin"),
@@ -84,11 +89,15 @@ def join_hourly_weather(
     # outside any calendar instead, which match nothing and spread evenly.
     no_hour = F.xxhash64("FlightDate", "CRSDepTime").bitwiseAND((1 << 60) - 1) + (1 << 60)
     due = flights.withColumn(_HOUR, F.coalesce(clock.epoch_hour(F.col("dep_utc_ts")), no_hour))
+    day = F.date_from_unix_date(F.floor(F.col(_HOUR) / 24).cast("int"))
+    if by_day is not None:
+        nearby = by_day.around(observed, day, range(-2, 2))
+        joined = gather_days(due, by_day).join(nearby, [_HOUR, "Origin", DAY_SHARD], "left")
+        return joined.select(*flights.columns, *HOURLY_COLUMNS, DAY_SHARD)
     if by_month is None:
         return join_lookup(due, observed, ["Origin", _HOUR]).drop(_HOUR)
 
     # An hour at the edge of a month goes to both months in which its flights can be dated.
-    day = F.date_from_unix_date(F.floor(F.col(_HOUR) / 24).cast("int"))
     months = F.array(*(F.trunc(F.date_add(day, days), "month") for days in (-2, 1)))
     observed = observed.withColumn("_month", F.explode(F.array_distinct(months)))
     observed = observed.withColumns(clock.month_columns(F.col("_month"))).where(in_months(by_month))
@@ -120,11 +129,15 @@ def weather_flags(
 
 
 def flights_with_weather(
-    flights: DataFrame, weather: DataFrame, zones: DataFrame, by_month: MonthCounts | None = None
+    flights: DataFrame,
+    weather: DataFrame,
+    zones: DataFrame,
+    by_month: MonthCounts | None = None,
+    by_day: DayShards | None = None,
 ) -> DataFrame:
     """Every flight with its UTC departure, that hour's weather at its origin and the flags."""
     timed = departure_utc(flights, zones)
-    return weather_flags(join_hourly_weather(timed, hourly_weather(weather), by_month))
+    return weather_flags(join_hourly_weather(timed, hourly_weather(weather), by_month, by_day))
 
 
 def weather_before_departure(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legwork.operators import cleaning, features, rotations, timeline, weather
+from legwork.operators.days import DayShards
 from legwork.operators.joins import union_all
 from legwork.operators.months import month_counts
 from legwork.plans import layout
@@ -35,6 +36,10 @@ class Inputs:
         """The clean flights."""
         return cleaning.clean_flights(self.table("raw_flights"))
 
+    def day_shards(self) -> DayShards | None:
+        """How to gather the flights by date, unless one day has too many."""
+        return DayShards.of_raw(self.table("raw_flights"))
+
     def weather(self, with_airports: bool = False) -> DataFrame:
         """The clean observations; the airport details are null unless asked for."""
         details = self.airports() if with_airports else None
@@ -91,9 +96,11 @@ class Inputs:
         """Store the feature table in a new processed folder, for the jobs that read it there."""
         processed = scratch_folder(self.spark, "processed")
         flights = stash(self.flights(), "flights")
-        sizes = month_counts(flights)
-        table = features.build_features(flights, self.weather(), self.zones())
-        tables.write_partitioned(table, f"{processed}/{layout.FEATURES}", sizes)
+        by_day = DayShards.of(flights)
+        sizes = None if by_day else month_counts(flights)
+        table = features.build_features(flights, self.weather(), self.zones(), by_day=by_day)
+        path = f"{processed}/{layout.FEATURES}"
+        tables.write_partitioned(table, path, sizes, by_month=by_day is not None)
         return processed
 
 
