@@ -1,8 +1,8 @@
 """Preparing model inputs, training and evaluating the models, and scoring requests.
 
 The training queries always train. The queries that use saved bundles take those that this Spark
-application trained on the same data files, and train them first if there are none. The feature
-table is likewise stored once for the same files.
+application trained on the same data files, and train them first if there are none. Every query
+that needs the feature table stores its own.
 """
 
 from collections.abc import Sequence
@@ -35,7 +35,6 @@ from legwork.sources.store import ServingStore
 from legwork.workspace import scratch_folder, shared_folder
 
 _TRAINING_SOURCES = ("raw_flights", "raw_weather", "hub_zones")
-_FEATURES_NOTE = "latest_features.json"
 _PREDICTIONS_NOTE = "latest_predictions.json"
 
 
@@ -100,8 +99,8 @@ def train_pre_departure(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test both saved bundles on the held-out year, and return their stored metric records."""
     inputs = Inputs(spark, data_dir)
-    processed, store = _processed(inputs), ServingStore(spark, scratch_folder(spark, "store"))
-    models, results = saved_models(inputs), scratch_folder(spark, "results")
+    processed, store = inputs.store_features(), ServingStore(spark, scratch_folder(spark, "store"))
+    models, results = saved_models(inputs, processed=processed), scratch_folder(spark, "results")
     return training.flat_metrics(training.evaluate_saved_models(store, processed, models, results))
 
 
@@ -114,7 +113,7 @@ def score_test_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on all flights, and predict every flight of the held-out year with both variants."""
     inputs = Inputs(spark, data_dir)
     path = scratch_folder(spark, layout.TEST_YEAR_PREDICTIONS)
-    predictions = training.score_test_year(spark, _processed(inputs), path)
+    predictions = training.score_test_year(spark, inputs.store_features(), path)
     Storage(spark).write_note(f"{_project_folder(inputs)}/{_PREDICTIONS_NOTE}", path)
     return predictions.drop(*MONTH_COLUMNS)
 
@@ -199,16 +198,18 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.feature_drift(train, {"test": test, "requests": asked}, numeric)
 
 
-def saved_models(inputs: Inputs, variants: Sequence[Variant] = VARIANTS) -> str:
+def saved_models(
+    inputs: Inputs, variants: Sequence[Variant] = VARIANTS, processed: str | None = None
+) -> str:
     """The models folder for these inputs, after training the variants that it lacks."""
     models = _project_folder(inputs)
     if absent := [v for v in variants if not Bundle.is_saved(inputs.spark, models, v.name)]:
-        training.train_models(inputs.spark, _processed(inputs), models, absent)
+        training.train_models(inputs.spark, processed or inputs.store_features(), models, absent)
     return models
 
 
 def _train(inputs: Inputs, variant: Variant) -> DataFrame:
-    folders = _processed(inputs), _project_folder(inputs)
+    folders = inputs.store_features(), _project_folder(inputs)
     return training.train_models(inputs.spark, *folders, [variant])
 
 
@@ -222,15 +223,7 @@ def _score(inputs: Inputs, variant: Variant) -> DataFrame:
 
 
 def _features(inputs: Inputs) -> DataFrame:
-    return read_features(inputs.spark, _processed(inputs))
-
-
-def _processed(inputs: Inputs) -> str:
-    """A processed folder with the feature table of these inputs."""
-    storage, note = Storage(inputs.spark), f"{_project_folder(inputs)}/{_FEATURES_NOTE}"
-    if (processed := storage.read_note(note)) is None:
-        storage.write_note(note, processed := inputs.store_features())
-    return processed
+    return read_features(inputs.spark, inputs.store_features())
 
 
 def _project_folder(inputs: Inputs) -> str:
