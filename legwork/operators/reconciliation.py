@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from legwork.operators.cleaning import cast_flight_types, flight_filters, project_text
-from legwork.operators.joins import join_lookup
+from legwork.operators.days import DAY_SHARD, DayShards, gather_days, shard_key
+from legwork.operators.joins import broadcast_if_small, join_lookup
 from legwork.schemas import FLIGHT_COLUMNS, LEG_COLUMNS, REQUIRED_FLIGHT_COLUMNS
 
 # What identifies a leg. A correction may name another aircraft, and the number may be null.
@@ -15,25 +16,28 @@ COPY, SUPERSEDED, UNIDENTIFIED = "copy", "superseded", "unidentified"
 _FILE = "source_file"
 
 
-def distinct_reports(raw: DataFrame) -> DataFrame:
+def distinct_reports(raw: DataFrame, by_day: DayShards | None = None) -> DataFrame:
     """The different typed rows of each ``source_file``, unfiltered, with their ``times``."""
     wanted, required = (*FLIGHT_COLUMNS, _FILE), (*REQUIRED_FLIGHT_COLUMNS, _FILE)
     text = project_text(raw, "flight input", wanted, required)
-    return cast_flight_types(text).groupBy(*FLIGHT_COLUMNS, _FILE).agg(F.count("*").alias("times"))
+    typed = gather_days(cast_flight_types(text), by_day)
+    alike = typed.groupBy(*FLIGHT_COLUMNS, _FILE, *shard_key(typed))
+    return alike.agg(F.count("*").alias("times")).drop(DAY_SHARD)
 
 
-def current_reports(reports: DataFrame) -> DataFrame:
+def current_reports(reports: DataFrame, by_day: DayShards | None = None) -> DataFrame:
     """Each leg's report from the last file, and of several there the greatest.
 
     Takes :func:`distinct_reports`. ``completed`` tells whether cleaning would keep the report,
     ``reports`` and ``versions`` count the leg's rows and its different ones, and ``first_file``
-    is where it first appeared.
+    is where it first appeared. Given ``by_day``, one shuffle serves all this and a write by month.
     """
-    versions = reports.where(_is_identified()).groupBy(*FLIGHT_COLUMNS).agg(
+    identified = gather_days(reports.where(_is_identified()), by_day)
+    versions = identified.groupBy(*FLIGHT_COLUMNS, *shard_key(identified)).agg(
         F.sum("times").alias("times"), F.min(_FILE).alias("first_file"), F.max(_FILE).alias(_FILE)
     )
     others = [name for name in FLIGHT_COLUMNS if name not in LEG_KEY]
-    legs = versions.groupBy(*LEG_KEY).agg(
+    legs = versions.groupBy(*LEG_KEY, *shard_key(versions)).agg(
         F.max(F.struct(_FILE, *others)).alias("current"),
         F.sum("times").alias("reports"),
         F.count("*").alias("versions"),
@@ -52,7 +56,11 @@ def other_reports(reports: DataFrame, current: DataFrame) -> DataFrame:
     repeated = current.where(F.col("reports") > 1).select(
         leg, content.alias("_current"), F.col(_FILE).alias("_file")
     )
-    rows = join_lookup(reports.select("*", leg), repeated, ["_leg"])
+    # A leg's only report is current. Hashes screen those out, so that they are not shuffled.
+    digest = F.xxhash64("_leg").alias("_digest")
+    digests = broadcast_if_small(repeated.select(digest, F.lit(True).alias("_repeated")).distinct())
+    screened = join_lookup(reports.select("*", leg).select("*", digest), digests, ["_digest"])
+    rows = join_lookup(screened.where(F.col("_repeated") | ~_is_identified()), repeated, ["_leg"])
     is_copy = F.col("_current").isNull() | (content == F.col("_current"))
     is_current = _is_identified() & is_copy & F.col(_FILE).eqNullSafe(F.coalesce("_file", _FILE))
     reason = F.when(~_is_identified(), UNIDENTIFIED).when(is_copy, COPY).otherwise(SUPERSEDED)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from legwork.errors import VerificationError
 from legwork.functions.clock import month_columns
+from legwork.operators.days import DayShards
 from legwork.operators.reconciliation import current_reports, distinct_reports, other_reports
 from legwork.plans import layout
 from legwork.session import run_concurrently
@@ -21,10 +22,12 @@ def reconcile_flights(raw: DataFrame, processed: str) -> DataFrame:
     ``raw`` needs a ``source_file`` whose names sort in the order of delivery. The job fails unless
     the two tables add up to its rows.
     """
-    spark, reports = raw.sparkSession, stash(distinct_reports(raw), "reports")
+    spark, by_day = raw.sparkSession, DayShards.of_raw(raw)
+    reports = stash(distinct_reports(raw, by_day), "reports")
     path, aside = f"{processed}/{layout.FLIGHTS_CURRENT}", f"{processed}/{layout.FLIGHTS_SET_ASIDE}"
-    legs = current_reports(reports)
-    tables.write_partitioned(legs.withColumns(month_columns(legs["FlightDate"])), path)
+    legs = current_reports(reports, by_day)
+    dated = legs.withColumns(month_columns(legs["FlightDate"]))
+    tables.write_partitioned(dated, path, by_month=by_day is not None)
     current = tables.read_partitioned(spark, path)
     other_reports(reports, current).write.parquet(aside, mode="overwrite")
 

@@ -5,10 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from legwork.operators import days, features
+from legwork.operators import days, features, reconciliation
 from legwork.operators.days import DayShards
 from legwork.workspace import materialize
-from tests.support import assert_same_rows, flights, observations, plan, settings
+from tests.support import assert_same_rows, flights, observations, plan, raw_flights, settings
 
 NO_AUTOMATIC_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -55,3 +55,14 @@ def test_weather_and_rotations_share_one_shuffle(spark, zones, clean, seen):
 def test_a_hot_day_is_not_gathered(spark):
     dates = spark.range(1000).selectExpr("date_from_unix_date(int(least(id, 50))) AS FlightDate")
     assert DayShards.of(dates) is None
+
+
+def test_current_reports_are_chosen_with_one_shuffle(spark):
+    sent = [leg | {"source_file": f"{at % 2}.csv"} for at, leg in enumerate(LEGS)]
+    raw = raw_flights(spark, *sent, sent[0] | {"FlightDate": None})
+    by_day = DayShards.of_raw(raw)
+    reports = materialize(reconciliation.distinct_reports(raw, by_day))
+    assert reports.count() == len(sent) + 1
+    current = reconciliation.current_reports(reports, by_day)
+    assert shuffles_with("FlightDate", current) == 1
+    assert_same_rows(current, reconciliation.current_reports(reports))
