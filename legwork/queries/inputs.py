@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legwork.operators import cleaning, features, rotations, timeline, weather
-from legwork.operators.days import DayShards
+from legwork.operators.days import DAY_SHARD, DayShards
 from legwork.operators.joins import union_all
 from legwork.operators.months import month_counts
 from legwork.plans import layout
@@ -76,7 +76,8 @@ class Inputs:
 
     def flights_with_weather(self) -> DataFrame:
         """The clean flights with the weather at departure."""
-        return weather.flights_with_weather(self.flights(), self.weather(), self.zones())
+        feeds = self.flights(), self.weather(), self.zones()
+        return weather.flights_with_weather(*feeds, by_day=self.day_shards()).drop(DAY_SHARD)
 
     def legs(self, flights: DataFrame | None = None) -> DataFrame:
         """The identifying columns and arrival delay of each flight, with rotation features."""

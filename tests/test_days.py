@@ -7,8 +7,18 @@ from pyspark.sql import functions as F
 
 from legwork.operators import days, features, reconciliation
 from legwork.operators.days import DayShards
+from legwork.queries.inputs import Inputs
 from legwork.workspace import materialize
-from tests.support import assert_same_rows, flights, observations, plan, raw_flights, settings
+from tests.support import (
+    assert_same_rows,
+    flights,
+    observations,
+    plan,
+    raw_flights,
+    raw_weather,
+    rows,
+    settings,
+)
 
 NO_AUTOMATIC_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -66,3 +76,12 @@ def test_current_reports_are_chosen_with_one_shuffle(spark):
     current = reconciliation.current_reports(reports, by_day)
     assert shuffles_with("FlightDate", current) == 1
     assert_same_rows(current, reconciliation.current_reports(reports))
+
+
+def test_the_weather_join_is_sized_by_its_flights(spark, zones, monkeypatch):
+    given = {"raw_flights": raw_flights(spark, *LEGS), "raw_weather": raw_weather(spark, {})}
+    monkeypatch.setattr(Inputs, "table", lambda _, name: given.get(name, zones))
+    monkeypatch.setattr(days, "MIN_TASK_ROWS", 12)
+    with settings(spark, NO_AUTOMATIC_BROADCASTS | {"spark.sql.shuffle.partitions": 1}):
+        matched = Inputs(spark, "unused").flights_with_weather()
+        assert rows(matched.groupBy(F.spark_partition_id()).count(), "count") == [12] * 4
