@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from legwork.functions import clock
 from legwork.functions.figures import percent
 from legwork.functions.once import with_columns_once
+from legwork.operators.days import DayShards, gather_days, shard_key
 from legwork.operators.joins import broadcast_if_small, join_lookup
 from legwork.operators.ordering import OrderedScan
 from legwork.operators.spells import is_adverse
@@ -19,6 +20,9 @@ LAYOVER_BAND_MINUTES = 30
 
 _UNDER_WAY = ("Dest", "dep_utc_ts", "arr_utc_ts")
 
+# The days from a UTC date to the local dates of the legs that can be under way on it.
+_DAYS_UNDER_WAY = range(-3, 2)
+
 
 def scheduled_instants(flights: DataFrame, zones: DataFrame) -> DataFrame:
     """Add ``dep_utc_ts`` and ``arr_utc_ts``, from the ``tz`` of each ``iata_code`` in ``zones``.
@@ -105,11 +109,14 @@ def missed_connections(legs: DataFrame) -> DataFrame:
     )
 
 
-def destination_weather(legs: DataFrame, weather: DataFrame) -> DataFrame:
+def destination_weather(
+    legs: DataFrame, weather: DataFrame, by_day: DayShards | None = None
+) -> DataFrame:
     """Add the worst weather that each leg's destination reported between its scheduled instants.
 
     Equal intervals and equal observation times are each reduced to one row, and the two meet in
-    an equi-join on station and hour. No leg is added or dropped.
+    an equi-join on station and hour. No leg is added or dropped. Legs that have their instants from
+    :func:`scheduled_instants` can be gathered ``by_day``, and all of this then happens per shard.
     """
     adverse = F.coalesce(is_adverse(), F.lit(False))
     readings = weather.groupBy(F.col("iata_code").alias("Dest"), "obs_time").agg(
@@ -121,16 +128,22 @@ def destination_weather(legs: DataFrame, weather: DataFrame) -> DataFrame:
     readings = readings.withColumn("hour", clock.epoch_hour(F.col("obs_time")))
     start, end = F.col("dep_utc_ts"), F.col("arr_utc_ts")
     hours = F.explode(F.sequence(clock.epoch_hour(start), clock.epoch_hour(end)))
-    intervals = legs.select(*_UNDER_WAY).dropna().distinct().withColumn("hour", hours)
-    seen = join_lookup(intervals, readings, ["Dest", "hour"], "inner")
-    worst = seen.where(F.col("obs_time").between(start, end)).groupBy(*_UNDER_WAY).agg(
+    gathered, join = gather_days(legs, by_day), join_lookup
+    if by_day is not None:
+        readings = by_day.around(readings, clock.utc_date(F.col("obs_time")), _DAYS_UNDER_WAY)
+        join = DataFrame.join
+    key = [*_UNDER_WAY, *shard_key(gathered)]
+    intervals = gathered.select(*key).dropna().distinct().withColumn("hour", hours)
+    seen = join(intervals, readings, ["hour", "Dest", *shard_key(gathered)], "inner")
+    worst = seen.where(F.col("obs_time").between(start, end)).groupBy(*key).agg(
         F.sum("observations").alias("observations"),
         F.sum("adverse").alias("adverse_observations"),
         F.min("vsby").alias("min_visibility"),
         F.max("sknt").alias("max_wind"),
         (F.max_by("adverse", "obs_time") > 0).alias("adverse_at_arrival"),
     )
-    return join_lookup(legs, worst, _UNDER_WAY).fillna(0, ["observations", "adverse_observations"])
+    joined = join(gathered, worst, key, "left").select(*legs.columns, *worst.drop(*key).columns)
+    return joined.fillna(0, ["observations", "adverse_observations"])
 
 
 def _minutes_between(start: Column, end: Column) -> Column:

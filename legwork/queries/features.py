@@ -118,4 +118,4 @@ def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
 def destination_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flight with the worst weather at its destination while it was due to be under way."""
     inputs = Inputs(spark, data_dir)
-    return timeline.destination_weather(inputs.timed_legs(), inputs.weather())
+    return timeline.destination_weather(inputs.timed_legs(), inputs.weather(), inputs.day_shards())

@@ -5,9 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from legwork.operators import days, features, reconciliation
+from legwork.operators import days, features, reconciliation, timeline
 from legwork.operators.days import DayShards
 from legwork.queries.inputs import Inputs
+from legwork.sources.tables import small_table
 from legwork.workspace import materialize
 from tests.support import (
     assert_same_rows,
@@ -85,3 +86,15 @@ def test_the_weather_join_is_sized_by_its_flights(spark, zones, monkeypatch):
     with settings(spark, NO_AUTOMATIC_BROADCASTS | {"spark.sql.shuffle.partitions": 1}):
         matched = Inputs(spark, "unused").flights_with_weather()
         assert rows(matched.groupBy(F.spark_partition_id()).count(), "count") == [12] * 4
+
+
+def test_destination_weather_reaches_across_the_date_line(spark, clean, seen):
+    far_apart = [("JFK", "Pacific/Kiritimati"), ("LAX", "Etc/GMT+12"), ("BNA", "Etc/GMT+11")]
+    zones = small_table(spark, far_apart, "iata_code string, tz string")
+    legs = materialize(timeline.scheduled_instants(clean, zones))
+    with settings(spark, NO_AUTOMATIC_BROADCASTS):
+        found = timeline.destination_weather(legs, seen, DayShards.of(legs))
+        assert shuffles_with("arr_utc_ts", found) == 2
+        table = found.toArrow()
+    assert max(rows(table, "observations")) > 0
+    assert_same_rows(table, timeline.destination_weather(legs, seen))
