@@ -201,7 +201,9 @@ def rotation_audit(legs: DataFrame) -> DataFrame:
         "broken_links": F.count_if(linked & (F.col("prev_dest") != F.col("Origin"))),
     }
     scheduled_leg = [name for name in LEG_COLUMNS if name != "Tail_Number"]
-    per_leg = legs.groupBy(*scheduled_leg).agg(*(n.alias(name) for name, n in counts.items()))
+    per_leg = legs.groupBy(*scheduled_leg, *shard_key(legs)).agg(
+        *(n.alias(name) for name, n in counts.items())
+    )
     return per_leg.groupBy(
         F.col("Reporting_Airline").alias("airline"), F.year("FlightDate").alias("Year")
     ).agg(*(F.sum(name).alias(name) for name in counts))

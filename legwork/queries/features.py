@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from legwork.operators import history, network, rotations, spells, timeline, weather
+from legwork.operators.days import gather_days
 from legwork.queries.inputs import Inputs
 from legwork.schemas import LEG_COLUMNS, UTC_COLUMNS
 
@@ -77,7 +78,11 @@ def turnaround_absorption(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rotation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flaws that distort rotation features, per carrier and year."""
-    return rotations.rotation_audit(Inputs(spark, data_dir).legs())
+    inputs = Inputs(spark, data_dir)
+    flights, by_day = inputs.flights().select(*rotations.ROTATION_INPUTS), inputs.day_shards()
+    ungathered = by_day.label(flights) if by_day else None
+    legs = rotations.rotation_features(gather_days(flights, by_day), ungathered=ungathered)
+    return rotations.rotation_audit(legs)
 
 
 def ripple_centrality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from legwork.operators import days, features, reconciliation, timeline
+from legwork.operators import days, features, reconciliation, rotations, timeline
 from legwork.operators.days import DayShards
 from legwork.queries.inputs import Inputs
 from legwork.sources.tables import small_table
@@ -98,3 +98,10 @@ def test_destination_weather_reaches_across_the_date_line(spark, clean, seen):
         table = found.toArrow()
     assert max(rows(table, "observations")) > 0
     assert_same_rows(table, timeline.destination_weather(legs, seen))
+
+
+def test_the_audit_counts_legs_within_their_shards(clean):
+    gathered = days.gather_days(clean, DayShards.of(clean))
+    audit = rotations.rotation_audit(rotations.rotation_features(gathered))
+    assert shuffles_with("CRSDepTime", audit) == 1
+    assert_same_rows(audit, rotations.rotation_audit(rotations.rotation_features(clean)))
