@@ -91,12 +91,13 @@ def test_the_weather_join_is_sized_by_its_flights(spark, zones, monkeypatch):
 def test_destination_weather_reaches_across_the_date_line(spark, clean, seen):
     far_apart = [("JFK", "Pacific/Kiritimati"), ("LAX", "Etc/GMT+12"), ("BNA", "Etc/GMT+11")]
     zones = small_table(spark, far_apart, "iata_code string, tz string")
-    legs = materialize(timeline.scheduled_instants(clean, zones))
+    inbound = clean.withColumns({"Dest": F.lit("LAX"), "CRSArrTime": F.lit(2200)})
+    legs = materialize(timeline.scheduled_instants(inbound, zones))
     with settings(spark, NO_AUTOMATIC_BROADCASTS):
         found = timeline.destination_weather(legs, seen, DayShards.of(legs))
         assert shuffles_with("arr_utc_ts", found) == 2
         table = found.toArrow()
-    assert max(rows(table, "observations")) > 0
+    assert max(table["observations"].to_pylist()) > 0
     assert_same_rows(table, timeline.destination_weather(legs, seen))
 
 
