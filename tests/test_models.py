@@ -289,3 +289,14 @@ def test_validation_never_looks_past_its_year(spark, root):
         tuned[0].auc,
     )
     assert tested[1][2:] == (0, None, None, None, None)
+
+
+def test_the_four_models_of_the_test_year_share_their_passes(spark, root, tmp_path, monkeypatch):
+    passes, boost = [], boosting.boost
+    monkeypatch.setattr(boosting, "MAX_UNPACKED_ROWS", 0)
+    monkeypatch.setattr(boosting, "boost", lambda *given: passes.append(given[2]) or boost(*given))
+    predicted = training.score_test_year(spark, f"{root}/processed", str(tmp_path), (PRE, POST))
+    assert list(map(len, passes)) == [4]
+    errors = training.model_errors_by_carrier(predicted).groupBy("model_type").avg("mae")
+    mean_error = dict(errors.collect())
+    assert mean_error[POST.name] < mean_error[PRE.name]
