@@ -1,5 +1,7 @@
 """What a model query does is independent of the queries that ran before it."""
 
+from threading import Barrier
+
 from legwork.queries import models
 from legwork.queries.inputs import Inputs
 
@@ -11,3 +13,15 @@ def test_each_query_stores_its_own_feature_table(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(models, "read_features", lambda _, processed: processed)
     inputs = Inputs(spark, str(tmp_path))
     assert [models._features(inputs), models._features(inputs)] == ["first", "second"]
+
+
+def test_routes_are_published_while_the_models_train(spark, monkeypatch):
+    both = Barrier(2, timeout=30)
+
+    def meet(folder):
+        both.wait()
+        return folder
+
+    monkeypatch.setattr(models, "saved_models", lambda *_: meet("models"))
+    monkeypatch.setattr(models, "publish_documents", lambda *_: meet("results"))
+    assert models.scoring_folders(Inputs(spark, "unused")) == ["models", "results"]
