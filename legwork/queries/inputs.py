@@ -96,7 +96,7 @@ class Inputs:
     def store_features(self) -> str:
         """Store the feature table in a new processed folder, for the jobs that read it there."""
         processed = scratch_folder(self.spark, "processed")
-        flights = stash(self.flights(), "flights")
+        flights = tables.stash_wide(self.flights(), "flights")
         by_day = DayShards.of(flights)
         sizes = None if by_day else month_counts(flights)
         table = features.build_features(flights, self.weather(), self.zones(), by_day=by_day)

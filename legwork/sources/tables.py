@@ -13,11 +13,15 @@ from legwork.errors import MissingInputError, VerificationError
 from legwork.operators.months import Month, MonthCounts, month_shards
 from legwork.schemas import MONTH_COLUMNS
 from legwork.sources.files import Storage
+from legwork.workspace import MAX_SPLIT_BYTES, stash, wide_rows
 
 # Written after the data. It keeps the column order, which partitioning loses, lets an empty table
 # be read, and tells a finished table from a half-written one.
 SCHEMA_FILE = "_schema.json"
 
+COMPRESSION = "zstd"
+ROW_GROUP_BYTES = MAX_SPLIT_BYTES // 2
+
 _FILE_IDENTITY = ("path", "length", "modificationTime")
 
 
@@ -38,6 +42,12 @@ def replace_months(df: DataFrame, path: str, sizes: MonthCounts | None = None) -
     _write(_gathered(df, sizes), path, "dynamic")
 
 
+def stash_wide(df: DataFrame, purpose: str) -> DataFrame:
+    """Stash wide rows the way that tables are stored, so that they can be read in short splits."""
+    with wide_rows(df.sparkSession):
+        return stash(df, purpose, ROW_GROUP_BYTES, COMPRESSION)
+
+
 def record_schema(df: DataFrame, path: str) -> None:
     """Mark the table at ``path`` as finished, with the columns of ``df``."""
     Storage(df.sparkSession).write_note(f"{path}/{SCHEMA_FILE}", df.schema.jsonValue())
@@ -134,5 +144,7 @@ def _gathered(df: DataFrame, sizes: MonthCounts | None) -> DataFrame:
 
 def _write(df: DataFrame, path: str, overwrite: str) -> None:
     writer = df.write.partitionBy(*MONTH_COLUMNS).option("partitionOverwriteMode", overwrite)
-    writer.parquet(path, mode="overwrite")
+    writer = writer.option("parquet.block.size", ROW_GROUP_BYTES)
+    with wide_rows(df.sparkSession):
+        writer.parquet(path, mode="overwrite", compression=COMPRESSION)
     record_schema(df, path)

@@ -4,6 +4,7 @@ import re
 import tempfile
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -15,7 +16,16 @@ from legwork.sources.files import Storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
+# Flights take some twenty times more room in a task's memory than in Parquet.
+MAX_SPLIT_BYTES = 32 << 20
+MAX_OPEN_FILES = 40
+
+_CHANGING_SETTINGS = threading.Lock()
+_WIDE_JOBS: Counter[SparkSession] = Counter()
+_USUAL_SETTINGS: dict[SparkSession, dict[str, str]] = {}
 _CHOOSING_FOLDER = threading.Lock()
 _TEMPORARY_FOLDER: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
@@ -71,3 +81,33 @@ def temporary_results(spark: SparkSession) -> Iterator[None]:
         finally:
             spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
             _TEMPORARY_FOLDER.reset(outer)
+
+
+@contextmanager
+def wide_rows(spark: SparkSession) -> Iterator[None]:
+    """Keep the jobs in this block from spilling the wide rows that they shuffle or write.
+
+    Input splits are short, and a task keeps a file open for each partition of a table instead of
+    sorting its rows. Threads may overlap: the last one to leave restores the session's settings.
+    """
+    with _CHANGING_SETTINGS:
+        if not _WIDE_JOBS[spark]:
+            usual = {name: spark.conf.get(name) for name in (SPLIT_SETTING, OPEN_FILES_SETTING)}
+            spark.conf.set(SPLIT_SETTING, min(_byte_count(usual[SPLIT_SETTING]), MAX_SPLIT_BYTES))
+            spark.conf.set(OPEN_FILES_SETTING, int(usual[OPEN_FILES_SETTING]) or MAX_OPEN_FILES)
+            _USUAL_SETTINGS[spark] = usual
+        _WIDE_JOBS[spark] += 1
+    try:
+        yield
+    finally:
+        with _CHANGING_SETTINGS:
+            _WIDE_JOBS[spark] -= 1
+            if not _WIDE_JOBS[spark]:
+                del _WIDE_JOBS[spark]
+                for name, value in _USUAL_SETTINGS.pop(spark).items():
+                    spark.conf.set(name, value)
+
+
+def _byte_count(size: str) -> int:
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) << 10 * "bkmgtp".index(unit or "b")
