@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from legwork.operators import days, features, reconciliation, rotations, timeline
+from legwork.operators import days, features, reconciliation, rotations, timeline, weather
 from legwork.operators.days import DayShards
 from legwork.queries.inputs import Inputs
 from legwork.sources.tables import small_table
@@ -106,3 +106,10 @@ def test_the_audit_counts_legs_within_their_shards(clean):
     audit = rotations.rotation_audit(rotations.rotation_features(gathered))
     assert shuffles_with("CRSDepTime", audit) == 1
     assert_same_rows(audit, rotations.rotation_audit(rotations.rotation_features(clean)))
+
+
+def test_utc_columns_are_added_after_the_shuffle(spark, clean, seen, zones):
+    with settings(spark, NO_AUTOMATIC_BROADCASTS):
+        matched = weather.flights_with_weather(clean, seen, zones, by_day=DayShards.of(clean))
+        assert shuffles_with("CRSDepTime", matched) == 1
+        assert shuffles_with("dep_utc_ts", matched) == 0
