@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from legwork.operators.days import DayShards
+from legwork.operators.days import DayShards, gather_days
 from legwork.operators.history import attach_history
 from legwork.operators.months import MonthCounts
 from legwork.operators.rotations import rotation_features
@@ -26,17 +26,30 @@ def build_features(
     if by_day is None:
         legs = flights_with_weather(rotation_features(flights), weather, zones)
     else:
-        with_weather = flights_with_weather(flights, weather, zones, by_day=by_day)
-        legs = rotation_features(with_weather, ungathered=by_day.label(flights))
+        legs = legs_with_weather(flights, weather, zones, by_day)
     features = attach_history(legs, through_year, flights)
     return features.select(*(name for name in FEATURE_COLUMNS if name in features.columns))
 
 
+def legs_with_weather(
+    flights: DataFrame, weather: DataFrame, zones: DataFrame, by_day: DayShards
+) -> DataFrame:
+    """The feature table but for its history, arranged by month, from one shuffle of the flights."""
+    with_weather = flights_with_weather(flights, weather, zones, by_day=by_day)
+    legs = rotation_features(with_weather, ungathered=by_day.label(flights))
+    return legs.select(*(name for name in FEATURE_COLUMNS if name in legs.columns))
+
+
 def complete_features(
     with_weather: DataFrame,
     through_year: int = LAST_TRAINING_YEAR,
     by_month: MonthCounts | None = None,
+    by_day: DayShards | None = None,
 ) -> DataFrame:
-    """The same table from flights that have their weather; for ``by_month`` see the rotations."""
-    legs = rotation_features(with_weather, by_month)
+    """The feature table from flights that have their weather, gathered by day or else by month."""
+    if by_day is None:
+        legs = rotation_features(with_weather, by_month)
+    else:
+        gathered = gather_days(with_weather, by_day)
+        legs = rotation_features(gathered, ungathered=by_day.label(with_weather))
     return attach_history(legs, through_year, with_weather).select(*FEATURE_COLUMNS)

@@ -11,7 +11,8 @@ from functools import partial
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from legwork.operators import quality
-from legwork.operators.features import complete_features
+from legwork.operators.days import DAY_SHARD, DayShards
+from legwork.operators.features import complete_features, legs_with_weather
 from legwork.operators.history import attach_history
 from legwork.operators.months import (
     MAX_SHARD_ROWS,
@@ -24,10 +25,11 @@ from legwork.operators.months import (
 from legwork.operators.rotations import rotation_features
 from legwork.operators.weather import flights_with_weather
 from legwork.plans import layout
-from legwork.schemas import FEATURE_COLUMNS, HISTORY_COLUMNS, LAST_TRAINING_YEAR
+from legwork.schemas import FEATURE_COLUMNS, HISTORY_COLUMNS, LAST_TRAINING_YEAR, ROTATION_COLUMNS
 from legwork.session import run_concurrently
 from legwork.sources import tables
 from legwork.sources.files import Storage
+from legwork.workspace import temporary_results
 
 log = logging.getLogger(__name__)
 
@@ -46,8 +48,9 @@ def run_feature_job(
     spark: SparkSession, processed: str, zones: DataFrame, through_year: int = LAST_TRAINING_YEAR
 ) -> DataFrame:
     """Store the weather checkpoint and then the feature table, and return the latter."""
-    with_weather, counts = _store_checkpoint(spark, processed, zones)
-    return _store_features(with_weather, processed, counts, through_year)
+    with temporary_results(spark):
+        legs, counts = _store_checkpoint(spark, processed, zones, with_rotations=True)
+        return _store_features(legs, processed, counts, through_year)
 
 
 def store_flights_with_weather(spark: SparkSession, processed: str, zones: DataFrame) -> DataFrame:
@@ -123,8 +126,9 @@ def report_coverage(coverage: Iterable[Row]) -> bool:
 
 
 def _store_checkpoint(
-    spark: SparkSession, processed: str, zones: DataFrame
+    spark: SparkSession, processed: str, zones: DataFrame, with_rotations: bool = False
 ) -> tuple[DataFrame, MonthCounts]:
+    """The checkpoint's rows, if asked with any rotations that the same shuffle could give."""
     path = f"{processed}/{layout.FLIGHTS_WITH_WEATHER}"
     (flights, weather), basis = run_concurrently(
         spark,
@@ -134,12 +138,20 @@ def _store_checkpoint(
     counts = month_counts(flights)
     if tables.is_complete(spark, path) and _read_basis(spark, path)[0] == basis:
         log.info("resuming from the checkpoint %s", path)
-    else:
-        in_one_shuffle = not _has_hot_hour(flights, counts)
+        return tables.read_partitioned(spark, path), counts
+
+    by_day, legs = DayShards.of(flights), None
+    in_one_shuffle = by_day is not None or not _has_hot_hour(flights, counts)
+    if by_day is None:
         matched = flights_with_weather(flights, weather, zones, counts if in_one_shuffle else None)
-        tables.write_partitioned(matched, path, counts, by_month=in_one_shuffle)
-        _record_basis(spark, path, basis)
-    return tables.read_partitioned(spark, path), counts
+    elif with_rotations:
+        legs = tables.stash_wide(legs_with_weather(flights, weather, zones, by_day), "legs")
+        matched = legs.drop(*ROTATION_COLUMNS)
+    else:
+        matched = flights_with_weather(flights, weather, zones, by_day=by_day).drop(DAY_SHARD)
+    tables.write_partitioned(matched, path, counts, by_month=in_one_shuffle)
+    _record_basis(spark, path, basis)
+    return tables.read_partitioned(spark, path) if legs is None else legs, counts
 
 
 def _has_hot_hour(flights: DataFrame, counts: MonthCounts) -> bool:
@@ -154,7 +166,10 @@ def _store_features(
     with_weather: DataFrame, processed: str, counts: MonthCounts, through_year: int
 ) -> DataFrame:
     spark, path = with_weather.sparkSession, f"{processed}/{layout.FEATURES}"
-    features = complete_features(with_weather, through_year, counts)
+    if set(ROTATION_COLUMNS) <= set(with_weather.columns):
+        features = attach_history(with_weather, through_year)
+    else:
+        features = complete_features(with_weather, through_year, counts, DayShards.of(with_weather))
     tables.write_partitioned(features, path, by_month=True)
     stored = tables.verify_written(spark, path, features.schema, sum(counts.values()))
     basis, _ = _read_basis(spark, f"{processed}/{layout.FLIGHTS_WITH_WEATHER}")

@@ -206,3 +206,15 @@ def test_late_weather_refreshes_the_months_around_it(spark, zones, tmp_path):
     assert deliver("second.csv", {"valid": "2023-07-01 3:30", "tmpf": 80}) == {(2023, 7): 1}
     assert features.refresh_features(spark, str(tmp_path), zones) == [(2023, 6)]
     assert rows(features.read_features(spark, str(tmp_path)), "temperature") == [20, 80]
+
+
+def test_both_tables_of_the_feature_job_come_from_one_shuffle(spark, zones, tmp_path, monkeypatch):
+    processed, seen = str(tmp_path), observations(spark, {"tmpf": 60})
+    clean = flights(spark, JUNE, LATE_JUNE, JULY, JULY, JANUARY)
+    tables.write_partitioned(seen, f"{processed}/weather_clean")
+    tables.write_partitioned(clean, f"{processed}/flights_clean")
+    monkeypatch.setattr(features, "complete_features", stop)
+    expected = build_features(clean, seen, zones).toArrow()
+    assert_same_rows(features.run_feature_job(spark, processed, zones), expected)
+    checkpoint = tables.read_partitioned(spark, f"{processed}/flights_with_weather")
+    assert_same_rows(checkpoint, expected.select(range(43)))
