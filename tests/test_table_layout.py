@@ -3,8 +3,11 @@
 import pytest
 
 from legwork import workspace
+from legwork.operators import months
+from legwork.operators.cleaning import clean_flights
+from legwork.plans import etl
 from legwork.sources import tables
-from tests.support import settings
+from tests.support import assert_same_rows, raw_flights, settings
 
 
 @pytest.mark.parametrize(("usual", "inside"), [("1g", 32 << 20), ("16MB", 16 << 20), ("99b", 99)])
@@ -25,3 +28,24 @@ def test_a_table_is_written_from_short_splits(spark, tmp_path, monkeypatch):
     tables.write_partitioned(tables.stash_wide(month, "month"), str(tmp_path), by_month=True)
     assert len(list(tmp_path.rglob("*.parquet"))) > 4
     assert tables.read_partitioned(spark, str(tmp_path)).count() == 50_000
+
+
+@pytest.fixture
+def monthly(spark, tmp_path, monkeypatch):
+    """Two monthly files, one of them with a late row, for jobs that must not gather them."""
+    monkeypatch.setattr(months, "MIN_FILE_ROWS", 4)
+    monkeypatch.delattr(tables, "_gathered")
+    june, path = {"FlightDate": "2023-06-30"}, f"{tmp_path}/raw_flights.parquet"
+    for legs in ([june] * 6, [{}] * 6 + [june]):
+        raw_flights(spark, *legs).coalesce(1).write.parquet(path, mode="append")
+    return spark.read.parquet(path)
+
+
+def test_monthly_files_are_cleaned_where_they_lie(monthly, tmp_path):
+    assert_same_rows(etl.store_clean_flights(monthly, str(tmp_path)).table, clean_flights(monthly))
+
+
+def test_mixed_months_still_need_gathering(spark, monkeypatch):
+    monkeypatch.setattr(months, "MIN_FILE_ROWS", 4)
+    mixed = raw_flights(spark, *({"FlightDate": f"2023-0{1 + n % 9}-01"} for n in range(27)))
+    assert not months.lies_by_month(mixed, "FlightDate")
