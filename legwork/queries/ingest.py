@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from legwork.operators import cleaning, quality
 from legwork.operators.joins import union_all
-from legwork.operators.months import MonthCounts, flights_per_month, observations_per_month
+from legwork.operators.months import flights_per_month, lies_by_month, observations_per_month
 from legwork.operators.reconciliation import LEG_KEY
 from legwork.plans import etl, layout, reconciliation, verification
 from legwork.plans.features import report_coverage, run_feature_job
@@ -149,14 +149,15 @@ def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def _store_clean_tables(inputs: Inputs, with_airports: bool = True) -> str:
     processed = scratch_folder(inputs.spark, "processed")
 
-    def store(name: str, clean: DataFrame, sizes: MonthCounts) -> None:
-        tables.write_partitioned(clean, f"{processed}/{name}", sizes)
+    def store_flights() -> None:
+        raw, path = inputs.table("raw_flights"), f"{processed}/{layout.FLIGHTS_CLEAN}"
+        months = flights_per_month(raw), lies_by_month(raw, "FlightDate")
+        tables.write_partitioned(inputs.flights(), path, *months)
 
-    flights, weather = inputs.table("raw_flights"), inputs.table("raw_weather")
-    observations = inputs.weather(with_airports)
-    run_concurrently(
-        inputs.spark,
-        lambda: store(layout.FLIGHTS_CLEAN, inputs.flights(), flights_per_month(flights)),
-        lambda: store(layout.WEATHER_CLEAN, observations, observations_per_month(weather)),
-    )
+    def store_weather() -> None:
+        raw, path = inputs.table("raw_weather"), f"{processed}/{layout.WEATHER_CLEAN}"
+        months = observations_per_month(raw), lies_by_month(raw, "valid")
+        tables.write_partitioned(inputs.weather(with_airports), path, *months)
+
+    run_concurrently(inputs.spark, store_flights, store_weather)
     return processed

@@ -6,8 +6,9 @@ from legwork import workspace
 from legwork.operators import months
 from legwork.operators.cleaning import clean_flights
 from legwork.plans import etl
+from legwork.queries import ingest
 from legwork.sources import tables
-from tests.support import assert_same_rows, raw_flights, settings
+from tests.support import assert_same_rows, raw_flights, raw_weather, rows, settings
 
 
 @pytest.mark.parametrize(("usual", "inside"), [("1g", 32 << 20), ("16MB", 16 << 20), ("99b", 99)])
@@ -49,3 +50,10 @@ def test_mixed_months_still_need_gathering(spark, monkeypatch):
     monkeypatch.setattr(months, "MIN_FILE_ROWS", 4)
     mixed = raw_flights(spark, *({"FlightDate": f"2023-0{1 + n % 9}-01"} for n in range(27)))
     assert not months.lies_by_month(mixed, "FlightDate")
+
+
+def test_no_stored_table_is_gathered_for_its_write(spark, monthly, zones, tmp_path):
+    seen = raw_weather(spark, *[{"tmpf": 70}] * 4)
+    seen.coalesce(1).write.parquet(f"{tmp_path}/raw_weather.parquet")
+    zones.write.parquet(f"{tmp_path}/hub_zones.parquet")
+    assert rows(ingest.build_features(spark, str(tmp_path)), "temperature") == [None] * 7 + [70] * 6
