@@ -11,7 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from legwork.operators.cleaning import clean_flights, clean_weather
 from legwork.operators.joins import broadcast_if_small, join_lookup
-from legwork.operators.months import MonthCounts, flights_per_month, observations_per_month
+from legwork.operators.months import (
+    MonthCounts,
+    flights_per_month,
+    lies_by_month,
+    observations_per_month,
+)
 from legwork.plans import layout
 from legwork.sources import delimited
 from legwork.sources.loads import TableLoads
@@ -19,13 +24,14 @@ from legwork.sources.loads import TableLoads
 
 def load_new_months(raw: DataFrame, processed: str) -> MonthCounts:
     """Clean and add the raw legs whose ``source_file`` is not loaded yet."""
-    return _load_rows(raw, f"{processed}/{layout.FLIGHTS_CLEAN}", clean_flights, flights_per_month)
+    table = f"{processed}/{layout.FLIGHTS_CLEAN}"
+    return _load_rows(raw, table, clean_flights, flights_per_month, "FlightDate")
 
 
 def load_new_weather(raw: DataFrame, airports: DataFrame | None, processed: str) -> MonthCounts:
     """Clean and add the raw observations whose ``source_file`` is not loaded yet."""
-    clean = partial(clean_weather, airports=airports)
-    return _load_rows(raw, f"{processed}/{layout.WEATHER_CLEAN}", clean, observations_per_month)
+    table, clean = f"{processed}/{layout.WEATHER_CLEAN}", partial(clean_weather, airports=airports)
+    return _load_rows(raw, table, clean, observations_per_month, "valid")
 
 
 def load_flight_files(spark: SparkSession, folder: str, processed: str) -> MonthCounts:
@@ -51,10 +57,11 @@ def _load_rows(
     table: str,
     clean: Callable[[DataFrame], DataFrame],
     measure: Callable[[DataFrame], MonthCounts],
+    date_column: str,
 ) -> MonthCounts:
     loads = TableLoads(raw.sparkSession, table)
     new = broadcast_if_small(loads.new_files(raw.select("source_file").distinct()))
     if new.isEmpty() and loads.has_table():
         return {}
     rows = join_lookup(raw, new, ["source_file"], "semi")
-    return loads.add(new, clean(rows), measure(rows))
+    return loads.add(new, clean(rows), measure(rows), lies_by_month(rows, date_column))

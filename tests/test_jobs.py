@@ -218,3 +218,15 @@ def test_both_tables_of_the_feature_job_come_from_one_shuffle(spark, zones, tmp_
     assert_same_rows(features.run_feature_job(spark, processed, zones), expected)
     checkpoint = tables.read_partitioned(spark, f"{processed}/flights_with_weather")
     assert_same_rows(checkpoint, expected.select(range(43)))
+
+
+def test_a_refresh_does_not_gather_the_table_again(spark, zones, tmp_path, monkeypatch):
+    processed, seen = str(tmp_path), observations(spark, {"tmpf": 60})
+    tables.write_partitioned(seen, f"{processed}/weather_clean")
+    incremental.load_new_months(raw_flights(spark, JUNE, JULY), processed)
+    features.run_feature_job(spark, processed, zones)
+    incremental.load_new_months(raw_flights(spark, LATE_JUNE), processed)
+    monkeypatch.setattr(tables, "_gathered", stop)
+    assert features.refresh_features(spark, processed, zones) == [(2023, 6)]
+    expected = build_features(flights(spark, JUNE, JULY, LATE_JUNE), seen, zones)
+    assert_same_rows(features.read_features(spark, processed), expected)
