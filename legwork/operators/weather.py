@@ -21,6 +21,9 @@ PRECIPITATION_CODES = ("RA", "SN", "TS", "DZ", "FZ", "GR", "GS")
 ADVERSE_FLAGS = ("is_low_visibility", "is_high_wind", "has_precipitation")
 HOUR_KEY = ("iata_code", "obs_date", "obs_hour")
 
+# The days by which a flight's date can differ from the UTC date of its departure.
+LOCAL_DAY_OFFSETS = range(-2, 2)
+
 _HOUR, _SHARD = "_epoch_hour", "_shard"
 
 
@@ -91,7 +94,7 @@ def join_hourly_weather(
     due = flights.withColumn(_HOUR, F.coalesce(clock.epoch_hour(F.col("dep_utc_ts")), no_hour))
     day = F.date_from_unix_date(F.floor(F.col(_HOUR) / 24).cast("int"))
     if by_day is not None:
-        nearby = by_day.around(observed, day, range(-2, 2))
+        nearby = by_day.around(observed, day, LOCAL_DAY_OFFSETS)
         gathered = due if DAY_SHARD in due.columns else gather_days(due, by_day)
         joined = gathered.join(nearby, [_HOUR, "Origin", DAY_SHARD], "left")
         return joined.select(*flights.drop(DAY_SHARD).columns, *HOURLY_COLUMNS, DAY_SHARD)

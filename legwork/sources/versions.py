@@ -5,7 +5,8 @@ counts only once a small note commits it. Readers never see a half-written updat
 one writes the same folder again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from datetime import date, timedelta
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,8 @@ from pyspark.sql.types import StructType
 from legwork.errors import MissingInputError
 from legwork.operators.joins import broadcast_if_small, join_lookup
 from legwork.sources.files import Storage
+from legwork.sources.tables import COMPRESSION
+from legwork.workspace import wide_rows
 
 MERGE_WIDTH = 8
 
@@ -129,6 +132,55 @@ class KeyedTable:
         return join_lookup(stored, matching, matching.columns, "semi")
 
 
+class DailyTable:
+    """A stored table without a key, updated by replacing whole days of the column ``dated_by``.
+
+    Each commit notes the version that holds each day, so a read is a filter and needs no shuffle.
+    Days are counted from 1970. Files are partitioned by month.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, dated_by: str) -> None:
+        self.spark, self.dated_by, self.versions = spark, dated_by, Versions(spark, path)
+
+    def days(self) -> dict[int, int]:
+        """The days that have rows, each with the version that holds them."""
+        latest = self.versions.latest()
+        return {} if latest is None else dict(self.versions.note(latest)["days"])
+
+    def replace(
+        self, rows: DataFrame, days: Iterable[int], version: int, by_month: bool = False
+    ) -> None:
+        """Store all rows of some days. They are gathered unless they are arranged ``by_month``."""
+        if self.versions.note(version) is not None:
+            return
+        held = self.days() | dict.fromkeys(days, version)
+        periods = rows.withColumn(_PERIOD, _month_number(self.dated_by))
+        writer = (periods if by_month else periods.hint("rebalance", _PERIOD)).write
+        writer = writer.options(partitionOverwriteMode="static", compression=COMPRESSION)
+        with wide_rows(rows.sparkSession):
+            writer.parquet(self.versions.folder(version), "overwrite", _PERIOD)
+        note = {"days": sorted(held.items()), "schema": rows.schema.jsonValue()}
+        self.versions.commit(version, note)
+
+    def read(self, days: Iterable[int] | None = None) -> DataFrame:
+        """The current rows, or those of some days without opening the files of other months."""
+        if (latest := self.versions.latest()) is None:
+            raise MissingInputError(f"nothing has been written to {self.versions.path}")
+        held = self.days()
+        if days is not None:
+            held = {day: held[day] for day in days if day in held}
+        columns = StructType.fromJson(self.versions.note(latest)["schema"])
+        reader = self.spark.read.schema(columns.add(_VERSION, "long").add(_PERIOD, "integer"))
+        folders = map(self.versions.folder, set(held.values()) or [latest])
+        stored = reader.option("basePath", self.versions.path).parquet(*folders)
+
+        dates = (date(1970, 1, 1) + timedelta(day) for day in held)
+        months = {each.year * 100 + each.month for each in dates}
+        pairs = ", ".join(f"{(version << 32) + day}L" for day, version in held.items()) or "NULL"
+        is_current = F.expr(f"shiftleft({_VERSION}, 32) + unix_date({self.dated_by}) IN ({pairs})")
+        return stored.where(F.col(_PERIOD).isin(*months) & is_current).drop(_VERSION, _PERIOD)
+
+
 def upsert_results(current: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
     """``current`` with whole records replaced by, or added from, ``updates``."""
     old, new = current.withColumn(_VERSION, F.lit(0)), updates.withColumn(_VERSION, F.lit(1))

@@ -1,8 +1,8 @@
 """Match a stream of flights with a stream of observations, whichever arrives first.
 
 A stream-to-stream outer join needs watermarks, drops what comes later, and cannot revise a row
-that it has emitted. So both streams feed one query, in which new flights look up the stored hourly
-weather and changed hours look up the stored flights that they affect.
+that it has emitted. So both streams feed one query, which matches anew the days that a batch's
+flights and changed hours touch, with one shuffle of those days' flights.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,15 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from legwork.operators import weather
 from legwork.operators.cleaning import clean_flights, clean_weather
+from legwork.operators.days import DAY_SHARD, DayShards
 from legwork.schemas import LEG_COLUMNS, UTC_COLUMNS
-from legwork.sources.versions import KeyedTable
+from legwork.sources.tables import small_table
+from legwork.sources.versions import DailyTable
 from legwork.streaming.common import start_batches
 from legwork.streaming.weather import hourly_weather_table
-from legwork.workspace import materialize
-
-# Flights have no key of their own, so each is known by its batch and its number within that.
-_FLIGHT_KEY = ("batch_no", "row_no")
-_DEPARTURE_HOUR = ("Origin", "dep_utc_date", "dep_utc_hour")
 
 
 def stream_flight_weather(
@@ -34,19 +31,21 @@ def stream_flight_weather(
     hours, matched = hourly_weather_table(spark, f"{path}/hours"), _matched_table(spark, path)
 
     def apply(batch: DataFrame, number: int) -> None:
-        changed_hours = batch.where(F.col("hour").isNotNull()).select("hour.*")
-        hours.upsert(changed_hours, number)
-        due = batch.where(F.col("flight").isNotNull()).select(
-            F.lit(number).cast("long").alias("batch_no"),
-            F.monotonically_increasing_id().alias("row_no"),
-            "flight.*",
-        )
-        if not matched.is_empty():
-            affected = matched.read(changed_hours.select(*weather.HOUR_KEY).toDF(*_DEPARTURE_HOUR))
-            due = due.unionByName(affected.select(*due.columns))
-        due = materialize(due)
-        known = hours.read(due.select(*_DEPARTURE_HOUR).toDF(*weather.HOUR_KEY))
-        matched.upsert(weather.weather_flags(weather.join_hourly_weather(due, known)), number)
+        hours.upsert(batch.where(F.col("hour").isNotNull()).select("hour.*"), number)
+        stored = matched.days().keys()
+        dates = (F.unix_date(name) for name in ("flight.FlightDate", "hour.obs_date"))
+        flown, observed = batch.agg(*map(F.collect_set, dates)).first()
+        affected = {day + offset for day in observed for offset in weather.LOCAL_DAY_OFFSETS}
+        days = set(flown) | (affected & stored)
+        due = batch.where(F.col("flight").isNotNull()).select("flight.*")
+        if days & stored:
+            due = due.unionByName(matched.read(days).select(*due.columns))
+        near = {(day - offset,) for day in days for offset in weather.LOCAL_DAY_OFFSETS}
+        utc_days = small_table(spark, near, "day int")
+        known = hours.read(utc_days.select(F.date_from_unix_date("day").alias("obs_date")))
+        by_day = DayShards.of(due)
+        joined = weather.join_hourly_weather(due, known, by_day=by_day).drop(DAY_SHARD)
+        matched.replace(weather.weather_flags(joined), days, number, by_month=by_day is not None)
 
     departures = weather.departure_utc(clean_flights(raw_flights), zones)
     flight_events = departures.select(F.struct(*LEG_COLUMNS, *UTC_COLUMNS).alias("flight"))
@@ -59,8 +58,8 @@ def stream_flight_weather(
 
 def read_matched_flights(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of the table that :func:`stream_flight_weather` maintains."""
-    return _matched_table(spark, path).read().drop(*_FLIGHT_KEY)
+    return _matched_table(spark, path).read()
 
 
-def _matched_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, f"{path}/flights", _FLIGHT_KEY, dated_by="dep_utc_date")
+def _matched_table(spark: SparkSession, path: str) -> DailyTable:
+    return DailyTable(spark, f"{path}/flights", "FlightDate")
