@@ -8,7 +8,7 @@ from legwork.operators.cleaning import clean_flights
 from legwork.plans import etl
 from legwork.queries import ingest
 from legwork.sources import tables
-from tests.support import assert_same_rows, raw_flights, raw_weather, rows, settings
+from tests.support import assert_same_rows, plan, raw_flights, raw_weather, rows, settings
 
 
 @pytest.mark.parametrize(("usual", "inside"), [("1g", 32 << 20), ("16MB", 16 << 20), ("99b", 99)])
@@ -22,6 +22,15 @@ def test_splits_are_short_until_the_last_wide_job_ends(spark, usual, inside):
         assert spark.conf.get(workspace.OPEN_FILES_SETTING) == "0"
 
 
+def test_wide_rows_are_not_sorted_for_a_join_with_small_partitions(spark):
+    legs, hours = (spark.range(count).repartition(4, "id") for count in (500, 50))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), workspace.wide_rows(spark):
+        joined = legs.join(hours.withColumn("seen", hours["id"]), "id", "left")
+        assert sum(row.seen is None for row in joined.collect()) == 450
+    assert "ShuffledHashJoin" in plan(joined)
+    assert spark.conf.get(workspace.HASH_JOIN_SETTING) == "0b"
+
+
 def test_a_table_is_written_from_short_splits(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(workspace, "MAX_SPLIT_BYTES", 50_000)
     monkeypatch.setattr(tables, "ROW_GROUP_BYTES", 25_000)
