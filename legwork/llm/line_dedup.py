@@ -82,11 +82,10 @@ def later_matches(sets: DataFrame, threshold: float) -> DataFrame:
 
 def _repeated_places(lines: DataFrame, threshold: float, width: int) -> DataFrame:
     ratio = as_fraction(threshold)
-    sketches = _mark_copies(stash(_sketches(_with_words(lines, width), width, ratio), "lines"))
-    suspects = _screen(sketches.where(~F.col("is_copy")), ratio).orderBy(*_PLACE)
+    sketches = _mark_copies(stash(_sketches(_normalised(lines), width, ratio), "lines"))
+    suspects = _screen(sketches.where(~F.col("is_copy"))).orderBy(*_PLACE)
     suspects = stash(suspects.withColumn("set_id", F.monotonically_increasing_id()), "suspects")
-    worded = _with_words(lines.join(broadcast_if_small(suspects), _PLACE), width)
-    sets = worded.select("set_id", _all_tokens(width).alias("tokens"))
+    sets = _token_sets(_normalised(lines.join(broadcast_if_small(suspects), _PLACE)), width)
     matched = later_matches(stash(sets, "token-sets"), threshold)
     similar = suspects.join(matched, "set_id", "semi").select(*_PLACE)
     return sketches.where("is_copy").select(*_PLACE).unionByName(similar).distinct()
@@ -126,80 +125,95 @@ def _verified(pairs: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
     return both.where(similar).select("set_id").distinct()
 
 
-def _with_words(lines: DataFrame, width: int) -> DataFrame:
-    """The lines that have hashed ``words``, with the ``starts`` among them that begin a token.
-
-    ``ahead_1`` and so on hold the tokens' further words at the same positions. Spark interprets
-    lambdas, so shifting whole arrays is cheaper than adding to a position within one.
-    """
-    line, words = F.col("line"), F.col("words")
+def _normalised(lines: DataFrame) -> DataFrame:
+    """The lines that have words, in lower case and with single spaces between them."""
+    line = F.col("line")
     # Java's own lower-casing is several times faster than ICU's, which ``lower`` would use.
     lowered = F.reflect(F.lit("org.apache.hadoop.util.StringUtils"), F.lit("toLowerCase"), line)
     is_irregular = reduce(operator.or_, map(line.contains, _IRREGULAR_SPACES))
     spaced = F.when(is_irregular, F.regexp_replace(line, r"\s+", " ")).otherwise(line)
     worded = with_columns_once(lines, {"line": F.trim(spaced)}).where(line != "")
-    hashes = F.transform(F.split(lowered, " "), lambda word: F.xxhash64(word))
-    count = F.greatest(F.size(words) - width + 1, F.lit(1))
-    shifted = {f"ahead_{ahead}": F.slice(words, ahead + 1, count) for ahead in range(1, width)}
-    hashed = with_columns_once(worded, {"words": hashes})
-    return with_columns_once(hashed, {"starts": F.slice(words, 1, count), **shifted})
+    return worded.withColumn("line", lowered)
+
 
+def _token_count(words: Column | str, width: int) -> Column:
+    return F.greatest(F.size(words) - width + 1, F.lit(1))
 
-def _token(first_word: Column, at: Column, width: int) -> Column:
-    return F.xxhash64(first_word, *(F.get(f"ahead_{ahead}", at) for ahead in range(1, width)))
 
+def _token_sets(lines: DataFrame, width: int) -> DataFrame:
+    """Each line's ``set_id`` and all its distinct ``tokens``.
 
-def _all_tokens(width: int) -> Column:
-    return F.array_distinct(F.transform("starts", lambda word, at: _token(word, at, width)))
+    ``ahead_1`` and so on hold the tokens' further words at the same positions. Spark interprets
+    lambdas, so shifting whole arrays is cheaper than adding to a position within one.
+    """
+    hashes = F.transform(F.split("line", " "), lambda word: F.xxhash64(word))
+    count = _token_count("words", width)
+    shifted = {f"ahead_{ahead}": F.slice("words", ahead + 1, count) for ahead in range(1, width)}
+    hashed = with_columns_once(lines, {"words": hashes})
+    aligned = with_columns_once(hashed, {"starts": F.slice("words", 1, count), **shifted})
+    tokens = F.transform(
+        "starts", lambda word, at: F.xxhash64(word, *(F.get(name, at) for name in shifted))
+    )
+    return aligned.select("set_id", F.array_distinct(tokens).alias("tokens"))
 
 
 def _sketches(lines: DataFrame, width: int, ratio: Fraction) -> DataFrame:
-    """Each line's digest, the least ``size`` that its token set can have, and its ``head``.
+    """Each line's digest, its ``landmarks``, and how many of them a similar line ``needs``."""
 
-    The head is an extended prefix of the tokens in the order of their first words' hashes. That
-    order is known from the words alone, so most tokens need not be computed at all.
+    def sketch(words: Column) -> Column:
+        count = _token_count(words, width)
+        may_lack = count - _least_overlap(count.cast("long"), ratio)
+        return F.struct(_landmarks(words, width).alias("landmarks"), may_lack.alias("may_lack"))
+
+    # As a lambda's argument, the words are split once and never copied into a row.
+    sketched = F.inline(F.transform(F.array(F.split("line", " ")), sketch))
+    digest = (F.xxhash64(F.lit(half), "line").alias(half) for half in _DIGEST)
+    needs = (F.size("landmarks") - F.col("may_lack")).alias("needs")
+    return lines.select(*_PLACE, "line", sketched).select(*_PLACE, *digest, "landmarks", needs)
+
+
+def _landmarks(words: Column, width: int) -> Column:
+    """The tokens whose second word sorts before both its neighbours; of shorter ones, all.
+
+    That picks about a third of a line's tokens, far more evenly than a hash would. It takes no
+    sort, and the other tokens need not be computed at all.
     """
-    count = F.size("starts")
-    length = F.least(count - _least_overlap(count.cast("long"), ratio) + _extension(count), count)
-    cut = with_columns_once(lines, {"last": F.sort_array("starts")[length - 1]})
-    picked = F.transform(
-        "starts", lambda word, at: F.when(word <= F.col("last"), _token(word, at, width))
-    )
-    distinct = F.array_except("head", F.array(F.lit(None).cast("long")))
-    headed = with_columns_once(with_columns_once(cut, {"head": picked}), {"head": distinct})
-    # Repeated tokens can leave a head too short.
-    head = F.when(F.size("head") >= length, F.col("head")).otherwise(_all_tokens(width))
-    digest = (F.xxhash64(F.lit(half), "words").alias(half) for half in _DIGEST)
-    size = F.size(F.array_distinct("starts")).cast("long")
-    return headed.select(*_PLACE, *digest, size.alias("size"), head.alias("head"))
+
+    def if_landmark(second: Column, at: Column) -> Column:
+        first, later = F.get(words, at), [F.get(words, at + ahead) for ahead in range(2, width)]
+        return F.when((second < first) & (second <= later[0]), F.xxhash64(first, second, *later))
+
+    count = _token_count(words, width)
+    if width < 3:
+        starts = F.sequence(F.lit(1), count)
+        return F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, width)))
+    picked = F.filter(F.transform(F.slice(words, 2, count), if_landmark), F.isnotnull)
+    return F.when(F.size(words) < width, F.array(F.xxhash64(words))).otherwise(picked)
 
 
 def _mark_copies(sketches: DataFrame) -> DataFrame:
     """Tell for each line whether an earlier one has exactly its words."""
     place = F.struct(*_PLACE)
-    firsts = sketches.groupBy(*_DIGEST).agg(F.min(place).alias("first"), F.count("*").alias("n"))
-    repeated = broadcast_if_small(firsts.where(F.col("n") > 1).drop("n"))
+    # Finding the first place takes a sort, so the repeated digests are counted out beforehand.
+    counts = sketches.groupBy(_DIGEST[0]).count().where(F.col("count") > 1).drop("count")
+    repeated = sketches.join(broadcast_if_small(counts), _DIGEST[0], "semi")
+    firsts = broadcast_if_small(repeated.groupBy(*_DIGEST).agg(F.min(place).alias("first")))
     is_copy = F.coalesce(place != F.col("first"), F.lit(False))
-    return sketches.join(repeated, _DIGEST, "left").withColumn("is_copy", is_copy)
+    return sketches.join(firsts, _DIGEST, "left").withColumn("is_copy", is_copy)
 
 
-def _screen(sketches: DataFrame, ratio: Fraction) -> DataFrame:
+def _screen(sketches: DataFrame) -> DataFrame:
     """The places of the lines that may have a match.
 
-    The prefix filter holds in any order of the tokens. In the order of the heads it needs no
-    frequencies, and merely counting the tokens that heads share rules out most lines.
+    A token is a landmark in every line that has it or in none, so a landmark that occurs once is
+    missing from all other lines. Merely counting the shared ones rules out most lines.
     """
-    heads = sketches.select(*_PLACE, "size", F.explode("head").alias("token"))
-    shared = heads.groupBy("token").count().where(F.col("count") > 1).select("token")
-    hits = heads.join(broadcast_if_small(shared), "token", "semi").groupBy(*_PLACE, "size").count()
-    # The smallest line that could be similar has the shortest extension.
-    smallest = _least_overlap(F.col("size"), ratio)
-    return hits.where(F.col("count") >= F.least(smallest, _extension(smallest))).select(*_PLACE)
-
-
-def _extension(size: Column) -> Column:
-    """Prefixes that are this much longer than needed share this many tokens, beyond mere chance."""
-    return 2 + F.shiftright(size, 5)
+    needs = F.col("needs")
+    marks = sketches.select(*_PLACE, needs, F.explode("landmarks").alias("token"))
+    shared = marks.groupBy("token").count().where(F.col("count") > 1).select("token")
+    hits = marks.where(needs > 0).join(broadcast_if_small(shared), "token", "semi")
+    enough = hits.groupBy(*_PLACE, needs).count().where(F.col("count") >= needs).select(*_PLACE)
+    return enough.unionByName(sketches.where(needs <= 0).select(*_PLACE).distinct())
 
 
 def _least_overlap(size: Column, ratio: Fraction) -> Column:

@@ -1,4 +1,5 @@
 import random
+from fractions import Fraction
 
 import pytest
 
@@ -6,7 +7,7 @@ from legwork.llm import line_dedup
 from legwork.llm.line_dedup import remove_repeated_lines
 from legwork.operators.joins import BROADCAST_LIMIT_SETTING
 from tests.llm.corpus import documents, edited, prose
-from tests.support import rows, settings
+from tests.support import plan, rows, settings
 
 
 def brute_force(texts, width):
@@ -66,6 +67,20 @@ def test_a_common_passage_and_repetitive_lines_equal_brute_force(spark):
     assert rows(remove_repeated_lines(documents(spark, enumerate(texts)))) == brute_force(texts, 5)
 
 
+def test_the_screen_sorts_no_words_and_keeps_little_but_the_similar_lines(spark):
+    chance = random.Random(3)
+    texts = [prose(chance, 80) for _ in range(200)]
+    # Words in ascending order give a line no landmark at all.
+    ascending = " ".join(f"w{number:02}" for number in range(40))
+    texts += [edited(chance, texts[0], 1), ascending, f"{ascending} z"]
+    lines = documents(spark, enumerate(texts)).selectExpr(
+        "doc_id AS id_order", "0 AS text_hash", "0 AS line_no", "text AS line"
+    )
+    sketches = line_dedup._sketches(lines, 5, Fraction(3, 4))
+    assert "sort_array" not in plan(sketches)
+    assert rows(line_dedup._screen(sketches), "id_order") == [0, 200, 201, 202]
+
+
 def test_odd_rows(spark):
     chance = random.Random(1)
     long = prose(chance, 60_000)
