@@ -3,7 +3,8 @@ import pytest
 from legwork.operators.requests import FIELDS, prepare_requests, validate_requests
 from legwork.schemas import WEATHER_MEASURES
 from legwork.sources.tables import small_table
-from tests.support import requests, rows
+from legwork.workspace import materialize
+from tests.support import plan, requests, rows
 
 
 @pytest.fixture(scope="module")
@@ -67,3 +68,13 @@ def test_only_ok_requests_keep_their_values(spark, distances):
         (3, "invalid", None, None, None),
         (4, "ok", "JFK", None, None),
     ]
+
+
+def test_a_number_is_parsed_once_for_its_check_and_its_value(spark, distances):
+    cases = {"month": "-0", "humidity": " 1e1 "}, {"month": "2147483648", "humidity": "1e999"}
+    prepared = prepare_requests(materialize(requests(spark, *cases)), distances)
+    assert plan(prepared).count("[eE]") == 1
+    assert rows(prepared, "request_id", "errors", "Month", "humidity") == [
+        (1, "", 0, 10.0),
+        (2, "month,humidity", None, None),
+    ]
