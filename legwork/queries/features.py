@@ -80,8 +80,7 @@ def rotation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flaws that distort rotation features, per carrier and year."""
     inputs = Inputs(spark, data_dir)
     flights, by_day = inputs.flights().select(*rotations.ROTATION_INPUTS), inputs.day_shards()
-    ungathered = by_day.label(flights) if by_day else None
-    legs = rotations.rotation_features(gather_days(flights, by_day), ungathered=ungathered)
+    legs = rotations.rotation_features(gather_days(flights, by_day))
     return rotations.rotation_audit(legs)
 
 

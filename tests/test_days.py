@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from legwork.operators import days, features, reconciliation, rotations, timeline, weather
 from legwork.operators.days import DayShards
+from legwork.operators.ordering import GROUP_LIMIT_SETTING
+from legwork.plans.features import read_features
 from legwork.queries.inputs import Inputs
+from legwork.sources import tables
 from legwork.sources.tables import small_table
 from legwork.workspace import materialize
 from tests.support import (
@@ -113,3 +116,19 @@ def test_utc_columns_are_added_after_the_shuffle(spark, clean, seen, zones):
         matched = weather.flights_with_weather(clean, seen, zones, by_day=DayShards.of(clean))
         assert shuffles_with("CRSDepTime", matched) == 1
         assert shuffles_with("dep_utc_ts", matched) == 0
+
+
+def test_a_huge_rotation_stays_in_its_shard(spark, zones, clean, seen):
+    with settings(spark, NO_AUTOMATIC_BROADCASTS | {GROUP_LIMIT_SETTING: 3}):
+        table = features.build_features(clean, seen, zones, by_day=DayShards.of(clean))
+        assert "_block" not in plan(table)
+        assert_same_rows(table, features.build_features(clean, seen, zones))
+
+
+def test_features_are_stored_without_a_copy_of_the_flights(spark, zones, monkeypatch):
+    reading = {"station": "JFK", "valid": "2023-07-01 04:10", "tmpf": 70}
+    given = {"raw_flights": raw_flights(spark, *LEGS), "raw_weather": raw_weather(spark, reading)}
+    monkeypatch.setattr(Inputs, "table", lambda _, name: given.get(name, zones))
+    monkeypatch.delattr(tables, "stash_wide")
+    inputs = Inputs(spark, "unused")
+    assert_same_rows(read_features(spark, inputs.store_features()), inputs.features())
